@@ -4,6 +4,7 @@ Compared with silver, keys are repaired before rows are deduplicated, "latest" m
 real time, dates are read day first, cents are kept and each customer has exactly one profile.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +19,7 @@ from bankmart.operators.imputation import fill_with_mode, recover_key
 from bankmart.operators.ranking import keep_first, lowest_row
 from bankmart.plans.silver import label_products
 from bankmart.settings import DEFAULTS, Settings
-from bankmart.sources.feeds import CAMPAIGNS, CONTACTS, HOLDINGS, PROFILE_ATTRIBUTES, Feed
+from bankmart.sources.feeds import CAMPAIGNS, CONTACTS, HOLDINGS, PROFILE_ATTRIBUTES
 from bankmart.sources.storage import materialize
 from bankmart.sources.tidy import is_placeholder, tidy_column, tidy_value
 from bankmart.sources.warehouse import Layer
@@ -82,13 +83,15 @@ def rejected_holdings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def curate_contacts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The latest tidy contact of each customer and campaign, with promotion types filled."""
-    latest = _latest_tidy_rows(raw, CONTACTS, ["customer_id", "campaign_id"], "sent_time", settings)
+    details = ["promotion_type", "sent_date", "click_status", "click_date"]
+    latest = latest_tidy_rows(raw, ["customer_id", "campaign_id"], "sent_time", details, settings)
     return fill_with_mode(latest, "promotion_type", by=["campaign_id"])
 
 
 def curate_campaigns(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The latest tidy row of each campaign. The manual patches only fill its gaps."""
-    latest = _latest_tidy_rows(raw, CAMPAIGNS, ["campaign_id"], "launch_time", settings)
+    details = ["campaign_name", "launch_date", "budget", "channel", "status"]
+    latest = latest_tidy_rows(raw, ["campaign_id"], "launch_time", details, settings)
     return patch_rows(latest, "campaign_id", settings.campaign_patches, only_nulls=True)
 
 
@@ -114,6 +117,22 @@ def holds(product: str) -> Column:
     return F.bool_or(F.col("product_id") == product)
 
 
+def latest_tidy_rows(
+    raw: DataFrame, ids: Sequence[str], time: str, details: Sequence[str], settings: Settings
+) -> DataFrame:
+    """Per combination of non-null tidy ids, the tidy details of the row with the latest time.
+
+    Only the ids and the time are parsed for all rows; the details only for the winners.
+    """
+    keys = [f"_{name}" for name in ids]
+    keyed = raw.withColumns({key: tidy_value(name, settings) for key, name in zip(keys, ids)})
+    latest = keep_first(keyed.dropna(subset=keys), keys, _latest_first(time, raw.columns, settings))
+    return latest.select(
+        *(F.col(key).alias(name) for key, name in zip(keys, ids)),
+        *(tidy_column(name, settings) for name in details),
+    )
+
+
 def _has_product(settings: Settings) -> Column:
     return is_number(tidy_value("product_id", settings)).eqNullSafe(False)
 
@@ -139,30 +158,12 @@ def _with_holding_keys(raw: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _latest_holdings(keyed: DataFrame, settings: Settings) -> DataFrame:
-    order = latest_first(HOLDINGS, "acquisition_time", settings)
+    order = _latest_first("acquisition_time", HOLDINGS.columns, settings)
     return keep_first(keyed, ["customer_key", "product_key"], order)
 
 
-def latest_first(feed: Feed, time: str, settings: Settings) -> list[Column]:
-    """The order of a feed's raw rows from the latest to the undated, without ties."""
-    return [tidy_value(time, settings).desc_nulls_last(), *lowest_row(feed.columns)]
-
-
-def _latest_tidy_rows(
-    raw: DataFrame, feed: Feed, ids: list[str], time: str, settings: Settings
-) -> DataFrame:
-    """Only the ids and the time are read before deduplication; the rest only for the winners."""
-    keys = {name: f"_{name}" for name in ids}
-    keyed = raw.withColumns({key: tidy_value(name, settings) for name, key in keys.items()})
-    latest = keep_first(
-        keyed.dropna(subset=list(keys.values())),
-        list(keys.values()),
-        latest_first(feed, time, settings),
-    )
-    return latest.select(
-        *(F.col(key).alias(name) for name, key in keys.items()),
-        *(tidy_column(name, settings) for name in feed.columns if name not in keys),
-    )
+def _latest_first(time: str, raw_columns: Sequence[str], settings: Settings) -> list[Column]:
+    return [tidy_value(time, settings).desc_nulls_last(), *lowest_row(raw_columns)]
 
 
 class CleanTables:

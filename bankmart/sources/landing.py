@@ -46,8 +46,11 @@ class LandingFolder:
 
     def read(self, feed: Feed) -> DataFrame:
         """The rows of all the feed's files; none if nothing was uploaded."""
-        lines = self.spark.read.text(self._folders(feed), **self._text_options)
-        return parse_lines(self._data_lines(lines), feed.schema, self.csv)
+        return parse_lines(self._data_lines(self._lines(feed)), feed.schema, self.csv)
+
+    def file_count(self, feed: Feed) -> int:
+        """How many files and pieces the feed has."""
+        return len(self._lines(feed).inputFiles())
 
     def stream(self, feed: Feed, files_per_batch: int) -> DataFrame:
         """The feed's rows as a stream that picks up each new file once, with its ``file_name``."""
@@ -60,9 +63,10 @@ class LandingFolder:
     def _text_options(self) -> dict[str, object]:
         return {"lineSep": self.csv.line_end, "recursiveFileLookup": True}
 
-    def _folders(self, feed: Feed) -> list[str]:
+    def _lines(self, feed: Feed) -> DataFrame:
         candidates = (f"{self.path}/{feed.name}", f"{self.path}/feed={feed.name}")
-        return [folder for folder in candidates if exists(self.spark, folder)]
+        folders = [folder for folder in candidates if exists(self.spark, folder)]
+        return self.spark.read.text(folders, **self._text_options)
 
     def _data_lines(self, lines: DataFrame) -> DataFrame:
         path = F.col("_metadata.file_path")

@@ -34,6 +34,11 @@ def tidy(
     return rows.dropna(subset=list(required)) if required else rows
 
 
+def tidy_clicks(raw_contacts: DataFrame, settings: Settings, required: Sequence[str]) -> DataFrame:
+    """Like ``tidy``, for the clicked contacts only. The others are dropped before any parsing."""
+    return tidy(raw_contacts.where(tidy_value("click_status", settings) == "yes"), settings, required)
+
+
 def tidy_column(name: str, settings: Settings) -> Column:
     """``tidy_value`` under its own name."""
     return tidy_value(name, settings).alias(name)
@@ -46,6 +51,17 @@ def tidy_value(name: str, settings: Settings) -> Column:
     return read(F.col(source), settings)
 
 
+def tidy_date(cell: Column) -> Column:
+    """The day that a cell names, read day first."""
+    return parse_date(cell, FEED_DATES)
+
+
+def tidy_amount(cell: Column) -> Column:
+    """The amount in a cell, to the cent; null for a placeholder."""
+    amount = parse_amount(cell)
+    return F.when(~is_placeholder(amount), amount)
+
+
 def is_blank(cell: Column, settings: Settings) -> Column:
     """Whether the trimmed text is empty or junk."""
     return is_token(F.trim(cell), ("", *settings.junk))
@@ -82,7 +98,7 @@ def _gender(cell: Column, settings: Settings) -> Column:
 
 
 def _day(cell: Column, _: Settings) -> Column:
-    return parse_date(cell, FEED_DATES)
+    return tidy_date(cell)
 
 
 def _time(cell: Column, _: Settings) -> Column:
@@ -90,8 +106,7 @@ def _time(cell: Column, _: Settings) -> Column:
 
 
 def _amount(cell: Column, _: Settings) -> Column:
-    amount = parse_amount(cell)
-    return F.when(~is_placeholder(amount), amount)
+    return tidy_amount(cell)
 
 
 def _typed(cell: Column, _: Settings) -> Column:

@@ -21,3 +21,8 @@ def load_sql(name: str, argument: str | None = None) -> str:
     """The self-contained text of ``name.sql``, over the raw tables under their own names."""
     text = _files()[name].read_text(encoding="utf-8").strip().replace("$x", f"({argument})")
     return _INCLUDE.sub(lambda include: f"(\n{load_sql(*include.groups())}\n)", text)
+
+
+def has_sql(name: str) -> bool:
+    """Whether there is a statement of that name. Estimates and trained models have none."""
+    return name in _files()

@@ -1,65 +1,56 @@
 """Expressions over dates. None of them depends on the session's time zone."""
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bankmart.functions.text import matches
+# The fields of a date format, and the text that each accepts.
+_FIELDS = {
+    "h:mm": "(?:[01]?[0-9]|2[0-3]):[0-5][0-9]",
+    "y": "(?!0000)[0-9]{4}",
+    "m": "[0-9][0-9]?+",
+    "d": "[0-9][0-9]?+",
+}
+_BRACKETS = {"[": "(?:", "]": ")?"}
 
-_FIELD_PATTERNS = {"y": "(?!0000)[0-9]{4}", "m": "[0-9]{1,2}", "d": "[0-9]{1,2}"}
-_CLOCK_PATTERN = " (?:[01]?[0-9]|2[0-3]):[0-5][0-9]"
 
+def parse_date(text: Column, formats: Sequence[str]) -> Column:
+    """The day that the trimmed text names in the first format it fits; null if it is no real day.
 
-@dataclass(frozen=True)
-class DateLayout:
-    """One way to write a day: ``DateLayout("dmy", "/", clock=True)`` reads ``7/4/2031 9:05``.
-
-    The year has four digits and the minutes two; day, month and hour have one or two.
-    """
-
-    order: str
-    separator: str
-    clock: bool = False
-
-    def fits(self, text: Column) -> Column:
-        """Whether the text has this shape, be it a real day or not."""
-        day = f"[{self.separator}]".join(_FIELD_PATTERNS[field] for field in self.order)
-        return matches(text, day + (_CLOCK_PATTERN if self.clock else ""))
-
-    def iso_day(self, text: Column) -> Column:
-        """The day of a text that fits, rearranged as year-month-day."""
-        day = F.substring_index(text, " ", 1) if self.clock else text
-        if self.order == "ymd":
-            return F.replace(day, F.lit(self.separator), F.lit("-"))
-        fields = (
-            F.substring_index(day, self.separator, 1),
-            F.substring_index(F.substring_index(day, self.separator, 2), self.separator, -1),
-            F.substring_index(day, self.separator, -1),
-        )
-        return F.concat_ws("-", *(fields[self.order.index(field)] for field in "ymd"))
-
-
-def parse_date(text: Column, layouts: Sequence[DateLayout]) -> Column:
-    """The day that the trimmed text names in the first layout it fits; null if it is no real day.
-
-    Trying ``try_to_date`` format by format would cost a JVM exception for every miss, so the
-    layout is chosen by shape and the text is cast once.
+    Formats look like ``d/m/y[ h:mm]``, with brackets around what is optional. The year has four
+    digits and the minutes two; day, month and hour have one or two.
     """
-    return _iso_day(F.trim(text), layouts).try_cast("date")
+    return _rearrange(text, formats, "y-m-d").try_cast("date")
 
 
-def parse_time(text: Column, layouts: Sequence[DateLayout]) -> Column:
+def parse_time(text: Column, formats: Sequence[str]) -> Column:
     """Like ``parse_date``, but keeps hour and minute; midnight if the text has none."""
-    trimmed = F.trim(text)
-    clock = F.when(trimmed.contains(":"), F.substring_index(trimmed, " ", -1)).otherwise("0:00")
-    return F.concat(_iso_day(trimmed, layouts), F.lit(" "), clock).try_cast("timestamp_ntz")
+    return _rearrange(text, formats, "y-m-d h:mm").try_cast("timestamp_ntz")
 
 
-def _iso_day(text: Column, layouts: Sequence[DateLayout]) -> Column:
-    return F.coalesce(*(F.when(layout.fits(text), layout.iso_day(text)) for layout in layouts))
+def _rearrange(text: Column, formats: Sequence[str], target: str) -> Column:
+    """The text rewritten in the target format; with empty fields if it fits none of the formats.
+
+    Trying ``try_to_date`` format by format costs a JVM exception for every miss. Here one regular
+    expression holds all formats as alternatives, and the groups of those that fail stay empty.
+    """
+    any_field = "|".join(_FIELDS)
+    groups = dict.fromkeys(_FIELDS, "")
+    numbers = count(1)
+
+    def capture(token: re.Match) -> str:
+        if token[0] not in _FIELDS:
+            return _BRACKETS.get(token[0], re.escape(token[0]))
+        groups[token[0]] += f"${next(numbers)}"
+        return f"({_FIELDS[token[0]]})"
+
+    alternatives = "|".join(re.sub(f"{any_field}|.", capture, layout) for layout in formats)
+    replacement = re.sub(any_field, lambda field: groups[field[0]], target)
+    return F.regexp_replace(text, rf"(?s)\A *+(?:{alternatives}|.*+) *+\z", replacement)
 
 
 def date_key(day: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.operators.metrics import means
 from bankmart.plans.clean import CleanTables
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.storage import materialize
@@ -33,7 +34,9 @@ def assign_segments(customers: DataFrame, segments: int = SEGMENTS) -> DataFrame
         for value, (mean, spread) in zip(measures, scales)
     )
     points = stored.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, maxIter=40, tol=0.02, seed=1).fit(points.where("is_complete"))
+    # Spark's block solver fails if all points are the same; the row solver finds one cluster.
+    k_means = KMeans(k=segments, maxIter=40, tol=0.02, seed=1, solver="row")
+    model = k_means.fit(points.where("is_complete"))
     assets = [centre[MEASURES.index("total_assets")] for centre in model.clusterCenters()]
     poorest_first = sorted(range(len(assets)), key=assets.__getitem__)
     number = F.array_position(F.lit(poorest_first), F.col("prediction")).cast("int")
@@ -48,3 +51,11 @@ def customer_segments(
     """Put each customer into one of six segments by age, tenure, income, assets and debts."""
     segmented = assign_segments(CleanTables(spark, data_dir, settings).customers)
     return segmented.select("customer_id", "is_complete", "segment")
+
+
+def segment_profiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Describe each segment by its size and its members' mean of every measure."""
+    segmented = assign_segments(CleanTables(spark, data_dir, settings).customers)
+    return segmented.groupBy("segment").agg(F.count("*").alias("customers"), *means(*MEASURES))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,15 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
     )
 
 
+def drop_missing(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Drop the rows in which any key is null.
+
+    Unlike ``dropna``, this tells the optimiser that the keys are not null. Later joins then add no
+    filters of their own, which would stop two uses of these rows from sharing one shuffle.
+    """
+    return rows.where(reduce(and_, map(F.isnotnull, keys), F.lit(True)))
+
+
 def drop_invalid_keys(rows: DataFrame, key: str, tokens: Iterable[str]) -> DataFrame:
     """Drop the rows whose key is null, a bare number or one of the tokens."""
     value = F.col(key)

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.operators.cleaning import select_once
 from bankmart.operators.joins import lookup
-from bankmart.operators.ranking import most_frequent
 
 
 def recover_key(rows: DataFrame, key: str, match_on: Sequence[str]) -> DataFrame:
@@ -20,7 +20,7 @@ def recover_key(rows: DataFrame, key: str, match_on: Sequence[str]) -> DataFrame
     key go through the join.
     """
     keyed = rows.where(F.col(key).isNotNull())
-    donors = keyed.groupBy(*match_on).agg(F.min(key).alias(key))
+    donors = select_once(keyed, key, *match_on).groupBy(*match_on).agg(F.min(key).alias(key))
     orphans = rows.where(F.col(key).isNull()).drop(key)
     return keyed.unionByName(lookup(orphans, donors, match_on))
 
@@ -37,7 +37,10 @@ def fill_within_group(rows: DataFrame, keys: Sequence[str], columns: Sequence[st
 
 def fill_with_mode(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Fill nulls with the value that most rows have, overall or per group; lowest on ties."""
-    modes = most_frequent(rows, column, 1, by).select(*by, F.col(column).alias("_mode"))
+    counts = rows.groupBy(*by, column).agg(F.count(column).alias("_rows"))
+    modes = counts.groupBy(*by).agg(
+        F.min_by(column, F.struct(-F.col("_rows"), column)).alias("_mode")
+    )
     if not by:
         return rows.withColumn(column, F.coalesce(column, modes.scalar()))
     return (

@@ -13,6 +13,11 @@ def count_hits(
     return rows.groupBy(*by).agg(F.count("*").alias(total), F.count_if(hit).alias(hits))
 
 
+def means(*columns: str) -> list[Column]:
+    """Aggregates for the unrounded mean of each column, named ``mean_<column>``."""
+    return [F.avg(F.col(name).cast("double")).alias(f"mean_{name}") for name in columns]
+
+
 def group_total(count: str, by: Sequence[str] = ()) -> Column:
     """A count summed over its group. For tables with one row per category, not for raw rows."""
     return F.sum(count).over(Window.partitionBy(*by))

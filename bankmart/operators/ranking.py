@@ -5,14 +5,17 @@ tasks. A key therefore sends only ``k`` rows per task through the shuffle, howev
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_ascending = cache(F.asc_nulls_last)
+
 
 def lowest_row(columns: Sequence[str]) -> list[Column]:
     """A tie-break that makes results independent of row order: column by column, nulls last."""
-    return [F.asc_nulls_last(name) for name in columns]
+    return [_ascending(name) for name in columns]
 
 
 def top_rows(

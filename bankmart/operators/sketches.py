@@ -79,19 +79,14 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> Data
             ),
         )
     )
-    merged = partial.agg(
-        F.sum("_rows").alias("_rows"),
-        *(
-            F.call_function(
-                "approx_top_k_estimate",
-                F.call_function("approx_top_k_combine", F.col(name), tracked),
-                tracked,
-            ).alias(name)
-            for name in columns
-        ),
-    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        merged.unpivot("_rows", list(columns), "column_name", "counters")
+        partial.unpivot("_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(
+            F.sum("_rows").alias("_rows"),
+            F.call_function("approx_top_k_estimate", merged, tracked).alias("counters"),
+        )
         .select("column_name", "_rows", F.inline("counters"))
         .where(F.col("count") >= F.col("_rows") * share)
         .select(

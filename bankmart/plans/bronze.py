@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.operators.audit import describe_columns
+from bankmart.operators.audit import describe_columns, row_counts
 from bankmart.operators.cleaning import select_once
 from bankmart.operators.joins import lookup
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.csv_lines import CsvFormat
 from bankmart.sources.feeds import BASE_FEEDS, HOLDINGS, UPLOAD_ARCHIVE, Feed
 from bankmart.sources.landing import LandingFolder, restore_uploads
+from bankmart.sources.storage import materialize
 from bankmart.sources.warehouse import Layer
 
 PREVIEW_SIZE = 5
@@ -83,6 +84,46 @@ def csv_line_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return Layer(spark, settings.warehouse, "quarantine").replace("csv_lines", faults)
 
 
+def reuploaded_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count each upload's data lines, and those that an earlier upload of its feed already had."""
+    lines = UPLOAD_ARCHIVE.read(spark, data_dir)
+    files = materialize(
+        lines.groupBy(*_FILE_KEY).agg(
+            F.min("line_no").alias("header_no"),
+            F.max("uploaded_at").alias("arrived_at"),
+            (F.count("*") - 1).alias("data_lines"),
+        )
+    )
+    # A line is new in the first file that has it. Digests stand in for the text in the shuffles.
+    new = (
+        lookup(lines, files, _FILE_KEY, "inner")
+        .where(F.col("line_no") > F.col("header_no"))
+        .groupBy(*_FILE_KEY, "arrived_at", F.unhex(F.sha2("line_text", 256)).alias("digest"))
+        .count()
+        .groupBy("feed", "digest")
+        .agg(F.min(F.struct("arrived_at", "file_name", "count")).alias("first"))
+        .groupBy("feed", "first.file_name")
+        .agg(F.sum("first.count").alias("new_lines"))
+    )
+    repeated = F.col("data_lines") - F.zeroifnull("new_lines")
+    return files.join(new, _FILE_KEY, "left").select(
+        *_FILE_KEY, "data_lines", repeated.alias("reuploaded_lines")
+    )
+
+
+def load_row_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the rows of the three raw tables, to check a load against what was sent."""
+    return row_counts({feed.name: feed.read(spark, data_dir) for feed in BASE_FEEDS})
+
+
+def schema_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the columns of the three raw tables as their files have them, with their null counts."""
+    tables = {feed.name: spark.read.parquet(feed.path(data_dir)) for feed in BASE_FEEDS}
+    return describe_columns(tables)
+
+
 def preview_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show any five raw holdings, to check a load by eye."""
     return HOLDINGS.read(spark, data_dir).limit(PREVIEW_SIZE)

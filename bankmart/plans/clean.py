@@ -14,7 +14,7 @@ from bankmart.functions.dates import completed_years
 from bankmart.functions.numbers import MONEY, WIDE_MONEY, is_number, parse_amount, rounded_quotient
 from bankmart.operators.audit import row_counts
 from bankmart.operators.calendar import date_bounds, day_calendar
-from bankmart.operators.cleaning import patch_rows
+from bankmart.operators.cleaning import drop_missing, patch_rows, select_once
 from bankmart.operators.imputation import fill_with_mode, recover_key
 from bankmart.operators.ranking import keep_first, lowest_row
 from bankmart.plans.silver import label_products
@@ -41,7 +41,7 @@ _HOLDING_DETAILS = (
 
 def curate_holdings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The latest tidy row of each customer and product, with gaps in the profile filled."""
-    identified = _with_holding_keys(raw, settings).dropna(subset="customer_key")
+    identified = drop_missing(_with_holding_keys(raw, settings), ["customer_key"])
     latest = _latest_holdings(identified, settings).select(
         F.col("customer_key").alias("customer_id"),
         F.col("product_key").alias("product_id"),
@@ -125,8 +125,8 @@ def latest_tidy_rows(
     Only the ids and the time are parsed for all rows; the details only for the winners.
     """
     keys = [f"_{name}" for name in ids]
-    keyed = raw.withColumns({key: tidy_value(name, settings) for key, name in zip(keys, ids)})
-    latest = keep_first(keyed.dropna(subset=keys), keys, _latest_first(time, raw.columns, settings))
+    keyed = select_once(raw, "*", *(tidy_value(name, settings).alias(f"_{name}") for name in ids))
+    latest = keep_first(drop_missing(keyed, keys), keys, _latest_first(time, raw.columns, settings))
     return latest.select(
         *(F.col(key).alias(name) for key, name in zip(keys, ids)),
         *(tidy_column(name, settings) for name in details),

@@ -5,17 +5,19 @@ deduplicated before their keys are repaired, "latest" compares dates as text, da
 read month first, and amounts lose their cents. ``bankmart.plans.clean`` corrects all of them.
 """
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.functions.dates import DateLayout, parse_date
+from bankmart.functions.dates import parse_date
 from bankmart.functions.numbers import parse_amount
 from bankmart.functions.text import null_unless_matches, trim_lower, trim_upper
 from bankmart.operators.audit import row_counts, stack
 from bankmart.operators.cleaning import (
     drop_invalid_keys,
+    drop_missing,
     drop_sentinel_rows,
     map_codes,
     null_sentinels,
@@ -36,15 +38,11 @@ from bankmart.sources.feeds import (
 from bankmart.sources.storage import materialize
 from bankmart.sources.warehouse import Layer
 
-# The date layouts accepted in holdings, and the two accepted in campaigns and contacts.
-LISTED_DATES = (
-    DateLayout("ymd", "-"),
-    DateLayout("ymd", "/"),
-    DateLayout("dmy", "/"),
-    DateLayout("dmy", "-"),
-    DateLayout("mdy", "/", clock=True),
-)
-AUTO_DATES = (DateLayout("ymd", "-"), DateLayout("mdy", "/"))
+Step = Callable[[DataFrame], DataFrame]
+
+# The date formats accepted in holdings, and the two accepted in campaigns and contacts.
+LISTED_DATES = ("y-m-d", "y/m/d", "d/m/y", "d-m-y", "m/d/y h:mm")
+AUTO_DATES = ("y-m-d", "m/d/y")
 
 # Product codes and amounts that disqualify a holding.
 REJECTED_PRODUCT_CODES = ("undefined", "nan", "error")
@@ -81,36 +79,48 @@ def label_products(rows: DataFrame, settings: Settings) -> DataFrame:
     return map_codes(rows, "product_id", settings.products, ["product_type", "product_name"])
 
 
-def refine_holdings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Silver holdings from raw ones.
+def holding_steps(settings: Settings = DEFAULTS) -> dict[str, Step]:
+    """The steps from raw to silver holdings.
 
-    The order of the steps matters. A row with a bad product goes before it can lend its id or
-    profile to others; a row with a placeholder amount goes only after it has.
+    Their order matters. A row with a bad product goes before it can lend its id or profile to
+    others; a row with a placeholder amount goes only after it has.
     """
     rules = {
-        "customer_id": lambda cell: null_unless_matches(cell, settings.customer_id_pattern),
+        "customer_id": partial(null_unless_matches, pattern=settings.customer_id_pattern),
         **dict.fromkeys(["product_id", "customer_name"], F.trim),
         **dict.fromkeys(["preferred_channel", "city", "gender", "marital_status"], trim_lower),
         **dict.fromkeys(["acquisition_date", "date_of_birth", "join_date"], listed_date),
         **dict.fromkeys(["total_account_balance", "total_liabilities", "income"], whole_amount),
     }
-    identified = materialize(
-        _greatest_text_per_key(raw, HOLDINGS, "acquisition_date")
-        .withColumnRenamed("dob", "date_of_birth")
-        .transform(standardize, rules)
-        .transform(drop_invalid_keys, "product_id", REJECTED_PRODUCT_CODES)
-        .withColumn("match_name", F.upper("customer_name"))
-        .transform(recover_key, "customer_id", ["match_name", "date_of_birth"])
-        .dropna(subset="customer_id")
-        .drop("match_name", "product_type", "product_name")
-        .transform(null_sentinels, PROFILE_ATTRIBUTES, settings.junk)
-    )
-    return (
-        identified.transform(fill_within_group, ["customer_id"], PROFILE_ATTRIBUTES)
-        .transform(fill_with_mode, "preferred_channel")
-        .transform(drop_sentinel_rows, REJECTED_AMOUNTS)
-        .transform(label_products, settings)
-    )
+
+    def convert(rows: DataFrame) -> DataFrame:
+        unlabelled = rows.drop("product_type", "product_name")
+        return standardize(unlabelled.withColumnRenamed("dob", "date_of_birth"), rules)
+
+    def identify(rows: DataFrame) -> DataFrame:
+        named = rows.withColumn("match_name", F.upper("customer_name"))
+        recovered = recover_key(named, "customer_id", ["match_name", "date_of_birth"])
+        return materialize(drop_missing(recovered, ["customer_id"]).drop("match_name"))
+
+    def fill(rows: DataFrame) -> DataFrame:
+        gappy = null_sentinels(rows, PROFILE_ATTRIBUTES, settings.junk)
+        filled = fill_within_group(gappy, ["customer_id"], PROFILE_ATTRIBUTES)
+        return fill_with_mode(filled, "preferred_channel")
+
+    return {
+        "deduplicate": lambda rows: _greatest_text_per_key(rows, HOLDINGS, "acquisition_date"),
+        "convert": convert,
+        "check_products": lambda rows: drop_invalid_keys(rows, "product_id", REJECTED_PRODUCT_CODES),
+        "identify_customers": identify,
+        "fill_profiles": fill,
+        "check_amounts": lambda rows: drop_sentinel_rows(rows, REJECTED_AMOUNTS),
+        "label_products": lambda rows: label_products(rows, settings),
+    }
+
+
+def refine_holdings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Silver holdings from raw ones."""
+    return reduce(lambda rows, step: step(rows), holding_steps(settings).values(), raw)
 
 
 def refine_campaigns(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -142,7 +152,7 @@ def refine_contacts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         _greatest_text_per_key(raw, CONTACTS, "sent_date")
         .transform(standardize, {**text_rules, "sent_date": auto_date, "click_date": auto_date})
         .transform(null_sentinels, text_rules.keys(), settings.junk)
-        .dropna(subset=["customer_id", "campaign_id"])
+        .transform(drop_missing, ["customer_id", "campaign_id"])
         .transform(fill_with_mode, "promotion_type", by=["campaign_id"])
     )
 
@@ -171,8 +181,8 @@ class SilverTables:
 
     @cached_property
     def holdings(self) -> DataFrame:
-        """Stored on first use, because four gold tables are built from it."""
-        return self._layer.read_or(HOLDINGS.name, lambda: self.rebuild(HOLDINGS))
+        """One row per raw spelling of a customer and product."""
+        return self._layer.read_or(HOLDINGS.name, lambda: self._derive(HOLDINGS))
 
     @cached_property
     def campaigns(self) -> DataFrame:

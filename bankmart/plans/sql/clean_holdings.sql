@@ -1,20 +1,8 @@
-WITH filled AS (
-    SELECT * REPLACE (
-        coalesce(customer_name, min(customer_name) OVER same) AS customer_name,
-        coalesce(preferred_channel, min(preferred_channel) OVER same) AS preferred_channel,
-        coalesce(city, min(city) OVER same) AS city,
-        coalesce(gender, min(gender) OVER same) AS gender,
-        coalesce(marital_status, min(marital_status) OVER same) AS marital_status
-    )
-    FROM {{ranked_holdings}}
-    WHERE customer_id IS NOT NULL AND recency = 1
-    WINDOW same AS (PARTITION BY customer_id)
-)
+WITH latest AS (FROM {{ranked_holdings}} WHERE customer_id IS NOT NULL AND recency = 1)
 SELECT
     customer_id, product_id, product_type, product_name, acquisition_date, customer_name,
-    total_account_balance, total_liabilities,
-    coalesce(preferred_channel, {{commonest_channel(FROM filled)}}) AS preferred_channel,
-    date_of_birth, city, gender, income, join_date, marital_status
-FROM filled
+    total_account_balance, total_liabilities, preferred_channel, date_of_birth, city, gender, income,
+    join_date, marital_status
+FROM {{with_profiles_filled(FROM latest)}}
 LEFT JOIN {{product_catalogue}} USING (product_id)
 WHERE NOT has_placeholder

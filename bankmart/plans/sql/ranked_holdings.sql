@@ -1,4 +1,5 @@
 -- Tidy holdings with a real product, ids recovered, numbered per customer and product from the latest.
+WITH checked AS (FROM {{tidy_holdings}} WHERE NOT {{is_number(product_id)}})
 SELECT
     *,
     row_number() OVER (
@@ -6,12 +7,4 @@ SELECT
     ) AS recency,
     coalesce({{cent_amount(raw.total_account_balance)}}, 0) IN (-9999, 999999999)
         OR coalesce({{cent_amount(raw.total_liabilities)}}, 0) IN (-9999, 999999999) AS has_placeholder
-FROM (
-    SELECT * REPLACE (
-        coalesce(customer_id, min(customer_id) FILTER (
-            customer_name IS NOT NULL AND date_of_birth IS NOT NULL
-        ) OVER (PARTITION BY upper(customer_name), date_of_birth)) AS customer_id
-    )
-    FROM {{tidy_holdings}}
-    WHERE NOT {{is_number(product_id)}}
-)
+FROM {{with_ids_recovered(FROM checked)}}

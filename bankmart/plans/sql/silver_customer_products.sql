@@ -1,47 +1,4 @@
-WITH winners AS (
-    FROM customer_products AS r
-    QUALIFY row_number() OVER (
-        PARTITION BY customer_id, product_id ORDER BY acquisition_date DESC NULLS FIRST, r
-    ) = 1
-), typed AS (
-    SELECT
-        trim(w.product_id, ' ') AS product_id,
-        {{listed_date(w.acquisition_date)}} AS acquisition_date,
-        if(regexp_full_match(w.customer_id, 'C[0-9]{9}'), w.customer_id, NULL) AS customer_id,
-        trim(w.customer_name, ' ') AS customer_name,
-        {{whole_amount(w.total_account_balance)}} AS total_account_balance,
-        {{whole_amount(w.total_liabilities)}} AS total_liabilities,
-        {{without_junk(lower(trim(w.preferred_channel, ' ')))}} AS preferred_channel,
-        {{listed_date(w.dob)}} AS date_of_birth,
-        {{without_junk(lower(trim(w.city, ' ')))}} AS city,
-        {{without_junk(lower(trim(w.gender, ' ')))}} AS gender,
-        {{whole_amount(w.income)}} AS income,
-        {{listed_date(w.join_date)}} AS join_date,
-        {{without_junk(lower(trim(w.marital_status, ' ')))}} AS marital_status
-    FROM winners AS w
-), identified AS (
-    SELECT * REPLACE (
-        coalesce(customer_id, min(customer_id) FILTER (
-            customer_name IS NOT NULL AND date_of_birth IS NOT NULL
-        ) OVER (PARTITION BY upper(customer_name), date_of_birth)) AS customer_id,
-        {{without_junk(customer_name)}} AS customer_name
-    )
-    FROM typed
-    WHERE NOT {{is_number(product_id)}} AND lower(product_id) NOT IN ('undefined', 'nan', 'error')
-), filled AS (
-    SELECT * REPLACE (
-        coalesce(customer_name, min(customer_name) OVER same) AS customer_name,
-        coalesce(preferred_channel, min(preferred_channel) OVER same) AS preferred_channel,
-        coalesce(city, min(city) OVER same) AS city,
-        coalesce(gender, min(gender) OVER same) AS gender,
-        coalesce(marital_status, min(marital_status) OVER same) AS marital_status
-    )
-    FROM identified
-    WHERE customer_id IS NOT NULL
-    WINDOW same AS (PARTITION BY customer_id)
-)
-SELECT * REPLACE (coalesce(preferred_channel, {{commonest_channel(FROM filled)}}) AS preferred_channel)
-FROM filled
+FROM {{filled_holdings}}
 LEFT JOIN {{product_catalogue}} USING (product_id)
 WHERE coalesce(total_account_balance, 0) <> -9999
     AND coalesce(total_liabilities, 0) NOT IN (-9999, 999999999)

@@ -4,26 +4,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.numbers import percentage
+from bankmart.operators.cleaning import select_once
 from bankmart.operators.joins import lookup
-from bankmart.operators.metrics import count_hits, discrete_quantiles, group_total
+from bankmart.operators.metrics import count_hits, discrete_quantiles, group_total, means
 from bankmart.plans.clean import CleanTables
-from bankmart.reports.customers import profile_means
+from bankmart.reports.customers import COHORT_MEASURES
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.feeds import CONTACTS
-from bankmart.sources.tidy import is_click, tidy, tidy_clicks
+from bankmart.sources.tidy import is_click, tidy, tidy_clicks, tidy_column
 
 
-def fatigue_curve(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The click rate by how many messages the customer got in the days before.
-
-    Messages are counted per customer and day first, so the calendar bounds each customer's window.
-    """
+def distinct_messages(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per customer, campaign and day of sending; ``is_clicked`` if any of its rows is."""
     message = ["customer_id", "campaign_id", "sent_date"]
-    messages = (
+    return (
         tidy(raw, settings, message, ["click_status"])
         .groupBy(*message)
         .agg(F.bool_or(is_click()).alias("is_clicked"))
     )
+
+
+def fatigue_curve(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The click rate by how many distinct messages the customer got in the days before.
+
+    Messages are counted per customer and day first, so the calendar bounds each customer's window.
+    """
     days = count_hits(
         messages, ["customer_id", "sent_date"], F.col("is_clicked"), "contacts", "clicked"
     )
@@ -77,7 +82,7 @@ def clicker_summary(spark: SparkSession, data_dir: str, settings: Settings = DEF
             F.count("*").alias("contacts"),
             F.count_if(is_click()).alias("clickers"),
             percentage(F.count_if(is_click()), F.count("*")).alias("click_through_ratio"),
-            *profile_means(),
+            *means(*COHORT_MEASURES),
         )
     )
     names = clean.campaigns.select("campaign_id", "campaign_name")
@@ -100,4 +105,47 @@ def click_delay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def contact_fatigue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how the click rate changes with the number of messages a customer recently got."""
-    return fatigue_curve(CONTACTS.read(spark, data_dir), settings)
+    return fatigue_curve(distinct_messages(CONTACTS.read(spark, data_dir), settings), settings)
+
+
+def reminder_response(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show how often a campaign's first, second, ... message wins a customer's first click.
+
+    Messages sent after the customer had already clicked that campaign count as ``needless``.
+    """
+    series = Window.partitionBy("customer_id", "campaign_id").orderBy("sent_date")
+    clicks_before = F.count_if("is_clicked").over(series) - F.col("is_clicked").cast("int")
+    numbered = distinct_messages(CONTACTS.read(spark, data_dir), settings).withColumns(
+        {"message_no": F.row_number().over(series), "is_needless": clicks_before > 0}
+    )
+    counts = numbered.groupBy("message_no").agg(
+        F.count("*").alias("messages"),
+        F.count_if("is_needless").alias("needless"),
+        F.count_if(F.col("is_clicked") & ~F.col("is_needless")).alias("first_clicks"),
+    )
+    useful = F.col("messages") - F.col("needless")
+    return counts.withColumn("first_click_rate", F.try_divide("first_clicks", useful))
+
+
+def send_time_response(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give the click rate by weekday (0 is Sunday) and hour of sending, to time future sends.
+
+    Contacts whose date carries no time of day have a null hour.
+    """
+    sent = select_once(
+        CONTACTS.read(spark, data_dir),
+        tidy_column("sent_time", settings),
+        tidy_column("click_status", settings),
+        F.col("sent_date").contains(":").alias("has_time"),
+    )
+    slot = {
+        "day_of_week": F.dayofweek("sent_time") - 1,
+        "sent_hour": F.when(F.col("has_time"), F.hour("sent_time")),
+    }
+    slotted = sent.dropna(subset="sent_time").withColumns(slot)
+    counts = count_hits(slotted, list(slot), is_click(), "contacts", "clicked")
+    return counts.withColumn("click_rate", F.col("clicked") / F.col("contacts"))

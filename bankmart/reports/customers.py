@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.functions.numbers import WIDE_MONEY
+from bankmart.operators.metrics import means
 from bankmart.operators.ranking import top_rows
 from bankmart.plans.clean import CleanTables, holds
 from bankmart.settings import (
@@ -17,17 +18,10 @@ from bankmart.settings import (
 from bankmart.sources.tidy import is_click
 from bankmart.sources.warehouse import Layer
 
+COHORT_MEASURES = ("age", "tenure", "income")
 TARGETS_PER_CITY = 50
 
 
-def profile_means() -> list[Column]:
-    """Aggregates for the mean age, tenure and income of clean customers."""
-    return [
-        F.avg(F.col(name).cast("double")).alias(f"mean_{name}")
-        for name in ("age", "tenure", "income")
-    ]
-
-
 def _upgraded() -> Column:
     return (holds(BASIC_SAVER) & holds(PREMIUM_SAVER)).alias("upgraded")
 
@@ -39,7 +33,7 @@ def card_holder_summary(
     clean = CleanTables(spark, data_dir, settings)
     holders = clean.customers_with(holds(CREDIT_CARD).alias("has_card")).where("has_card")
     return holders.groupBy("gender", "marital_status").agg(
-        F.count("*").alias("customers"), *profile_means()
+        F.count("*").alias("customers"), *means(*COHORT_MEASURES)
     )
 
 
@@ -57,7 +51,7 @@ def upgrader_summary(
     )
     attributes = ("city", "marital_status", "gender")
     summary = padded.groupingSets([["city"], ["marital_status", "gender"], []], *attributes).agg(
-        F.count("customer_id").alias("customers"), *profile_means(), breakdown.alias("breakdown")
+        F.count("customer_id").alias("customers"), *means(*COHORT_MEASURES), breakdown.alias("breakdown")
     )
     return summary.where((F.col("customers") > 0) | (F.col("breakdown") == "total")).select(
         "breakdown", *summary.columns[:-1]

@@ -11,13 +11,21 @@ from bankmart.sources.feeds import (
     BASE_FEEDS,
     CONTACT_UPDATES,
     CONTACTS,
+    HOLDING_UPDATES,
     HOLDINGS,
     PROFILE_ATTRIBUTES,
 )
+from bankmart.sources.storage import materialize
 from bankmart.sources.tidy import is_blank, is_click, tidy, tidy_value
 
 LATE_AFTER_DAYS = 2
 
+# An extract, its later deliveries, and the columns whose mix of values should stay steady.
+_WATCHED_FOR_DRIFT = (
+    (HOLDINGS, HOLDING_UPDATES, ["product_id", "preferred_channel", "city", "marital_status"]),
+    (CONTACTS, CONTACT_UPDATES, ["promotion_type", "click_status"]),
+)
+
 
 def profile_cells(table_name: str, raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per column, its null, usable, junk and unreadable cells and its distinct tidy values.
@@ -70,6 +78,39 @@ def feed_quality_profile(
     )
 
 
+def feed_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how far the mix of values in later deliveries has moved from the first extract.
+
+    ``drift`` is the share of delivered rows that would need another value for the two mixes to be
+    equal, from 0 to 1. Null counts as a value, so a column that turns to junk shows up as well.
+    """
+    cells = stack(
+        tidy(feed.read(spark, data_dir), settings, optional=columns)
+        .unpivot([], columns, "column_name", "value")
+        .withColumns({"table_name": F.lit(extract.name), "is_later": F.lit(feed is later)})
+        for extract, later, columns in _WATCHED_FOR_DRIFT
+        for feed in (extract, later)
+    )
+    column = ["table_name", "column_name"]
+    counts = materialize(
+        cells.groupBy(*column, "value").agg(
+            F.count_if(~F.col("is_later")).alias("before"), F.count_if("is_later").alias("after")
+        )
+    )
+    totals = counts.groupBy(*column).agg(
+        F.sum("before").alias("extract_rows"), F.sum("after").alias("delivered_rows")
+    )
+    shift = F.try_divide("after", "delivered_rows") - F.try_divide("before", "extract_rows")
+    return (
+        lookup(counts, totals, column)
+        .groupBy(*totals.columns)
+        .agg(
+            (F.sum(F.abs(shift)) / 2).alias("drift"),
+            F.count_if(F.col("before") == 0).alias("new_values"),
+        )
+    )
+
+
 def customer_conflicts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -2,14 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.functions.numbers import WIDE_MONEY
+from bankmart.operators.audit import stack
 from bankmart.operators.imputation import fill_with_mode, fill_within_group
 from bankmart.plans.clean import CleanTables
 from bankmart.plans.gold import StarSchema
-from bankmart.plans.silver import auto_date, label_products, listed_date, whole_amount
-from bankmart.functions.numbers import WIDE_MONEY
+from bankmart.plans.silver import (
+    auto_date,
+    holding_steps,
+    label_products,
+    listed_date,
+    whole_amount,
+)
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.feeds import CONTACTS, HOLDINGS, PROFILE_ATTRIBUTES
 from bankmart.sources.tidy import tidy_amount, tidy_column, tidy_date
@@ -23,6 +30,10 @@ def _count_texts(cells: DataFrame) -> DataFrame:
     return cells.groupBy("raw_text").agg(F.count("*").alias("cell_count"))
 
 
+def _profile_gaps() -> Column:
+    return sum(F.isnull(name).cast("int") for name in PROFILE_ATTRIBUTES)
+
+
 def parse_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how each date text is read in silver holdings, silver contacts and the clean layer."""
     in_holdings = _cells(HOLDINGS.read(spark, data_dir), ["acquisition_date", "dob", "join_date"])
@@ -57,7 +68,7 @@ def fill_missing_attributes(
 ) -> DataFrame:
     """Fill every raw holding's profile from the customer's other rows, then the usual channel."""
     columns = ["customer_id", "product_id", *PROFILE_ATTRIBUTES]
-    gaps = sum(F.isnull(name).cast("int") for name in PROFILE_ATTRIBUTES)
+    gaps = _profile_gaps()
     return (
         HOLDINGS.read(spark, data_dir)
         .select(*(tidy_column(name, settings) for name in columns))
@@ -68,6 +79,23 @@ def fill_missing_attributes(
     )
 
 
+def silver_step_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count the holdings, missing ids and profile gaps that remain after each silver step."""
+    rows, counts = HOLDINGS.read(spark, data_dir), []
+    remaining = (
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("customer_id")).alias("missing_ids"),
+        F.zeroifnull(F.sum(_profile_gaps())).alias("profile_gaps"),
+    )
+    for number, (name, step) in enumerate(holding_steps(settings).items(), start=1):
+        rows = step(rows)
+        label = F.lit(number).alias("step_no"), F.lit(name).alias("step")
+        counts.append(rows.select(*label, *remaining))
+    return stack(counts)
+
+
 def cleaning_rule_impact(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

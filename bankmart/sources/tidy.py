@@ -10,20 +10,14 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.functions.dates import DateLayout, parse_date, parse_time
+from bankmart.functions.dates import parse_date, parse_time
 from bankmart.functions.numbers import parse_amount
 from bankmart.functions.text import is_token, null_unless_matches, trim_lower, trim_upper
-from bankmart.operators.cleaning import select_once
+from bankmart.operators.cleaning import drop_missing, select_once
 from bankmart.settings import HIGH_PLACEHOLDER, LOW_PLACEHOLDER, Settings
 
 # The ways in which the feeds write dates, commonest first.
-FEED_DATES = (
-    DateLayout("dmy", "/"),
-    DateLayout("dmy", "/", clock=True),
-    DateLayout("ymd", "-"),
-    DateLayout("ymd", "/"),
-    DateLayout("dmy", "-"),
-)
+FEED_DATES = ("d/m/y[ h:mm]", "y-m-d", "y/m/d", "d-m-y")
 
 
 def tidy(
@@ -31,7 +25,7 @@ def tidy(
 ) -> DataFrame:
     """The named tidy columns of the raw rows in which all ``required`` ones have a value."""
     rows = select_once(raw, *(tidy_column(name, settings) for name in (*required, *optional)))
-    return rows.dropna(subset=list(required)) if required else rows
+    return drop_missing(rows, required)
 
 
 def tidy_clicks(raw_contacts: DataFrame, settings: Settings, required: Sequence[str]) -> DataFrame:
@@ -39,6 +33,7 @@ def tidy_clicks(raw_contacts: DataFrame, settings: Settings, required: Sequence[
     return tidy(raw_contacts.where(tidy_value("click_status", settings) == "yes"), settings, required)
 
 
+@lru_cache(maxsize=256)
 def tidy_column(name: str, settings: Settings) -> Column:
     """``tidy_value`` under its own name."""
     return tidy_value(name, settings).alias(name)
@@ -58,8 +53,7 @@ def tidy_date(cell: Column) -> Column:
 
 def tidy_amount(cell: Column) -> Column:
     """The amount in a cell, to the cent; null for a placeholder."""
-    amount = parse_amount(cell)
-    return F.when(~is_placeholder(amount), amount)
+    return F.nullif(F.nullif(parse_amount(cell), F.lit(LOW_PLACEHOLDER)), F.lit(HIGH_PLACEHOLDER))
 
 
 def is_blank(cell: Column, settings: Settings) -> Column:

@@ -1,5 +1,7 @@
 """Live tables over the contact feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +37,11 @@ def live_latest_contacts(
 ) -> LiveTable:
     """The last-sent record of each customer and campaign, whatever order records arrive in."""
     precedence = ["sent_time", "delivered_at", "update_id"]
-    details = ["promotion_type", "click_status", "click_date"]
+    details = ["promotion_type", "sent_date", "click_status", "click_date"]
     records = tidy(updates, settings, _CONTACT_KEY, [*details, *precedence])
     newest_first = [F.desc_nulls_last(name) for name in precedence]
-    return merged_into(records, folder, lambda rows: keep_first(rows, _CONTACT_KEY, newest_first))
+    table = merged_into(records, folder, lambda rows: keep_first(rows, _CONTACT_KEY, newest_first))
+    return replace(table, read=lambda: table.read().drop("sent_time", "delivered_at"))
 
 
 def live_click_through(
@@ -49,6 +52,7 @@ def live_click_through(
     Being reached and having clicked are two milestones that each count once per customer and
     campaign. A batch adds the milestones that no earlier batch had.
     """
+    names = materialize(campaigns.select("campaign_id", "campaign_name"))
     passed = F.when(is_click(), F.lit(["contacted", "clicked"])).otherwise(F.lit(["contacted"]))
     milestones = tidy(contacts, settings, _CONTACT_KEY, ["click_status"]).select(
         *_CONTACT_KEY, F.explode(passed).alias("milestone")
@@ -58,7 +62,7 @@ def live_click_through(
         counts = batch.groupBy("campaign_id").agg(
             *(F.count_if(F.col("milestone") == name).alias(name) for name in ("contacted", "clicked"))
         )
-        return counts.join(campaigns.select("campaign_id", "campaign_name"), "campaign_id", "left")
+        return counts.join(names, "campaign_id", "left")
 
     def totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy("campaign_id").agg(
@@ -99,15 +103,7 @@ def stream_latest_contacts(
 ) -> DataFrame:
     """Stream the contact deliveries into a table of each customer's latest one per campaign."""
     updates = replay(spark, CONTACT_UPDATES, data_dir)
-    latest = live_latest_contacts(updates, scratch_folder(spark), settings).catch_up()
-    return latest.select(
-        *_CONTACT_KEY,
-        "promotion_type",
-        F.col("sent_time").cast("date").alias("sent_date"),
-        "click_status",
-        "click_date",
-        "update_id",
-    )
+    return live_latest_contacts(updates, scratch_folder(spark), settings).catch_up()
 
 
 def stream_click_through(
@@ -115,9 +111,8 @@ def stream_click_through(
 ) -> DataFrame:
     """Stream the contacts into a table of each campaign's reach and click-through percentage."""
     campaigns = CleanTables(spark, data_dir, settings).campaigns
-    names = materialize(campaigns.select("campaign_id", "campaign_name"))
     contacts = replay(spark, CONTACTS, data_dir)
-    return live_click_through(contacts, names, scratch_folder(spark), settings).catch_up()
+    return live_click_through(contacts, campaigns, scratch_folder(spark), settings).catch_up()
 
 
 def stream_daily_contacts(

@@ -19,7 +19,7 @@ def live_upgrades(
     """When each customer came to hold both savers, unless the raw ``known_holdings`` had both.
 
     The stream's state is each saver's earliest delivery per customer. A record that arrives out
-    of order can only move the moment forward in time, so the table keeps the earliest.
+    of order can only make the moment earlier, so the table keeps the earliest it was given.
     """
     held_before = materialize(
         _saver_rows(known_holdings, settings)

@@ -66,7 +66,8 @@ def date_key_text(day: Column) -> Column:
 def date_from_key(key: Column) -> Column:
     """The day that a yyyymmdd number or text stands for."""
     number = key.cast("int")
-    return F.make_date((number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100)
+    year, month = (number / 10_000).cast("int"), (number / 100).cast("int") % 100
+    return F.make_date(year, month, number % 100)
 
 
 def completed_years(since: Column, today: date) -> Column:

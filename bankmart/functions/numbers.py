@@ -1,5 +1,7 @@
 """Expressions over amounts. They stay in decimals, because doubles round halves unreliably."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def parse_amount(text: Column, scale: int = 2) -> Column:
     return F.when(is_number(digits), rounded).cast(MONEY)
 
 
+def count_true(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions hold in a row; null if any of them is."""
+    return sum(condition.cast("int") for condition in conditions)
+
+
 def rounded_quotient(total: Column, count: Column, scale: int) -> Column:
     """``total / count`` rounded once, half away from zero; null if ``count`` is zero.
 

@@ -18,7 +18,7 @@ _HASH_WIDTH = 2**12
 # How strongly coefficients are pulled to zero; it matters less the more examples there are.
 _PRIOR_STRENGTH = 10.0
 _MAX_PASSES = 30
-_TOLERANCE = 1e-4
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Features:
 
 
 def is_held_out() -> Column:
-    """Whether a customer is in the fifth that models never learn from and are judged on."""
+    """Whether a customer is in the fifth that models never learn from and are scored on."""
     return F.substring("customer_id", -1, 1).isin("0", "5")
 
 

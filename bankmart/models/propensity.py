@@ -24,9 +24,9 @@ def score_clicks(contacts: DataFrame, customers: DataFrame) -> DataFrame:
         "income",
         is_click().alias("clicked"),
     )
-    by_preferred_channel = F.col("promotion_type") == F.col("preferred_channel")
+    is_preferred = (F.col("promotion_type") == F.col("preferred_channel")).cast("int")
     features = Features(
-        {**life_stage(), "income": log_money("income"), "welcome": by_preferred_channel.cast("int")},
+        {**life_stage(), "income": log_money("income"), "is_preferred": is_preferred},
         ["campaign_id", "promotion_type"],
     )
     return _score_held_out(examples, features, "clicked", "customer_id", "campaign_id")

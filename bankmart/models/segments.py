@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.functions.numbers import count_true
 from bankmart.operators.metrics import means
 from bankmart.plans.clean import CleanTables
 from bankmart.settings import DEFAULTS, Settings
@@ -20,8 +21,8 @@ def assign_segments(customers: DataFrame, segments: int = SEGMENTS) -> DataFrame
     Segments are numbered from 1 by rising assets. Customers who lack a measure get none.
     """
     measures = [F.col(name).cast("double") for name in MEASURES]
-    is_complete = F.size(F.array_compact(F.array(*measures))) == len(measures)
-    stored = materialize(customers.select("customer_id", *MEASURES, is_complete.alias("is_complete")))
+    is_complete = (count_true(map(F.isnull, MEASURES)) == 0).alias("is_complete")
+    stored = materialize(customers.select("customer_id", *MEASURES, is_complete))
     count, *scales = (
         stored.where("is_complete")
         .agg(F.count("*"), *(F.array(F.avg(value), F.stddev_pop(value)) for value in measures))

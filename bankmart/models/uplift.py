@@ -9,6 +9,7 @@ audience and season. It cannot remove targeting on anything that the feeds don't
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.functions.numbers import count_true
 from bankmart.operators.calendar import date_spine
 from bankmart.operators.joins import lookup
 from bankmart.operators.metrics import group_total
@@ -61,7 +62,7 @@ def estimate_uplift(
 
 def _stratum() -> Column:
     bands = (
-        F.coalesce(sum((F.col(name) >= cut).cast("int") for cut in cuts), F.lit(-1))
+        F.coalesce(count_true(F.col(name) >= cut for cut in cuts), F.lit(-1))
         for name, cuts in STRATUM_CUTS.items()
     )
     return F.concat_ws("/", *bands)

@@ -46,7 +46,7 @@ def audit_primary_key(table_name: str, table: DataFrame, key: str) -> DataFrame:
 
 
 def audit_link(table_name: str, fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """One row that counts the fact's rows, its null keys and the rows the dimension doesn't know."""
+    """One row that counts the fact's rows, its null keys and its rows with an unknown key."""
     tagged = fact.select(key, F.lit(False).alias("known")).unionByName(
         dimension.select(key, F.lit(True).alias("known"))
     )

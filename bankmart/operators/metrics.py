@@ -36,8 +36,9 @@ def discrete_quantiles(
     cumulative = histogram.withColumns(
         {"_reached": F.sum("_rows").over(ascending), "_total": group_total("_rows", by)}
     )
+    reached, total = F.col("_reached"), F.col("_total")
     quantiles = (
-        F.min(F.when(F.col("_reached") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
+        F.min(F.when(reached * 100 >= total * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     )
     return cumulative.groupBy(*by).agg(

@@ -22,7 +22,8 @@ def as_of_join(
         allowMissingColumns=True,
     )
     is_row = F.col("_event").isNull()
-    so_far = Window.partitionBy(key).orderBy("_day", is_row).rowsBetween(Window.unboundedPreceding, 0)
+    events_first = Window.partitionBy(key).orderBy("_day", is_row)
+    so_far = events_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_recent = F.datediff(day, f"_latest.{event_day}") <= within_days
     return (
         timeline.withColumn("_latest", F.last("_event", ignorenulls=True).over(so_far))

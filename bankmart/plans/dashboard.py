@@ -113,10 +113,10 @@ class Dashboard:
 
     def _with_profiles(self, customers: DataFrame) -> DataFrame:
         """The tiles have always shown the age as ``customer_duration``; the reports have tenure."""
-        born = within_calendar(date_from_key(F.col("date_of_birth_key")), self._star["dim_calendar"])
         return (
             lookup(customers, self._star["dim_customer"], ["customer_id"])
-            .withColumn("born", born)
+            .withColumn("born", date_from_key(F.col("date_of_birth_key")))
+            .withColumn("born", within_calendar(F.col("born"), self._star["dim_calendar"]))
             .withColumn("age", completed_years(F.col("born"), self._today))
             .withColumn("customer_duration", F.col("age"))
         )

@@ -45,7 +45,7 @@ LISTED_DATES = ("y-m-d", "y/m/d", "d/m/y", "d-m-y", "m/d/y h:mm")
 AUTO_DATES = ("y-m-d", "m/d/y")
 
 # Product codes and amounts that disqualify a holding.
-REJECTED_PRODUCT_CODES = ("undefined", "nan", "error")
+REJECTED_PRODUCTS = ("undefined", "nan", "error")
 REJECTED_AMOUNTS = {
     "total_account_balance": (LOW_PLACEHOLDER,),
     "total_liabilities": (LOW_PLACEHOLDER, HIGH_PLACEHOLDER),
@@ -110,7 +110,7 @@ def holding_steps(settings: Settings = DEFAULTS) -> dict[str, Step]:
     return {
         "deduplicate": lambda rows: _greatest_text_per_key(rows, HOLDINGS, "acquisition_date"),
         "convert": convert,
-        "check_products": lambda rows: drop_invalid_keys(rows, "product_id", REJECTED_PRODUCT_CODES),
+        "check_products": lambda rows: drop_invalid_keys(rows, "product_id", REJECTED_PRODUCTS),
         "identify_customers": identify,
         "fill_profiles": fill,
         "check_amounts": lambda rows: drop_sentinel_rows(rows, REJECTED_AMOUNTS),

@@ -1,9 +1,10 @@
 """Jobs that apply later deliveries of holdings to stored tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.functions.dates import date_key
+from bankmart.functions.numbers import count_true
 from bankmart.operators.joins import lookup
 from bankmart.operators.ranking import keep_first
 from bankmart.operators.timelines import change_history
@@ -92,25 +93,23 @@ def delivery_batches(updates: DataFrame, count: int) -> list[DataFrame]:
 def patch_profiles(raw: DataFrame, updates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Overwrite the changing attributes of raw holdings with the newest delivered values."""
     delivered = tidy(updates, settings, ["customer_id"], (*_DELIVERY, *CHANGING_ATTRIBUTES))
-    patches = delivered.groupBy("customer_id").agg(
-        *(
-            F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*_DELIVERY))).alias(f"new_{name}")
-            for name in CHANGING_ATTRIBUTES
-        )
+    patches = delivered.groupBy(F.col("customer_id").alias("customer_key")).agg(
+        *(_last_delivered(name).alias(f"new_{name}") for name in CHANGING_ATTRIBUTES)
     )
-    return lookup(
-        raw.withColumn("customer_key", tidy_value("customer_id", settings)),
-        patches.withColumnRenamed("customer_id", "customer_key"),
-        ["customer_key"],
-    ).select(
+    keyed = raw.withColumn("customer_key", tidy_value("customer_id", settings))
+    patched_cells = count_true(F.isnotnull(f"new_{name}") for name in CHANGING_ATTRIBUTES)
+    return lookup(keyed, patches, ["customer_key"]).select(
         *_HOLDING_KEY,
         *(F.coalesce(f"new_{name}", name).alias(name) for name in CHANGING_ATTRIBUTES),
-        sum(F.isnotnull(f"new_{name}").cast("int") for name in CHANGING_ATTRIBUTES).alias(
-            "patched_cells"
-        ),
+        patched_cells.alias("patched_cells"),
     )
 
 
+def _last_delivered(name: str) -> Column:
+    """An aggregate: the column's non-null value that was delivered last."""
+    return F.max_by(name, F.when(F.isnotnull(name), F.struct(*_DELIVERY)))
+
+
 def merge_holding_updates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -35,11 +35,11 @@ def daily_series(holdings: DataFrame, today: date) -> DataFrame:
         F.zeroifnull(F.try_element_at("count_by_day", "full_date")).alias("acquisitions"),
     )
     timeline = Window.partitionBy("product_id").orderBy("full_date")
-    total = F.sum("acquisitions")
+    recent = timeline.rowsBetween(1 - TRAILING_DAYS, Window.currentRow)
     return days.withColumns(
         {
-            f"trailing_{TRAILING_DAYS}_days": total.over(timeline.rowsBetween(1 - TRAILING_DAYS, 0)),
-            "running_total": total.over(timeline),
+            f"trailing_{TRAILING_DAYS}_days": F.sum("acquisitions").over(recent),
+            "running_total": F.sum("acquisitions").over(timeline),
         }
     ).where(F.col("full_date") >= first_day)
 

@@ -51,7 +51,9 @@ def upgrader_summary(
     )
     attributes = ("city", "marital_status", "gender")
     summary = padded.groupingSets([["city"], ["marital_status", "gender"], []], *attributes).agg(
-        F.count("customer_id").alias("customers"), *means(*COHORT_MEASURES), breakdown.alias("breakdown")
+        F.count("customer_id").alias("customers"),
+        *means(*COHORT_MEASURES),
+        breakdown.alias("breakdown"),
     )
     return summary.where((F.col("customers") > 0) | (F.col("breakdown") == "total")).select(
         "breakdown", *summary.columns[:-1]

@@ -19,7 +19,8 @@ def approx_campaign_reach(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimate the distinct customers reached per campaign and month; a null stands for all."""
-    sent = tidy(CONTACTS.read(spark, data_dir), settings, ["customer_id", "campaign_id", "sent_date"])
+    contacts = CONTACTS.read(spark, data_dir)
+    sent = tidy(contacts, settings, ["customer_id", "campaign_id", "sent_date"])
     monthly = sent.withColumn("month_start", F.trunc("sent_date", "month"))
     reach = distinct_cube(monthly, ["campaign_id", "month_start"], "customer_id")
     return reach.withColumnRenamed("estimate", "reach")

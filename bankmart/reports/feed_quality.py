@@ -32,7 +32,8 @@ def profile_cells(table_name: str, raw: DataFrame, settings: Settings = DEFAULTS
 
     Equal texts are counted before they are read, so each distinct text is parsed once.
     """
-    texts = raw.unpivot([], raw.columns, "column_name", "text").groupBy("column_name", "text").count()
+    cells = raw.unpivot([], raw.columns, "column_name", "text")
+    texts = cells.groupBy("column_name", "text").count()
     text, value = F.col("text"), F.col("value")
     reading = F.coalesce(
         *(

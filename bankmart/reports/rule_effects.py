@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.functions.numbers import WIDE_MONEY
+from bankmart.functions.numbers import WIDE_MONEY, count_true
 from bankmart.operators.audit import stack
 from bankmart.operators.imputation import fill_with_mode, fill_within_group
 from bankmart.plans.clean import CleanTables
@@ -31,7 +31,7 @@ def _count_texts(cells: DataFrame) -> DataFrame:
 
 
 def _profile_gaps() -> Column:
-    return sum(F.isnull(name).cast("int") for name in PROFILE_ATTRIBUTES)
+    return count_true(map(F.isnull, PROFILE_ATTRIBUTES))
 
 
 def parse_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,8 +39,11 @@ def parse_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     in_holdings = _cells(HOLDINGS.read(spark, data_dir), ["acquisition_date", "dob", "join_date"])
     in_contacts = _cells(CONTACTS.read(spark, data_dir), ["sent_date", "click_date"])
     text = F.col("raw_text")
-    return _count_texts(in_holdings.union(in_contacts)).withColumns(
-        {"listed_date": listed_date(text), "auto_date": auto_date(text), "tidy_date": tidy_date(text)}
+    return _count_texts(in_holdings.union(in_contacts)).select(
+        "*",
+        listed_date(text).alias("listed_date"),
+        auto_date(text).alias("auto_date"),
+        tidy_date(text).alias("tidy_date"),
     )
 
 
@@ -104,7 +107,8 @@ def cleaning_rule_impact(
         StarSchema(spark, data_dir, settings)["dim_customer"]
         .groupBy("customer_id")
         .agg(
-            F.count("*").alias("old_rows"), F.max("total_assets").cast(WIDE_MONEY).alias("old_assets")
+            F.count("*").alias("old_rows"),
+            F.max("total_assets").cast(WIDE_MONEY).alias("old_assets"),
         )
     )
     new = CleanTables(spark, data_dir, settings).customers.select(

@@ -50,9 +50,9 @@ class CsvFormat:
         """What a field from ``split`` holds."""
         inner = F.substring(field, F.lit(2), F.length(field) - 2)
         unquoted = F.replace(inner, F.lit(self.quote * 2), F.lit(self.quote))
-        nulls = [*self.null_tokens, *(self.quote + token + self.quote for token in self.null_tokens)]
+        quoted_nulls = (self.quote + token + self.quote for token in self.null_tokens)
         return (
-            F.when(field.isin(nulls), None)
+            F.when(field.isin(*self.null_tokens, *quoted_nulls), None)
             .when(field.startswith(self.quote), unquoted)
             .otherwise(field)
         )

@@ -6,11 +6,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Create or replace the table at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.option(_MARK_SUCCESS, True).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -30,7 +30,8 @@ def tidy(
 
 def tidy_clicks(raw_contacts: DataFrame, settings: Settings, required: Sequence[str]) -> DataFrame:
     """Like ``tidy``, for the clicked contacts only. The others are dropped before any parsing."""
-    return tidy(raw_contacts.where(tidy_value("click_status", settings) == "yes"), settings, required)
+    clicked = raw_contacts.where(tidy_value("click_status", settings) == "yes")
+    return tidy(clicked, settings, required)
 
 
 @lru_cache(maxsize=256)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +22,11 @@ class Layer:
         self._warehouse = warehouse
         self._name = name
 
-    @cached_property
+    @property
     def folder(self) -> str:
         """Where the layer's tables are."""
-        return f"{self._warehouse or scratch_folder(self._spark)}/{self._name}"
+        self._warehouse = self._warehouse or scratch_folder(self._spark)
+        return f"{self._warehouse}/{self._name}"
 
     def path(self, table: str) -> str:
         """Where one table is."""
@@ -34,7 +34,7 @@ class Layer:
 
     def has(self, table: str) -> bool:
         """Whether the table is stored. One whose write was cut short doesn't count."""
-        return is_complete(self._spark, self.path(table))
+        return bool(self._warehouse) and is_complete(self._spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
         """A stored table."""

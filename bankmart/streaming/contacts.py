@@ -18,9 +18,9 @@ from bankmart.sources.tidy import is_click, tidy
 from bankmart.streaming.runtime import (
     LiveTable,
     appended_to,
+    batch_size,
     first_sightings,
     merged_into,
-    per_batch,
     replay,
 )
 
@@ -60,7 +60,8 @@ def live_click_through(
 
     def increments(batch: DataFrame) -> DataFrame:
         counts = batch.groupBy("campaign_id").agg(
-            *(F.count_if(F.col("milestone") == name).alias(name) for name in ("contacted", "clicked"))
+            F.count_if(F.col("milestone") == "contacted").alias("contacted"),
+            F.count_if(F.col("milestone") == "clicked").alias("clicked"),
         )
         return counts.join(names, "campaign_id", "left")
 
@@ -80,13 +81,16 @@ def live_daily_contacts(
 ) -> LiveTable:
     """Records and clicks per day of sending and promotion type, each ``update_id`` counted once."""
     group, counts = ["sent_date", "promotion_type"], ["records", "click_records"]
-    records = tidy(updates, settings, ["sent_date"], ["update_id", "promotion_type", "click_status"])
-    return merged_into(
-        first_sightings(records),
-        folder,
-        resolve=lambda rows: rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in counts)),
-        prepare=lambda batch: count_hits(batch, group, is_click(), *counts),
-    )
+    details = ["update_id", "promotion_type", "click_status"]
+    records = first_sightings(tidy(updates, settings, ["sent_date"], details))
+
+    def increments(batch: DataFrame) -> DataFrame:
+        return count_hits(batch, group, is_click(), *counts)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in counts))
+
+    return merged_into(records, folder, totals, increments)
 
 
 def stream_bronze_contacts(
@@ -94,7 +98,7 @@ def stream_bronze_contacts(
 ) -> DataFrame:
     """Stream the archived contact uploads into a new bronze table, a few files at a time."""
     landing = restore_feeds(spark, data_dir, CONTACTS)
-    files_per_batch = per_batch(landing.file_count(CONTACTS))
+    files_per_batch = batch_size(landing.file_count(CONTACTS))
     return live_bronze_contacts(landing, scratch_folder(spark), files_per_batch).catch_up()
 
 

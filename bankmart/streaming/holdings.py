@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.functions.numbers import count_true
 from bankmart.plans.clean import holds
 from bankmart.settings import BASIC_SAVER, DEFAULTS, PREMIUM_SAVER, Settings
 from bankmart.sources.feeds import CONTACT_UPDATES, HOLDING_UPDATES, HOLDINGS
@@ -39,14 +40,12 @@ def live_upgrades(
 
     def detections(batch: DataFrame) -> DataFrame:
         lacked = {saver: ~F.col(f"had_{saver}").eqNullSafe(True) for saver in _SAVERS}
-        gained = F.array_compact(F.array(*(F.when(lacked[saver], batch[saver]) for saver in _SAVERS)))
-        needed = sum(was_lacking.cast("int") for was_lacking in lacked.values())
+        gained_at = [F.when(lacked[saver], F.col(saver)) for saver in _SAVERS]
+        gained, needed = count_true(map(F.isnotnull, gained_at)), count_true(lacked.values())
         return (
             batch.join(held_before, "customer_id", "left")
-            .where((needed > 0) & (F.size(gained) == needed))
-            .select(
-                "customer_id", F.array_max(gained).alias("detected_at"), needed.alias("new_products")
-            )
+            .where((gained > 0) & (gained == needed))
+            .withColumns({"detected_at": F.greatest(*gained_at), "new_products": gained})
         )
 
     def earliest(rows: DataFrame) -> DataFrame:
@@ -79,10 +78,11 @@ def live_click_conversions(
         holding_updates, settings, ["customer_id", "product_id", "acquisition_date"]
     ).dropDuplicates()
     click_periods = F.array(period("acquisition_date") - 1, period("acquisition_date"))
+    candidates = acquisitions.withColumn("period", F.explode(click_periods))
     wait = F.datediff("acquisition_date", "click_date")
     matches = (
         clicks.withColumn("period", period("click_date"))
-        .join(acquisitions.withColumn("period", F.explode(click_periods)), ["customer_id", "period"])
+        .join(candidates, ["customer_id", "period"])
         .where(wait.between(0, settings.response_days))
         .select(*click, "product_id", "acquisition_date", wait.alias("days_to_acquire"))
     )
@@ -104,5 +104,6 @@ def stream_click_conversions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Stream contact and holding deliveries into a table of acquisitions that follow a click."""
-    contacts, holdings = (replay(spark, feed, data_dir) for feed in (CONTACT_UPDATES, HOLDING_UPDATES))
+    contacts = replay(spark, CONTACT_UPDATES, data_dir)
+    holdings = replay(spark, HOLDING_UPDATES, data_dir)
     return live_click_conversions(contacts, holdings, scratch_folder(spark), settings).catch_up()

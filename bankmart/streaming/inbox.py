@@ -18,7 +18,7 @@ from bankmart.streaming.contacts import (
     live_latest_contacts,
 )
 from bankmart.streaming.holdings import live_click_conversions, live_upgrades
-from bankmart.streaming.runtime import LiveTable, watch
+from bankmart.streaming.runtime import MAX_FILES_PER_BATCH, LiveTable, watch
 
 LIVE_TABLES = (
     "bronze_contacts",
@@ -36,7 +36,7 @@ def open_live_table(
     inbox: str,
     data_dir: str,
     settings: Settings,
-    files_per_batch: int = 1000,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> LiveTable:
     """The live table of that name in the warehouse, ready to resume from its checkpoint."""
     folder = f"{Layer(spark, settings.warehouse, 'live').folder}/{name}"

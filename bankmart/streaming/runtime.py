@@ -17,7 +17,9 @@ from bankmart.sources.feeds import Feed
 from bankmart.sources.merge_table import MergeTable
 from bankmart.sources.storage import scratch_folder
 
-BACKLOG_BATCHES = 3
+MAX_FILES_PER_BATCH = 1000
+
+_LEAST_BATCHES = 3
 
 
 @dataclass(frozen=True)
@@ -91,21 +93,23 @@ def watch(spark: SparkSession, feed: Feed, folder: str, files_per_batch: int) ->
 
 
 def replay(spark: SparkSession, feed: Feed, data_dir: str) -> DataFrame:
-    """A stored feed as a stream of a few batches, to backfill a live table.
+    """A stored feed as a stream of several batches, to backfill a live table.
 
-    A feed with enough files is streamed where it lies; one with too few is split first.
+    A feed with enough files is streamed where it lies. One with too few is first split into more,
+    with its rows and their order unchanged.
     """
     rows, folder = feed.read(spark, data_dir), feed.path(data_dir)
-    if len(rows.inputFiles()) < BACKLOG_BATCHES:
+    if len(rows.inputFiles()) < _LEAST_BATCHES:
         folder = f"{scratch_folder(spark)}/{feed.name}"
-        rows.write.option("maxRecordsPerFile", per_batch(rows.count())).parquet(folder)
+        files = _LEAST_BATCHES * spark.sparkContext.defaultParallelism
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
         rows = spark.read.schema(feed.schema).parquet(folder)
-    return watch(spark, feed, folder, per_batch(len(rows.inputFiles())))
+    return watch(spark, feed, folder, batch_size(len(rows.inputFiles())))
 
 
-def per_batch(backlog: int) -> int:
-    """How many files or rows of a backlog each batch takes."""
-    return max(1, math.ceil(backlog / BACKLOG_BATCHES))
+def batch_size(waiting_files: int) -> int:
+    """How many files of a backlog each batch takes, so that a stop loses only part of the work."""
+    return min(max(1, math.ceil(waiting_files / _LEAST_BATCHES)), MAX_FILES_PER_BATCH)
 
 
 @contextmanager

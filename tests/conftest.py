@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """Realistic feeds, large enough to train and judge the models."""
+    """Realistic feeds, large enough to train and score the models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

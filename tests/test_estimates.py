@@ -73,22 +73,23 @@ def test_heavy_keys_are_all_found_and_nothing_light_is(spark, data_dir):
 
 def test_sets_much_larger_than_their_sketches(spark):
     spans = {"a": (0, 200_000), "b": (100_000, 300_000), "c": (0, 150_000), "d": (400_000, 400_009)}
-    members = spark.range(500_000).select(
-        F.col("id").cast("string").alias("member"),
-        F.explode(
-            F.array(*(F.when(F.col("id").between(a, b - 1), name) for name, (a, b) in spans.items()))
-        ).alias("name"),
-    ).dropna()
+    names = [F.when(F.col("id").between(a, b - 1), name) for name, (a, b) in spans.items()]
+    members = (
+        spark.range(500_000)
+        .withColumns({"member": F.col("id").cast("string"), "name": F.explode(F.array(*names))})
+        .dropna()
+    )
     sets = {name: set(range(*span)) for name, span in spans.items()}
 
-    overlaps = {(a, b): value for a, b, value in overlap_matrix(members, "name", "member").collect()}
+    overlaps = {row[:2]: row[2] for row in rows_of(overlap_matrix(members, "name", "member"))}
     exact = {
         (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         for a, b in itertools.combinations(sets, 2)
     }
     assert overlaps == pytest.approx(exact, abs=0.01)
     sizes = {name: len(own) for name, own in sets.items()} | {None: 300_009}
-    assert dict(rows_of(distinct_cube(members, ["name"], "member"))) == pytest.approx(sizes, rel=0.05)
+    estimated = dict(rows_of(distinct_cube(members, ["name"], "member")))
+    assert estimated == pytest.approx(sizes, rel=0.05)
 
 
 def test_heavy_values_among_far_more_values_than_counters(spark):

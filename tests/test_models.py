@@ -64,7 +64,8 @@ def test_click_scores_rank_and_are_calibrated(sample, owned):
 
 
 def test_upgrade_scores_rank(sample, owned):
-    expected = [(who, "P001" in own) for who, own in owned.items() if "P002" in own and held_out(who)]
+    savers = [who for who, own in owned.items() if "P002" in own and held_out(who)]
+    expected = [(who, "P001" in owned[who]) for who in savers]
     scored = rows_of(upgrade_propensity(*sample))
     assert_same_rows([row[:2] for row in scored], expected)
     assert area_under_roc([row[1:] for row in scored]) >= 0.65
@@ -102,7 +103,8 @@ def test_recommendations_beat_the_most_popular_product(sample, owned):
 
 
 def test_segments_are_compact(sample):
-    measures = {row[0]: row[1:] for row in rows_of(CleanTables(*sample).customers, "customer_id", *MEASURES)}
+    customers = rows_of(CleanTables(*sample).customers, "customer_id", *MEASURES)
+    measures = {row[0]: row[1:] for row in customers}
     assigned = rows_of(customer_segments(*sample))
     assert_same_rows([r[:2] for r in assigned], ((k, None not in v) for k, v in measures.items()))
     assert all((segment is not None) == is_complete for _, is_complete, segment in assigned)
@@ -149,8 +151,8 @@ def test_nulls_constants_and_extremes_drop_nobody(spark, tmp_path):
 
 
 def test_removal_effects_match_walking_the_chain(spark, hostile_dir):
-    cards = f"FROM ({load_sql('tidy_holdings')}) WHERE product_id = 'P003'"
-    won = dict(sql_rows(hostile_dir, f"SELECT customer_id, min(acquisition_date) {cards} GROUP BY 1"))
+    cards = f"FROM ({load_sql('tidy_holdings')}) WHERE product_id = 'P003' GROUP BY customer_id"
+    won = dict(sql_rows(hostile_dir, f"SELECT customer_id, min(acquisition_date) {cards}"))
     touches = f"SELECT customer_id, sent_date, promotion_type FROM ({load_sql('tidy_contacts')})"
     journeys = defaultdict(list)
     for who, day, kind in sorted({row for row in sql_rows(hostile_dir, touches) if all(row)}):

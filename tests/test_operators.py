@@ -129,10 +129,8 @@ def test_history_is_the_same_when_a_key_spans_many_chunks(spark, set_conf):
     )
     draw = random.Random(5)
     values = ["x", "y", *[None] * 14]
-    records = [
-        (draw.choice([3, 3, 3, 4, draw.randrange(9)]), draw.randrange(4), n, *draw.sample(values, 2))
-        for n in range(160)
-    ]
+    keys = (draw.choice([3, 3, 3, 4, draw.randrange(9)]) for _ in range(160))
+    records = [(key, draw.randrange(4), n, *draw.sample(values, 2)) for n, key in enumerate(keys)]
     expected = []
     for key, own in itertools.groupby(sorted(records), key=lambda record: record[0]):
         state, versions = (None, None), []

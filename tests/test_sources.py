@@ -125,7 +125,7 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = summed_table(spark, tmp_path)
     rows = frame(spark, table.schema, [(1, 1)])
     table.merge(rows)
-    failing = spark.range(3).select(F.lit(1).alias("id"), F.raise_error("lost").cast("long").alias("n"))
+    failing = spark.range(3).withColumns({"id": F.lit(1), "n": F.raise_error("lost").cast("long")})
     with pytest.raises(Exception, match="lost"):
         table.merge(failing)
     assert_same_rows(table.read(), [(1, 1)])

@@ -4,11 +4,14 @@ import argparse
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from bankmart.jobs import find_jobs
 from bankmart.plans.end_to_end import build_warehouse
 from bankmart.session import get_session
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.landing import LandingFolder
+from bankmart.sources.warehouse import register_views
 from bankmart.streaming.inbox import LIVE_TABLES, open_live_table
 
 _SHOWN_ROWS = 40
@@ -32,11 +35,13 @@ def _build(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     data_dir = _data_dir(options)
-    result = find_jobs()[options.job](get_session(), data_dir, _settings(options))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(_SHOWN_ROWS, truncate=60)
+    _deliver(find_jobs()[options.job](get_session(), data_dir, _settings(options)), options.output)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    spark = get_session()
+    register_views(spark, options.warehouse)
+    _deliver(spark.sql(options.statement, args={"today": options.today}), options.output)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -46,7 +51,14 @@ def _stream(options: argparse.Namespace) -> None:
     if options.every:
         table.start(processingTime=options.every).awaitTermination()
     else:
-        table.catch_up().show(_SHOWN_ROWS, truncate=60)
+        _deliver(table.catch_up())
+
+
+def _deliver(result: DataFrame, output: str | None = None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=60)
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -82,13 +94,17 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add(_run, "run one job", False)
     run.add_argument("job", choices=find_jobs(), metavar="job")
-    run.add_argument("--output", help="new folder for the result, instead of showing its start")
+
+    sql = add(_sql, "query the stored tables, named like gold.dim_customer", True)
+    sql.add_argument("statement", help="Spark SQL, in which :today is the reporting date")
 
     stream = add(_stream, "bring a live table up to date", True)
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("--inbox", required=True, help="folder with one subfolder per feed")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    for query in (run, sql):
+        query.add_argument("--output", help="new folder for the result, instead of showing it")
     for reader in (run, stream):
         reader.add_argument("--data", help="folder of the raw tables (default: the bronze layer)")
     return parser

@@ -4,20 +4,22 @@ The method is that of Anderl et al., "Mapping the Customer Journey" (2016): a pr
 worth as much as the chance of a sale falls when journeys can no longer pass through it.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bankmart.operators.joins import lookup
 from bankmart.reports.upgrades import first_acquired
 from bankmart.settings import CREDIT_CARD, DEFAULTS, Settings
 from bankmart.sources.feeds import CONTACTS, HOLDINGS
 from bankmart.sources.storage import materialize
 from bankmart.sources.tidy import tidy
 
-# The chain is solved as one dense matrix, which this keeps to a few dozen megabytes.
-MAX_PROMOTION_TYPES = 2000
+# Up to this many promotion types, the chain is a matrix of a few megabytes and is solved directly.
+MAX_MATRIX_TYPES = 500
+# A chance this small, relative to that of winning, is rounding error.
+_NEGLIGIBLE = 1e-12
 
 # Upper case, so that they cannot be mistaken for a tidy promotion type.
 START, WON, LOST = "START", "WON", "LOST"
@@ -47,42 +49,72 @@ def count_steps(touches: DataFrame, wins: DataFrame) -> DataFrame:
     return ordered.select(F.inline(steps)).groupBy("state", "next_state").count()
 
 
-def removal_effects(steps: DataFrame) -> DataFrame:
+def removal_effects(steps: DataFrame, max_matrix_types: int = MAX_MATRIX_TYPES) -> DataFrame:
     """Per promotion type, its touches and what becomes of the chance of winning without it."""
     steps = materialize(steps)
-    touches = (
-        steps.where(F.col("state") != START)
-        .groupBy(F.col("state").alias("promotion_type"))
-        .agg(F.sum("count").alias("touches"))
-        .take(MAX_PROMOTION_TYPES + 1)
-    )
-    if len(touches) > MAX_PROMOTION_TYPES:
-        raise ValueError(f"more than {MAX_PROMOTION_TYPES} promotion types; group them first")
-    types = [row.promotion_type for row in touches]
-    chance, chances_without = _win_chances(types, steps.collect())
-    return steps.sparkSession.createDataFrame(
-        [
-            (*row, without, 1 - without / chance if chance else None)
-            for row, without in zip(touches, chances_without)
-        ],
-        "promotion_type string, touches bigint, win_chance_without double, removal_effect double",
+    journeys = F.sum(F.when(F.col("state") == START, F.col("count")))
+    wins = F.sum(F.when(F.col("next_state") == WON, F.col("count")))
+    # With nothing removed, the chain wins exactly as often as the journeys it was counted from.
+    type_count, overall = steps.agg(
+        F.count_distinct("state") - 1, F.zeroifnull(wins / journeys)
+    ).first()
+    states = steps.groupBy("state").agg(F.sum("count").alias("touches"))
+    if type_count <= max_matrix_types:
+        chances = _solve_as_matrix(steps)
+    else:
+        chances = _solve_by_walking(steps, states, overall)
+    without = F.when(F.col("chance") > _NEGLIGIBLE * overall, F.col("chance")).otherwise(0.0)
+    return (
+        states.where(F.col("state") != START)
+        .join(chances, F.col("state") == F.col("removed"), "left")
+        .select(
+            F.col("state").alias("promotion_type"),
+            "touches",
+            without.alias("win_chance_without"),
+            (1 - F.try_divide(without, F.lit(overall))).alias("removal_effect"),
+        )
     )
 
 
-def _win_chances(types: Sequence[str], steps: Sequence[Row]) -> tuple[float, list[float]]:
-    """The chance of getting from start to won, and that chance with each type taken out."""
-    index = {state: position for position, state in enumerate([START, *types, WON, LOST])}
-    passing = len(types) + 1
-    moves = np.zeros((passing, len(index)))
-    for state, next_state, count in steps:
+def _solve_as_matrix(steps: DataFrame) -> DataFrame:
+    """The ``chance`` of winning with each state ``removed``, from one matrix inversion.
+
+    Removing a state costs the chance of ever reaching it times the chance of winning from there.
+    """
+    counts = steps.collect()
+    passing = [START, *sorted({step.state for step in counts} - {START})]
+    index = {state: position for position, state in enumerate([*passing, WON, LOST])}
+    moves = np.zeros((len(passing), len(index)))
+    for state, next_state, count in counts:
         moves[index[state], index[next_state]] = count
     moves /= np.maximum(moves.sum(axis=1, keepdims=True), 1)
-    visits = np.linalg.inv(np.eye(passing) - moves[:, :passing])
+    visits = np.linalg.inv(np.eye(len(passing)) - moves[:, : len(passing)])
     win = visits @ moves[:, index[WON]]
-    ever_reached = visits[0] / visits.diagonal()
-    without = win[0] - ever_reached * win
-    without[without < 1e-12 * win[0]] = 0.0
-    return float(win[0]), without[1:].tolist()
+    without = win[0] - visits[0] / visits.diagonal() * win
+    return steps.sparkSession.createDataFrame(pa.table({"removed": passing, "chance": without}))
+
+
+def _solve_by_walking(steps: DataFrame, states: DataFrame, overall: float) -> DataFrame:
+    """The same for a chain of any size: join by join, until next to no journey is under way."""
+    moves = materialize(
+        lookup(steps.where(F.col("next_state") != LOST), states, ["state"]).select(
+            "state", "next_state", (F.col("count") / F.col("touches")).alias("share")
+        )
+    )
+    positions = states.select(
+        F.col("state").alias("removed"), F.lit(START).alias("state"), F.lit(1.0).alias("chance")
+    )
+    has_won, chance = F.col("state") == WON, F.col("chance")
+    under_way = F.zeroifnull(F.sum(F.when(~has_won, chance)))
+    while overall and positions.agg(under_way).first()[0] > _NEGLIGIBLE * overall:
+        moved = (
+            lookup(positions, moves, ["state"], "inner")
+            .where(F.col("next_state") != F.col("removed"))
+            .select("removed", "next_state", chance * F.col("share"))
+        )
+        reached = positions.where(has_won).union(moved).groupBy("removed", "state")
+        positions = materialize(reached.agg(F.sum("chance").alias("chance")))
+    return positions.where(has_won).drop("state")
 
 
 def channel_removal_effect(

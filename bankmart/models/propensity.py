@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.models.linear import Features, is_held_out, life_stage, log_money, predict_chances
-from bankmart.operators.joins import lookup
 from bankmart.plans.clean import CleanTables, holds
 from bankmart.settings import BASIC_SAVER, DEFAULTS, PREMIUM_SAVER, Settings
 from bankmart.sources.storage import materialize
@@ -14,7 +13,7 @@ from bankmart.sources.tidy import is_click
 def score_clicks(contacts: DataFrame, customers: DataFrame) -> DataFrame:
     """Learn from answered clean contacts, and score those of the held-out customers."""
     answered = contacts.where(F.col("click_status").isin("yes", "no"))
-    examples = lookup(answered, customers, ["customer_id"], "inner").select(
+    examples = answered.join(customers, "customer_id").select(
         "customer_id",
         "campaign_id",
         "promotion_type",

@@ -1,6 +1,6 @@
 """Day calendars, and the keys that point into them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -38,18 +38,24 @@ def day_calendar(bounds: DataFrame) -> DataFrame:
     )
 
 
-def within_calendar(day: Column, calendar: DataFrame) -> Column:
-    """The day if the calendar has it, else null.
+def null_outside_calendar(rows: DataFrame, calendar: DataFrame, days: Iterable[str]) -> DataFrame:
+    """Set the given date columns to null where the calendar lacks the day.
 
     A calendar has no gaps, so comparing with its two ends does the work of a join.
     """
     ends = F.struct(F.min("full_date").alias("first"), F.max("full_date").alias("last"))
-    span = calendar.agg(ends).scalar()
-    return F.when(day.between(span["first"], span["last"]), day)
+    first, last = F.col("_span.first"), F.col("_span.last")
+    return (
+        rows.withColumn("_span", calendar.agg(ends).scalar())
+        .withColumns({day: F.when(F.col(day).between(first, last), F.col(day)) for day in days})
+        .drop("_span")
+    )
 
 
 def attach_date_keys(rows: DataFrame, calendar: DataFrame, roles: Mapping[str, str]) -> DataFrame:
     """Add calendar keys, given as key name by date column. Days outside the calendar get null."""
-    return rows.withColumns(
-        {key: date_key(within_calendar(F.col(day), calendar)) for day, key in roles.items()}
+    return (
+        rows.withColumns({key: F.col(day) for day, key in roles.items()})
+        .transform(null_outside_calendar, calendar, roles.values())
+        .withColumns({key: date_key(F.col(key)) for key in roles.values()})
     )

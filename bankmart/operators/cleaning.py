@@ -16,13 +16,13 @@ def standardize(rows: DataFrame, rules: Mapping[str, Callable[[Column], Column]]
     return rows.withColumns({name: rule(F.col(name)) for name, rule in rules.items()})
 
 
-def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Like ``select``, for costly columns that are filtered on afterwards.
+def select_once(rows: DataFrame, *columns: Column | str, keep: Sequence[str] = ()) -> DataFrame:
+    """Like ``select(*keep, *columns)``, for costly columns that are filtered on afterwards.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, which
     would parse every cell twice. It does not push filters through a generator.
     """
-    return rows.select(F.inline(F.array(F.struct(*columns))))
+    return rows.select(*keep, F.inline(F.array(F.struct(*columns))))
 
 
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:

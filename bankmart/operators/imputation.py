@@ -1,8 +1,4 @@
-"""Filling gaps from other rows.
-
-Each operator first reduces the donors to one row per key and then looks that row up. So rows are
-never multiplied, and no task has to hold all rows of a key, as it would under a window.
-"""
+"""Filling gaps from other rows. No operator here adds rows or changes a value that is present."""
 
 from collections.abc import Sequence
 
@@ -11,38 +7,64 @@ from pyspark.sql import functions as F
 
 from bankmart.operators.cleaning import select_once
 from bankmart.operators.joins import lookup
+from bankmart.operators.skew import with_group_aggregates
+from bankmart.sources.storage import materialize
+
+# Up to this many groups, each with one short value, make a broadcast of some tens of megabytes.
+MAX_BROADCAST_GROUPS = 250_000
 
 
 def recover_key(rows: DataFrame, key: str, match_on: Sequence[str]) -> DataFrame:
     """Give rows without a key the lowest key among rows that agree with them in ``match_on``.
 
-    Nulls never agree, and rows without a match keep their null key. Only the rows that lack a
-    key go through the join.
+    Nulls never agree, and rows without a match keep their null key. Only the rows that lack a key
+    are joined, each to at most one donor. They are then stored, so that the join runs once however
+    often the result is read.
     """
-    keyed = rows.where(F.col(key).isNotNull())
-    donors = select_once(keyed, key, *match_on).groupBy(*match_on).agg(F.min(key).alias(key))
-    orphans = rows.where(F.col(key).isNull()).drop(key)
-    return keyed.unionByName(lookup(orphans, donors, match_on))
+    donors = (
+        select_once(rows, key, *match_on)
+        .groupBy(*match_on)
+        .agg(F.min(key).alias(key), F.bool_or(F.isnull(key)).alias("_is_needed"))
+        .where("_is_needed")
+        .drop("_is_needed")
+    )
+    recovered = materialize(lookup(rows.where(F.isnull(key)).drop(key), donors, match_on))
+    return rows.where(F.isnotnull(key)).unionByName(recovered)
 
 
-def fill_within_group(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Fill nulls with the column's lowest value in the group. Null keys neither give nor take."""
-    lowest = rows.groupBy(*keys).agg(*(F.min(name).alias(f"_lowest_{name}") for name in columns))
+def fill_within_group(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Fill nulls with the column's lowest value for the key. Null keys neither give nor take."""
+    lowest = {f"_lowest_{name}": F.min(name) for name in columns}
     return (
-        lookup(rows, lowest, keys)
+        with_group_aggregates(rows, key, lowest)
         .withColumns({name: F.coalesce(name, f"_lowest_{name}") for name in columns})
-        .select(rows.columns)
+        .drop(*lowest)
     )
 
 
-def fill_with_mode(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Fill nulls with the value that most rows have, overall or per group; lowest on ties."""
-    counts = rows.groupBy(*by, column).agg(F.count(column).alias("_rows"))
-    modes = counts.groupBy(*by).agg(
-        F.min_by(column, F.struct(-F.col("_rows"), column)).alias("_mode")
-    )
-    if not by:
-        return rows.withColumn(column, F.coalesce(column, modes.scalar()))
-    return (
-        lookup(rows, modes, by).withColumn(column, F.coalesce(column, "_mode")).select(rows.columns)
+def fill_with_mode(rows: DataFrame, column: str) -> DataFrame:
+    """Fill nulls with the value that most rows have; the lowest on ties."""
+    counts = rows.groupBy(column).agg(F.count(column).alias("_rows"))
+    mode = counts.orderBy(F.desc("_rows"), column).limit(1).drop("_rows")
+    return rows.withColumn(column, F.coalesce(column, mode.scalar()))
+
+
+def fill_with_group_mode(
+    rows: DataFrame, column: str, key: str, groups: int | None = None
+) -> DataFrame:
+    """Fill nulls with the value that most rows of the same key have; the lowest on ties.
+
+    ``groups`` is roughly how many keys there are, if that is known. With few of them the modes are
+    broadcast, and the rows aren't shuffled at all.
+    """
+    modes = (
+        rows.groupBy(key, column)
+        .agg(F.count(column).alias("_rows"))
+        .groupBy(key)
+        .agg(F.min_by(column, F.struct(F.negative("_rows"), column)).alias("_mode"))
     )
+    if groups is not None and groups <= MAX_BROADCAST_GROUPS:
+        with_modes = rows.join(F.broadcast(modes), key, "left")
+    else:
+        with_modes = lookup(rows, modes, [key])
+    return with_modes.withColumn(column, F.coalesce(column, "_mode")).select(rows.columns)

@@ -1,4 +1,10 @@
-"""Operators over each key's events in time order."""
+"""Operators over each key's events in time order.
+
+Where a key may have any number of events, a window per key would put a hot one into a single task.
+So the sorted events are cut into equal chunks, windows run inside the chunks, and what crosses a
+cut is handed over in a table of one row per chunk. The number of shuffle partitions bounds that
+table, so it is broadcast.
+"""
 
 from collections.abc import Sequence
 
@@ -42,54 +48,71 @@ def change_history(
 
     A null in a tracked column means "unchanged". A key's first record starts a version, and so
     does each record that changes its state.
-
-    A window per key would put a hot key into one task. So the sorted records are cut into equal
-    chunks, windows run inside the chunks, and what crosses a cut is handed over in a table of
-    one row per chunk. The number of shuffle partitions bounds that table, so it is broadcast.
     """
     order = [time, tie_break]
-    chunked = materialize(
-        records.repartitionByRange(key, *order).withColumn("_chunk", F.spark_partition_id())
+    # The key is carried forward like an attribute: it is null before the key's first record.
+    starts_version = F.isnull(f"_old_{key}")
+    for name in tracked:
+        starts_version |= ~F.col(name).eqNullSafe(F.col(f"_old_{name}"))
+    versions = (
+        _with_old_values(_in_chunks(records, key, order), key, order, [key, *tracked])
+        .withColumns({name: F.coalesce(name, f"_old_{name}") for name in tracked})
+        .where(starts_version)
     )
-    versions = _state_changes(chunked, key, order, tracked)
     return _number_versions(versions, key, order).select(
         key, "version_no", *tracked, F.col(time).alias("valid_from"), "valid_to"
     )
 
 
-def _state_changes(
-    chunked: DataFrame, key: str, order: Sequence[str], tracked: Sequence[str]
+def state_as_of(
+    rows: DataFrame, records: DataFrame, key: str, time: str, tie_break: str, tracked: Sequence[str]
 ) -> DataFrame:
-    """The records that start a version, with their nulls filled from earlier records."""
-    # The key is carried forward like an attribute: it is null before the key's first record.
-    carried = [key, *tracked]
+    """Add to each row the tracked values that its key had at its time, by the partial updates.
+
+    An update at the very time of a row counts. Both sides need the key, time and tie-break
+    columns, and a key may have any number of rows on either.
+    """
+    order = [time, "_is_row", tie_break]
+    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
+        records.select(key, time, tie_break, *tracked, F.lit(False).alias("_is_row")),
+        allowMissingColumns=True,
+    )
+    return (
+        _with_old_values(_in_chunks(timeline, key, order), key, order, tracked)
+        .where("_is_row")
+        .select(*rows.columns, *(F.col(f"_old_{name}").alias(name) for name in tracked))
+    )
+
+
+def _in_chunks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The rows with a ``_chunk`` number that rises with key and order. Storing fixes the cuts."""
+    ranges = rows.repartitionByRange(key, *order)
+    return materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
+
+
+def _with_old_values(
+    chunked: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add, as ``_old_<column>``, each column's last non-null value on the key's earlier rows."""
 
     def last_in_chunk(name: str) -> Column:
         entry = F.struct(key, *order, F.col(name).alias("value"))
-        return F.max(F.when(F.col(name).isNotNull(), entry))
+        return F.max(F.when(F.isnotnull(name), entry))
 
     earlier_chunks = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     inherited = chunked.groupBy("_chunk").agg(
-        *(F.max(last_in_chunk(name)).over(earlier_chunks).alias(f"_old_{name}") for name in carried)
+        *(F.max(last_in_chunk(name)).over(earlier_chunks).alias(f"_old_{name}") for name in columns)
     )
     earlier = (
         Window.partitionBy("_chunk", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )
-    before = {
+    old_values = {
         f"_old_{name}": F.coalesce(
             F.last(name, ignorenulls=True).over(earlier), _handed_over(f"_old_{name}", key)
         )
-        for name in carried
+        for name in columns
     }
-    starts_version = F.col(f"_old_{key}").isNull()
-    for name in tracked:
-        starts_version |= ~F.col(name).eqNullSafe(F.col(f"_old_{name}"))
-    return (
-        chunked.join(F.broadcast(inherited), "_chunk")
-        .withColumns(before)
-        .withColumns({name: F.coalesce(name, f"_old_{name}") for name in tracked})
-        .where(starts_version)
-    )
+    return chunked.join(F.broadcast(inherited), "_chunk").withColumns(old_values)
 
 
 def _number_versions(versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

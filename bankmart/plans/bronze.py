@@ -26,7 +26,8 @@ def restore_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> LandingFo
 
 def load_bronze(landing: LandingFolder, bronze: Layer) -> dict[str, DataFrame]:
     """Replace the three bronze tables by the contents of the landing folder."""
-    return bronze.replace_all({feed.name: landing.read(feed) for feed in BASE_FEEDS})
+    feeds = {feed.name: feed for feed in BASE_FEEDS}
+    return bronze.replace_all(feeds, lambda name: landing.read(feeds[name]))
 
 
 def faulty_lines(lines: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame:
@@ -43,7 +44,7 @@ def faulty_lines(lines: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame:
     lines = lines.where(F.col("feed").isin(names))
     field_count = F.when(~csv.is_broken(line), F.size(csv.split(line))).alias("field_count")
     faults = (
-        select_once(lines, *_FILE_KEY, "line_no", "line_text", field_count)
+        select_once(lines, field_count, keep=["*"])
         .withColumn("problem", problem)
         .dropna(subset="problem")
     )

@@ -5,7 +5,6 @@ real time, dates are read day first, cents are kept and each customer has exactl
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,21 +13,34 @@ from bankmart.functions.dates import completed_years
 from bankmart.functions.numbers import MONEY, WIDE_MONEY, is_number, parse_amount, rounded_quotient
 from bankmart.operators.audit import row_counts
 from bankmart.operators.calendar import date_bounds, day_calendar
-from bankmart.operators.cleaning import drop_missing, patch_rows, select_once
-from bankmart.operators.imputation import fill_with_mode, recover_key
+from bankmart.operators.cleaning import delete_where, drop_missing, patch_rows, select_once
+from bankmart.operators.imputation import fill_with_group_mode, fill_with_mode, recover_key
+from bankmart.operators.metrics import estimate_distinct
 from bankmart.operators.ranking import keep_first, lowest_row
+from bankmart.plans.layers import LayerTables
 from bankmart.plans.silver import label_products
 from bankmart.settings import DEFAULTS, Settings
-from bankmart.sources.feeds import CAMPAIGNS, CONTACTS, HOLDINGS, PROFILE_ATTRIBUTES
+from bankmart.sources.feeds import (
+    BALANCES,
+    CAMPAIGNS,
+    CONTACTS,
+    HOLDINGS,
+    PROFILE_ATTRIBUTES,
+    RESPONSE_COLUMNS,
+)
 from bankmart.sources.storage import materialize
 from bankmart.sources.tidy import is_placeholder, tidy_column, tidy_value
 from bankmart.sources.warehouse import Layer
 
-_HOLDING_DETAILS = (
+_PROFILE = (*PROFILE_ATTRIBUTES, "date_of_birth", "join_date", "income")
+_HOLDING_COLUMNS = (
+    "customer_id",
+    "product_id",
+    "product_type",
+    "product_name",
     "acquisition_date",
     "customer_name",
-    "total_account_balance",
-    "total_liabilities",
+    *BALANCES,
     "preferred_channel",
     "date_of_birth",
     "city",
@@ -40,13 +52,16 @@ _HOLDING_DETAILS = (
 
 
 def curate_holdings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The latest tidy row of each customer and product, with gaps in the profile filled."""
-    identified = drop_missing(_with_holding_keys(raw, settings), ["customer_key"])
-    latest = _latest_holdings(identified, settings).select(
+    """The latest tidy row of each customer and product, with gaps in the profile filled.
+
+    A row with a placeholder for a balance is dropped, but only after it has lent its profile.
+    """
+    latest = _latest_holdings(_with_holding_keys(raw, settings), settings).select(
         F.col("customer_key").alias("customer_id"),
         F.col("product_key").alias("product_id"),
-        *(tidy_column(name, settings) for name in _HOLDING_DETAILS),
-        _has_placeholder().alias("has_placeholder"),
+        F.to_date("acquisition_time").alias("acquisition_date"),
+        *(parse_amount(F.col(name)).alias(name) for name in BALANCES),
+        *(tidy_column(name, settings) for name in _PROFILE),
     )
     # A customer now has one row per product, so the product range bounds this window.
     customer = Window.partitionBy("customer_id")
@@ -54,9 +69,9 @@ def curate_holdings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return (
         latest.withColumns(filled)
         .transform(fill_with_mode, "preferred_channel")
-        .where(~F.col("has_placeholder"))
+        .transform(delete_where, _has_placeholder(*map(F.col, BALANCES)))
         .transform(label_products, settings)
-        .select("customer_id", "product_id", "product_type", "product_name", *_HOLDING_DETAILS)
+        .select(*_HOLDING_COLUMNS)
     )
 
 
@@ -66,33 +81,36 @@ def rejected_holdings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     keyed = materialize(
         _with_holding_keys(raw, settings).withColumn("row_id", F.monotonically_increasing_id())
     )
-    winners = _latest_holdings(keyed.dropna(subset="customer_key"), settings)
+    winners = _latest_holdings(keyed, settings).select("row_id", F.lit(True).alias("is_latest"))
+    balances = (parse_amount(F.col(name)) for name in BALANCES)
     reason = (
-        F.when(F.col("customer_key").isNull(), "no_customer")
-        .when(F.col("is_latest").isNull(), "superseded")
-        .when(_has_placeholder(), "placeholder_amount")
+        F.when(F.isnull("customer_key"), "no_customer")
+        .when(F.isnull("is_latest"), "superseded")
+        .when(_has_placeholder(*balances), "placeholder_amount")
     )
-    dropped = (
-        keyed.join(winners.select("row_id", F.lit(True).alias("is_latest")), "row_id", "left")
-        .select(*raw.columns, reason.alias("reason"))
-        .dropna(subset="reason")
+    marked = keyed.join(winners, "row_id", "left")
+    judged = select_once(marked, reason.alias("reason"), keep=raw.columns)
+    bad_products = raw.where(~_is_product(tidy_value("product_id", settings)))
+    return bad_products.withColumn("reason", F.lit("bad_product")).unionByName(
+        drop_missing(judged, ["reason"])
     )
-    bad_products = raw.where(~_has_product(settings)).withColumn("reason", F.lit("bad_product"))
-    return bad_products.unionByName(dropped)
 
 
 def curate_contacts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The latest tidy contact of each customer and campaign, with promotion types filled."""
-    details = ["promotion_type", "sent_date", "click_status", "click_date"]
-    latest = latest_tidy_rows(raw, ["customer_id", "campaign_id"], "sent_time", details, settings)
-    return fill_with_mode(latest, "promotion_type", by=["campaign_id"])
+    latest, campaigns = _latest_contacts(raw, settings), estimate_distinct(raw, "campaign_id")
+    return fill_with_group_mode(latest, "promotion_type", "campaign_id", campaigns)
 
 
 def curate_campaigns(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The latest tidy row of each campaign. The manual patches only fill its gaps."""
-    details = ["campaign_name", "launch_date", "budget", "channel", "status"]
-    latest = latest_tidy_rows(raw, ["campaign_id"], "launch_time", details, settings)
-    return patch_rows(latest, "campaign_id", settings.campaign_patches, only_nulls=True)
+    details = ["campaign_name", "budget", "channel", "status"]
+    return (
+        latest_tidy_rows(raw, ["campaign_id"], "launch_time", details, settings)
+        .withColumn("launch_date", F.to_date("launch_time"))
+        .transform(patch_rows, "campaign_id", settings.campaign_patches, only_nulls=True)
+        .select(CAMPAIGNS.columns)
+    )
 
 
 def summarise_customers(holdings: DataFrame, settings: Settings, *extra: Column) -> DataFrame:
@@ -120,110 +138,111 @@ def holds(product: str) -> Column:
 def latest_tidy_rows(
     raw: DataFrame, ids: Sequence[str], time: str, details: Sequence[str], settings: Settings
 ) -> DataFrame:
-    """Per combination of non-null tidy ids, the tidy details of the row with the latest time.
+    """Per combination of non-null tidy ids, the latest time and the tidy details of its row.
 
     Only the ids and the time are parsed for all rows; the details only for the winners.
     """
-    keys = [f"_{name}" for name in ids]
-    keyed = select_once(raw, "*", *(tidy_value(name, settings).alias(f"_{name}") for name in ids))
-    latest = keep_first(drop_missing(keyed, keys), keys, _latest_first(time, raw.columns, settings))
-    return latest.select(
-        *(F.col(key).alias(name) for key, name in zip(keys, ids)),
+    keys = {f"_{name}": name for name in ids}
+    keyed = select_once(
+        raw, *(tidy_value(name, settings).alias(key) for key, name in keys.items()), keep=["*"]
+    )
+    return _latest_rows(keyed, list(keys), time, raw.columns, settings).select(
+        *(F.col(key).alias(name) for key, name in keys.items()),
+        time,
         *(tidy_column(name, settings) for name in details),
     )
 
 
-def _has_product(settings: Settings) -> Column:
-    return is_number(tidy_value("product_id", settings)).eqNullSafe(False)
+def _is_product(code: Column) -> Column:
+    return is_number(code).eqNullSafe(False)
 
 
-def _has_placeholder() -> Column:
-    balance, liabilities = (
-        is_placeholder(parse_amount(F.col(name)))
-        for name in ("total_account_balance", "total_liabilities")
-    )
-    return (balance | liabilities).eqNullSafe(True)
+def _has_placeholder(balance: Column, liabilities: Column) -> Column:
+    return is_placeholder(balance) | is_placeholder(liabilities)
 
 
 def _with_holding_keys(raw: DataFrame, settings: Settings) -> DataFrame:
     """Raw rows with a real product, plus its tidy code and the tidy or recovered customer id."""
     person = ["match_name", "date_of_birth"]
-    keyed = raw.where(_has_product(settings)).select(
-        "*",
-        tidy_value("customer_id", settings).alias("customer_key"),
-        tidy_value("product_id", settings).alias("product_key"),
-        *(tidy_column(name, settings) for name in person),
+    customer_key = tidy_value("customer_id", settings).alias("customer_key")
+    product_key = tidy_value("product_id", settings).alias("product_key")
+    return (
+        select_once(raw, customer_key, product_key, keep=["*"])
+        .where(_is_product(F.col("product_key")))
+        .select("*", *(tidy_column(name, settings) for name in person))
+        .transform(recover_key, "customer_key", person)
+        .drop(*person)
     )
-    return recover_key(keyed, "customer_key", person).drop(*person)
 
 
 def _latest_holdings(keyed: DataFrame, settings: Settings) -> DataFrame:
-    order = _latest_first("acquisition_time", HOLDINGS.columns, settings)
-    return keep_first(keyed, ["customer_key", "product_key"], order)
+    keys = ["customer_key", "product_key"]
+    return _latest_rows(keyed, keys, "acquisition_time", HOLDINGS.columns, settings)
+
 
+def _latest_contacts(raw: DataFrame, settings: Settings) -> DataFrame:
+    details = ["promotion_type", "click_status", "click_date"]
+    return (
+        latest_tidy_rows(raw, ["customer_id", "campaign_id"], "sent_time", details, settings)
+        .withColumn("sent_date", F.to_date("sent_time"))
+        .select(CONTACTS.columns)
+    )
 
-def _latest_first(time: str, raw_columns: Sequence[str], settings: Settings) -> list[Column]:
-    return [tidy_value(time, settings).desc_nulls_last(), *lowest_row(raw_columns)]
 
+def _latest_rows(
+    rows: DataFrame, keys: Sequence[str], time: str, raw_columns: Sequence[str], settings: Settings
+) -> DataFrame:
+    """Per non-null key, the row with the latest ``time``, which is added as a column."""
+    timed = drop_missing(rows, keys).withColumn(time, tidy_value(time, settings))
+    return keep_first(timed, keys, [F.desc_nulls_last(time), *lowest_row(raw_columns)])
 
-class CleanTables:
-    """The clean tables: as stored if the warehouse has them, else derived from the feeds."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
-        self._spark = spark
-        self._data_dir = data_dir
-        self._settings = settings
-        self._layer = Layer(spark, settings.warehouse, "clean")
+class CleanTables(LayerTables):
+    """The three feeds under the corrected rules, and the two tables made from the holdings."""
 
-    @cached_property
+    layer_name = "clean"
+    build_order = (["holdings", "contacts", "campaigns"], ["customers", "calendar"])
+
+    @property
     def holdings(self) -> DataFrame:
         """One row per customer and product."""
-        return self._table("holdings")
+        return self["holdings"]
 
-    @cached_property
+    @property
     def contacts(self) -> DataFrame:
         """One row per customer and campaign."""
-        return self._table("contacts")
+        return self["contacts"]
+
+    @property
+    def responses(self) -> DataFrame:
+        """The ids and click of each contact, which can be had without filling promotion types."""
+        return self._layer.read_or(
+            "contacts", lambda: _latest_contacts(self._raw(CONTACTS), self.settings)
+        ).select(*RESPONSE_COLUMNS)
 
-    @cached_property
+    @property
     def campaigns(self) -> DataFrame:
         """One row per campaign."""
-        return self._table("campaigns")
+        return self["campaigns"]
 
-    @cached_property
+    @property
     def customers(self) -> DataFrame:
         """One row per customer who holds a product."""
-        return self._table("customers")
+        return self["customers"]
 
     def customers_with(self, *aggregates: Column) -> DataFrame:
         """The customers, with further aggregates over their holdings."""
-        return summarise_customers(self.holdings, self._settings, *aggregates)
-
-    def rebuild(self, table: str) -> DataFrame:
-        """Replace one stored table."""
-        return self._layer.replace(table, self._derive(table))
-
-    def rebuild_all(self) -> dict[str, DataFrame]:
-        """Replace the three cleaned feeds, and then the two tables made from the holdings."""
-        stored = self._replace_all("holdings", "contacts", "campaigns")
-        self.holdings = stored["holdings"]
-        return stored | self._replace_all("customers", "calendar")
-
-    def _replace_all(self, *tables: str) -> dict[str, DataFrame]:
-        return self._layer.replace_all({table: self._derive(table) for table in tables})
-
-    def _table(self, table: str) -> DataFrame:
-        return self._layer.read_or(table, lambda: self._derive(table))
+        return summarise_customers(self.holdings, self.settings, *aggregates)
 
     def _derive(self, table: str) -> DataFrame:
-        source, settings = (self._spark, self._data_dir), self._settings
+        settings = self.settings
         match table:
             case "holdings":
-                return curate_holdings(HOLDINGS.read(*source), settings)
+                return curate_holdings(self._raw(HOLDINGS), settings)
             case "contacts":
-                return curate_contacts(CONTACTS.read(*source), settings)
+                return curate_contacts(self._raw(CONTACTS), settings)
             case "campaigns":
-                return curate_campaigns(CAMPAIGNS.read(*source), settings)
+                return curate_campaigns(self._raw(CAMPAIGNS), settings)
             case "customers":
                 return summarise_customers(self.holdings, settings)
             case "calendar":

@@ -4,6 +4,7 @@ Tiles read the star schema as it is: a customer with several profile rows shows
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.dates import completed_years, date_from_key
 from bankmart.functions.numbers import percentage
 from bankmart.operators.audit import row_counts
-from bankmart.operators.calendar import within_calendar
+from bankmart.operators.calendar import null_outside_calendar
 from bankmart.operators.joins import holders_of_all, lookup, star_join
 from bankmart.operators.metrics import count_hits
 from bankmart.plans.gold import StarSchema
@@ -37,36 +38,46 @@ class Dashboard:
     def publish(self) -> dict[str, DataFrame]:
         """Replace every stored tile, reading stored gold tables."""
         self._star.ensure_stored()
-        return self._layer.replace_all(
-            {
-                "card_acquisitions": self.acquisitions(CARD_TYPE),
-                "card_acquisition_count": self.acquisition_counts(COUNTED_TYPES),
-                "card_holder_profile": self.holder_profiles(CARD_TYPE),
-                "click_status_by_customer": self.click_statuses(),
-                "click_through_ratio": self.click_through(),
-                "clicker_profile": self.clicker_profiles(),
-                "product_acquisitions": self.acquisitions(),
-                "upgraded_customers": self.upgraders(),
-                "upgraded_profile": self.upgrader_profiles(),
-            }
-        )
+        tiles = {
+            "card_acquisitions": partial(self.acquisitions, CARD_TYPE),
+            "card_acquisition_count": partial(self.acquisition_counts, COUNTED_TYPES),
+            "card_holder_profile": partial(self.holder_profiles, CARD_TYPE),
+            "click_status_by_customer": self.click_statuses,
+            "click_through_ratio": self.click_through,
+            "clicker_profile": self.clicker_profiles,
+            "product_acquisitions": self.acquisitions,
+            "upgraded_customers": self.upgraders,
+            "upgraded_profile": self.upgrader_profiles,
+        }
+        return self._layer.replace_all(tiles, lambda tile: tiles[tile]())
 
     def acquisitions(self, *product_types: str) -> DataFrame:
         """Day and city of each acquisition of the given product types, or of any product."""
-        return self._acquired(product_types).select(
-            date_from_key(F.col("acquisition_date_key")).alias("full_date"), "city"
-        )
+        star = self._star
+        dimensions = {"product_id": star["dim_product"], "customer_id": star["dim_customer"]}
+        acquired = star_join(star["fact_product_acquisition"], dimensions)
+        if product_types:
+            acquired = acquired.where(F.col("product_type").isin(*product_types))
+        day = date_from_key(F.col("acquisition_date_key"))
+        return acquired.select(day.alias("full_date"), "city")
 
     def acquisition_counts(self, product_types: Sequence[str]) -> DataFrame:
-        """For each product type, the number of rows that ``acquisitions`` gives, zero included."""
-        counts = self._acquired(product_types).agg(
-            *(F.count_if(F.col("product_type") == name).alias(name) for name in product_types)
+        """For each product type, the number of rows that ``acquisitions`` gives, zero included.
+
+        Each holding is weighted by its customer's number of profiles instead of being repeated.
+        """
+        profiles = self._star["dim_customer"].groupBy("customer_id").count()
+        kind, repeats = F.col("product_type"), F.coalesce("count", F.lit(1))
+        weights = {name: F.when(kind == name, repeats) for name in product_types}
+        return (
+            lookup(self._owned(product_types), profiles, ["customer_id"])
+            .agg(*(F.zeroifnull(F.sum(weight)).alias(name) for name, weight in weights.items()))
+            .unpivot([], None, "product_type", "acquisitions")
         )
-        return counts.unpivot([], None, "product_type", "acquisitions")
 
     def holder_profiles(self, product_type: str) -> DataFrame:
         """The demographics of the customers who hold a product of the type."""
-        holders = self._holdings([product_type]).select("customer_id").distinct()
+        holders = self._owned([product_type]).select("customer_id").distinct()
         return self._with_profiles(holders).select(*_PROFILE)
 
     def click_statuses(self) -> DataFrame:
@@ -92,8 +103,8 @@ class Dashboard:
 
     def upgraders(self) -> DataFrame:
         """The customers who hold both savers, whichever came first."""
-        holdings = self._star["fact_product_acquisition"]
-        return holders_of_all(holdings, "customer_id", "product_id", [BASIC_SAVER, PREMIUM_SAVER])
+        owned = self._star.ownerships
+        return holders_of_all(owned, "customer_id", "product_id", [BASIC_SAVER, PREMIUM_SAVER])
 
     def upgrader_profiles(self) -> DataFrame:
         """The demographics and city of the customers who hold both savers."""
@@ -101,24 +112,18 @@ class Dashboard:
             "customer_id", "age", "gender", "income", "city", "customer_duration", "marital_status"
         )
 
-    def _holdings(self, product_types: Sequence[str]) -> DataFrame:
-        star = self._star
-        holdings = star_join(star["fact_product_acquisition"], {"product_id": star["dim_product"]})
-        if product_types:
-            return holdings.where(F.col("product_type").isin(*product_types))
-        return holdings
-
-    def _acquired(self, product_types: Sequence[str]) -> DataFrame:
-        return lookup(self._holdings(product_types), self._star["dim_customer"], ["customer_id"])
+    def _owned(self, product_types: Sequence[str]) -> DataFrame:
+        products = self._star["dim_product"].where(F.col("product_type").isin(*product_types))
+        return lookup(self._star.ownerships, products, ["product_id"], "inner")
 
     def _with_profiles(self, customers: DataFrame) -> DataFrame:
         """The tiles have always shown the age as ``customer_duration``; the reports have tenure."""
+        age = completed_years(F.col("born"), self._today)
         return (
             lookup(customers, self._star["dim_customer"], ["customer_id"])
             .withColumn("born", date_from_key(F.col("date_of_birth_key")))
-            .withColumn("born", within_calendar(F.col("born"), self._star["dim_calendar"]))
-            .withColumn("age", completed_years(F.col("born"), self._today))
-            .withColumn("customer_duration", F.col("age"))
+            .transform(null_outside_calendar, self._star["dim_calendar"], ["born"])
+            .withColumns({"age": age, "customer_duration": age})
         )
 
 

@@ -3,7 +3,7 @@
 Keys are declared but not enforced; ``key_audit`` reports where they don't hold.
 """
 
-from functools import cached_property
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,11 @@ from bankmart.functions.numbers import MONEY, WIDE_MONEY, rounded_quotient
 from bankmart.functions.text import title_case
 from bankmart.operators.audit import audit_link, audit_primary_key, row_counts, stack
 from bankmart.operators.calendar import attach_date_keys, date_bounds, day_calendar
-from bankmart.operators.joins import lookup
+from bankmart.operators.skew import with_group_aggregates
+from bankmart.plans.layers import LayerTables
 from bankmart.plans.silver import SilverTables
 from bankmart.settings import DEFAULTS, Settings
-from bankmart.sources.warehouse import Layer
+from bankmart.sources.feeds import PROFILE_ATTRIBUTES
 
 PRIMARY_KEYS = {
     "dim_calendar": "date_key",
@@ -66,27 +67,28 @@ def product_dimension(holdings: DataFrame) -> DataFrame:
 
 def customer_dimension(holdings: DataFrame) -> DataFrame:
     """Each distinct profile with its customer's totals; rows that disagree give several."""
-    totals = holdings.groupBy("customer_id").agg(
-        F.sum("total_account_balance").try_cast(MONEY).alias("total_assets"),
-        F.sum("total_liabilities").try_cast(MONEY).alias("total_liabilities"),
-        rounded_quotient(F.sum("income"), F.count("income"), 2).cast(MONEY).alias("income"),
+    totals = {
+        "assets": F.sum("total_account_balance"),
+        "liabilities": F.sum("total_liabilities"),
+        "income_sum": F.sum("income"),
+        "income_count": F.count("income"),
+    }
+    profiles = (
+        with_group_aggregates(holdings, "customer_id", totals)
+        .select("customer_id", *totals, *_titled(*PROFILE_ATTRIBUTES), "date_of_birth", "join_date")
+        .distinct()
     )
-    profiles = holdings.select(
-        "customer_id",
-        *_titled("customer_name", "preferred_channel", "city", "gender", "marital_status"),
-        "date_of_birth",
-        "join_date",
-    ).distinct()
-    return lookup(profiles, totals, ["customer_id"]).select(
+    mean_income = rounded_quotient(F.col("income_sum"), F.col("income_count"), 2)
+    return profiles.select(
         *_titled("customer_id"),
         "customer_name",
-        "total_assets",
-        "total_liabilities",
+        F.col("assets").try_cast(MONEY).alias("total_assets"),
+        F.col("liabilities").try_cast(MONEY).alias("total_liabilities"),
         "preferred_channel",
         date_key_text(F.col("date_of_birth")).alias("date_of_birth_key"),
         "city",
         "gender",
-        "income",
+        mean_income.cast(MONEY).alias("income"),
         date_key_text(F.col("join_date")).alias("join_date_key"),
         "marital_status",
     )
@@ -106,49 +108,42 @@ def acquisition_fact(holdings: DataFrame, calendar: DataFrame) -> DataFrame:
     return keyed.select(*_titled("product_id", "customer_id"), "acquisition_date_key")
 
 
-def _titled(*names: str) -> list[Column]:
-    return [title_case(F.col(name)).alias(name) for name in names]
+@cache
+def _titled(*names: str) -> tuple[Column, ...]:
+    return tuple(title_case(F.col(name)).alias(name) for name in names)
+
 
+class StarSchema(LayerTables):
+    """The dimensions and facts, and the ``silver`` tables that they are made from."""
 
-class StarSchema:
-    """The gold tables by name: as stored if the warehouse has them, else derived from silver."""
+    layer_name = "gold"
+    build_order = (list(PRIMARY_KEYS), list(FACT_LINKS))
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
-        self.settings = settings
+        super().__init__(spark, data_dir, settings)
         self.silver = SilverTables(spark, data_dir, settings)
-        self._layer = Layer(spark, settings.warehouse, "gold")
-        self._tables: dict[str, DataFrame] = {}
-
-    def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._tables:
-            self._tables[table] = self._layer.read_or(table, lambda: self._derive(table))
-        return self._tables[table]
 
-    @cached_property
+    @property
     def responses(self) -> DataFrame:
         """The ids and click status of the contact fact, which can be had without a calendar."""
         ids = ("campaign_id", "customer_id")
         return self._layer.read_or(
             "fact_campaign_interaction",
-            lambda: self.silver.contacts.select(*ids, *_titled("click_status")),
+            lambda: self.silver.responses.select(*ids, *_titled("click_status")),
         ).select(*ids, "click_status")
 
-    def rebuild(self, table: str) -> DataFrame:
-        """Replace one stored table."""
-        self._tables[table] = self._layer.replace(table, self._derive(table))
-        return self._tables[table]
+    @property
+    def ownerships(self) -> DataFrame:
+        """The ids of the acquisition fact, which can be had without a calendar."""
+        ids = ("product_id", "customer_id")
+        return self._layer.read_or(
+            "fact_product_acquisition", lambda: self.silver.holdings.select(*_titled(*ids))
+        ).select(*ids)
 
     def rebuild_all(self) -> dict[str, DataFrame]:
         """Replace the dimensions and then the facts, all from stored silver tables."""
         self.silver.ensure_stored()
-        for tables in (PRIMARY_KEYS, FACT_LINKS):
-            self._tables |= self._layer.replace_all({name: self._derive(name) for name in tables})
-        return dict(self._tables)
-
-    def ensure_stored(self) -> None:
-        """Build the layer unless all of it is stored already."""
-        if not all(self._layer.has(table) for table in (*PRIMARY_KEYS, *FACT_LINKS)):
-            self.rebuild_all()
+        return super().rebuild_all()
 
     def _derive(self, table: str) -> DataFrame:
         match table:
@@ -211,7 +206,7 @@ def key_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     star = StarSchema(spark, data_dir, settings)
     facts = {
         "fact_campaign_interaction": star.responses,
-        "fact_product_acquisition": star["fact_product_acquisition"],
+        "fact_product_acquisition": star.ownerships,
     }
     checks = [audit_primary_key("silver_campaigns", star.silver.campaigns, "campaign_id")]
     checks += [audit_primary_key(table, star[table], key) for table, key in PRIMARY_KEYS.items()]

@@ -6,7 +6,7 @@ read month first, and amounts lose their cents. ``bankmart.plans.clean`` correct
 """
 
 from collections.abc import Callable
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,15 @@ from bankmart.operators.cleaning import (
     patch_rows,
     standardize,
 )
-from bankmart.operators.imputation import fill_with_mode, fill_within_group, recover_key
+from bankmart.operators.imputation import (
+    fill_with_group_mode,
+    fill_with_mode,
+    fill_within_group,
+    recover_key,
+)
+from bankmart.operators.metrics import estimate_distinct
 from bankmart.operators.ranking import keep_first, lowest_row
+from bankmart.plans.layers import LayerTables
 from bankmart.settings import DEFAULTS, HIGH_PLACEHOLDER, LOW_PLACEHOLDER, Settings
 from bankmart.sources.feeds import (
     BASE_FEEDS,
@@ -33,10 +40,10 @@ from bankmart.sources.feeds import (
     CONTACTS,
     HOLDINGS,
     PROFILE_ATTRIBUTES,
+    RESPONSE_COLUMNS,
     Feed,
 )
 from bankmart.sources.storage import materialize
-from bankmart.sources.warehouse import Layer
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -98,13 +105,13 @@ def holding_steps(settings: Settings = DEFAULTS) -> dict[str, Step]:
         return standardize(unlabelled.withColumnRenamed("dob", "date_of_birth"), rules)
 
     def identify(rows: DataFrame) -> DataFrame:
-        named = rows.withColumn("match_name", F.upper("customer_name"))
+        named = materialize(rows).withColumn("match_name", F.upper("customer_name"))
         recovered = recover_key(named, "customer_id", ["match_name", "date_of_birth"])
-        return materialize(drop_missing(recovered, ["customer_id"]).drop("match_name"))
+        return drop_missing(recovered, ["customer_id"]).drop("match_name")
 
     def fill(rows: DataFrame) -> DataFrame:
         gappy = null_sentinels(rows, PROFILE_ATTRIBUTES, settings.junk)
-        filled = fill_within_group(gappy, ["customer_id"], PROFILE_ATTRIBUTES)
+        filled = fill_within_group(gappy, "customer_id", PROFILE_ATTRIBUTES)
         return fill_with_mode(filled, "preferred_channel")
 
     return {
@@ -142,6 +149,11 @@ def refine_campaigns(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 def refine_contacts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Silver contacts from raw ones. A missing promotion type becomes the campaign's commonest."""
+    typed, campaigns = _typed_contacts(raw, settings), estimate_distinct(raw, "campaign_id")
+    return fill_with_group_mode(typed, "promotion_type", "campaign_id", campaigns)
+
+
+def _typed_contacts(raw: DataFrame, settings: Settings) -> DataFrame:
     text_rules = {
         "customer_id": F.trim,
         "campaign_id": trim_upper,
@@ -153,7 +165,6 @@ def refine_contacts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .transform(standardize, {**text_rules, "sent_date": auto_date, "click_date": auto_date})
         .transform(null_sentinels, text_rules.keys(), settings.junk)
         .transform(drop_missing, ["customer_id", "campaign_id"])
-        .transform(fill_with_mode, "promotion_type", by=["campaign_id"])
     )
 
 
@@ -163,75 +174,64 @@ def _greatest_text_per_key(raw: DataFrame, feed: Feed, column: str) -> DataFrame
     return keep_first(raw, keys, [F.desc_nulls_first(column), *lowest_row(others)])
 
 
-_REFINERS = {
-    HOLDINGS.name: refine_holdings,
-    CAMPAIGNS.name: refine_campaigns,
-    CONTACTS.name: refine_contacts,
-}
-
-
-class SilverTables:
-    """The silver tables: as stored if the warehouse has them, else derived from the feeds."""
+class SilverTables(LayerTables):
+    """The three feeds under the established rules, each under its feed's name."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
-        self._spark = spark
-        self._data_dir = data_dir
-        self._settings = settings
-        self._layer = Layer(spark, settings.warehouse, "silver")
+    layer_name = "silver"
+    build_order = ([feed.name for feed in BASE_FEEDS],)
 
-    @cached_property
+    @property
     def holdings(self) -> DataFrame:
         """One row per raw spelling of a customer and product."""
-        return self._layer.read_or(HOLDINGS.name, lambda: self._derive(HOLDINGS))
+        return self[HOLDINGS.name]
 
-    @cached_property
+    @property
     def campaigns(self) -> DataFrame:
         """One row per raw campaign id."""
-        return self._layer.read_or(CAMPAIGNS.name, lambda: self._derive(CAMPAIGNS))
+        return self[CAMPAIGNS.name]
 
-    @cached_property
+    @property
     def contacts(self) -> DataFrame:
         """One row per raw spelling of a customer and campaign."""
-        return self._layer.read_or(CONTACTS.name, lambda: self._derive(CONTACTS))
-
-    def rebuild(self, feed: Feed) -> DataFrame:
-        """Replace one stored table."""
-        return self._layer.replace(feed.name, self._derive(feed))
-
-    def rebuild_all(self) -> dict[str, DataFrame]:
-        """Replace all three stored tables."""
-        stored = self._layer.replace_all({feed.name: self._derive(feed) for feed in BASE_FEEDS})
-        self.holdings, self.campaigns, self.contacts = stored.values()
-        return stored
-
-    def ensure_stored(self) -> None:
-        """Build the layer unless all of it is stored already."""
-        if not all(self._layer.has(feed.name) for feed in BASE_FEEDS):
-            self.rebuild_all()
-
-    def _derive(self, feed: Feed) -> DataFrame:
-        return _REFINERS[feed.name](feed.read(self._spark, self._data_dir), self._settings)
+        return self[CONTACTS.name]
+
+    @property
+    def responses(self) -> DataFrame:
+        """The ids and click of each contact, which can be had without filling promotion types."""
+        return self._layer.read_or(
+            CONTACTS.name, lambda: _typed_contacts(self._raw(CONTACTS), self.settings)
+        ).select(*RESPONSE_COLUMNS)
+
+    def _derive(self, table: str) -> DataFrame:
+        match table:
+            case HOLDINGS.name:
+                return refine_holdings(self._raw(HOLDINGS), self.settings)
+            case CAMPAIGNS.name:
+                return refine_campaigns(self._raw(CAMPAIGNS), self.settings)
+            case CONTACTS.name:
+                return refine_contacts(self._raw(CONTACTS), self.settings)
+        raise KeyError(table)
 
 
 def silver_customer_products(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the silver holdings: deduplicated, typed, with ids repaired and gaps filled."""
-    return SilverTables(spark, data_dir, settings).rebuild(HOLDINGS)
+    return SilverTables(spark, data_dir, settings).rebuild(HOLDINGS.name)
 
 
 def silver_campaigns(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the silver campaign list, with its manual patches."""
-    return SilverTables(spark, data_dir, settings).rebuild(CAMPAIGNS)
+    return SilverTables(spark, data_dir, settings).rebuild(CAMPAIGNS.name)
 
 
 def silver_campaign_interactions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the silver contacts: deduplicated, typed and with promotion types filled."""
-    return SilverTables(spark, data_dir, settings).rebuild(CONTACTS)
+    return SilverTables(spark, data_dir, settings).rebuild(CONTACTS.name)
 
 
 def silver_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,7 +10,7 @@ from bankmart.operators.ranking import keep_first
 from bankmart.operators.timelines import change_history
 from bankmart.plans.clean import latest_tidy_rows
 from bankmart.settings import DEFAULTS, Settings
-from bankmart.sources.feeds import HOLDING_UPDATES, HOLDINGS
+from bankmart.sources.feeds import BALANCES, HOLDING_UPDATES, HOLDINGS
 from bankmart.sources.merge_table import MergeTable
 from bankmart.sources.tidy import tidy, tidy_value
 from bankmart.sources.warehouse import Layer
@@ -25,7 +25,6 @@ BALANCE_LOG_SCHEMA = (
 
 _DELIVERY = ("delivered_at", "update_id")
 _HOLDING_KEY = ("customer_id", "product_id")
-_HOLDING_STATE = ("acquisition_time", "total_account_balance", "total_liabilities")
 _CURRENT_HOLDINGS_SCHEMA = (
     "customer_id string, product_id string, acquisition_time timestamp_ntz, "
     "total_account_balance decimal(12,2), total_liabilities decimal(12,2), "
@@ -54,7 +53,7 @@ class CurrentHoldings:
     def load(self, raw_holdings: DataFrame) -> None:
         """Store the full extract that deliveries build on."""
         latest = latest_tidy_rows(
-            raw_holdings, _HOLDING_KEY, "acquisition_time", _HOLDING_STATE, self._settings
+            raw_holdings, _HOLDING_KEY, "acquisition_time", BALANCES, self._settings
         )
         undelivered = {
             "delivered_at": F.lit(None).cast("timestamp_ntz"),
@@ -64,7 +63,7 @@ class CurrentHoldings:
 
     def merge(self, raw_updates: DataFrame) -> None:
         """Insert new holdings, and update those for which the batch has a newer record."""
-        details = (*_HOLDING_STATE, *_DELIVERY)
+        details = ("acquisition_time", *BALANCES, *_DELIVERY)
         self._table.merge(tidy(raw_updates, self._settings, _HOLDING_KEY, details))
 
     def read(self) -> DataFrame:

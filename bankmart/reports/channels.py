@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.operators.joins import lookup
 from bankmart.operators.metrics import count_hits, group_total
 from bankmart.operators.ranking import most_frequent
 from bankmart.plans.clean import CleanTables
@@ -54,7 +53,7 @@ def preferred_channel_lift(
     """Measure whether customers click more when contacted through the channel they prefer."""
     clean = CleanTables(spark, data_dir, settings)
     pair = ["preferred_channel", "promotion_type"]
-    contacts = lookup(clean.contacts, clean.customers, ["customer_id"])
+    contacts = clean.contacts.join(clean.customers, "customer_id", "left")
     counts = count_hits(contacts, pair, is_click(), "contacts", "clicked").dropna(subset=pair)
     usual_rate = group_total("clicked", pair[:1]) / group_total("contacts", pair[:1])
     return counts.withColumn("click_rate", F.col("clicked") / F.col("contacts")).withColumn(

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.numbers import percentage
 from bankmart.operators.cleaning import select_once
-from bankmart.operators.joins import lookup
 from bankmart.operators.metrics import count_hits, discrete_quantiles, group_total, means
 from bankmart.plans.clean import CleanTables
 from bankmart.reports.customers import COHORT_MEASURES
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.feeds import CONTACTS
+from bankmart.sources.storage import materialize
 from bankmart.sources.tidy import is_click, tidy, tidy_clicks, tidy_column
 
 
@@ -49,12 +49,12 @@ def click_status_distribution(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the contacts and the distinct customers under each click status."""
-    return (
+    counts = materialize(
         CleanTables(spark, data_dir, settings)
-        .contacts.groupBy("click_status")
+        .responses.groupBy("click_status")
         .agg(F.count("*").alias("contacts"), F.count_distinct("customer_id").alias("customers"))
-        .withColumn("share", F.col("contacts") / group_total("contacts"))
     )
+    return counts.withColumn("share", F.col("contacts") / counts.agg(F.sum("contacts")).scalar())
 
 
 def clicker_gender_distribution(
@@ -63,7 +63,8 @@ def clicker_gender_distribution(
     """Show the gender mix of each campaign's clickers; unknown customers have a null gender."""
     clean = CleanTables(spark, data_dir, settings)
     return (
-        lookup(clean.contacts.where(is_click()), clean.customers, ["customer_id"])
+        clean.responses.where(is_click())
+        .join(clean.customers, "customer_id", "left")
         .groupBy("campaign_id", "gender")
         .agg(F.count("*").alias("clickers"))
         .withColumn("share", F.col("clickers") / group_total("clickers", ["campaign_id"]))
@@ -73,15 +74,15 @@ def clicker_gender_distribution(
 def clicker_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each campaign's click-through percentage and its clickers' mean age, tenure, income."""
     clean = CleanTables(spark, data_dir, settings)
-    # Joining on the status as well attaches a profile to the clicked contacts only.
-    profiles = clean.customers.withColumn("click_status", F.lit("yes"))
+    clicked = is_click()
     per_campaign = (
-        lookup(clean.contacts, profiles, ["customer_id", "click_status"])
+        clean.responses.join(clean.customers, "customer_id", "left")
+        .withColumns({name: F.when(clicked, F.col(name)) for name in COHORT_MEASURES})
         .groupBy("campaign_id")
         .agg(
             F.count("*").alias("contacts"),
-            F.count_if(is_click()).alias("clickers"),
-            percentage(F.count_if(is_click()), F.count("*")).alias("click_through_ratio"),
+            F.count_if(clicked).alias("clickers"),
+            percentage(F.count_if(clicked), F.count("*")).alias("click_through_ratio"),
             *means(*COHORT_MEASURES),
         )
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.operators.joins import lookup
 from bankmart.operators.ranking import keep_first
 from bankmart.operators.timelines import as_of_join
 from bankmart.plans.clean import CleanTables
@@ -46,7 +45,7 @@ def funnel_counts(contacts: DataFrame, holdings: DataFrame, response_days: int)
     acquired = holdings.groupBy("customer_id").agg(F.collect_set("acquisition_date").alias("days"))
     followed = F.exists("days", lambda day: F.datediff(day, "click_date").between(0, response_days))
     return (
-        lookup(contacts, acquired, ["customer_id"])
+        contacts.join(acquired, "customer_id", "left")
         .groupBy("campaign_id")
         .agg(
             F.count("*").alias("contacted"),
@@ -67,7 +66,7 @@ def campaign_attribution(
 def campaign_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each campaign from contact to click to acquisition, and relate that to its budget."""
     clean = CleanTables(spark, data_dir, settings)
-    counts = funnel_counts(clean.contacts, clean.holdings, settings.response_days)
+    counts = funnel_counts(clean.responses, clean.holdings, settings.response_days)
     budget = F.col("budget").cast("double")
     return (
         clean.campaigns.select("campaign_id", "budget")

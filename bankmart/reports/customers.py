@@ -71,7 +71,7 @@ def customer_overview(
         F.max("acquisition_date").alias("last_acquired"),
         _upgraded(),
     )
-    responses = clean.contacts.groupBy("customer_id").agg(
+    responses = clean.responses.groupBy("customer_id").agg(
         F.count("*").alias("contacted"),
         F.count_if(is_click()).alias("clicked"),
         F.max(F.when(is_click(), F.col("click_date"))).alias("last_click_date"),
@@ -96,7 +96,7 @@ def card_target_list(
 ) -> DataFrame:
     """Pick each city's highest earners who have no credit card and were not yet offered one."""
     clean = CleanTables(spark, data_dir, settings)
-    offered = clean.contacts.where(F.col("campaign_id") == CARD_CAMPAIGN)
+    offered = clean.responses.where(F.col("campaign_id") == CARD_CAMPAIGN)
     eligible = (
         clean.customers_with(holds(CREDIT_CARD).alias("has_card"))
         .where(~F.col("has_card"))

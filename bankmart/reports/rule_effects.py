@@ -76,7 +76,7 @@ def fill_missing_attributes(
         HOLDINGS.read(spark, data_dir)
         .select(*(tidy_column(name, settings) for name in columns))
         .withColumn("gaps_before", gaps)
-        .transform(fill_within_group, ["customer_id"], PROFILE_ATTRIBUTES)
+        .transform(fill_within_group, "customer_id", PROFILE_ATTRIBUTES)
         .transform(fill_with_mode, "preferred_channel")
         .select(*columns, (F.col("gaps_before") - gaps).alias("filled_cells"))
     )

@@ -82,3 +82,9 @@ UPLOAD_ARCHIVE = Feed(
 
 # The text attributes that describe a customer and are repeated on each of their holdings.
 PROFILE_ATTRIBUTES = ("customer_name", "preferred_channel", "city", "gender", "marital_status")
+
+# The amounts that belong to a holding rather than to its customer.
+BALANCES = ("total_account_balance", "total_liabilities")
+
+# Who was contacted for which campaign, and whether and when they clicked.
+RESPONSE_COLUMNS = ("customer_id", "campaign_id", "click_status", "click_date")

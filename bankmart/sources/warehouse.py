@@ -1,13 +1,13 @@
 """The stored tables of the warehouse, one folder per layer."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.sources.storage import is_complete, scratch_folder, write_table
+from bankmart.sources.storage import child_names, is_complete, scratch_folder, write_table
 
 
 class Layer:
@@ -36,6 +36,11 @@ class Layer:
         """Whether the table is stored. One whose write was cut short doesn't count."""
         return bool(self._warehouse) and is_complete(self._spark, self.path(table))
 
+    def table_names(self) -> list[str]:
+        """The tables that are stored."""
+        names = (name.removesuffix(".parquet") for name in child_names(self._spark, self.folder))
+        return sorted(filter(self.has, names))
+
     def read(self, table: str) -> DataFrame:
         """A stored table."""
         return self._spark.read.parquet(self.path(table))
@@ -48,15 +53,21 @@ class Layer:
         """Store the rows in place of any earlier contents, and return them as stored."""
         return write_table(rows, self.path(table))
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def replace_all(
+        self, tables: Collection[str], derive: Callable[[str], DataFrame]
+    ) -> dict[str, DataFrame]:
         """Replace independent tables side by side, so that small ones don't idle the cluster."""
-        paths = [self.path(table) for table in tables]
+        paths = {table: self.path(table) for table in tables}
+
+        def build(table: str) -> DataFrame:
+            return write_table(derive(table), paths[table])
+
         with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self._spark)(write_table), rows, path)
-                for rows, path in zip(tables.values(), paths)
-            ]
-        return {table: write.result() for table, write in zip(tables, writes)}
+            builds = {
+                table: pool.submit(inheritable_thread_target(self._spark)(build), table)
+                for table in tables
+            }
+        return {table: built.result() for table, built in builds.items()}
 
     def create(self, table: str, schema: str) -> DataFrame:
         """Create or replace an empty table with the given columns and types."""
@@ -78,3 +89,20 @@ class Layer:
             for field in schema
         )
         rows.toDF(*targets).select(*values).write.mode("append").parquet(self.path(table))
+
+
+def register_views(spark: SparkSession, warehouse: str) -> None:
+    """Make each stored table available to SQL as ``<layer>.<table>``, in the session's catalog.
+
+    The names are views on the tables' folders, so they stay current when a layer is rebuilt.
+    """
+    for name in child_names(spark, warehouse):
+        layer = Layer(spark, warehouse, name)
+        for table in layer.table_names():
+            view, files = f"{_quoted(name)}.{_quoted(table)}", _quoted(layer.path(table))
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(name)}")
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

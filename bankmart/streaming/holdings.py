@@ -9,7 +9,7 @@ from bankmart.settings import BASIC_SAVER, DEFAULTS, PREMIUM_SAVER, Settings
 from bankmart.sources.feeds import CONTACT_UPDATES, HOLDING_UPDATES, HOLDINGS
 from bankmart.sources.storage import materialize, scratch_folder
 from bankmart.sources.tidy import tidy, tidy_clicks
-from bankmart.streaming.runtime import LiveTable, appended_to, merged_into, replay
+from bankmart.streaming.runtime import LiveTable, appended_to, merged_into, replay, without_copies
 
 _SAVERS = {"basic": BASIC_SAVER, "premium": PREMIUM_SAVER}
 
@@ -73,10 +73,9 @@ def live_click_conversions(
         return F.floor(F.unix_date(day) / (settings.response_days + 1))
 
     click = ["customer_id", "campaign_id", "click_date"]
-    clicks = tidy_clicks(contact_updates, settings, click).dropDuplicates()
-    acquisitions = tidy(
-        holding_updates, settings, ["customer_id", "product_id", "acquisition_date"]
-    ).dropDuplicates()
+    acquisition = ["customer_id", "product_id", "acquisition_date"]
+    clicks = without_copies(tidy_clicks(contact_updates, settings, click))
+    acquisitions = without_copies(tidy(holding_updates, settings, acquisition))
     click_periods = F.array(period("acquisition_date") - 1, period("acquisition_date"))
     candidates = acquisitions.withColumn("period", F.explode(click_periods))
     wait = F.datediff("acquisition_date", "click_date")

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -86,6 +87,20 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Like ``first_sightings``, for append mode, in which a stream cannot be aggregated.
+
+    Copies are thinned out within each Arrow batch first, so that few of them reach the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+
+
 def watch(spark: SparkSession, feed: Feed, folder: str, files_per_batch: int) -> DataFrame:
     """The raw rows of the Parquet files that arrive in a folder, as a stream."""
     reader = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch)

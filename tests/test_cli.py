@@ -40,6 +40,15 @@ def test_build_repairs_a_stopped_run_and_serves_later_jobs(spark, tmp_path, caps
     customers = spark.read.parquet(str(warehouse / "gold" / "dim_customer.parquet"))
     assert_same_rows(customers.select("customer_id", "total_assets"), [("C001", 3500)])
 
+    statement = """
+        SELECT c.CITY, year(:today) - d.date_year AS years_held
+        FROM GOLD.FACT_PRODUCT_ACQUISITION f
+        JOIN gold.dim_customer c USING (customer_id)
+        JOIN gold.dim_calendar d ON f.acquisition_date_key = d.date_key
+    """
+    main(["sql", statement, f"--output={tmp_path / 'answer'}", *shared])
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [("Ash", 5)] * 2
+
 
 def test_stream_brings_a_live_table_up_to_date(spark, tmp_path, capsys):
     record = delivery(1, 0, contact(7, "spring"))

@@ -10,14 +10,14 @@ import pytest
 from bankmart import Settings
 from bankmart.crosscheck import load_sql
 from bankmart.models.income import income_imputation
-from bankmart.models.journeys import channel_removal_effect
+from bankmart.models.journeys import LOST, START, WON, channel_removal_effect, removal_effects
 from bankmart.models.propensity import click_propensity, upgrade_propensity
 from bankmart.models.recommendation import next_product
 from bankmart.models.segments import MEASURES, customer_segments
 from bankmart.models.uplift import campaign_uplift
 from bankmart.plans.clean import CleanTables, clean_build
 from bankmart.settings import PRODUCTS
-from tests.builders import contact, customer, holding, write_feeds
+from tests.builders import contact, customer, frame, holding, write_feeds
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
 
@@ -175,6 +175,15 @@ def test_removal_effects_match_walking_the_chain(spark, hostile_dir):
     assert_same_rows(channel_removal_effect(spark, hostile_dir), expected)
 
 
+@pytest.mark.parametrize("ending", [WON, LOST])
+def test_a_chain_too_large_for_a_matrix_gives_the_same_effects(spark, ending):
+    many = 10**5
+    counts = [(START, "a", 3 * many), ("a", "a", 1), ("a", "b", 2 * many), ("a", ending, many)]
+    counts += [("b", "c", many), ("b", ending, many), ("c", LOST, many)]
+    steps = frame(spark, "state string, next_state string, count bigint", counts)
+    assert_same_rows(removal_effects(steps, max_matrix_types=2), rows_of(removal_effects(steps)))
+
+
 @pytest.mark.parametrize(("acquired", "effect"), [("2/1/2025", 1.0), (None, None)])
 def test_removing_the_only_channel(spark, tmp_path, acquired, effect):
     data_dir = write_feeds(

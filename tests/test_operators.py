@@ -11,12 +11,17 @@ from bankmart.operators.audit import audit_link, audit_primary_key
 from bankmart.operators.calendar import attach_date_keys, date_bounds, day_calendar
 from bankmart.operators.cleaning import delete_where, map_codes, update_where
 from bankmart.operators.graph import connected_components
-from bankmart.operators.imputation import fill_with_mode, fill_within_group, recover_key
+from bankmart.operators.imputation import (
+    fill_with_group_mode,
+    fill_with_mode,
+    fill_within_group,
+    recover_key,
+)
 from bankmart.operators.joins import holders_of_all, lookup, star_join
 from bankmart.operators.matching import one_edit_matches
 from bankmart.operators.metrics import discrete_quantiles
 from bankmart.operators.ranking import keep_first, lowest_row, most_frequent
-from bankmart.operators.timelines import as_of_join, change_history
+from bankmart.operators.timelines import as_of_join, change_history, state_as_of
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -56,14 +61,16 @@ def test_recover_key_takes_the_lowest_donor_and_never_matches_nulls(spark):
 def test_fill_within_group_skips_null_keys(spark):
     given = [(1, "b"), (1, "a"), (2, None), (None, "z"), (None, None)]
     rows = frame(spark, "id int, city string", [*given, (1, None)])
-    assert_same_rows(fill_within_group(rows, ["id"], ["city"]), [*given, (1, "a")])
+    assert_same_rows(fill_within_group(rows, "id", ["city"]), [*given, (1, "a")])
 
 
 def test_modes_ignore_nulls_and_take_the_lowest_of_a_tie(spark):
     given = [(1, "b"), (1, "a"), (2, "b")]
     rows = frame(spark, "id int, value string", [*given, *[(1, None)] * 3, (3, None)])
     assert_same_rows(fill_with_mode(rows, "value"), [*given, *[(1, "b")] * 3, (3, "b")])
-    assert_same_rows(fill_with_mode(rows, "value", ["id"]), [*given, *[(1, "a")] * 3, (3, None)])
+    for groups in (None, 3):
+        filled = fill_with_group_mode(rows, "value", "id", groups)
+        assert_same_rows(filled, [*given, *[(1, "a")] * 3, (3, None)])
 
 
 def test_star_join_keeps_orphans_and_repeats_for_repeated_keys(spark):
@@ -123,14 +130,34 @@ def test_as_of_join_includes_both_ends_of_the_window(spark):
     assert_same_rows(rows_of(joined, "day", "what"), expected)
 
 
-def test_history_is_the_same_when_a_key_spans_many_chunks(spark, set_conf):
+@pytest.fixture
+def records(set_conf):
+    """Partial updates, mostly of one key, in a session that cuts them into many chunks."""
     set_conf(
         {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 24}
     )
     draw = random.Random(5)
     values = ["x", "y", *[None] * 14]
     keys = (draw.choice([3, 3, 3, 4, draw.randrange(9)]) for _ in range(160))
-    records = [(key, draw.randrange(4), n, *draw.sample(values, 2)) for n, key in enumerate(keys)]
+    return [(key, draw.randrange(4), n, *draw.sample(values, 2)) for n, key in enumerate(keys)]
+
+
+def test_states_are_looked_up_across_chunks(spark, records):
+    moments = [(key, at, 0) for key in (*range(10), 3, 3) for at in range(-1, 5)]
+    expected = []
+    for moment in moments:
+        state = (None, None)
+        for key, at, _, *given in sorted(records):
+            if key == moment[0] and at <= moment[1]:
+                state = tuple(new or old for new, old in zip(given, state))
+        expected.append((*moment, *state))
+
+    rows = frame(spark, "id int, at int, serial int", moments)
+    table = frame(spark, "id int, at int, serial int, a string, b string", records)
+    assert_same_rows(state_as_of(rows, table, "id", "at", "serial", ["a", "b"]), expected)
+
+
+def test_history_is_the_same_when_a_key_spans_many_chunks(spark, records):
     expected = []
     for key, own in itertools.groupby(sorted(records), key=lambda record: record[0]):
         state, versions = (None, None), []

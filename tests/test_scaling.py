@@ -1,15 +1,23 @@
 """The plans have the shapes that large and skewed data needs."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from bankmart.jobs import find_jobs
-from bankmart.operators.imputation import fill_within_group, recover_key
+from bankmart.operators.imputation import (
+    MAX_BROADCAST_GROUPS,
+    fill_with_group_mode,
+    fill_within_group,
+    recover_key,
+)
 from bankmart.operators.joins import lookup
 from bankmart.operators.ranking import keep_first
+from bankmart.operators.skew import hot_keys
 from bankmart.plans.clean import CleanTables
+from tests.compare import assert_same_rows, rows_of
 
 LAZY_JOBS = [
     "clicker_profile",
@@ -46,6 +54,7 @@ def skewed(spark, set_conf):
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.shuffle.partitions": 32,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40k",
         }
     )
@@ -57,17 +66,50 @@ def skewed(spark, set_conf):
     )
 
 
-def test_filling_splits_a_hot_key_even_if_the_next_step_groups_by_it(skewed, plan):
-    filled = fill_within_group(skewed, ["key"], ["value"])
-    result = filled.groupBy("key").agg(F.count("value"), F.max("payload"))
+def test_a_lookup_splits_a_hot_key_even_if_the_next_step_groups_by_it(skewed, plan):
+    lowest = skewed.groupBy("key").agg(F.min("value").alias("lowest"))
+    joined = lookup(skewed, lowest, ["key"])
+    result = joined.groupBy("key").agg(F.count("lowest"), F.max("payload"))
     assert {row[0]: row[1] for row in result.collect()}[-1] == 30_000
     assert "skew=true" in plan(result)
 
 
-def test_recovery_splits_a_hot_match(skewed, plan):
-    result = recover_key(skewed, "value", ["key"])
-    assert len(result.collect()) == 60_000
-    assert "skew=true" in plan(result)
+def test_hot_keys_are_found_and_no_others(skewed):
+    assert hot_keys(skewed, "key") == [-1]
+    assert hot_keys(skewed, "value") == [None]
+    assert hot_keys(skewed, "payload") == []
+    assert hot_keys(skewed.limit(0), "key") == []
+
+
+@pytest.mark.parametrize("hot", [-1, None])
+def test_filling_spreads_a_hot_key_over_the_tasks(skewed, hot):
+    rows = skewed.withColumn("key", F.when(F.col("key") > 0, F.col("key") % 1000).otherwise(hot))
+    filled = fill_within_group(rows, "key", ["value"])
+
+    given, lowest = rows_of(rows), {}
+    for key, value, _ in sorted(row for row in given if None not in row):
+        lowest.setdefault(key, value)
+    expected = [(key, lowest.get(key) if n is None else n, text) for key, n, text in given]
+    placed = rows_of(filled.withColumn("task", F.spark_partition_id()))
+    assert_same_rows((row[:3] for row in placed), expected)
+    assert max(Counter(row[3] for row in placed).values()) < len(given) / 8
+
+
+@pytest.mark.parametrize(
+    ("groups", "join"), [(10, "BroadcastHashJoin"), (MAX_BROADCAST_GROUPS + 1, "skew=true")]
+)
+def test_modes_are_broadcast_only_for_few_groups(skewed, plan, groups, join):
+    filled = fill_with_group_mode(skewed, "value", "key", groups)
+    assert sum(row.value is not None for row in filled.collect()) == 40_000
+    assert join in plan(filled)
+
+
+def test_recovery_splits_a_hot_match(skewed):
+    result = recover_key(skewed, "value", ["key"]).withColumn("file", F.input_file_name())
+    rows_by_file = Counter(row.file for row in result.collect() if row.key == -1 and row.value == 0)
+    assert result.count() == 60_000
+    assert rows_by_file.total() == 20_001
+    assert max(rows_by_file.values()) < 20_000 / 4
 
 
 def test_consecutive_lookups_on_one_key_are_each_split(skewed, plan):

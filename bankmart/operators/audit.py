@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TOTAL = "decimal(28,2)"
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
@@ -40,6 +42,26 @@ def _describe(table_name: str, table: DataFrame) -> DataFrame:
     return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def reconcile(
+    source: DataFrame, target: DataFrame, totals: Mapping[str, tuple[Column, Column]]
+) -> DataFrame:
+    """One row per named control total, given as its aggregates over the source and the target."""
+    sides = {"source_total": source, "target_total": target}
+    measured = stack(
+        sides[side]
+        .agg(*(F.zeroifnull(total).cast(_TOTAL) for total in aggregates))
+        .toDF(*totals)
+        .unpivot([], None, "measure", "total")
+        .withColumn("side", F.lit(side))
+        for side, aggregates in zip(sides, zip(*totals.values()))
+    )
+    return (
+        measured.groupBy("measure")
+        .agg(*(F.max(F.when(F.col("side") == side, F.col("total"))).alias(side) for side in sides))
+        .withColumn("difference", (F.col("target_total") - F.col("source_total")).cast(_TOTAL))
+    )
+
+
 def audit_primary_key(table_name: str, table: DataFrame, key: str) -> DataFrame:
     """One row that counts the table's rows, its null keys and the surplus rows of repeated keys."""
     return _key_findings(table_name, key, table.groupBy(key).count(), F.col("count") - 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.dates import date_key, date_key_text
 from bankmart.functions.numbers import MONEY, WIDE_MONEY, rounded_quotient
 from bankmart.functions.text import title_case
-from bankmart.operators.audit import audit_link, audit_primary_key, row_counts, stack
+from bankmart.operators.audit import audit_link, audit_primary_key, reconcile, row_counts, stack
 from bankmart.operators.calendar import attach_date_keys, date_bounds, day_calendar
 from bankmart.operators.skew import with_group_aggregates
 from bankmart.plans.layers import LayerTables
@@ -216,3 +216,38 @@ def key_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
         for dimension in dimensions
     ]
     return stack(checks)
+
+
+def gold_reconciliation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Compare control totals of stored silver and gold, to see what the star schema lost or added.
+
+    Holdings, contacts, clicks and budget must agree, or gold is stale. Dates outside the calendar
+    lose their key, and customers with several profiles inflate the customer count and the assets.
+    """
+    star = StarSchema(spark, data_dir, settings)
+    star.ensure_stored()
+    silver, rows, status = star.silver, F.count("*"), F.col("click_status")
+    acquisitions = {
+        "holdings": (rows, rows),
+        "dated_holdings": (F.count("acquisition_date"), F.count("acquisition_date_key")),
+    }
+    contacts = {
+        "contacts": (rows, rows),
+        "dated_contacts": (F.count("sent_date"), F.count("sent_date_key")),
+        "clicks": (F.count_if(status == "yes"), F.count_if(status == "Yes")),
+    }
+    customers = {
+        "customers": (F.count_distinct("customer_id"), rows),
+        "assets": (F.sum("total_account_balance"), F.sum("total_assets")),
+    }
+    campaigns = {"budget": (F.sum("budget"), F.sum("budget"))}
+    return stack(
+        [
+            reconcile(silver.holdings, star["fact_product_acquisition"], acquisitions),
+            reconcile(silver.contacts, star["fact_campaign_interaction"], contacts),
+            reconcile(silver.holdings, star["dim_customer"], customers),
+            reconcile(silver.campaigns, star["dim_campaign"], campaigns),
+        ]
+    )

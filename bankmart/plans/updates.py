@@ -7,10 +7,10 @@ from bankmart.functions.dates import date_key
 from bankmart.functions.numbers import count_true
 from bankmart.operators.joins import lookup
 from bankmart.operators.ranking import keep_first
-from bankmart.operators.timelines import change_history
-from bankmart.plans.clean import latest_tidy_rows
+from bankmart.operators.timelines import change_history, state_as_of
+from bankmart.plans.clean import CleanTables, latest_tidy_rows
 from bankmart.settings import DEFAULTS, Settings
-from bankmart.sources.feeds import BALANCES, HOLDING_UPDATES, HOLDINGS
+from bankmart.sources.feeds import BALANCES, CONTACT_UPDATES, HOLDING_UPDATES, HOLDINGS
 from bankmart.sources.merge_table import MergeTable
 from bankmart.sources.tidy import tidy, tidy_value
 from bankmart.sources.warehouse import Layer
@@ -91,7 +91,7 @@ def delivery_batches(updates: DataFrame, count: int) -> list[DataFrame]:
 
 def patch_profiles(raw: DataFrame, updates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Overwrite the changing attributes of raw holdings with the newest delivered values."""
-    delivered = tidy(updates, settings, ["customer_id"], (*_DELIVERY, *CHANGING_ATTRIBUTES))
+    delivered = _profile_records(updates, settings)
     patches = delivered.groupBy(F.col("customer_id").alias("customer_key")).agg(
         *(_last_delivered(name).alias(f"new_{name}") for name in CHANGING_ATTRIBUTES)
     )
@@ -104,6 +104,10 @@ def patch_profiles(raw: DataFrame, updates: DataFrame, settings: Settings = DEFA
     )
 
 
+def _profile_records(updates: DataFrame, settings: Settings) -> DataFrame:
+    return tidy(updates, settings, ["customer_id"], (*_DELIVERY, *CHANGING_ATTRIBUTES))
+
+
 def _last_delivered(name: str) -> Column:
     """An aggregate: the column's non-null value that was delivered last."""
     return F.max_by(name, F.when(F.isnotnull(name), F.struct(*_DELIVERY)))
@@ -133,12 +137,29 @@ def customer_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store every version of each customer's city, channel and status, with when it was valid."""
-    updates = HOLDING_UPDATES.read(spark, data_dir)
-    records = tidy(updates, settings, ["customer_id"], (*_DELIVERY, *CHANGING_ATTRIBUTES))
-    history = change_history(records.distinct(), "customer_id", *_DELIVERY, CHANGING_ATTRIBUTES)
+    records = _profile_records(HOLDING_UPDATES.read(spark, data_dir), settings).distinct()
+    history = change_history(records, "customer_id", *_DELIVERY, CHANGING_ATTRIBUTES)
     return Layer(spark, settings.warehouse, "history").replace("customers", history)
 
 
+def contact_profile_as_of(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store each delivered contact with the city, channel and status its customer had just then.
+
+    Judging past contacts by today's profile would credit a campaign with cities its audience has
+    only moved to since. Until a value is first delivered, that of the clean customers applies.
+    """
+    details = (*_DELIVERY, "campaign_id", "promotion_type", "click_status")
+    contacts = tidy(CONTACT_UPDATES.read(spark, data_dir), settings, ["customer_id"], details)
+    known = CleanTables(spark, data_dir, settings).customers
+    delivered = _profile_records(HOLDING_UPDATES.read(spark, data_dir), settings).distinct()
+    # The known profiles get a null delivery time, which sorts before all others.
+    records = delivered.unionByName(known, allowMissingColumns=True)
+    rows = state_as_of(contacts.distinct(), records, "customer_id", *_DELIVERY, CHANGING_ATTRIBUTES)
+    return Layer(spark, settings.warehouse, "history").replace("contact_profiles", rows)
+
+
 def table_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the log of every balance ever reported: first the extract, then the deliveries."""
     history, table = Layer(spark, settings.warehouse, "history"), "balances"

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankmart.operators.calendar import date_spine
-from bankmart.operators.metrics import count_hits
+from bankmart.operators.metrics import count_hits, discrete_quantiles, group_total
 from bankmart.plans.clean import CleanTables
 from bankmart.settings import CREDIT_CARD, DEFAULTS, Settings
+from bankmart.sources.feeds import HOLDINGS
 from bankmart.sources.storage import materialize
+from bankmart.sources.tidy import tidy
 
 TRAILING_DAYS = 28
 
@@ -115,3 +117,31 @@ def product_affinity(
 ) -> DataFrame:
     """Show which products are held together more often than chance suggests, for cross-selling."""
     return affinities(CleanTables(spark, data_dir, settings).holdings)
+
+
+def product_sequences(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show which product customers take next after each one, and how soon, to time an offer.
+
+    A product counts on the day it was first acquired, and those of one day follow in code order.
+    The next product is null for the customers who have taken none since.
+    """
+    holding, step = ["customer_id", "product_id"], ["product_id", "next_product_id"]
+    in_order = Window.partitionBy("customer_id").orderBy("day", "product_id")
+    steps = (
+        tidy(HOLDINGS.read(spark, data_dir), settings, [*holding, "acquisition_date"])
+        .groupBy(*holding)
+        .agg(F.min("acquisition_date").alias("day"))
+        .select(
+            "product_id",
+            F.lead("product_id").over(in_order).alias("next_product_id"),
+            F.datediff(F.lead("day").over(in_order), "day").alias("days"),
+        )
+    )
+    return discrete_quantiles(steps, step, "days", {"median_days": 50}).select(
+        *step,
+        F.col("row_count").alias("customers"),
+        (F.col("row_count") / group_total("row_count", ["product_id"])).alias("share"),
+        "median_days",
+    )

@@ -1,6 +1,6 @@
 """From clicks to acquisitions: which campaigns sell, and at what cost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankmart.operators.ranking import keep_first
@@ -10,6 +10,9 @@ from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.feeds import CONTACTS
 from bankmart.sources.tidy import is_click, tidy_clicks
 
+# After this many days, a click counts half as much under time decay.
+HALF_LIFE_DAYS = 7
+
 
 def attribute_to_last_click(
     holdings: DataFrame, raw_contacts: DataFrame, settings: Settings = DEFAULTS
@@ -36,6 +39,39 @@ def attribute_to_last_click(
     )
 
 
+def share_credit(
+    holdings: DataFrame, raw_contacts: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per campaign, the acquisitions it ``assisted``, and its share of them under four rules.
+
+    Each rule hands out one credit per acquisition among the campaigns clicked shortly before it;
+    campaigns clicked on the same day tie. A click meets at most one holding per product.
+    """
+    clicks = tidy_clicks(raw_contacts, settings, ["customer_id", "campaign_id", "click_date"])
+    wait = F.datediff("acquisition_date", "click_date")
+    touches = (
+        clicks.distinct()
+        .join(holdings, "customer_id")
+        .where(wait.between(0, settings.response_days))
+        .groupBy("customer_id", "product_id", "campaign_id")
+        .agg(F.min(wait).alias("shortest"), F.max(wait).alias("longest"))
+    )
+    acquisition = Window.partitionBy("customer_id", "product_id")
+    shortest, longest = F.col("shortest"), F.col("longest")
+    weights = {
+        "first_click_credit": (longest == F.max(longest).over(acquisition)).cast("double"),
+        "last_click_credit": (shortest == F.min(shortest).over(acquisition)).cast("double"),
+        "even_credit": F.lit(1.0),
+        "decayed_credit": F.pow(0.5, shortest / HALF_LIFE_DAYS),
+    }
+    return (
+        touches.withColumns(weights)
+        .withColumns({rule: F.col(rule) / F.sum(rule).over(acquisition) for rule in weights})
+        .groupBy("campaign_id")
+        .agg(F.count("*").alias("assisted"), *(F.sum(rule).alias(rule) for rule in weights))
+    )
+
+
 def funnel_counts(contacts: DataFrame, holdings: DataFrame, response_days: int) -> DataFrame:
     """Per campaign, the customers contacted, those who clicked, and those who then acquired.
 
@@ -63,6 +99,14 @@ def campaign_attribution(
     return attribute_to_last_click(holdings, CONTACTS.read(spark, data_dir), settings)
 
 
+def multi_touch_attribution(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Share each acquisition among all campaigns recently clicked, to tell openers from closers."""
+    holdings = CleanTables(spark, data_dir, settings).holdings
+    return share_credit(holdings, CONTACTS.read(spark, data_dir), settings)
+
+
 def campaign_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each campaign from contact to click to acquisition, and relate that to its budget."""
     clean = CleanTables(spark, data_dir, settings)

@@ -21,11 +21,49 @@ from bankmart.sources.warehouse import Layer
 COHORT_MEASURES = ("age", "tenure", "income")
 TARGETS_PER_CITY = 50
 
+# Each age band with the age at which it ends, and the band of all who are older.
+AGE_BANDS = {"under 30": 30, "30 to 44": 45, "45 to 59": 60}
+OLDEST_BAND = "60 and over"
+UNKNOWN = "unknown"
+
 
 def _upgraded() -> Column:
     return (holds(BASIC_SAVER) & holds(PREMIUM_SAVER)).alias("upgraded")
 
 
+def _age_band() -> Column:
+    band = F.when(F.isnull("age"), UNKNOWN)
+    for label, end in AGE_BANDS.items():
+        band = band.when(F.col("age") < end, label)
+    return band.otherwise(OLDEST_BAND)
+
+
+def _offered_a_card(clean: CleanTables) -> DataFrame:
+    return clean.responses.where(F.col("campaign_id") == CARD_CAMPAIGN)
+
+
+def card_penetration(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show by city and age band who has the card, and who has neither it nor an offer of it.
+
+    A null city or age band stands for all of them together.
+    """
+    clean = CleanTables(spark, data_dir, settings)
+    return (
+        clean.customers_with(holds(CREDIT_CARD).alias("has_card"))
+        .join(_offered_a_card(clean), "customer_id", "left")
+        .withColumns({"city": F.coalesce("city", F.lit(UNKNOWN)), "age_band": _age_band()})
+        .cube("city", "age_band")
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if("has_card").alias("card_holders"),
+            F.count_if(~F.col("has_card") & F.isnull("campaign_id")).alias("untapped"),
+        )
+        .withColumn("penetration", F.col("card_holders") / F.col("customers"))
+    )
+
+
 def card_holder_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -96,12 +134,11 @@ def card_target_list(
 ) -> DataFrame:
     """Pick each city's highest earners who have no credit card and were not yet offered one."""
     clean = CleanTables(spark, data_dir, settings)
-    offered = clean.responses.where(F.col("campaign_id") == CARD_CAMPAIGN)
     eligible = (
         clean.customers_with(holds(CREDIT_CARD).alias("has_card"))
         .where(~F.col("has_card"))
         .dropna(subset=["city", "income"])
-        .join(offered, "customer_id", "left_anti")
+        .join(_offered_a_card(clean), "customer_id", "left_anti")
     )
     richest_first = [F.desc("income"), F.asc("customer_id")]
     return top_rows(eligible, ["city"], richest_first, TARGETS_PER_CITY, "city_rank").select(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from bankmart.operators.graph import connected_components
 from bankmart.operators.joins import lookup
 from bankmart.operators.matching import one_edit_matches
-from bankmart.settings import DEFAULTS, Settings
+from bankmart.plans.clean import CleanTables, holds
+from bankmart.settings import BASIC_SAVER, DEFAULTS, PREMIUM_SAVER, Settings
 from bankmart.sources.feeds import HOLDINGS
 from bankmart.sources.storage import materialize
 from bankmart.sources.tidy import tidy
@@ -102,3 +103,28 @@ def identity_clusters(
 ) -> DataFrame:
     """Group the customer ids of one person, following shared names through chains of any length."""
     return cluster_ids(HOLDINGS.read(spark, data_dir), settings)
+
+
+def split_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Total the holdings of people who have them under several ids, which tiles count apart.
+
+    ``hidden_upgrade`` marks those who hold both savers, but under no single id.
+    """
+    customers = CleanTables(spark, data_dir, settings).customers_with(
+        holds(BASIC_SAVER).alias("basic"), holds(PREMIUM_SAVER).alias("premium")
+    )
+    basic, premium = F.col("basic"), F.col("premium")
+    is_hidden = F.bool_or(basic) & F.bool_or(premium) & ~F.bool_or(basic & premium)
+    return (
+        cluster_ids(HOLDINGS.read(spark, data_dir), settings)
+        .where(F.col("cluster_size") > 1)
+        .join(customers, "customer_id")
+        .groupBy("cluster_id")
+        .agg(
+            F.count("*").alias("customer_ids"),
+            F.sum("total_assets").alias("total_assets"),
+            F.sum("total_liabilities").alias("total_liabilities"),
+            is_hidden.alias("hidden_upgrade"),
+        )
+        .where(F.col("customer_ids") > 1)
+    )

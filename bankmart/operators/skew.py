@@ -1,33 +1,42 @@
 """Finding the keys that are too frequent for one task, and working around them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankmart.operators.joins import lookup
+
 _SAMPLED_SHARE = 0.01
-# A key with fewer rows than this never burdens a task, however small the table is.
+# Fewer sightings than this in the sample may be chance.
+_LEAST_SIGHTINGS = 4
+# Fewer rows than this never burden a task, however small the table is.
 _LEAST_HOT_ROWS = 10_000
+_SALTS = 128
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str, multiplied: bool = False) -> list:
     """The values of ``key``, null included, that each have more rows than an average partition.
 
-    There cannot be more of them than shuffle partitions. They are estimated from a sample of the
-    key column, so they should only decide how a result is computed, never what it is.
+    With ``multiplied``, a key counts with the square of its rows, as in a join in which it repeats
+    on both sides. At most one key per shuffle partition is returned. They are estimated from a
+    sample, so they should only decide how a result is computed, never what it is.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(rows)
     largest = (
         rows.select(key)
         .sample(_SAMPLED_SHARE, seed=1)
         .rollup(key)
-        .agg(F.grouping(key).alias("is_total"), F.count("*").alias("sampled"))
-        .orderBy(F.desc("sampled"))
+        .agg(F.grouping(key).alias("is_total"), F.count("*").alias("sightings"))
+        .where(F.col("sightings") >= _LEAST_SIGHTINGS)
+        .orderBy(F.desc("is_total"), F.desc("sightings"))
         .take(partitions + 1)
     )
-    total = max((group.sampled for group in largest), default=0)
-    least = max(total / partitions, _LEAST_HOT_ROWS * _SAMPLED_SHARE)
-    return [group[key] for group in largest if not group.is_total and group.sampled >= least]
+    if not largest:
+        return []
+    total, *sizes = (group.sightings / _SAMPLED_SHARE for group in largest)
+    least = max(total / partitions, _LEAST_HOT_ROWS) ** (0.5 if multiplied else 1)
+    return [group[key] for group, size in zip(largest[1:], sizes) if size >= least]
 
 
 def with_group_aggregates(rows: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:
@@ -42,8 +51,34 @@ def with_group_aggregates(rows: DataFrame, key: str, aggregates: Mapping[str, Co
     hot = hot_keys(rows, key)
     if not hot:
         return rows.withColumns(windowed)
-    is_hot = F.when(has_key, F.col(key).isin(hot).eqNullSafe(True)).otherwise(None in hot)
+    is_hot = _is_one_of(key, hot)
     crowded = rows.where(is_hot)
     per_key = crowded.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
     ordinary = rows.where(~is_hot).withColumns(windowed)
     return ordinary.unionByName(crowded.join(F.broadcast(per_key), key, "left"))
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """Left-join ``rows`` to a table in which the ``hot`` keys repeat as well.
+
+    Such a key's output dwarfs its input, so adaptive execution sees no reason to split it. Here its
+    rows are dealt out to many tasks, each of which gets a copy of its part of the table.
+    """
+    if not hot:
+        return lookup(rows, table, [key])
+    salts = F.when(_is_one_of(key, hot), _SALTS).otherwise(1)
+    sides = (
+        rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+    dealt, copies = (side.repartition(_shuffle_partitions(rows), key, "_salt") for side in sides)
+    return dealt.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+
+
+def _is_one_of(key: str, values: Sequence) -> Column:
+    """Like ``isin``, but never null, and null is a value like any other."""
+    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(values).eqNullSafe(True))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -90,10 +90,8 @@ def rejected_holdings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
     marked = keyed.join(winners, "row_id", "left")
     judged = select_once(marked, reason.alias("reason"), keep=raw.columns)
-    bad_products = raw.where(~_is_product(tidy_value("product_id", settings)))
-    return bad_products.withColumn("reason", F.lit("bad_product")).unionByName(
-        drop_missing(judged, ["reason"])
-    )
+    bad_products = raw.where(~_has_product(settings)).withColumn("reason", F.lit("bad_product"))
+    return bad_products.unionByName(drop_missing(judged, ["reason"]))
 
 
 def curate_contacts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -153,8 +151,8 @@ def latest_tidy_rows(
     )
 
 
-def _is_product(code: Column) -> Column:
-    return is_number(code).eqNullSafe(False)
+def _has_product(settings: Settings) -> Column:
+    return is_number(tidy_value("product_id", settings)).eqNullSafe(False)
 
 
 def _has_placeholder(balance: Column, liabilities: Column) -> Column:
@@ -164,15 +162,13 @@ def _has_placeholder(balance: Column, liabilities: Column) -> Column:
 def _with_holding_keys(raw: DataFrame, settings: Settings) -> DataFrame:
     """Raw rows with a real product, plus its tidy code and the tidy or recovered customer id."""
     person = ["match_name", "date_of_birth"]
-    customer_key = tidy_value("customer_id", settings).alias("customer_key")
-    product_key = tidy_value("product_id", settings).alias("product_key")
-    return (
-        select_once(raw, customer_key, product_key, keep=["*"])
-        .where(_is_product(F.col("product_key")))
-        .select("*", *(tidy_column(name, settings) for name in person))
-        .transform(recover_key, "customer_key", person)
-        .drop(*person)
+    keyed = raw.where(_has_product(settings)).select(
+        "*",
+        tidy_value("customer_id", settings).alias("customer_key"),
+        tidy_value("product_id", settings).alias("product_key"),
+        *(tidy_column(name, settings) for name in person),
     )
+    return recover_key(keyed, "customer_key", person).drop(*person)
 
 
 def _latest_holdings(keyed: DataFrame, settings: Settings) -> DataFrame:

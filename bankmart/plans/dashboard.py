@@ -4,7 +4,7 @@ Tiles read the star schema as it is: a customer with several profile rows shows
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from bankmart.operators.audit import row_counts
 from bankmart.operators.calendar import null_outside_calendar
 from bankmart.operators.joins import holders_of_all, lookup, star_join
 from bankmart.operators.metrics import count_hits
+from bankmart.operators.skew import hot_keys, salted_lookup
 from bankmart.plans.gold import StarSchema
 from bankmart.settings import BASIC_SAVER, DEFAULTS, PREMIUM_SAVER, Settings
 from bankmart.sources.warehouse import Layer
@@ -54,12 +55,11 @@ class Dashboard:
     def acquisitions(self, *product_types: str) -> DataFrame:
         """Day and city of each acquisition of the given product types, or of any product."""
         star = self._star
-        dimensions = {"product_id": star["dim_product"], "customer_id": star["dim_customer"]}
-        acquired = star_join(star["fact_product_acquisition"], dimensions)
+        acquired = star_join(star["fact_product_acquisition"], {"product_id": star["dim_product"]})
         if product_types:
             acquired = acquired.where(F.col("product_type").isin(*product_types))
         day = date_from_key(F.col("acquisition_date_key"))
-        return acquired.select(day.alias("full_date"), "city")
+        return self._with_customers(acquired).select(day.alias("full_date"), "city")
 
     def acquisition_counts(self, product_types: Sequence[str]) -> DataFrame:
         """For each product type, the number of rows that ``acquisitions`` gives, zero included.
@@ -78,12 +78,13 @@ class Dashboard:
     def holder_profiles(self, product_type: str) -> DataFrame:
         """The demographics of the customers who hold a product of the type."""
         holders = self._owned([product_type]).select("customer_id").distinct()
-        return self._with_profiles(holders).select(*_PROFILE)
+        return self._profiles_of(holders).select(*_PROFILE)
 
     def click_statuses(self) -> DataFrame:
         """Customer and click status of each contact."""
         customers = self._star["dim_customer"].select(F.upper("customer_id").alias("customer_id"))
-        contacts = lookup(self._star.responses, customers, ["customer_id"])
+        busy = [customer_id.upper() for customer_id in self._busy_customers]
+        contacts = salted_lookup(self._star.responses, customers, "customer_id", busy)
         return contacts.select("customer_id", "click_status")
 
     def click_through(self) -> DataFrame:
@@ -99,7 +100,7 @@ class Dashboard:
         """The demographics of the customers who clicked, for each campaign they clicked."""
         clicks = self._star.responses.where(F.col("click_status") == _CLICKED).distinct()
         named = lookup(clicks, self._star["dim_campaign"], ["campaign_id"])
-        return self._with_profiles(named).select("campaign_name", *_PROFILE)
+        return self._with_ages(self._with_customers(named)).select("campaign_name", *_PROFILE)
 
     def upgraders(self) -> DataFrame:
         """The customers who hold both savers, whichever came first."""
@@ -108,7 +109,7 @@ class Dashboard:
 
     def upgrader_profiles(self) -> DataFrame:
         """The demographics and city of the customers who hold both savers."""
-        return self._with_profiles(self.upgraders()).select(
+        return self._profiles_of(self.upgraders()).select(
             "customer_id", "age", "gender", "income", "city", "customer_duration", "marital_status"
         )
 
@@ -116,12 +117,23 @@ class Dashboard:
         products = self._star["dim_product"].where(F.col("product_type").isin(*product_types))
         return lookup(self._star.ownerships, products, ["product_id"], "inner")
 
-    def _with_profiles(self, customers: DataFrame) -> DataFrame:
+    @cached_property
+    def _busy_customers(self) -> list[str]:
+        """Those with so many holdings, and so perhaps profiles, that their tile rows abound."""
+        return hot_keys(self._star.ownerships, "customer_id", multiplied=True)
+
+    def _with_customers(self, facts: DataFrame) -> DataFrame:
+        return salted_lookup(facts, self._star["dim_customer"], "customer_id", self._busy_customers)
+
+    def _profiles_of(self, customers: DataFrame) -> DataFrame:
+        profiles = lookup(self._star["dim_customer"], customers, ["customer_id"], "left_semi")
+        return self._with_ages(profiles)
+
+    def _with_ages(self, profiles: DataFrame) -> DataFrame:
         """The tiles have always shown the age as ``customer_duration``; the reports have tenure."""
         age = completed_years(F.col("born"), self._today)
         return (
-            lookup(customers, self._star["dim_customer"], ["customer_id"])
-            .withColumn("born", date_from_key(F.col("date_of_birth_key")))
+            profiles.withColumn("born", date_from_key(F.col("date_of_birth_key")))
             .transform(null_outside_calendar, self._star["dim_calendar"], ["born"])
             .withColumns({"age": age, "customer_duration": age})
         )

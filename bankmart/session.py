@@ -6,8 +6,12 @@ from pyspark.sql import SparkSession
 
 _TUNING = {
     "spark.ui.enabled": "false",
-    # A full build generates more classes than the default cache of 100 holds.
+    # Raw text compresses well and is costly to parse, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The jobs share most of their generated code. These let them compile it only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,7 +15,7 @@ from bankmart.operators.imputation import (
 )
 from bankmart.operators.joins import lookup
 from bankmart.operators.ranking import keep_first
-from bankmart.operators.skew import hot_keys
+from bankmart.operators.skew import hot_keys, salted_lookup
 from bankmart.plans.clean import CleanTables
 from tests.compare import assert_same_rows, rows_of
 
@@ -104,12 +104,22 @@ def test_modes_are_broadcast_only_for_few_groups(skewed, plan, groups, join):
     assert join in plan(filled)
 
 
-def test_recovery_splits_a_hot_match(skewed):
-    result = recover_key(skewed, "value", ["key"]).withColumn("file", F.input_file_name())
-    rows_by_file = Counter(row.file for row in result.collect() if row.key == -1 and row.value == 0)
-    assert result.count() == 60_000
-    assert rows_by_file.total() == 20_001
-    assert max(rows_by_file.values()) < 20_000 / 4
+def test_a_key_that_repeats_on_both_sides_is_joined_in_many_tasks(spark):
+    n = F.col("id")
+    rows = spark.range(20_000).select(F.when(n > 0, F.greatest(n, F.lit(900))).alias("key"), "id")
+    table = rows.where(n % 9 == 0).withColumnRenamed("id", "other_id")
+    assert hot_keys(rows, "key") == []
+    assert hot_keys(rows, "key", multiplied=True) == [900]
+
+    placed = rows_of(salted_lookup(rows, table, "key", [900]).select("*", F.spark_partition_id()))
+    assert_same_rows((row[:3] for row in placed), rows_of(rows.join(table, "key", "left")))
+    assert max(Counter(row[3] for row in placed).values()) < len(placed) / 4
+
+
+def test_recovery_splits_a_hot_match(skewed, plan):
+    result = recover_key(skewed, "value", ["key"])
+    assert len(result.collect()) == 60_000
+    assert "skew=true" in plan(result)
 
 
 def test_consecutive_lookups_on_one_key_are_each_split(skewed, plan):
@@ -130,10 +140,26 @@ def test_cleaning_contacts_scans_them_once(spark, sample_dir, plan):
     assert plan(contacts).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("planned_broadcast", ["10m", "-1"])
+def test_the_usual_channel_is_found_without_cleaning_twice(
+    spark, sample_dir, set_conf, plan, planned_broadcast
+):
+    set_conf(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": planned_broadcast,
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+        }
+    )
+    holdings = CleanTables(spark, sample_dir).holdings
+    holdings.collect()
+    assert len(re.findall("WindowGroupLimit .*Partial", plan(holdings))) == 1
+
+
 def test_unused_fills_are_not_computed(spark, sample_dir, plan):
     clean = CleanTables(spark, sample_dir)
     assert "Join" not in plan(clean.contacts.drop("promotion_type"))
-    assert "Subquery" not in plan(clean.holdings.drop("preferred_channel"))
+    assert "_mode" in plan(clean.holdings)
+    assert "_mode" not in plan(clean.holdings.drop("preferred_channel"))
 
 
 def test_reports_read_only_the_columns_they_need(spark, sample_dir, plan):

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.models.linear import Features, is_held_out, life_stage, log_money, predict_value
+from bankmart.models.features import Features, is_held_out, life_stage, log_money
+from bankmart.models.linear import predict_value
 from bankmart.plans.clean import CleanTables, holds
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.storage import materialize
@@ -44,7 +45,7 @@ def income_imputation(
 ) -> DataFrame:
     """Estimate missing incomes from the customer's profile, balances and products."""
     flags = {f"holds_{position}": code for position, code in enumerate(settings.products)}
-    customers = CleanTables(spark, data_dir, settings).customers_with(
+    customers = CleanTables(spark, data_dir, settings).demographics(
         *(holds(code).alias(flag) for flag, code in flags.items())
     )
     return estimate_incomes(customers, list(flags))

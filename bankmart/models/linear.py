@@ -4,9 +4,6 @@ Training is distributed by Spark ML, and costs a bounded number of passes over t
 Categories are hashed into a fixed width, so no list of cities or campaigns is ever collected.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -14,41 +11,17 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.models.features import Features, clip, measure_spreads, weighted_examples
+
 _HASH_WIDTH = 2**12
+# Examples within this many standard deviations of each other may be learned from as one.
+_RESOLUTION = 1.0
 # How strongly coefficients are pulled to zero; it matters less the more examples there are.
 _PRIOR_STRENGTH = 10.0
 _MAX_PASSES = 30
 _TOLERANCE = 1e-3
 
 
-@dataclass(frozen=True)
-class Features:
-    """What a model may look at: numeric expressions by name, and text columns."""
-
-    numbers: Mapping[str, Column]
-    categories: Sequence[str]
-
-
-def is_held_out() -> Column:
-    """Whether a customer is in the fifth that models never learn from and are scored on."""
-    return F.substring("customer_id", -1, 1).isin("0", "5")
-
-
-def life_stage() -> dict[str, Column]:
-    """Age and tenure as features, clipped so that dates a century off don't dominate the fit."""
-    age = _clip(F.col("age"), 16, 95)
-    return {
-        "age": age,
-        "distance_from_midlife": F.pow(age - 45, 2),
-        "tenure": _clip(F.col("tenure"), 0, 50),
-    }
-
-
-def log_money(column: str) -> Column:
-    """An amount on a logarithmic scale that also takes zero and debts."""
-    return F.asinh(F.col(column).cast("double") / 1000)
-
-
 def predict_chances(
     training: DataFrame, rows: DataFrame, features: Features, label: Column, classes: int
 ) -> DataFrame:
@@ -57,13 +30,14 @@ def predict_chances(
     If the training labels don't vary, everyone gets the smoothed base rates.
     """
     examples = _Examples(training, features, label)
-    if not examples.label_varies:
-        counts = (examples.count * (value == examples.label_mean) for value in range(classes))
-        rates = [(count + 1) / (examples.count + classes) for count in counts]
+    labels = examples.labels
+    if not labels.varies:
+        counts = (labels.count * (value == labels.low) for value in range(classes))
+        rates = [(count + 1) / (labels.count + classes) for count in counts]
         return rows.withColumn("chances", F.lit(rates))
     model = LogisticRegression(**examples.solver_options).fit(examples.encoded)
     scored = model.transform(examples.encode(rows))
-    chances = (F.coalesce(F.get("_known", value), F.lit(0.0)) for value in range(classes))
+    chances = (F.zeroifnull(F.get("_known", value)) for value in range(classes))
     return scored.withColumn("_known", vector_to_array(F.col("probability"))).select(
         *rows.columns, F.array(*chances).alias("chances")
     )
@@ -77,40 +51,40 @@ def predict_value(
     The estimate is null only if there are no training rows.
     """
     examples = _Examples(training, features, label)
-    if not examples.label_varies:
-        return rows.withColumn("estimate", F.lit(examples.label_mean).cast("double"))
+    labels = examples.labels
+    if not labels.varies:
+        return rows.withColumn("estimate", F.lit(labels.mean).cast("double"))
     model = LinearRegression(solver="l-bfgs", **examples.solver_options).fit(examples.encoded)
-    estimate = _clip(F.col("prediction"), *examples.label_range)
+    estimate = clip(F.col("prediction"), labels.low, labels.high)
     return model.transform(examples.encode(rows)).select(*rows.columns, estimate.alias("estimate"))
 
 
-def _clip(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
 class _Examples:
     """Training rows, with the statistics by which they and all scored rows are encoded."""
 
     def __init__(self, training: DataFrame, features: Features, label: Column):
-        labelled = training.withColumn("label", label.cast("double"))
-        self.count, self.label_mean, self.label_range, *self._scales = labelled.agg(
-            F.count("*"),
-            F.avg("label"),
-            F.array(F.min("label"), F.max("label")),
-            *(F.array(F.avg(value), F.stddev_pop(value)) for value in features.numbers.values()),
-        ).first()
-        self.label_varies = self.label_range[0] != self.label_range[1]
-        self._features = features
-        self._labelled = labelled
+        self.labels, *spreads = measure_spreads(training, [label, *features.numbers.values()])
+        self._training = training.withColumn("label", label.cast("double"))
+        self._numbers = {
+            f"_{name}": spread.standardize(value)
+            for (name, value), spread in zip(features.numbers.items(), spreads)
+        }
+        self._texts = {f"_{name}": F.coalesce(name, F.lit("")) for name in features.categories}
 
     @property
     def encoded(self) -> DataFrame:
-        return self.encode(self._labelled).select("features", "label")
+        """The examples with their ``features``, ``label`` and ``weight``."""
+        rows = self._training.withColumns(self._numbers | self._texts)
+        numbers, texts = [*self._numbers, "label"], list(self._texts)
+        weighted = weighted_examples(rows, self.labels.count, numbers, _RESOLUTION, texts)
+        return self._assemble(weighted)
 
     @property
     def solver_options(self) -> dict[str, object]:
+        """What both kinds of regression are told."""
         return {
-            "regParam": _PRIOR_STRENGTH / self.count,
+            "weightCol": "weight",
+            "regParam": _PRIOR_STRENGTH / self.labels.count,
             "standardization": False,
             "maxIter": _MAX_PASSES,
             "tol": _TOLERANCE,
@@ -118,11 +92,10 @@ class _Examples:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``features``. A missing number counts as the mean, a missing text as a category."""
-        numbers = {
-            f"_{name}": F.coalesce((value - (mean or 0.0)) / (spread or 1.0), F.lit(0.0))
-            for (name, value), (mean, spread) in zip(self._features.numbers.items(), self._scales)
-        }
-        texts = {f"_{name}": F.coalesce(name, F.lit("")) for name in self._features.categories}
-        hasher = FeatureHasher(inputCols=list(texts), outputCol="_hashed", numFeatures=_HASH_WIDTH)
-        assembler = VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="features")
-        return assembler.transform(hasher.transform(rows.withColumns(numbers | texts)))
+        return self._assemble(rows.withColumns(self._numbers | self._texts))
+
+    def _assemble(self, rows: DataFrame) -> DataFrame:
+        hasher = FeatureHasher(numFeatures=_HASH_WIDTH, inputCols=list(self._texts))
+        parts = [*self._numbers, hasher.getOutputCol()]
+        assembler = VectorAssembler(inputCols=parts, outputCol="features")
+        return assembler.transform(hasher.transform(rows))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.models.linear import Features, is_held_out, life_stage, log_money, predict_chances
-from bankmart.plans.clean import CleanTables, holds
+from bankmart.models.features import Features, is_held_out, life_stage, log_money
+from bankmart.models.linear import predict_chances
+from bankmart.plans.clean import CleanTables, holds, summarise_customers
 from bankmart.settings import BASIC_SAVER, DEFAULTS, PREMIUM_SAVER, Settings
 from bankmart.sources.storage import materialize
 from bankmart.sources.tidy import is_click
@@ -63,7 +64,6 @@ def upgrade_propensity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score the chance that a basic saver the model has not seen also has the premium saver."""
-    customers = CleanTables(spark, data_dir, settings).customers_with(
-        holds(BASIC_SAVER).alias("is_basic_saver"), holds(PREMIUM_SAVER).alias("upgraded")
-    )
-    return score_upgrades(customers.where("is_basic_saver"))
+    holdings = CleanTables(spark, data_dir, settings).holdings
+    savers = holds(BASIC_SAVER).alias("is_basic_saver"), holds(PREMIUM_SAVER).alias("upgraded")
+    return score_upgrades(summarise_customers(holdings, settings, *savers).where("is_basic_saver"))

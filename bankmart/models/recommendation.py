@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.models.linear import Features, is_held_out, life_stage, log_money, predict_chances
+from bankmart.models.features import Features, is_held_out, life_stage, log_money
+from bankmart.models.linear import predict_chances
 from bankmart.plans.clean import CleanTables
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.storage import materialize
@@ -62,7 +63,7 @@ def next_product(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """Recommend to each customer the catalogue product they are most likely to add."""
     catalogue = sorted(settings.products)
     listed = F.when(F.col("product_id").isin(catalogue), F.col("product_id"))
-    customers = CleanTables(spark, data_dir, settings).customers_with(
+    customers = CleanTables(spark, data_dir, settings).demographics(
         F.sort_array(F.collect_list(listed)).alias("products")
     )
     return recommend(customers, catalogue)

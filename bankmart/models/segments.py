@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.functions.numbers import count_true
+from bankmart.models.features import measure_spreads, weighted_examples
 from bankmart.operators.metrics import means
 from bankmart.plans.clean import CleanTables
 from bankmart.settings import DEFAULTS, Settings
@@ -14,30 +15,28 @@ from bankmart.sources.storage import materialize
 SEGMENTS = 6
 MEASURES = ("age", "tenure", "income", "total_assets", "total_liabilities")
 
+# Customers within this many standard deviations of each other may pull on the centres as one.
+_RESOLUTION = 0.25
+
 
 def assign_segments(customers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Cluster clean customers by k-means on their standardised measures, which are passed on.
 
     Segments are numbered from 1 by rising assets. Customers who lack a measure get none.
     """
-    measures = [F.col(name).cast("double") for name in MEASURES]
     is_complete = (count_true(map(F.isnull, MEASURES)) == 0).alias("is_complete")
     stored = materialize(customers.select("customer_id", *MEASURES, is_complete))
-    count, *scales = (
-        stored.where("is_complete")
-        .agg(F.count("*"), *(F.array(F.avg(value), F.stddev_pop(value)) for value in measures))
-        .first()
-    )
+    complete = stored.where("is_complete")
+    spreads = measure_spreads(complete, map(F.col, MEASURES))
+    count = spreads[0].count
     if not count:
         return stored.withColumn("segment", F.lit(None).cast("int"))
-    scaled = (
-        F.coalesce(F.try_divide(value - mean, F.lit(spread)), F.lit(0.0))
-        for value, (mean, spread) in zip(measures, scales)
-    )
-    points = stored.withColumn("features", array_to_vector(F.array(*scaled)))
+    scaled = {name: spread.standardize(F.col(name)) for name, spread in zip(MEASURES, spreads)}
+    examples = weighted_examples(complete.withColumns(scaled), count, MEASURES, _RESOLUTION)
     # Spark's block solver fails if all points are the same; the row solver finds one cluster.
-    k_means = KMeans(k=segments, maxIter=40, tol=0.02, seed=1, solver="row")
-    model = k_means.fit(points.where("is_complete"))
+    k_means = KMeans(k=segments, weightCol="weight", maxIter=40, tol=0.02, seed=1, solver="row")
+    model = k_means.fit(examples.withColumn("features", array_to_vector(F.array(*MEASURES))))
+    points = stored.withColumn("features", array_to_vector(F.array(*scaled.values())))
     assets = [centre[MEASURES.index("total_assets")] for centre in model.clusterCenters()]
     poorest_first = sorted(range(len(assets)), key=assets.__getitem__)
     number = F.array_position(F.lit(poorest_first), F.col("prediction")).cast("int")
@@ -50,7 +49,7 @@ def customer_segments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Put each customer into one of six segments by age, tenure, income, assets and debts."""
-    segmented = assign_segments(CleanTables(spark, data_dir, settings).customers)
+    segmented = assign_segments(CleanTables(spark, data_dir, settings).demographics())
     return segmented.select("customer_id", "is_complete", "segment")
 
 
@@ -58,5 +57,5 @@ def segment_profiles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Describe each segment by its size and its members' mean of every measure."""
-    segmented = assign_segments(CleanTables(spark, data_dir, settings).customers)
+    segmented = assign_segments(CleanTables(spark, data_dir, settings).demographics())
     return segmented.groupBy("segment").agg(F.count("*").alias("customers"), *means(*MEASURES))

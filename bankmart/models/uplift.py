@@ -125,7 +125,7 @@ def campaign_uplift(spark: SparkSession, data_dir: str, settings: Settings = DEF
         .groupBy(*pair)
         .agg(F.min("sent_date").alias("first_sent"))
     )
-    customers = clean.customers_with(F.collect_list("acquisition_date").alias("acquired"))
+    customers = clean.demographics(F.collect_list("acquisition_date").alias("acquired"))
     estimates = estimate_uplift(customers, first_contacts, settings)
     unit_cost = F.when(F.col("uplift") >= 1, F.col("budget") / F.col("uplift"))
     return (

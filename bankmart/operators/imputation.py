@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from bankmart.operators.cleaning import select_once
 from bankmart.operators.joins import lookup
 from bankmart.operators.skew import with_group_aggregates
+from bankmart.sources.storage import materialize
 
 # Up to this many groups, each with one short value, make a broadcast of some tens of megabytes.
 MAX_BROADCAST_GROUPS = 250_000
 
 
-def recover_key(rows: DataFrame, key: str, match_on: Sequence[str]) -> DataFrame:
+def recover_key(
+    rows: DataFrame, key: str, match_on: Sequence[str], store: bool = False
+) -> DataFrame:
     """Give rows without a key the lowest key among rows that agree with them in ``match_on``.
 
     Nulls never agree, and rows without a match keep their null key. Only the rows that lack a key
-    are joined, and the donors are reduced to one per match first.
+    are joined, and the donors are reduced to one per match first. With ``store``, the joined rows
+    are written out, so that a result that is read several times runs the join once.
     """
     keyed = rows.where(F.isnotnull(key))
     donors = select_once(keyed, key, *match_on).groupBy(*match_on).agg(F.min(key).alias(key))
-    orphans = rows.where(F.isnull(key)).drop(key)
-    return keyed.unionByName(lookup(orphans, donors, match_on))
+    recovered = lookup(rows.where(F.isnull(key)).drop(key), donors, match_on)
+    return keyed.unionByName(materialize(recovered) if store else recovered)
 
 
 def fill_within_group(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -38,20 +42,12 @@ def fill_within_group(rows: DataFrame, key: str, columns: Sequence[str]) -> Data
 def fill_with_mode(rows: DataFrame, column: str) -> DataFrame:
     """Fill nulls with the value that most rows have; the lowest on ties.
 
-    The gaps are joined to that one value. A subquery would be planned apart from the rows, and so
-    might repeat their shuffles instead of sharing them.
+    A subquery reads ``rows`` a second time. It shares their shuffles, unless they come from a join:
+    adaptive execution may then plan the two readings differently, and compute the rows twice.
     """
-    mode = (
-        rows.groupBy(F.col(column).alias("_mode"))
-        .agg(F.count(column).alias("_rows"), (F.count(column) > 0).alias("_fills_gaps"))
-        .orderBy(F.desc("_rows"), "_mode")
-        .limit(1)
-    )
-    return (
-        rows.join(F.broadcast(mode), F.isnull(column) == F.col("_fills_gaps"), "left")
-        .withColumn(column, F.coalesce(column, "_mode"))
-        .drop(*mode.columns)
-    )
+    counts = rows.groupBy(F.col(column).alias("_mode")).agg(F.count(column).alias("_rows"))
+    mode = counts.orderBy(F.desc("_rows"), "_mode").limit(1).drop("_rows")
+    return rows.withColumn(column, F.coalesce(column, mode.scalar()))
 
 
 def fill_with_group_mode(

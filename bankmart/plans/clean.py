@@ -32,7 +32,7 @@ from bankmart.sources.storage import materialize
 from bankmart.sources.tidy import is_placeholder, tidy_column, tidy_value
 from bankmart.sources.warehouse import Layer
 
-_PROFILE = (*PROFILE_ATTRIBUTES, "date_of_birth", "join_date", "income")
+_PROFILE = (*PROFILE_ATTRIBUTES, "date_of_birth", "join_date")
 _HOLDING_COLUMNS = (
     "customer_id",
     "product_id",
@@ -56,25 +56,20 @@ def curate_holdings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
     A row with a placeholder for a balance is dropped, but only after it has lent its profile.
     """
-    latest = _latest_holdings(_with_holding_keys(raw, settings), settings).select(
-        F.col("customer_key").alias("customer_id"),
-        F.col("product_key").alias("product_id"),
-        F.to_date("acquisition_time").alias("acquisition_date"),
-        *(parse_amount(F.col(name)).alias(name) for name in BALANCES),
-        *(tidy_column(name, settings) for name in _PROFILE),
-    )
-    # A customer now has one row per product, so the product range bounds this window.
-    customer = Window.partitionBy("customer_id")
-    filled = {name: F.coalesce(name, F.min(name).over(customer)) for name in PROFILE_ATTRIBUTES}
     return (
-        latest.withColumns(filled)
+        _with_holding_keys(raw, settings, store_recovered=True)
+        .transform(_tidy_latest_holdings, settings)
         .transform(fill_with_mode, "preferred_channel")
-        .transform(delete_where, _has_placeholder(*map(F.col, BALANCES)))
-        .transform(label_products, settings)
-        .select(*_HOLDING_COLUMNS)
+        .transform(_finish_holdings, settings)
     )
 
 
+def curate_portfolios(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The same rows without the preferred channel, whose default takes a second pass to find."""
+    latest = _tidy_latest_holdings(_with_holding_keys(raw, settings), settings)
+    return _finish_holdings(latest, settings).drop("preferred_channel")
+
+
 def rejected_holdings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The raw rows that ``curate_holdings`` drops, whole, each with its ``reason``."""
     # Stored row numbers tell identical rows apart, and give a join key that cannot be hot.
@@ -116,9 +111,8 @@ def summarise_customers(holdings: DataFrame, settings: Settings, *extra: Column)
 
     Aggregates in ``extra`` are computed in the same pass, which saves joining the holdings again.
     """
-    lowest = (*PROFILE_ATTRIBUTES, "date_of_birth", "join_date")
     return holdings.groupBy("customer_id").agg(
-        *(F.min(name).alias(name) for name in lowest),
+        *(F.min(name).alias(name) for name in _PROFILE if name in holdings.columns),
         F.sum("total_account_balance").cast(WIDE_MONEY).alias("total_assets"),
         F.sum("total_liabilities").cast(WIDE_MONEY).alias("total_liabilities"),
         rounded_quotient(F.sum("income"), F.count("income"), 2).cast(MONEY).alias("income"),
@@ -159,7 +153,9 @@ def _has_placeholder(balance: Column, liabilities: Column) -> Column:
     return is_placeholder(balance) | is_placeholder(liabilities)
 
 
-def _with_holding_keys(raw: DataFrame, settings: Settings) -> DataFrame:
+def _with_holding_keys(
+    raw: DataFrame, settings: Settings, store_recovered: bool = False
+) -> DataFrame:
     """Raw rows with a real product, plus its tidy code and the tidy or recovered customer id."""
     person = ["match_name", "date_of_birth"]
     keyed = raw.where(_has_product(settings)).select(
@@ -168,7 +164,7 @@ def _with_holding_keys(raw: DataFrame, settings: Settings) -> DataFrame:
         tidy_value("product_id", settings).alias("product_key"),
         *(tidy_column(name, settings) for name in person),
     )
-    return recover_key(keyed, "customer_key", person).drop(*person)
+    return recover_key(keyed, "customer_key", person, store_recovered).drop(*person)
 
 
 def _latest_holdings(keyed: DataFrame, settings: Settings) -> DataFrame:
@@ -176,6 +172,27 @@ def _latest_holdings(keyed: DataFrame, settings: Settings) -> DataFrame:
     return _latest_rows(keyed, keys, "acquisition_time", HOLDINGS.columns, settings)
 
 
+def _tidy_latest_holdings(keyed: DataFrame, settings: Settings) -> DataFrame:
+    """The latest rows, with each customer's gaps filled. Balances still hold their placeholders."""
+    latest = _latest_holdings(keyed, settings).select(
+        F.col("customer_key").alias("customer_id"),
+        F.col("product_key").alias("product_id"),
+        F.to_date("acquisition_time").alias("acquisition_date"),
+        *(parse_amount(F.col(name)).alias(name) for name in BALANCES),
+        *(tidy_column(name, settings) for name in (*_PROFILE, "income")),
+    )
+    # A customer now has one row per product, so the product range bounds this window.
+    customer = Window.partitionBy("customer_id")
+    return latest.withColumns(
+        {name: F.coalesce(name, F.min(name).over(customer)) for name in PROFILE_ATTRIBUTES}
+    )
+
+
+def _finish_holdings(latest: DataFrame, settings: Settings) -> DataFrame:
+    kept = delete_where(latest, _has_placeholder(*map(F.col, BALANCES)))
+    return label_products(kept, settings).select(*_HOLDING_COLUMNS)
+
+
 def _latest_contacts(raw: DataFrame, settings: Settings) -> DataFrame:
     details = ["promotion_type", "click_status", "click_date"]
     return (
@@ -204,6 +221,13 @@ class CleanTables(LayerTables):
         """One row per customer and product."""
         return self["holdings"]
 
+    @property
+    def portfolios(self) -> DataFrame:
+        """The holdings without the preferred channel, which makes them quicker to derive."""
+        return self._layer.read_or(
+            "holdings", lambda: curate_portfolios(self._raw(HOLDINGS), self.settings)
+        ).drop("preferred_channel")
+
     @property
     def contacts(self) -> DataFrame:
         """One row per customer and campaign."""
@@ -226,9 +250,11 @@ class CleanTables(LayerTables):
         """One row per customer who holds a product."""
         return self["customers"]
 
-    def customers_with(self, *aggregates: Column) -> DataFrame:
-        """The customers, with further aggregates over their holdings."""
-        return summarise_customers(self.holdings, self.settings, *aggregates)
+    def demographics(self, *aggregates: Column) -> DataFrame:
+        """The customers without the preferred channel, with any aggregates over their holdings."""
+        if not aggregates and self._layer.has("customers"):
+            return self.customers.drop("preferred_channel")
+        return summarise_customers(self.portfolios, self.settings, *aggregates)
 
     def _derive(self, table: str) -> DataFrame:
         settings = self.settings
@@ -242,7 +268,7 @@ class CleanTables(LayerTables):
             case "customers":
                 return summarise_customers(self.holdings, settings)
             case "calendar":
-                return day_calendar(date_bounds(self.holdings, "date_of_birth", settings.today))
+                return day_calendar(date_bounds(self.portfolios, "date_of_birth", settings.today))
         raise KeyError(table)
 
 

@@ -85,7 +85,7 @@ def acquisition_trend(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count acquisitions per month and customer's city, for all products and for credit cards."""
-    placed = CleanTables(spark, data_dir, settings).holdings.select(
+    placed = CleanTables(spark, data_dir, settings).portfolios.select(
         "product_id",
         F.trunc("acquisition_date", "month").alias("month_start"),
         F.min("city").over(Window.partitionBy("customer_id")).alias("city"),
@@ -99,7 +99,7 @@ def acquisitions_year_to_date(
 ) -> DataFrame:
     """Count each product's acquisitions from 1 January through today."""
     this_year = F.col("acquisition_date").between(date(settings.today.year, 1, 1), settings.today)
-    holdings = CleanTables(spark, data_dir, settings).holdings
+    holdings = CleanTables(spark, data_dir, settings).portfolios
     return holdings.groupBy("product_id", "product_type").agg(
         F.count_if(this_year).alias("acquisitions")
     )
@@ -109,14 +109,14 @@ def daily_acquisition_series(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each product's daily acquisitions over the last year, without gaps, for trend charts."""
-    return daily_series(CleanTables(spark, data_dir, settings).holdings, settings.today)
+    return daily_series(CleanTables(spark, data_dir, settings).portfolios, settings.today)
 
 
 def product_affinity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show which products are held together more often than chance suggests, for cross-selling."""
-    return affinities(CleanTables(spark, data_dir, settings).holdings)
+    return affinities(CleanTables(spark, data_dir, settings).portfolios)
 
 
 def product_sequences(

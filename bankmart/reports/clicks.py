@@ -64,7 +64,7 @@ def clicker_gender_distribution(
     clean = CleanTables(spark, data_dir, settings)
     return (
         clean.responses.where(is_click())
-        .join(clean.customers, "customer_id", "left")
+        .join(clean.demographics(), "customer_id", "left")
         .groupBy("campaign_id", "gender")
         .agg(F.count("*").alias("clickers"))
         .withColumn("share", F.col("clickers") / group_total("clickers", ["campaign_id"]))
@@ -76,7 +76,7 @@ def clicker_summary(spark: SparkSession, data_dir: str, settings: Settings = DEF
     clean = CleanTables(spark, data_dir, settings)
     clicked = is_click()
     per_campaign = (
-        clean.responses.join(clean.customers, "customer_id", "left")
+        clean.responses.join(clean.demographics(), "customer_id", "left")
         .withColumns({name: F.when(clicked, F.col(name)) for name in COHORT_MEASURES})
         .groupBy("campaign_id")
         .agg(

@@ -95,7 +95,7 @@ def campaign_attribution(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Credit each acquisition to the campaign its customer last clicked in the days before."""
-    holdings = CleanTables(spark, data_dir, settings).holdings
+    holdings = CleanTables(spark, data_dir, settings).portfolios
     return attribute_to_last_click(holdings, CONTACTS.read(spark, data_dir), settings)
 
 
@@ -103,14 +103,14 @@ def multi_touch_attribution(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Share each acquisition among all campaigns recently clicked, to tell openers from closers."""
-    holdings = CleanTables(spark, data_dir, settings).holdings
+    holdings = CleanTables(spark, data_dir, settings).portfolios
     return share_credit(holdings, CONTACTS.read(spark, data_dir), settings)
 
 
 def campaign_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each campaign from contact to click to acquisition, and relate that to its budget."""
     clean = CleanTables(spark, data_dir, settings)
-    counts = funnel_counts(clean.responses, clean.holdings, settings.response_days)
+    counts = funnel_counts(clean.responses, clean.portfolios, settings.response_days)
     budget = F.col("budget").cast("double")
     return (
         clean.campaigns.select("campaign_id", "budget")

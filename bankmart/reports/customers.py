@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.numbers import WIDE_MONEY
 from bankmart.operators.metrics import means
 from bankmart.operators.ranking import top_rows
-from bankmart.plans.clean import CleanTables, holds
+from bankmart.plans.clean import CleanTables, holds, summarise_customers
 from bankmart.settings import (
     BASIC_SAVER,
     CARD_CAMPAIGN,
@@ -51,7 +51,7 @@ def card_penetration(
     """
     clean = CleanTables(spark, data_dir, settings)
     return (
-        clean.customers_with(holds(CREDIT_CARD).alias("has_card"))
+        clean.demographics(holds(CREDIT_CARD).alias("has_card"))
         .join(_offered_a_card(clean), "customer_id", "left")
         .withColumns({"city": F.coalesce("city", F.lit(UNKNOWN)), "age_band": _age_band()})
         .cube("city", "age_band")
@@ -69,7 +69,7 @@ def card_holder_summary(
 ) -> DataFrame:
     """Summarise the credit card holders by gender and marital status."""
     clean = CleanTables(spark, data_dir, settings)
-    holders = clean.customers_with(holds(CREDIT_CARD).alias("has_card")).where("has_card")
+    holders = clean.demographics(holds(CREDIT_CARD).alias("has_card")).where("has_card")
     return holders.groupBy("gender", "marital_status").agg(
         F.count("*").alias("customers"), *means(*COHORT_MEASURES)
     )
@@ -79,7 +79,7 @@ def upgrader_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Summarise the holders of both savers by city, by marital status and gender, and in total."""
-    upgraders = CleanTables(spark, data_dir, settings).customers_with(_upgraded()).where("upgraded")
+    upgraders = CleanTables(spark, data_dir, settings).demographics(_upgraded()).where("upgraded")
     # Grouping sets give no total for empty input. One blank row, which no figure counts, does.
     padded = upgraders.unionByName(spark.range(0, 1, 1, 1).select(), allowMissingColumns=True)
     breakdown = (
@@ -103,7 +103,7 @@ def customer_overview(
 ) -> DataFrame:
     """Store one row per customer with their net position, products and response to campaigns."""
     clean = CleanTables(spark, data_dir, settings)
-    customers = clean.customers_with(
+    customers = clean.demographics(
         F.array_join(F.sort_array(F.collect_list("product_id")), ",").alias("products"),
         F.min("acquisition_date").alias("first_acquired"),
         F.max("acquisition_date").alias("last_acquired"),
@@ -135,7 +135,7 @@ def card_target_list(
     """Pick each city's highest earners who have no credit card and were not yet offered one."""
     clean = CleanTables(spark, data_dir, settings)
     eligible = (
-        clean.customers_with(holds(CREDIT_CARD).alias("has_card"))
+        summarise_customers(clean.holdings, settings, holds(CREDIT_CARD).alias("has_card"))
         .where(~F.col("has_card"))
         .dropna(subset=["city", "income"])
         .join(_offered_a_card(clean), "customer_id", "left_anti")

@@ -110,7 +110,7 @@ def split_customers(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
     ``hidden_upgrade`` marks those who hold both savers, but under no single id.
     """
-    customers = CleanTables(spark, data_dir, settings).customers_with(
+    customers = CleanTables(spark, data_dir, settings).demographics(
         holds(BASIC_SAVER).alias("basic"), holds(PREMIUM_SAVER).alias("premium")
     )
     basic, premium = F.col("basic"), F.col("premium")

@@ -111,7 +111,8 @@ def cleaning_rule_impact(
             F.max("total_assets").cast(WIDE_MONEY).alias("old_assets"),
         )
     )
-    new = CleanTables(spark, data_dir, settings).customers.select(
+    customers = CleanTables(spark, data_dir, settings).demographics()
+    new = customers.select(
         "customer_id", F.lit(True).alias("is_clean"), F.col("total_assets").alias("new_assets")
     )
     difference = (

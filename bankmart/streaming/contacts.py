@@ -19,9 +19,9 @@ from bankmart.streaming.runtime import (
     LiveTable,
     appended_to,
     batch_size,
-    first_sightings,
     merged_into,
     replay,
+    without_copies,
 )
 
 _CONTACT_KEY = ["customer_id", "campaign_id"]
@@ -73,7 +73,7 @@ def live_click_through(
             percentage(F.sum("clicked"), F.sum("contacted")).alias("click_through_ratio"),
         )
 
-    return merged_into(first_sightings(milestones), folder, totals, increments)
+    return merged_into(without_copies(milestones), folder, totals, increments)
 
 
 def live_daily_contacts(
@@ -82,7 +82,7 @@ def live_daily_contacts(
     """Records and clicks per day of sending and promotion type, each ``update_id`` counted once."""
     group, counts = ["sent_date", "promotion_type"], ["records", "click_records"]
     details = ["update_id", "promotion_type", "click_status"]
-    records = first_sightings(tidy(updates, settings, ["sent_date"], details))
+    records = without_copies(tidy(updates, settings, ["sent_date"], details))
 
     def increments(batch: DataFrame) -> DataFrame:
         return count_hits(batch, group, is_click(), *counts)

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bankmart.sources.feeds import Feed
@@ -72,25 +71,11 @@ def merged_into(
     return LiveTable(spark, writer, table.read)
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it; for update mode.
-
-    ``dropDuplicates`` would shuffle every copy of a hot row to one task. An aggregate combines
-    copies before the shuffle, and a row is new if all its copies bear this batch's timestamp.
-    """
-    return (
-        rows.withColumn("_batch", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 def without_copies(rows: DataFrame) -> DataFrame:
-    """Like ``first_sightings``, for append mode, in which a stream cannot be aggregated.
+    """Each distinct row of a stream once, in the batch that first brings it.
 
-    Copies are thinned out within each Arrow batch first, so that few of them reach the shuffle.
+    ``dropDuplicates`` alone would shuffle every copy of a hot row to one task, so the copies are
+    thinned out where they are read.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +120,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]

@@ -9,6 +9,7 @@ import pytest
 
 from bankmart import Settings
 from bankmart.crosscheck import load_sql
+from bankmart.models.features import MAX_UNMERGED_EXAMPLES, weighted_examples
 from bankmart.models.income import income_imputation
 from bankmart.models.journeys import LOST, START, WON, channel_removal_effect, removal_effects
 from bankmart.models.propensity import click_propensity, upgrade_propensity
@@ -40,6 +41,11 @@ def owned(sample):
     return dict(products)
 
 
+@pytest.fixture(params=[MAX_UNMERGED_EXAMPLES, 0], ids=["few examples", "merged examples"])
+def either_size(request, monkeypatch):
+    monkeypatch.setattr("bankmart.models.features.MAX_UNMERGED_EXAMPLES", request.param)
+
+
 def held_out(who):
     return who[-1] in "05"
 
@@ -63,6 +69,7 @@ def test_click_scores_rank_and_are_calibrated(sample, owned):
     assert abs(np.mean([score - clicked for *_, clicked, score in scored])) <= 0.05
 
 
+@pytest.mark.usefixtures("either_size")
 def test_upgrade_scores_rank(sample, owned):
     savers = [who for who, own in owned.items() if "P002" in own and held_out(who)]
     expected = [(who, "P001" in owned[who]) for who in savers]
@@ -71,6 +78,7 @@ def test_upgrade_scores_rank(sample, owned):
     assert area_under_roc([row[1:] for row in scored]) >= 0.65
 
 
+@pytest.mark.usefixtures("either_size")
 def test_income_estimates_beat_the_median(sample):
     incomes = rows_of(CleanTables(*sample).customers, "customer_id", "income")
     learned = {who: income for who, income in incomes if income is not None and not held_out(who)}
@@ -102,6 +110,7 @@ def test_recommendations_beat_the_most_popular_product(sample, owned):
     assert np.mean(gains) >= 0.03
 
 
+@pytest.mark.usefixtures("either_size")
 def test_segments_are_compact(sample):
     customers = rows_of(CleanTables(*sample).customers, "customer_id", *MEASURES)
     measures = {row[0]: row[1:] for row in customers}
@@ -119,6 +128,13 @@ def test_segments_are_compact(sample):
     assert ((points - centres[own]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
+def test_similar_examples_merge_into_their_weighted_mean(spark):
+    rows = [*[(0.1, "a")] * 3, (0.9, "a"), (-0.1, "a"), (0.1, None), (0.2, None), (1e6, "a")]
+    table = frame(spark, "x double, kind string", rows)
+    merged = weighted_examples(table, MAX_UNMERGED_EXAMPLES + 1, ["x"], 1.0, ["kind"])
+    assert_same_rows(merged, [(0.3, "a", 4), (-0.1, "a", 1), (0.15, None, 2), (1e6, "a", 1)])
+
+
 def test_held_out_customers_are_not_learned_from(spark, tmp_path):
     data_dir = write_feeds(
         tmp_path,

@@ -41,7 +41,8 @@ def plan(capsys):
 
     def explain(frame):
         frame.explain()
-        return capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
+        superseded = r"(?m)^(.*)\+- == Initial Plan ==\n(?:\1   .*\n)*"
+        return re.sub(superseded, "", capsys.readouterr().out)
 
     return explain
 
@@ -158,6 +159,7 @@ def test_the_usual_channel_is_found_without_cleaning_twice(
 def test_unused_fills_are_not_computed(spark, sample_dir, plan):
     clean = CleanTables(spark, sample_dir)
     assert "Join" not in plan(clean.contacts.drop("promotion_type"))
+    assert "Subquery" not in plan(clean.holdings.drop("preferred_channel"))
     assert "_mode" in plan(clean.holdings)
     assert "_mode" not in plan(clean.holdings.drop("preferred_channel"))
 

@@ -137,7 +137,7 @@ class StarSchema(LayerTables):
         """The ids of the acquisition fact, which can be had without a calendar."""
         ids = ("product_id", "customer_id")
         return self._layer.read_or(
-            "fact_product_acquisition", lambda: self.silver.holdings.select(*_titled(*ids))
+            "fact_product_acquisition", lambda: self.silver.portfolios.select(*_titled(*ids))
         ).select(*ids)
 
     def rebuild_all(self) -> dict[str, DataFrame]:
@@ -148,17 +148,17 @@ class StarSchema(LayerTables):
     def _derive(self, table: str) -> DataFrame:
         match table:
             case "dim_calendar":
-                return calendar_dimension(self.silver.holdings, self.settings)
+                return calendar_dimension(self.silver.portfolios, self.settings)
             case "dim_campaign":
                 return campaign_dimension(self.silver.campaigns)
             case "dim_product":
-                return product_dimension(self.silver.holdings)
+                return product_dimension(self.silver.portfolios)
             case "dim_customer":
                 return customer_dimension(self.silver.holdings)
             case "fact_campaign_interaction":
                 return contact_fact(self.silver.contacts, self["dim_calendar"])
             case "fact_product_acquisition":
-                return acquisition_fact(self.silver.holdings, self["dim_calendar"])
+                return acquisition_fact(self.silver.portfolios, self["dim_calendar"])
         raise KeyError(table)
 
 

@@ -5,8 +5,8 @@ deduplicated before their keys are repaired, "latest" compares dates as text, da
 read month first, and amounts lose their cents. ``bankmart.plans.clean`` corrects all of them.
 """
 
-from collections.abc import Callable
-from functools import partial, reduce
+from collections.abc import Callable, Mapping
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +92,10 @@ def holding_steps(settings: Settings = DEFAULTS) -> dict[str, Step]:
     Their order matters. A row with a bad product goes before it can lend its id or profile to
     others; a row with a placeholder amount goes only after it has.
     """
+    return _identifying_steps(settings) | _completing_steps(settings)
+
+
+def _identifying_steps(settings: Settings) -> dict[str, Step]:
     rules = {
         "customer_id": partial(null_unless_matches, pattern=settings.customer_id_pattern),
         **dict.fromkeys(["product_id", "customer_name"], F.trim),
@@ -109,25 +113,36 @@ def holding_steps(settings: Settings = DEFAULTS) -> dict[str, Step]:
         recovered = recover_key(named, "customer_id", ["match_name", "date_of_birth"])
         return materialize(drop_missing(recovered, ["customer_id"]).drop("match_name"))
 
+    return {
+        "deduplicate": lambda rows: _greatest_text_per_key(rows, HOLDINGS, "acquisition_date"),
+        "convert": convert,
+        "check_products": lambda rows: drop_invalid_keys(rows, "product_id", REJECTED_PRODUCTS),
+        "identify_customers": identify,
+    }
+
+
+def _completing_steps(settings: Settings) -> dict[str, Step]:
     def fill(rows: DataFrame) -> DataFrame:
         gappy = null_sentinels(rows, PROFILE_ATTRIBUTES, settings.junk)
         filled = fill_within_group(gappy, "customer_id", PROFILE_ATTRIBUTES)
         return fill_with_mode(filled, "preferred_channel")
 
     return {
-        "deduplicate": lambda rows: _greatest_text_per_key(rows, HOLDINGS, "acquisition_date"),
-        "convert": convert,
-        "check_products": lambda rows: drop_invalid_keys(rows, "product_id", REJECTED_PRODUCTS),
-        "identify_customers": identify,
         "fill_profiles": fill,
         "check_amounts": lambda rows: drop_sentinel_rows(rows, REJECTED_AMOUNTS),
         "label_products": lambda rows: label_products(rows, settings),
     }
 
 
+def _apply(steps: Mapping[str, Step], rows: DataFrame) -> DataFrame:
+    for step in steps.values():
+        rows = step(rows)
+    return rows
+
+
 def refine_holdings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Silver holdings from raw ones."""
-    return reduce(lambda rows, step: step(rows), holding_steps(settings).values(), raw)
+    return _apply(holding_steps(settings), raw)
 
 
 def refine_campaigns(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -185,6 +200,15 @@ class SilverTables(LayerTables):
         """One row per raw spelling of a customer and product."""
         return self[HOLDINGS.name]
 
+    @property
+    def portfolios(self) -> DataFrame:
+        """The holdings without the profile attributes, whose gaps take a shuffle to fill."""
+        steps = _completing_steps(self.settings)
+        del steps["fill_profiles"]
+        return self._layer.read_or(
+            HOLDINGS.name, lambda: _apply(steps, self._identified_holdings)
+        ).drop(*PROFILE_ATTRIBUTES)
+
     @property
     def campaigns(self) -> DataFrame:
         """One row per raw campaign id."""
@@ -202,10 +226,14 @@ class SilverTables(LayerTables):
             CONTACTS.name, lambda: _typed_contacts(self._raw(CONTACTS), self.settings)
         ).select(*RESPONSE_COLUMNS)
 
+    @cached_property
+    def _identified_holdings(self) -> DataFrame:
+        return _apply(_identifying_steps(self.settings), self._raw(HOLDINGS))
+
     def _derive(self, table: str) -> DataFrame:
         match table:
             case HOLDINGS.name:
-                return refine_holdings(self._raw(HOLDINGS), self.settings)
+                return _apply(_completing_steps(self.settings), self._identified_holdings)
             case CAMPAIGNS.name:
                 return refine_campaigns(self._raw(CAMPAIGNS), self.settings)
             case CONTACTS.name:

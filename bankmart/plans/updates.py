@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.dates import date_key
 from bankmart.functions.numbers import count_true
 from bankmart.operators.joins import lookup
-from bankmart.operators.ranking import keep_first
+from bankmart.operators.ranking import keep_first, lowest_row
 from bankmart.operators.timelines import change_history, state_as_of
 from bankmart.plans.clean import CleanTables, latest_tidy_rows
 from bankmart.settings import DEFAULTS, Settings
@@ -41,7 +41,8 @@ class CurrentHoldings:
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
-        precedence = [F.desc_nulls_last(name) for name in ("acquisition_time", *_DELIVERY)]
+        newest_first = map(F.desc_nulls_last, ("acquisition_time", *_DELIVERY))
+        precedence = [*newest_first, *lowest_row(BALANCES)]
         self._settings = settings
         self._table = MergeTable(
             spark,

@@ -38,13 +38,15 @@ class CsvFormat:
         """Whether the line is empty, or has a quoted field that doesn't end where a field must."""
         delimiter, quote = re.escape(self.delimiter), re.escape(self.quote)
         field = f"(?:{self._quoted_field}|(?!{quote})[^{delimiter}]*+)"
-        return (line == "") | ~matches(line, f"{field}(?:{delimiter}{field})*+")
+        is_well_formed = matches(line, f"{field}(?:{delimiter}{field})*+")
+        return (line == "") | (line.contains(self.quote) & ~is_well_formed)
 
     def split(self, line: Column) -> Column:
         """The fields of an unbroken line, quotes still on."""
         delimiter = re.escape(self.delimiter)
         field = F.lit(f"{delimiter}({self._quoted_field}|[^{delimiter}]*+)")
-        return F.regexp_extract_all(F.concat(F.lit(self.delimiter), line), field, 1)
+        minding_quotes = F.regexp_extract_all(F.concat(F.lit(self.delimiter), line), field, 1)
+        return F.when(line.contains(self.quote), minding_quotes).otherwise(F.split(line, delimiter))
 
     def value(self, field: Column) -> Column:
         """What a field from ``split`` holds."""

@@ -19,8 +19,8 @@ from bankmart.sources.storage import exists, scratch_folder
 
 LINES_PER_PIECE = 1_000_000
 
-_PIECE_PATH = "/feed=([^/]+)/file_name=([^/]+)/piece=([0-9]+)/[^/]+$"
-_FILE_PATH = "/([^/]+)/([^/]+)$"
+# Where each name is in the path of a whole upload, counted from its end.
+_DEPTHS = {"feed": 2, "file_name": 1}
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -37,7 +37,7 @@ class LandingFolder:
         files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
         path = F.col("_metadata.file_path")
         return (
-            files.select(_name(path, 1).alias("feed"), _name(path, 2).alias("file_name"), "*")
+            files.select(_name(path, "feed"), _name(path, "file_name"), "*")
             .groupBy("feed", "file_name")
             .agg(
                 F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at")
@@ -70,7 +70,7 @@ class LandingFolder:
 
     def _data_lines(self, lines: DataFrame) -> DataFrame:
         path = F.col("_metadata.file_path")
-        named = [_name(path, 2).alias("file_name"), F.col("value").alias("line_text")]
+        named = [_name(path, "file_name"), F.col("value").alias("line_text")]
         if not self.csv.header:
             return lines.select(*named)
         is_first_piece = path.contains("/piece=0/") | ~path.contains("/piece=")
@@ -99,12 +99,16 @@ def restore_uploads(archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE)
     return landing
 
 
-def _name(path: Column, level: int) -> Column:
-    """The feed (level 1) or file name (level 2) in the URL of an uploaded file."""
-    in_pieces = _unescape(_unescape(F.regexp_extract(path, _PIECE_PATH, level)))
-    return F.when(
-        path.contains("/piece="), F.replace(in_pieces, F.lit(_EMPTY_PARTITION_VALUE))
-    ).otherwise(_unescape(F.regexp_extract(path, _FILE_PATH, level)))
+def _name(path: Column, part: str) -> Column:
+    """The ``feed`` or ``file_name`` in the URL of an uploaded file."""
+    depth = _DEPTHS[part]
+    in_pieces = F.substr(_segment(path, depth + 2), F.lit(len(part) + 2))
+    unescaped = F.replace(_unescape(in_pieces), F.lit(_EMPTY_PARTITION_VALUE))
+    return F.when(path.contains("/piece="), unescaped).otherwise(_segment(path, depth)).alias(part)
+
+
+def _segment(url: Column, depth: int) -> Column:
+    return _unescape(F.substring_index(F.substring_index(url, "/", -depth), "/", 1))
 
 
 def _unescape(text: Column) -> Column:

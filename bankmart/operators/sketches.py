@@ -1,9 +1,13 @@
-"""Estimates from mergeable sketches: one pass, and a shuffle of sketches instead of rows."""
+"""Estimates from mergeable sketches: one pass, and a shuffle of sketches instead of rows.
+
+Every task makes a sketch for each group it sees. They are merged in two levels, first those of
+neighbouring tasks, so that no task receives all the sketches of a group.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2^13 registers give a standard error of 1.2% in a distinct count.
@@ -12,7 +16,9 @@ _HLL_BITS = 13
 _THETA_BITS = 15
 # With this many counters, a frequency is off by less than 0.1% of the rows.
 _TRACKED_VALUES = 3000
-_MERGE_GROUPS = 256
+# With this many values per level, a quantile is off by about 0.1% of rank at worst.
+_KLL_SIZE = 4096
+_TASKS_PER_MERGE = 1000
 
 
 def distinct_cube(rows: DataFrame, dimensions: Sequence[str], member: str) -> DataFrame:
@@ -20,7 +26,7 @@ def distinct_cube(rows: DataFrame, dimensions: Sequence[str], member: str) -> Da
 
     Subtotals merge the sketches of the finest groups, so the rows aren't expanded for the cube.
     """
-    finest = rows.groupBy(*dimensions).agg(F.hll_sketch_agg(member, _HLL_BITS).alias("sketch"))
+    finest = _first_level(rows, dimensions, F.hll_sketch_agg(member, _HLL_BITS).alias("sketch"))
     return finest.cube(*dimensions).agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate")
     )
@@ -32,7 +38,8 @@ def overlap_matrix(rows: DataFrame, group: str, member: str) -> DataFrame:
     Members are never paired; only one bounded sketch per group is. The matrix is cut into about
     one square tile per core, and each sketch goes to the tiles of its row and column.
     """
-    sketches = rows.groupBy(group).agg(F.theta_sketch_agg(member, _THETA_BITS).alias("sketch"))
+    parts = _first_level(rows, [group], F.theta_sketch_agg(member, _THETA_BITS).alias("sketch"))
+    sketches = parts.groupBy(group).agg(F.theta_union_agg("sketch", _THETA_BITS).alias("sketch"))
     side = math.isqrt(rows.sparkSession.sparkContext.defaultParallelism) + 1
     own_band, every_band = F.pmod(F.hash(group), F.lit(side)), F.explode(F.lit(list(range(side))))
 
@@ -60,25 +67,39 @@ def overlap_matrix(rows: DataFrame, group: str, member: str) -> DataFrame:
     )
 
 
+def sketched_quantiles(
+    rows: DataFrame, by: Sequence[str], value: Column, percents: Sequence[int]
+) -> DataFrame:
+    """Per group and ``pct``, the exact ``value_count`` and the ``quantile`` of a non-null bigint.
+
+    Each quantile is one of the group's own values.
+    """
+    sketch = F.kll_merge_agg_bigint("sketch", _KLL_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit([pct / 100 for pct in percents]))
+    return (
+        _first_level(rows, by, F.kll_sketch_agg_bigint(value, _KLL_SIZE).alias("sketch"))
+        .groupBy(*by)
+        .agg(
+            F.sum("_rows").alias("value_count"),
+            F.map_from_arrays(F.lit(list(percents)), quantiles).alias("by_pct"),
+        )
+        .select(*by, "value_count", F.explode("by_pct").alias("pct", "quantile"))
+    )
+
+
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """For each text column, the values estimated to be on at least ``share`` of the rows.
 
-    Null counts as a value. Sketches merge in two levels, so no task receives all of them.
+    Null counts as a value.
     """
     # A mark in front of real values leaves the empty text free to stand for null.
     marked = (F.coalesce(F.concat(F.lit("="), name), F.lit("")).alias(name) for name in columns)
     tracked = F.lit(_TRACKED_VALUES)
-    partial = (
-        rows.select(*marked, (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group"))
-        .groupBy("_merge_group")
-        .agg(
-            F.count("*").alias("_rows"),
-            *(
-                F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name)
-                for name in columns
-            ),
-        )
+    counters = (
+        F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name)
+        for name in columns
     )
+    partial = _first_level(rows.select(*marked), [], *counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         partial.unpivot("_rows", list(columns), "column_name", "sketch")
@@ -95,3 +116,12 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> Data
             F.col("count").alias("estimated_rows"),
         )
     )
+
+
+def _first_level(rows: DataFrame, by: Sequence[str], *sketches: Column) -> DataFrame:
+    """The sketches, and the number of ``_rows`` in them, per group and run of tasks."""
+    return (
+        rows.withColumn("_run", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+        .groupBy(*by, "_run")
+        .agg(F.count("*").alias("_rows"), *sketches)
+    )

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.functions.numbers import MONEY
-from bankmart.operators.sketches import distinct_cube, heavy_hitters, overlap_matrix
+from bankmart.operators.sketches import (
+    distinct_cube,
+    heavy_hitters,
+    overlap_matrix,
+    sketched_quantiles,
+)
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.feeds import CONTACTS, HOLDINGS
 from bankmart.sources.tidy import tidy
@@ -38,25 +43,15 @@ def approx_audience_overlap(
 def approx_balance_quantiles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate each product's balance percentiles, to within 0.01% of rank, for outlier limits."""
+    """Estimate each product's balance percentiles, to about 0.1% of rank, for outlier limits."""
     balance = "total_account_balance"
     balances = tidy(HOLDINGS.read(spark, data_dir), settings, ["product_id", balance])
-    cents = F.percentile_approx(
-        (F.col(balance) * 100).cast("bigint"), [pct / 100 for pct in BALANCE_PERCENTILES], 10_000
-    )
-    return (
-        balances.groupBy("product_id")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.map_from_arrays(F.lit(list(BALANCE_PERCENTILES)), cents).alias("cents_by_pct"),
-        )
-        .select("*", F.explode("cents_by_pct").alias("pct", "cents"))
-        .select(
-            "product_id",
-            "pct",
-            "value_count",
-            (F.col("cents").cast("decimal(12,0)") / 100).cast(MONEY).alias("balance"),
-        )
+    cents = (F.col(balance) * 100).cast("bigint")
+    return sketched_quantiles(balances, ["product_id"], cents, BALANCE_PERCENTILES).select(
+        "product_id",
+        "pct",
+        "value_count",
+        (F.col("quantile").cast("decimal(12,0)") / 100).cast(MONEY).alias("balance"),
     )
 
 

@@ -99,12 +99,13 @@ def replay(spark: SparkSession, feed: Feed, data_dir: str) -> DataFrame:
     with its rows and their order unchanged.
     """
     rows, folder = feed.read(spark, data_dir), feed.path(data_dir)
-    if len(rows.inputFiles()) < _LEAST_BATCHES:
+    files = len(rows.inputFiles())
+    if files < _LEAST_BATCHES:
         folder = f"{scratch_folder(spark)}/{feed.name}"
-        files = _LEAST_BATCHES * spark.sparkContext.defaultParallelism
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
-        rows = spark.read.schema(feed.schema).parquet(folder)
-    return watch(spark, feed, folder, batch_size(len(rows.inputFiles())))
+        wanted = _LEAST_BATCHES * spark.sparkContext.defaultParallelism
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(folder)
+        files = len(spark.read.schema(feed.schema).parquet(folder).inputFiles())
+    return watch(spark, feed, folder, batch_size(files))
 
 
 def batch_size(waiting_files: int) -> int:

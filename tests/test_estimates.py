@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankmart.crosscheck import load_sql
-from bankmart.operators.sketches import distinct_cube, heavy_hitters, overlap_matrix
+from bankmart.operators.sketches import (
+    distinct_cube,
+    heavy_hitters,
+    overlap_matrix,
+    sketched_quantiles,
+)
 from bankmart.reports import estimates
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
@@ -71,6 +76,21 @@ def test_heavy_keys_are_all_found_and_nothing_light_is(spark, data_dir):
         assert estimate == pytest.approx(counts[cell], abs=0.0025 * len(rows))
 
 
+@pytest.fixture
+def two_levels(monkeypatch):
+    """Merge so few tasks at a time that even a small input needs the second level."""
+    monkeypatch.setattr("bankmart.operators.sketches._TASKS_PER_MERGE", 2)
+
+
+@pytest.mark.usefixtures("two_levels")
+def test_quantiles_of_far_more_values_than_a_sketch_holds(spark):
+    rows = spark.range(0, 1_000_000, 1, 8).withColumn("group", F.lit("all"))
+    found = rows_of(sketched_quantiles(rows, ["group"], F.col("id"), [1, 50, 99]))
+    assert [row[1:3] for row in found] == [(1_000_000, pct) for pct in (1, 50, 99)]
+    assert [row[3] for row in found] == pytest.approx([10_000, 500_000, 990_000], abs=2000)
+
+
+@pytest.mark.usefixtures("two_levels")
 def test_sets_much_larger_than_their_sketches(spark):
     spans = {"a": (0, 200_000), "b": (100_000, 300_000), "c": (0, 150_000), "d": (400_000, 400_009)}
     names = [F.when(F.col("id").between(a, b - 1), name) for name, (a, b) in spans.items()]
@@ -92,6 +112,7 @@ def test_sets_much_larger_than_their_sketches(spark):
     assert estimated == pytest.approx(sizes, rel=0.05)
 
 
+@pytest.mark.usefixtures("two_levels")
 def test_heavy_values_among_far_more_values_than_counters(spark):
     n = F.col("id")
     value = F.when(n % 3 == 0, None).when(n % 60 == 1, "").when(n % 300 == 2, "light")

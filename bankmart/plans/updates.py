@@ -60,7 +60,7 @@ class CurrentHoldings:
             "delivered_at": F.lit(None).cast("timestamp_ntz"),
             "update_id": F.lit(None).cast("bigint"),
         }
-        self._table.merge(latest.withColumns(undelivered))
+        self._table.merge_resolved(latest.withColumns(undelivered))
 
     def merge(self, raw_updates: DataFrame) -> None:
         """Insert new holdings, and update those for which the batch has a newer record."""

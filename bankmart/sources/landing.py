@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bankmart.sources.csv_lines import CsvFormat, parse_lines
 from bankmart.sources.feeds import Feed
-from bankmart.sources.storage import exists, scratch_folder
+from bankmart.sources.storage import exists, is_complete, replacing_writer, scratch_folder
 
 LINES_PER_PIECE = 1_000_000
 
@@ -80,22 +80,26 @@ class LandingFolder:
         ).where(~F.col("is_header"))
 
 
-def restore_uploads(archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> LandingFolder:
+def restore_uploads(
+    archive: DataFrame, parent: str | None = None, lines_per_piece: int = LINES_PER_PIECE
+) -> LandingFolder:
     """Write uploads that were archived line by line back to CSV files, in a new landing folder.
 
+    It is made in a scratch folder, or in ``parent`` unless an earlier run has completed it there.
     Long files are cut into pieces, so that no task has to write a whole one.
     """
     spark = archive.sparkSession
-    landing = LandingFolder(spark, f"{scratch_folder(spark)}/landing", CsvFormat(line_end="\r\n"))
-    place = ["feed", "file_name", "piece"]
-    (
-        archive.withColumn("piece", ((F.col("line_no") - 1) / lines_per_piece).cast("bigint"))
-        .repartition(*place)
-        .sortWithinPartitions(*place, "line_no")
-        .select(*place, "line_text")
-        .write.partitionBy(*place)
-        .text(landing.path, lineSep=landing.csv.line_end)
-    )
+    path = f"{parent or scratch_folder(spark)}/landing"
+    landing = LandingFolder(spark, path, CsvFormat(line_end="\r\n"))
+    if not is_complete(spark, path):
+        place = ["feed", "file_name", "piece"]
+        lines = (
+            archive.withColumn("piece", ((F.col("line_no") - 1) / lines_per_piece).cast("bigint"))
+            .repartition(*place)
+            .sortWithinPartitions(*place, "line_no")
+            .select(*place, "line_text")
+        )
+        replacing_writer(lines).partitionBy(*place).text(path, lineSep=landing.csv.line_end)
     return landing
 
 

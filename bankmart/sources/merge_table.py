@@ -31,9 +31,13 @@ class MergeTable:
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert and update rows. Repeating the latest ``batch_id`` replaces that batch."""
+        self.merge_resolved(self.resolve(rows), batch_id)
+
+    def merge_resolved(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Like ``merge``, without the shuffle, for rows that are one per key already."""
         if batch_id is None:
             batch_id = max(self._numbers("batch"), default=-1) + 1
-        write_table(self.resolve(rows), f"{self.path}/batch-{batch_id}")
+        write_table(rows, f"{self.path}/batch-{batch_id}")
         if (batch_id + 1) % self.compact_every == 0 and len(self._live_folders()) > 1:
             write_table(self.read(), f"{self.path}/snapshot-{batch_id}")
 

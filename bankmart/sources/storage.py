@@ -3,15 +3,21 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def replacing_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its target, and leaves the mark that ``is_complete`` looks for."""
+    options = {_MARK_SUCCESS: True, "partitionOverwriteMode": "static"}
+    return rows.write.mode("overwrite").options(**options)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Create or replace the table at ``path`` and return it as stored."""
-    rows.write.option(_MARK_SUCCESS, True).parquet(path, mode="overwrite")
+    replacing_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -43,6 +49,17 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    """A table's place, size and time of writing, which change when it does; None if it's absent."""
+    files, table = _resolve(spark, path)
+    if not files.exists(table):
+        return None
+    # Object stores keep no time for a folder, but they do for its mark of success.
+    _, written = _resolve(spark, f"{path}/_SUCCESS" if is_complete(spark, path) else path)
+    size = files.getContentSummary(table).getLength()
+    return path, size, files.getFileStatus(written).getModificationTime()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it doesn't exist."""
     files, folder = _resolve(spark, path)

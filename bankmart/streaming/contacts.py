@@ -8,21 +8,14 @@ from pyspark.sql import functions as F
 from bankmart.functions.numbers import percentage
 from bankmart.operators.metrics import count_hits
 from bankmart.operators.ranking import keep_first
-from bankmart.plans.bronze import restore_feeds
 from bankmart.plans.clean import CleanTables
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.feeds import CONTACT_UPDATES, CONTACTS
 from bankmart.sources.landing import LandingFolder
-from bankmart.sources.storage import materialize, scratch_folder
+from bankmart.sources.storage import materialize
 from bankmart.sources.tidy import is_click, tidy
-from bankmart.streaming.runtime import (
-    LiveTable,
-    appended_to,
-    batch_size,
-    merged_into,
-    replay,
-    without_copies,
-)
+from bankmart.streaming.backfill import Backfill, batch_size
+from bankmart.streaming.runtime import LiveTable, appended_to, merged_into, without_copies
 
 _CONTACT_KEY = ["customer_id", "campaign_id"]
 
@@ -96,18 +89,20 @@ def live_daily_contacts(
 def stream_bronze_contacts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stream the archived contact uploads into a new bronze table, a few files at a time."""
-    landing = restore_feeds(spark, data_dir, CONTACTS)
+    """Stream the archived contact uploads into a bronze table, a few files at a time."""
+    backfill = Backfill(spark, data_dir, settings, "bronze_contacts")
+    landing = backfill.uploads(CONTACTS)
     files_per_batch = batch_size(landing.file_count(CONTACTS))
-    return live_bronze_contacts(landing, scratch_folder(spark), files_per_batch).catch_up()
+    return live_bronze_contacts(landing, backfill.folder, files_per_batch).catch_up()
 
 
 def stream_latest_contacts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Stream the contact deliveries into a table of each customer's latest one per campaign."""
-    updates = replay(spark, CONTACT_UPDATES, data_dir)
-    return live_latest_contacts(updates, scratch_folder(spark), settings).catch_up()
+    backfill = Backfill(spark, data_dir, settings, "latest_contacts")
+    updates = backfill.replay(CONTACT_UPDATES)
+    return live_latest_contacts(updates, backfill.folder, settings).catch_up()
 
 
 def stream_click_through(
@@ -115,13 +110,15 @@ def stream_click_through(
 ) -> DataFrame:
     """Stream the contacts into a table of each campaign's reach and click-through percentage."""
     campaigns = CleanTables(spark, data_dir, settings).campaigns
-    contacts = replay(spark, CONTACTS, data_dir)
-    return live_click_through(contacts, campaigns, scratch_folder(spark), settings).catch_up()
+    backfill = Backfill(spark, data_dir, settings, "click_through")
+    contacts = backfill.replay(CONTACTS)
+    return live_click_through(contacts, campaigns, backfill.folder, settings).catch_up()
 
 
 def stream_daily_contacts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Stream the contact deliveries into daily counts that ignore redeliveries, not latecomers."""
-    updates = replay(spark, CONTACT_UPDATES, data_dir)
-    return live_daily_contacts(updates, scratch_folder(spark), settings).catch_up()
+    backfill = Backfill(spark, data_dir, settings, "daily_contacts")
+    updates = backfill.replay(CONTACT_UPDATES)
+    return live_daily_contacts(updates, backfill.folder, settings).catch_up()

@@ -7,9 +7,10 @@ from bankmart.functions.numbers import count_true
 from bankmart.plans.clean import holds
 from bankmart.settings import BASIC_SAVER, DEFAULTS, PREMIUM_SAVER, Settings
 from bankmart.sources.feeds import CONTACT_UPDATES, HOLDING_UPDATES, HOLDINGS
-from bankmart.sources.storage import materialize, scratch_folder
+from bankmart.sources.storage import materialize
 from bankmart.sources.tidy import tidy, tidy_clicks
-from bankmart.streaming.runtime import LiveTable, appended_to, merged_into, replay, without_copies
+from bankmart.streaming.backfill import Backfill
+from bankmart.streaming.runtime import LiveTable, appended_to, merged_into, without_copies
 
 _SAVERS = {"basic": BASIC_SAVER, "premium": PREMIUM_SAVER}
 
@@ -95,14 +96,15 @@ def _saver_rows(raw: DataFrame, settings: Settings, *columns: str) -> DataFrame:
 
 def stream_upgrades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stream the holding deliveries into a table of when customers first held both savers."""
-    updates, known = replay(spark, HOLDING_UPDATES, data_dir), HOLDINGS.read(spark, data_dir)
-    return live_upgrades(updates, known, scratch_folder(spark), settings).catch_up()
+    backfill = Backfill(spark, data_dir, settings, "upgrades")
+    updates, known = backfill.replay(HOLDING_UPDATES), HOLDINGS.read(spark, data_dir)
+    return live_upgrades(updates, known, backfill.folder, settings).catch_up()
 
 
 def stream_click_conversions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Stream contact and holding deliveries into a table of acquisitions that follow a click."""
-    contacts = replay(spark, CONTACT_UPDATES, data_dir)
-    holdings = replay(spark, HOLDING_UPDATES, data_dir)
-    return live_click_conversions(contacts, holdings, scratch_folder(spark), settings).catch_up()
+    backfill = Backfill(spark, data_dir, settings, "click_conversions")
+    contacts, holdings = backfill.replay(CONTACT_UPDATES), backfill.replay(HOLDING_UPDATES)
+    return live_click_conversions(contacts, holdings, backfill.folder, settings).catch_up()

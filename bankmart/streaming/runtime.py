@@ -4,7 +4,6 @@ None of the jobs sets a watermark. Records may come weeks late and carry dates t
 off, and every one of them has to count. State therefore lives on disk, in RocksDB.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,12 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bankmart.sources.feeds import Feed
 from bankmart.sources.merge_table import MergeTable
-from bankmart.sources.storage import scratch_folder
 
 MAX_FILES_PER_BATCH = 1000
 
-_LEAST_BATCHES = 3
-
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -92,27 +88,6 @@ def watch(spark: SparkSession, feed: Feed, folder: str, files_per_batch: int) ->
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, feed: Feed, data_dir: str) -> DataFrame:
-    """A stored feed as a stream of several batches, to backfill a live table.
-
-    A feed with enough files is streamed where it lies. One with too few is first split into more,
-    with its rows and their order unchanged.
-    """
-    rows, folder = feed.read(spark, data_dir), feed.path(data_dir)
-    files = len(rows.inputFiles())
-    if files < _LEAST_BATCHES:
-        folder = f"{scratch_folder(spark)}/{feed.name}"
-        wanted = _LEAST_BATCHES * spark.sparkContext.defaultParallelism
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(folder)
-        files = len(spark.read.schema(feed.schema).parquet(folder).inputFiles())
-    return watch(spark, feed, folder, batch_size(files))
-
-
-def batch_size(waiting_files: int) -> int:
-    """How many files of a backlog each batch takes, so that a stop loses only part of the work."""
-    return min(max(1, math.ceil(waiting_files / _LEAST_BATCHES)), MAX_FILES_PER_BATCH)
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies them as it starts."""

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bankmart.sources.feeds import Feed
-from tests.compare import ALL_FEEDS
+from bankmart.sources.feeds import ALL_FEEDS, Feed
 
 MARCH = datetime(2025, 3, 1)
 

@@ -8,9 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from bankmart.crosscheck import load_sql
-from bankmart.sources.feeds import BASE_FEEDS, CONTACT_UPDATES, HOLDING_UPDATES, UPLOAD_ARCHIVE
-
-ALL_FEEDS = (*BASE_FEEDS, HOLDING_UPDATES, CONTACT_UPDATES, UPLOAD_ARCHIVE)
+from bankmart.sources.feeds import ALL_FEEDS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 

@@ -7,6 +7,7 @@ import pytest
 from bankmart import Settings
 from bankmart.plans.updates import CurrentHoldings, delivery_batches
 from bankmart.sources.feeds import CONTACT_UPDATES, CONTACTS, HOLDING_UPDATES, HOLDINGS
+from bankmart.streaming.contacts import stream_bronze_contacts, stream_daily_contacts
 from bankmart.streaming.inbox import LIVE_TABLES, open_live_table
 from tests.builders import delivery, feed_frame, holding, upload, write_feeds, write_file
 from tests.compare import assert_matches_sql
@@ -54,6 +55,23 @@ def test_a_live_table_resumes_after_a_crash(spark, tmp_path, set_conf, tables, n
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize("job", [stream_bronze_contacts, stream_daily_contacts])
+def test_a_backfill_resumes_unless_its_input_changed(spark, tmp_path, set_conf, tables, job):
+    set_conf({"spark.sql.shuffle.partitions": 2})
+    data_dir, settings = write_feeds(tmp_path / "data", **tables), Settings(warehouse=str(tmp_path))
+    job(spark, data_dir, settings)
+    first, *_, last = sorted(tmp_path.glob("backfill/*/checkpoint/commits/[0-9]"))
+    committed_at = first.stat().st_mtime_ns
+    for commit_file in last.parent.glob(f"*{last.name}*"):
+        commit_file.unlink()
+
+    assert_matches_sql(job(spark, data_dir, settings), data_dir, job.__name__)
+    assert last.exists() and first.stat().st_mtime_ns == committed_at
+
+    write_feeds(tmp_path / "data", **{name: rows[:3] for name, rows in tables.items()})
+    assert_matches_sql(job(spark, data_dir, settings), data_dir, job.__name__)
+
+
 def test_upserts_may_come_in_any_order_and_twice(spark, tmp_path, hostile_dir):
     early, late = delivery_batches(HOLDING_UPDATES.read(spark, hostile_dir), 2)
     CurrentHoldings(spark, str(tmp_path)).load(HOLDINGS.read(spark, hostile_dir))

@@ -1,15 +1,17 @@
 """Build the marketing warehouse, run its jobs and keep its live tables current."""
 
 import argparse
+import json
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from bankmart.jobs import find_jobs
 from bankmart.plans.end_to_end import build_warehouse
 from bankmart.session import get_session
-from bankmart.settings import DEFAULTS, Settings
+from bankmart.settings import Settings
 from bankmart.sources.landing import LandingFolder
 from bankmart.sources.warehouse import register_views
 from bankmart.streaming.inbox import LIVE_TABLES, open_live_table
@@ -62,11 +64,10 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    return Settings(
-        today=options.today,
-        warehouse=options.warehouse,
-        customer_id_pattern=options.customer_id_pattern,
-    )
+    chosen = json.loads(options.settings.read_text(encoding="utf-8")) if options.settings else {}
+    if options.customer_id_pattern:
+        chosen["customer_id_pattern"] = options.customer_id_pattern
+    return Settings(today=options.today, warehouse=options.warehouse, **chosen)
 
 
 def _data_dir(options: argparse.Namespace) -> str:
@@ -84,7 +85,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         sub.add_argument("--warehouse", required=needs_warehouse, help="folder of stored tables")
         sub.add_argument("--today", type=date.fromisoformat, default=date.today())
-        sub.add_argument("--customer-id-pattern", default=DEFAULTS.customer_id_pattern)
+        sub.add_argument("--customer-id-pattern", help="regular expression for a valid id")
+        sub.add_argument("--settings", type=Path, help="JSON file of products, patches and so on")
         return sub
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)

@@ -10,7 +10,7 @@ from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.csv_lines import CsvFormat
 from bankmart.sources.feeds import BASE_FEEDS, HOLDINGS, UPLOAD_ARCHIVE, Feed
 from bankmart.sources.landing import LandingFolder, restore_uploads
-from bankmart.sources.storage import materialize
+from bankmart.sources.storage import exists, materialize
 from bankmart.sources.warehouse import Layer
 
 PREVIEW_SIZE = 5
@@ -25,7 +25,12 @@ def restore_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> LandingFo
 
 
 def load_bronze(landing: LandingFolder, bronze: Layer) -> dict[str, DataFrame]:
-    """Replace the three bronze tables by the contents of the landing folder."""
+    """Replace the three bronze tables by the contents of the landing folder.
+
+    A feed without uploads gives an empty table, but a mistyped folder must not empty all three.
+    """
+    if not exists(landing.spark, landing.path):
+        raise FileNotFoundError(f"no landing folder at {landing.path}")
     feeds = {feed.name: feed for feed in BASE_FEEDS}
     return bronze.replace_all(feeds, lambda name: landing.read(feeds[name]))
 

@@ -224,7 +224,7 @@ class CleanTables(LayerTables):
     @property
     def portfolios(self) -> DataFrame:
         """The holdings without the preferred channel, which makes them quicker to derive."""
-        return self._layer.read_or(
+        return self._stored_or(
             "holdings", lambda: curate_portfolios(self._raw(HOLDINGS), self.settings)
         ).drop("preferred_channel")
 
@@ -236,7 +236,7 @@ class CleanTables(LayerTables):
     @property
     def responses(self) -> DataFrame:
         """The ids and click of each contact, which can be had without filling promotion types."""
-        return self._layer.read_or(
+        return self._stored_or(
             "contacts", lambda: _latest_contacts(self._raw(CONTACTS), self.settings)
         ).select(*RESPONSE_COLUMNS)
 

@@ -127,7 +127,7 @@ class StarSchema(LayerTables):
     def responses(self) -> DataFrame:
         """The ids and click status of the contact fact, which can be had without a calendar."""
         ids = ("campaign_id", "customer_id")
-        return self._layer.read_or(
+        return self._stored_or(
             "fact_campaign_interaction",
             lambda: self.silver.responses.select(*ids, *_titled("click_status")),
         ).select(*ids, "click_status")
@@ -136,7 +136,7 @@ class StarSchema(LayerTables):
     def ownerships(self) -> DataFrame:
         """The ids of the acquisition fact, which can be had without a calendar."""
         ids = ("product_id", "customer_id")
-        return self._layer.read_or(
+        return self._stored_or(
             "fact_product_acquisition", lambda: self.silver.portfolios.select(*_titled(*ids))
         ).select(*ids)
 

@@ -1,7 +1,7 @@
 """What the silver, gold and clean layers share: how their tables are looked up and rebuilt."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,8 @@ class LayerTables(ABC):
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
-            self._tables[table] = self._layer.read_or(table, lambda: self._derive(table))
+            obtain = self._layer.read if self._layer.has(table) else self._derive
+            self._tables[table] = obtain(table)
         return self._tables[table]
 
     def rebuild(self, table: str) -> DataFrame:
@@ -50,6 +51,10 @@ class LayerTables(ABC):
         if not all(self._layer.has(table) for group in self.build_order for table in group):
             self.rebuild_all()
 
+    def _stored_or(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        """The table if it is stored, else a part of it that is cheaper to derive than the whole."""
+        return self[table] if self._layer.has(table) else derive()
+
     def _raw(self, feed: Feed) -> DataFrame:
         return feed.read(self._spark, self._data_dir)
 

@@ -205,7 +205,7 @@ class SilverTables(LayerTables):
         """The holdings without the profile attributes, whose gaps take a shuffle to fill."""
         steps = _completing_steps(self.settings)
         del steps["fill_profiles"]
-        return self._layer.read_or(
+        return self._stored_or(
             HOLDINGS.name, lambda: _apply(steps, self._identified_holdings)
         ).drop(*PROFILE_ATTRIBUTES)
 
@@ -222,7 +222,7 @@ class SilverTables(LayerTables):
     @property
     def responses(self) -> DataFrame:
         """The ids and click of each contact, which can be had without filling promotion types."""
-        return self._layer.read_or(
+        return self._stored_or(
             CONTACTS.name, lambda: _typed_contacts(self._raw(CONTACTS), self.settings)
         ).select(*RESPONSE_COLUMNS)
 

@@ -2,7 +2,8 @@
 
 An upload is a file at ``<feed>/<name>``. One that is too large for a single writer may instead
 come in numbered pieces, at ``feed=<feed>/file_name=<name>/piece=<n>/<any name>``; only piece 0
-starts with the header.
+starts with the header. Names that begin with ``.`` or ``_`` are ignored, so a sender can write
+under such a name and rename the file once it is whole.
 """
 
 from collections.abc import Iterator

@@ -45,10 +45,6 @@ class Layer:
         """A stored table."""
         return self._spark.read.parquet(self.path(table))
 
-    def read_or(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table if there is one, else what ``derive`` gives."""
-        return self.read(table) if self.has(table) else derive()
-
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Store the rows in place of any earlier contents, and return them as stored."""
         return write_table(rows, self.path(table))

@@ -1,10 +1,13 @@
 """The command line, from CSV files to results. The customers are made up for the tests."""
 
+import json
+from datetime import date
+
 import pytest
 
 from bankmart.cli import main
 from bankmart.sources.feeds import CONTACT_UPDATES
-from tests.builders import contact, delivery, write_file
+from tests.builders import contact, delivery, write_feeds, write_file
 from tests.compare import assert_same_rows, rows_of
 
 UPLOADS = {
@@ -57,6 +60,23 @@ def test_stream_brings_a_live_table_up_to_date(spark, tmp_path, capsys):
     assert "C000000007|     SPRING" in capsys.readouterr().out
 
 
+def test_a_mistyped_landing_folder_leaves_the_warehouse_alone(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no landing folder"):
+        main(["build", f"--landing={tmp_path / 'typo'}", f"--warehouse={tmp_path}"])
+    assert not list(tmp_path.iterdir())
+
+
+def test_corrections_can_be_kept_in_a_settings_file(spark, tmp_path):
+    data_dir = write_feeds(tmp_path, campaigns=[{"campaign_id": "A"}, {"campaign_id": "CC2025"}])
+    settings, output = tmp_path / "settings.json", str(tmp_path / "out")
+    patches = {"A": {"launch_date": "2025-01-06", "budget": "70"}}
+    settings.write_text(json.dumps({"campaign_patches": patches}))
+    options = [f"--data={data_dir}", f"--settings={settings}", f"--output={output}"]
+    main(["run", "silver_campaigns", *options])
+    patched = spark.read.parquet(output).select("campaign_id", "launch_date", "budget")
+    assert_same_rows(patched, [("A", date(2025, 1, 6), 70), ("CC2025", None, None)])
+
+
 def test_list_describes_the_jobs(capsys):
     main(["list"])
     assert "Rebuild the calendar dimension." in capsys.readouterr().out

@@ -25,7 +25,7 @@ def hot_keys(rows: DataFrame, key: str, multiplied: bool = False) -> list:
     partitions = _shuffle_partitions(rows)
     largest = (
         rows.select(key)
-        .sample(_SAMPLED_SHARE, seed=1)
+        .sample(fraction=_SAMPLED_SHARE, seed=1)
         .rollup(key)
         .agg(F.grouping(key).alias("is_total"), F.count("*").alias("sightings"))
         .where(F.col("sightings") >= _LEAST_SIGHTINGS)

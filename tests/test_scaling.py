@@ -107,7 +107,8 @@ def test_modes_are_broadcast_only_for_few_groups(skewed, plan, groups, join):
 
 def test_a_key_that_repeats_on_both_sides_is_joined_in_many_tasks(spark):
     n = F.col("id")
-    rows = spark.range(20_000).select(F.when(n > 0, F.greatest(n, F.lit(900))).alias("key"), "id")
+    key = F.when(n > 0, F.greatest(n, F.lit(900)))
+    rows = spark.range(0, 20_000, 1, 8).select(key.alias("key"), "id")
     table = rows.where(n % 9 == 0).withColumnRenamed("id", "other_id")
     assert hot_keys(rows, "key") == []
     assert hot_keys(rows, "key", multiplied=True) == [900]

@@ -8,21 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators.joins import lookup
-from bankmart.sources.storage import materialize
+from bankmart.sources.storage import Scratch
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Give each linked ``node`` its component's lowest node as ``root``. Roots have no row."""
-    edges = materialize(
-        links.where(F.col(one_end) != F.col(other_end))
-        .select(
-            F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
-        )
-        .distinct()
+    downward = links.where(F.col(one_end) != F.col(other_end)).select(
+        F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
     )
-    while not _are_stars(edges):
-        edges = materialize(_skip_a_level(_merge_roots(edges)))
-    return edges
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.store(downward.distinct())
+        while not _are_stars(edges):
+            previous, edges = edges, scratch.store(_skip_a_level(_merge_roots(edges)))
+            scratch.release(previous)
+        return scratch.keep(edges)
 
 
 def _lowest_roots(edges: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def hot_keys(rows: DataFrame, key: str, multiplied: bool = False) -> list:
     on both sides. At most one key per shuffle partition is returned. They are estimated from a
     sample, so they should only decide how a result is computed, never what it is.
     """
-    partitions = _shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows)
     largest = (
         rows.select(key)
         .sample(fraction=_SAMPLED_SHARE, seed=1)
@@ -71,7 +71,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) ->
         rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts)),
         table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
-    dealt, copies = (side.repartition(_shuffle_partitions(rows), key, "_salt") for side in sides)
+    dealt, copies = (side.repartition(shuffle_partitions(rows), key, "_salt") for side in sides)
     return dealt.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
@@ -80,5 +80,6 @@ def _is_one_of(key: str, values: Sequence) -> Column:
     return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(values).eqNullSafe(True))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the rows' session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

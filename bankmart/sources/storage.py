@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:
@@ -30,6 +33,53 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+class Scratch:
+    """The intermediate tables of one computation, removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, and the shuffle files behind the rows are freed right away."""
+        folder = scratch_folder(self._spark)
+        with session_setting(self._spark, _SHUFFLE_CLEANUP, True):
+            table = write_table(rows, f"{folder}/rows")
+        self._folders[table] = folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that ``store`` returned last until the application ends."""
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned, and that nothing will read again."""
+        for table in tables:
+            files, folder = _resolve(self._spark, self._folders.pop(table))
+            files.delete(folder, True)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Change one of Spark's own settings for the length of a ``with`` block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that all executors can reach. It is removed when the application ends."""
     files, folder = _resolve(spark, f"{_checkpoint_root(spark)}/bankmart-{uuid.uuid4().hex}")
@@ -38,6 +88,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.toString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of the file system that it is on."""
+    files, resolved = _resolve(spark, path)
+    return files.makeQualified(resolved).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     files, resolved = _resolve(spark, path)

@@ -18,11 +18,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     # Mixing in the table's column names keeps consecutive lookups on one key apart too.
     route = F.xxhash64(F.lit(",".join(table.columns)), *keys)
     _require_same_types(rows, table, keys)
-    return (
-        rows.withColumn("_route", route)
-        .join(table.withColumn("_route", route), ["_route", *keys], how)
-        .drop("_route")
-    )
+    name = unused_name("_route", rows, table)
+    routed = rows.withColumn(name, route).join(table.withColumn(name, route), [name, *keys], how)
+    return routed.drop(name)
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column, like the lower-case one given, that none of the tables has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.llm.arrays import bounded_slices
@@ -15,6 +15,7 @@ SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
 # Array code needs tens of bytes per byte of text, and is fastest while those stay in the cache.
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def named(name: str) -> Column:
@@ -40,6 +41,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: F.col(holder)[name] for name in fields}).drop(holder)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in batches of 4 MB, unless the session names a size.
+
+    The default of 64 MB is buffered several times on both sides, and neither gives that memory back
+    between tasks. Results are lazy, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def batch_function(
     prepare: Callable[[], Callable[..., pa.Array]], returns: str, slice_size: int = _SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -59,6 +70,7 @@ def batch_function(
             for rows in bounded_slices(sizes.fill_null(0).to_numpy(), slice_size):
                 yield compute(*(argument[rows] for argument in arguments))
 
+    prefer_small_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the call into filters, which would run it twice.
     function = F.arrow_udf(apply, returns).asNondeterministic()
     return lambda *columns: function(

@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.llm.arrays import Texts, bounded_slices, reduce_lists
-from bankmart.llm.columns import batch_function, named, struct_of, text_of, with_fields
+from bankmart.llm.columns import (
+    batch_function,
+    named,
+    prefer_small_batches,
+    struct_of,
+    text_of,
+    with_fields,
+)
 
 UNDETERMINED = "und"
 
@@ -114,6 +121,7 @@ def train_language_model(
     if len(sizes) > most:
         raise ValueError(f"more than {most} labels don't fit the model; lower bits")
     languages = list(sizes)
+    prefer_small_batches(docs.sparkSession)
     totals = (
         examples.mapInArrow(
             lambda batches: _count_ngrams(batches, languages, max_order, bits),

@@ -18,7 +18,7 @@ from bankmart.llm.licenses import scan_licenses
 from bankmart.llm.mixing import cyclic_weights, mix_sources
 from bankmart.llm.near_dedup import Similarity, find_near_duplicates
 from bankmart.llm.repetition import judge_quality
-from bankmart.llm.sentence_pieces import decode_ids, encode_texts, load_piece_model
+from bankmart.llm.sentence_pieces import encode_and_decode, load_piece_model
 from bankmart.llm.substring_dedup import remove_repeated_passages
 from bankmart.sources.storage import materialize, scratch_folder
 
@@ -52,7 +52,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return decode_ids(encode_texts(docs, model), model).withColumns(summary).drop("decoded")
+    return encode_and_decode(docs, model).withColumns(summary).drop("decoded")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

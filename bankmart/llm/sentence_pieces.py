@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from bankmart.llm.arrays import Texts, offsets_of, ranges, reduce_lists
-from bankmart.llm.columns import batch_function, named, text_of
+from bankmart.llm.columns import batch_function, named, struct_of, text_of, with_fields
 
 # How pieces spell a space.
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -255,6 +255,19 @@ def decode_ids(
     return rows.withColumn(output_col, decode(named(ids_col).cast("array<int>")))
 
 
+def encode_and_decode(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded`` as the two steps above do, in one Python worker per task."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        local = PieceModel(**shared.value)
+        ids = local.encode(texts)
+        return struct_of(ids=ids, decoded=local.decode(ids))
+
+    both = batch_function(lambda: round_trip, "ids array<int>, decoded string")
+    return with_fields(docs, both(F.make_valid_utf8(text_of(text_col))))
+
+
 def _require_supported(proto: sentencepiece_model_pb2.ModelProto) -> None:
     trainer, normalizer, kind = proto.trainer_spec, proto.normalizer_spec, proto.SentencePiece
     obstacles = {

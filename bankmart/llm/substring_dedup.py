@@ -35,6 +35,7 @@ from bankmart.llm.columns import (
     SPANS_TYPE,
     batch_function,
     named,
+    prefer_small_batches,
     struct_of,
     text_of,
     with_fields,
@@ -82,6 +83,7 @@ def remove_repeated_passages(
     if bucket_suffixes < 1 or not 2 <= max_fan_out <= 1 << 16:
         raise ValueError("bucket_suffixes must be positive, and max_fan_out from 2 to 65536")
     scheme = SuffixScheme(min_bytes, anchor_bytes)
+    prefer_small_batches(docs.sparkSession)
     doc_id = F.coalesce(named(id_col).cast("long"), F.lit(_LAST_ID)).alias("doc_id")
     content = text_of(text_col).cast("binary")
     total_bytes, ids_are_unique = docs.agg(

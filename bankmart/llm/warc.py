@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from bankmart.llm.columns import named, text_of
+from bankmart.llm.columns import named, prefer_small_batches, text_of
 from bankmart.llm.warc_format import (
     RESPONSE,
     REVISIT,
@@ -89,6 +89,7 @@ def write_archives(
             file = f"{folder}/pages-{task:06}-{serial:04}.warc.gz"
             yield _write_with_fresh_headers(file, part, date, level)
 
+    prefer_small_batches(pages.sparkSession)
     columns = named(id_col).cast("long"), named(url_col), text_of(html_col).cast("binary")
     payloads = pages.select(*columns).toDF("page_id", "url", "html")
     return materialize(payloads.mapInArrow(write, _FILE_TYPE))

@@ -9,8 +9,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from bankmart.llm.queries import PIECE_MODEL, sentence_pieces
-from bankmart.llm.sentence_pieces import SPACE_MARK, load_piece_model
-from tests.llm.corpora import ODD_TEXTS, bag, prose, sample_documents, write_documents
+from bankmart.llm.sentence_pieces import SPACE_MARK, decode_ids, encode_texts, load_piece_model
+from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, sample_documents, write_documents
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,14 @@ def test_documents_match_the_library(spark, library, sample_dir, tmp_path):
     assert bag(sentence_pieces(spark, write_documents(tmp_path, rows)).collect()) == bag(expected)
 
 
+def test_encoding_and_decoding_as_separate_steps(spark, model, library, tmp_path):
+    docs = documents(spark, tmp_path, list(enumerate(ODD_TEXTS)))
+    rows = decode_ids(encode_texts(docs, model), model).collect()
+    assert len(rows) == len(ODD_TEXTS)
+    for row in rows:
+        assert (row.ids, row.decoded) == (library.encode(row.text or ""), row.text or "")
+
+
 def test_random_texts_and_runs_of_tied_pairs(model, library):
     rng = random.Random(1)
     parts = [library.id_to_piece(rng.randrange(259, 32000)) for _ in range(3000)]

@@ -7,13 +7,15 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bankmart.jobs import find_jobs
 from bankmart.plans.end_to_end import build_warehouse
+from bankmart.plans.loading import LINE_COUNTS, BronzeLoader
 from bankmart.session import get_session
 from bankmart.settings import Settings
 from bankmart.sources.landing import LandingFolder
-from bankmart.sources.warehouse import register_views
+from bankmart.sources.views import register_views
 from bankmart.streaming.inbox import LIVE_TABLES, open_live_table
 
 _SHOWN_ROWS = 40
@@ -33,6 +35,16 @@ def _list(_: argparse.Namespace) -> None:
 def _build(options: argparse.Namespace) -> None:
     landing = LandingFolder(get_session(), options.landing)
     build_warehouse(landing, options.warehouse, _settings(options)).show(truncate=False)
+    files, group = BronzeLoader(landing, options.warehouse).report(), ["feed", "status"]
+    totals = F.count("*").alias("files"), *(F.sum(name).alias(name) for name in LINE_COUNTS)
+    files.groupBy(*group).agg(*totals).orderBy(*group).show(truncate=False)
+
+
+def _landing(options: argparse.Namespace) -> None:
+    if options.load and not options.warehouse:
+        raise SystemExit("--load needs a --warehouse")
+    loader = BronzeLoader(LandingFolder(get_session(), options.landing), options.warehouse)
+    _deliver(loader.load_waiting() if options.load else loader.backlog(), options.output)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -92,7 +104,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     build = add(_build, "load CSV uploads and build bronze, silver and gold", True)
-    build.add_argument("--landing", required=True, help="folder with one subfolder per feed")
+
+    landing = add(_landing, "list the uploads, and whether they are loaded or waiting", False)
+    landing.add_argument("--load", action="store_true", help="append the waiting ones to bronze")
 
     run = add(_run, "run one job", False)
     run.add_argument("job", choices=find_jobs(), metavar="job")
@@ -105,7 +119,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder with one subfolder per feed")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    for query in (run, sql):
+    for load in (build, landing):
+        load.add_argument("--landing", required=True, help="folder with one subfolder per feed")
+    for query in (run, sql, landing):
         query.add_argument("--output", help="new folder for the result, instead of showing it")
     for reader in (run, stream):
         reader.add_argument("--data", help="folder of the raw tables (default: the bronze layer)")

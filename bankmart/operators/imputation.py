@@ -56,7 +56,8 @@ def fill_with_group_mode(
     """Fill nulls with the value that most rows of the same key have; the lowest on ties.
 
     ``groups`` is roughly how many keys there are, if that is known. With few of them the modes are
-    broadcast, and the rows aren't shuffled at all.
+    broadcast, and the rows aren't shuffled at all. If it isn't known, the modes are stored, and
+    Spark decides by their size.
     """
     modes = (
         rows.groupBy(key, column)
@@ -67,5 +68,5 @@ def fill_with_group_mode(
     if groups is not None and groups <= MAX_BROADCAST_GROUPS:
         with_modes = rows.join(F.broadcast(modes), key, "left")
     else:
-        with_modes = lookup(rows, modes, [key])
+        with_modes = lookup(rows, materialize(modes) if groups is None else modes, [key])
     return with_modes.withColumn(column, F.coalesce(column, "_mode")).select(rows.columns)

@@ -24,19 +24,21 @@ def restore_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> LandingFo
     return restore_uploads(archive.where(F.col("feed").isin([feed.name for feed in feeds])))
 
 
-def load_bronze(landing: LandingFolder, bronze: Layer) -> dict[str, DataFrame]:
-    """Replace the three bronze tables by the contents of the landing folder.
-
-    A feed without uploads gives an empty table, but a mistyped folder must not empty all three.
-    """
+def require_folder(landing: LandingFolder) -> None:
+    """A feed without uploads gives an empty table, but a mistyped folder must not empty all."""
     if not exists(landing.spark, landing.path):
         raise FileNotFoundError(f"no landing folder at {landing.path}")
+
+
+def load_bronze(landing: LandingFolder, bronze: Layer) -> dict[str, DataFrame]:
+    """Replace the three bronze tables by the contents of the landing folder."""
+    require_folder(landing)
     feeds = {feed.name: feed for feed in BASE_FEEDS}
     return bronze.replace_all(feeds, lambda name: landing.read(feeds[name]))
 
 
-def faulty_lines(lines: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame:
-    """The archived data lines that a load skips, pads or cuts, each with its ``problem``."""
+def with_problems(lines: DataFrame, csv: CsvFormat) -> DataFrame:
+    """The lines of the three feeds, with their ``field_count`` and their ``problem`` if any."""
     names = [feed.name for feed in BASE_FEEDS]
     widths = F.map_from_arrays(F.lit(names), F.lit([len(feed.columns) for feed in BASE_FEEDS]))
     line, fields, expected = F.col("line_text"), F.col("field_count"), widths[F.col("feed")]
@@ -48,11 +50,12 @@ def faulty_lines(lines: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame:
     )
     lines = lines.where(F.col("feed").isin(names))
     field_count = F.when(~csv.is_broken(line), F.size(csv.split(line))).alias("field_count")
-    faults = (
-        select_once(lines, field_count, keep=["*"])
-        .withColumn("problem", problem)
-        .dropna(subset="problem")
-    )
+    return select_once(lines, field_count, keep=["*"]).withColumn("problem", problem)
+
+
+def faulty_lines(lines: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame:
+    """The archived data lines that a load skips, pads or cuts, each with its ``problem``."""
+    faults = with_problems(lines, csv).dropna(subset="problem")
     headers = lines.groupBy(*_FILE_KEY).agg(F.min("line_no").alias("line_no"))
     return lookup(faults, headers, headers.columns, "left_anti").select(
         "file_name", "line_no", "problem", "field_count", "line_text"

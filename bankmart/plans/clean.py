@@ -215,6 +215,12 @@ class CleanTables(LayerTables):
 
     layer_name = "clean"
     build_order = (["holdings", "contacts", "campaigns"], ["customers", "calendar"])
+    feeds_of = {
+        "contacts": [CONTACTS],
+        "campaigns": [CAMPAIGNS],
+        **dict.fromkeys(["holdings", "customers", "calendar"], [HOLDINGS]),
+    }
+    dated = {"customers", "calendar"}
 
     @property
     def holdings(self) -> DataFrame:
@@ -252,7 +258,7 @@ class CleanTables(LayerTables):
 
     def demographics(self, *aggregates: Column) -> DataFrame:
         """The customers without the preferred channel, with any aggregates over their holdings."""
-        if not aggregates and self._layer.has("customers"):
+        if not aggregates and self.is_current("customers"):
             return self.customers.drop("preferred_channel")
         return summarise_customers(self.portfolios, self.settings, *aggregates)
 

@@ -18,6 +18,7 @@ from bankmart.operators.metrics import count_hits
 from bankmart.operators.skew import hot_keys, salted_lookup
 from bankmart.plans.gold import StarSchema
 from bankmart.settings import BASIC_SAVER, DEFAULTS, PREMIUM_SAVER, Settings
+from bankmart.sources.feeds import BASE_FEEDS
 from bankmart.sources.warehouse import Layer
 
 # The product types that the two count tiles ask for. No product has the second.
@@ -50,7 +51,8 @@ class Dashboard:
             "upgraded_customers": self.upgraders,
             "upgraded_profile": self.upgrader_profiles,
         }
-        return self._layer.replace_all(tiles, lambda tile: tiles[tile]())
+        manifest = self._star.manifest(BASE_FEEDS, is_dated=True)
+        return self._layer.replace_all(tiles, lambda tile: tiles[tile](), lambda _: manifest)
 
     def acquisitions(self, *product_types: str) -> DataFrame:
         """Day and city of each acquisition of the given product types, or of any product."""
@@ -77,7 +79,7 @@ class Dashboard:
 
     def holder_profiles(self, product_type: str) -> DataFrame:
         """The demographics of the customers who hold a product of the type."""
-        holders = self._owned([product_type]).select("customer_id").distinct()
+        holders = self._owned([product_type]).select("customer_id")
         return self._profiles_of(holders).select(*_PROFILE)
 
     def click_statuses(self) -> DataFrame:

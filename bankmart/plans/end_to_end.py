@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.operators.audit import row_counts, stack
-from bankmart.plans.bronze import load_bronze, restore_feeds
+from bankmart.plans.bronze import restore_feeds
 from bankmart.plans.gold import StarSchema
+from bankmart.plans.loading import BronzeLoader
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.feeds import BASE_FEEDS
 from bankmart.sources.landing import LandingFolder
@@ -19,12 +20,13 @@ def build_warehouse(source: LandingFolder, target: str, settings: Settings = DEF
     """Build all twelve tables in ``target`` as of ``settings.today``, and count their rows.
 
     Each table is replaced whole from the layer below it, so a run that was stopped at any point
-    is repaired by running it again.
+    is repaired by running it again. Faulty lines are quarantined and counted on the way.
     """
+    BronzeLoader(source, target).load_all()
     bronze = Layer(source.spark, target, "bronze")
     star = StarSchema(source.spark, bronze.folder, replace(settings, warehouse=target))
     layers = {
-        "bronze": load_bronze(source, bronze),
+        "bronze": {feed.name: feed.read(source.spark, bronze.folder) for feed in BASE_FEEDS},
         "silver": star.silver.rebuild_all(),
         "gold": star.rebuild_all(),
     }

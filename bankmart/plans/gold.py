@@ -17,7 +17,7 @@ from bankmart.operators.skew import with_group_aggregates
 from bankmart.plans.layers import LayerTables
 from bankmart.plans.silver import SilverTables
 from bankmart.settings import DEFAULTS, Settings
-from bankmart.sources.feeds import PROFILE_ATTRIBUTES
+from bankmart.sources.feeds import CAMPAIGNS, CONTACTS, HOLDINGS, PROFILE_ATTRIBUTES
 
 PRIMARY_KEYS = {
     "dim_calendar": "date_key",
@@ -118,6 +118,12 @@ class StarSchema(LayerTables):
 
     layer_name = "gold"
     build_order = (list(PRIMARY_KEYS), list(FACT_LINKS))
+    feeds_of = {
+        **dict.fromkeys([*PRIMARY_KEYS, *FACT_LINKS], [HOLDINGS]),
+        "dim_campaign": [CAMPAIGNS],
+        "fact_campaign_interaction": [CONTACTS, HOLDINGS],
+    }
+    dated = {"dim_calendar", *FACT_LINKS}
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
         super().__init__(spark, data_dir, settings)
@@ -145,6 +151,11 @@ class StarSchema(LayerTables):
         self.silver.ensure_stored()
         return super().rebuild_all()
 
+    def ensure_stored(self) -> None:
+        """Build what is missing or no longer current, first in silver and then here."""
+        self.silver.ensure_stored()
+        super().ensure_stored()
+
     def _derive(self, table: str) -> DataFrame:
         match table:
             case "dim_calendar":

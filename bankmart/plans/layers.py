@@ -1,26 +1,40 @@
 """What the silver, gold and clean layers share: how their tables are looked up and rebuilt."""
 
+import json
+import warnings
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.settings import DEFAULTS, Settings
-from bankmart.sources.feeds import Feed
+from bankmart.sources.feeds import BASE_FEEDS, Feed
+from bankmart.sources.storage import fingerprint
 from bankmart.sources.warehouse import Layer
 
+# The settings that decide how rows are cleaned.
+_RULES = ("customer_id_pattern", "junk", "products", "campaign_patches")
+
 
 class LayerTables(ABC):
-    """A layer's tables by name: as stored if the warehouse has them, else derived on demand.
+    """A layer's tables by name: as stored if they are current, else derived on demand.
+
+    A stored table is current if it was built from the feeds as they are now, under the same rules.
+    So the tables that are served always fit together, wherever an earlier build was stopped.
 
     Attributes:
         layer_name: The layer's folder in the warehouse.
         build_order: The tables in groups. Each group needs only the groups before it.
+        feeds_of: The raw feeds behind each table.
+        dated: The tables that also depend on the reporting date.
     """
 
     layer_name: ClassVar[str]
     build_order: ClassVar[Sequence[Sequence[str]]]
+    feeds_of: ClassVar[Mapping[str, Sequence[Feed]]]
+    dated: ClassVar[Collection[str]] = ()
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
         self.settings = settings
@@ -31,29 +45,57 @@ class LayerTables(ABC):
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
-            obtain = self._layer.read if self._layer.has(table) else self._derive
-            self._tables[table] = obtain(table)
+            self._tables[table] = self._stored_or(table, lambda: self._derive(table))
         return self._tables[table]
 
+    def is_current(self, table: str) -> bool:
+        """Whether the table is stored, and a rebuild would give the same rows."""
+        return self._layer.has(table) and self._layer.manifest(table) == self._manifest_of(table)
+
+    def manifest(self, feeds: Iterable[Feed], is_dated: bool) -> dict | None:
+        """What a table made from these feeds depends on; None if no later run will read it."""
+        if not self.settings.warehouse:
+            return None
+        names = (*_RULES, "today") if is_dated else _RULES
+        manifest = {name: getattr(self.settings, name) for name in names}
+        manifest["inputs"] = [self._fingerprints[feed.name] for feed in feeds]
+        return json.loads(json.dumps(manifest, default=str))
+
     def rebuild(self, table: str) -> DataFrame:
         """Replace one stored table."""
-        self._tables[table] = self._layer.replace(table, self._derive(table))
+        self._replace([table])
         return self._tables[table]
 
     def rebuild_all(self) -> dict[str, DataFrame]:
         """Replace every stored table, each group from the stored tables of those before it."""
         for group in self.build_order:
-            self._tables |= self._layer.replace_all(group, self._derive)
+            self._replace(group)
         return dict(self._tables)
 
     def ensure_stored(self) -> None:
-        """Build the layer unless all of it is stored already."""
-        if not all(self._layer.has(table) for group in self.build_order for table in group):
-            self.rebuild_all()
+        """Build the tables that are missing or no longer current."""
+        for group in self.build_order:
+            self._replace([table for table in group if not self.is_current(table)])
+
+    @cached_property
+    def _fingerprints(self) -> dict[str, tuple | None]:
+        return {
+            feed.name: fingerprint(self._spark, feed.path(self._data_dir)) for feed in BASE_FEEDS
+        }
+
+    def _manifest_of(self, table: str) -> dict | None:
+        return self.manifest(self.feeds_of[table], table in self.dated)
+
+    def _replace(self, tables: Sequence[str]) -> None:
+        self._tables |= self._layer.replace_all(tables, self._derive, self._manifest_of)
 
     def _stored_or(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        """The table if it is stored, else a part of it that is cheaper to derive than the whole."""
-        return self[table] if self._layer.has(table) else derive()
+        """The table if it is current, else what ``derive`` gives, which may be a part of it."""
+        if self.is_current(table):
+            return self._tables[table] if table in self._tables else self._layer.read(table)
+        if self._layer.has(table):
+            warnings.warn(f"{self.layer_name}.{table} is stale and is derived anew", stacklevel=2)
+        return derive()
 
     def _raw(self, feed: Feed) -> DataFrame:
         return feed.read(self._spark, self._data_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.dates import parse_date
 from bankmart.functions.numbers import parse_amount
 from bankmart.functions.text import null_unless_matches, trim_lower, trim_upper
-from bankmart.operators.audit import row_counts, stack
+from bankmart.operators.audit import stack
 from bankmart.operators.cleaning import (
     drop_invalid_keys,
     drop_missing,
@@ -30,7 +30,6 @@ from bankmart.operators.imputation import (
     fill_within_group,
     recover_key,
 )
-from bankmart.operators.metrics import estimate_distinct
 from bankmart.operators.ranking import keep_first, lowest_row
 from bankmart.plans.layers import LayerTables
 from bankmart.settings import DEFAULTS, HIGH_PLACEHOLDER, LOW_PLACEHOLDER, Settings
@@ -92,10 +91,10 @@ def holding_steps(settings: Settings = DEFAULTS) -> dict[str, Step]:
     Their order matters. A row with a bad product goes before it can lend its id or profile to
     others; a row with a placeholder amount goes only after it has.
     """
-    return _identifying_steps(settings) | _completing_steps(settings)
+    return _typing_steps(settings) | _identifying_steps() | _completing_steps(settings)
 
 
-def _identifying_steps(settings: Settings) -> dict[str, Step]:
+def _typing_steps(settings: Settings) -> dict[str, Step]:
     rules = {
         "customer_id": partial(null_unless_matches, pattern=settings.customer_id_pattern),
         **dict.fromkeys(["product_id", "customer_name"], F.trim),
@@ -106,16 +105,21 @@ def _identifying_steps(settings: Settings) -> dict[str, Step]:
 
     def convert(rows: DataFrame) -> DataFrame:
         unlabelled = rows.drop("product_type", "product_name")
-        return standardize(unlabelled.withColumnRenamed("dob", "date_of_birth"), rules)
+        return materialize(standardize(unlabelled.withColumnRenamed("dob", "date_of_birth"), rules))
 
+    return {
+        "deduplicate": lambda rows: _greatest_text_per_key(rows, HOLDINGS, "acquisition_date"),
+        "convert": convert,
+    }
+
+
+def _identifying_steps() -> dict[str, Step]:
     def identify(rows: DataFrame) -> DataFrame:
         named = rows.withColumn("match_name", F.upper("customer_name"))
-        recovered = recover_key(named, "customer_id", ["match_name", "date_of_birth"])
-        return materialize(drop_missing(recovered, ["customer_id"]).drop("match_name"))
+        recovered = recover_key(named, "customer_id", ["match_name", "date_of_birth"], store=True)
+        return drop_missing(recovered, ["customer_id"]).drop("match_name")
 
     return {
-        "deduplicate": lambda rows: _greatest_text_per_key(rows, HOLDINGS, "acquisition_date"),
-        "convert": convert,
         "check_products": lambda rows: drop_invalid_keys(rows, "product_id", REJECTED_PRODUCTS),
         "identify_customers": identify,
     }
@@ -164,8 +168,12 @@ def refine_campaigns(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 def refine_contacts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Silver contacts from raw ones. A missing promotion type becomes the campaign's commonest."""
-    typed, campaigns = _typed_contacts(raw, settings), estimate_distinct(raw, "campaign_id")
-    return fill_with_group_mode(typed, "promotion_type", "campaign_id", campaigns)
+    return _completed_contacts(materialize(_typed_contacts(raw, settings)))
+
+
+def _completed_contacts(typed: DataFrame) -> DataFrame:
+    keyed = drop_missing(typed, RAW_KEYS[CONTACTS.name])
+    return fill_with_group_mode(keyed, "promotion_type", "campaign_id")
 
 
 def _typed_contacts(raw: DataFrame, settings: Settings) -> DataFrame:
@@ -179,7 +187,6 @@ def _typed_contacts(raw: DataFrame, settings: Settings) -> DataFrame:
         _greatest_text_per_key(raw, CONTACTS, "sent_date")
         .transform(standardize, {**text_rules, "sent_date": auto_date, "click_date": auto_date})
         .transform(null_sentinels, text_rules.keys(), settings.junk)
-        .transform(drop_missing, ["customer_id", "campaign_id"])
     )
 
 
@@ -194,6 +201,7 @@ class SilverTables(LayerTables):
 
     layer_name = "silver"
     build_order = ([feed.name for feed in BASE_FEEDS],)
+    feeds_of = {feed.name: [feed] for feed in BASE_FEEDS}
 
     @property
     def holdings(self) -> DataFrame:
@@ -222,13 +230,31 @@ class SilverTables(LayerTables):
     @property
     def responses(self) -> DataFrame:
         """The ids and click of each contact, which can be had without filling promotion types."""
-        return self._stored_or(
+        typed = self._stored_or(
             CONTACTS.name, lambda: _typed_contacts(self._raw(CONTACTS), self.settings)
-        ).select(*RESPONSE_COLUMNS)
+        )
+        return drop_missing(typed, RAW_KEYS[CONTACTS.name]).select(*RESPONSE_COLUMNS)
+
+    def deduplicated(self, table: str) -> DataFrame:
+        """One row per raw key, as the build of that table stores them on its way."""
+        match table:
+            case HOLDINGS.name:
+                return self._typed_holdings
+            case CONTACTS.name:
+                return self._typed_contacts
+        return self[table]
+
+    @cached_property
+    def _typed_holdings(self) -> DataFrame:
+        return _apply(_typing_steps(self.settings), self._raw(HOLDINGS))
+
+    @cached_property
+    def _typed_contacts(self) -> DataFrame:
+        return materialize(_typed_contacts(self._raw(CONTACTS), self.settings))
 
     @cached_property
     def _identified_holdings(self) -> DataFrame:
-        return _apply(_identifying_steps(self.settings), self._raw(HOLDINGS))
+        return _apply(_identifying_steps(), self._typed_holdings)
 
     def _derive(self, table: str) -> DataFrame:
         match table:
@@ -237,7 +263,7 @@ class SilverTables(LayerTables):
             case CAMPAIGNS.name:
                 return refine_campaigns(self._raw(CAMPAIGNS), self.settings)
             case CONTACTS.name:
-                return refine_contacts(self._raw(CONTACTS), self.settings)
+                return _completed_contacts(self._typed_contacts)
         raise KeyError(table)
 
 
@@ -264,17 +290,20 @@ def silver_campaign_interactions(
 
 def silver_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild all of silver, and report each table's rows before, during and after cleaning."""
-    stored = SilverTables(spark, data_dir, settings).rebuild_all()
-    delivered = stack(
-        feed.read(spark, data_dir)
-        .groupBy(*RAW_KEYS[feed.name])
-        .count()
+    silver = SilverTables(spark, data_dir, settings)
+    stored = silver.rebuild_all()
+
+    def count(rows: DataFrame) -> Column:
+        return rows.agg(F.count("*")).scalar()
+
+    return stack(
+        stored[feed.name]
+        .agg(F.count("*").alias("silver_rows"))
         .select(
             F.lit(feed.name).alias("table_name"),
-            F.zeroifnull(F.sum("count")).alias("bronze_rows"),
-            F.count("*").alias("deduplicated_rows"),
+            count(feed.read(spark, data_dir)).alias("bronze_rows"),
+            count(silver.deduplicated(feed.name)).alias("deduplicated_rows"),
+            "silver_rows",
         )
         for feed in BASE_FEEDS
     )
-    kept = row_counts(stored).withColumnRenamed("row_count", "silver_rows")
-    return delivered.join(kept, "table_name")

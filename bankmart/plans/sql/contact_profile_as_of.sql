@@ -10,7 +10,6 @@ WITH states AS (
 ), contacts AS (
     SELECT DISTINCT customer_id, delivered_at, update_id, campaign_id, promotion_type, click_status
     FROM {{tidy_contact_updates}}
-    WHERE customer_id IS NOT NULL
 )
 SELECT
     c.*,

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from bankmart.functions.dates import date_key
 from bankmart.functions.numbers import count_true
 from bankmart.operators.joins import lookup
-from bankmart.operators.ranking import keep_first, lowest_row
 from bankmart.operators.timelines import change_history, state_as_of
 from bankmart.plans.clean import CleanTables, latest_tidy_rows
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.feeds import BALANCES, CONTACT_UPDATES, HOLDING_UPDATES, HOLDINGS
-from bankmart.sources.merge_table import MergeTable
+from bankmart.sources.merge_table import MergeTable, first_per_key
 from bankmart.sources.tidy import tidy, tidy_value
 from bankmart.sources.warehouse import Layer
 
@@ -41,18 +40,14 @@ class CurrentHoldings:
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
-        newest_first = map(F.desc_nulls_last, ("acquisition_time", *_DELIVERY))
-        precedence = [*newest_first, *lowest_row(BALANCES)]
+        order = [f"{name} DESC NULLS LAST" for name in ("acquisition_time", *_DELIVERY)]
+        order += [f"{name} NULLS LAST" for name in BALANCES]
+        rule = first_per_key(_HOLDING_KEY, order)
         self._settings = settings
-        self._table = MergeTable(
-            spark,
-            path,
-            _CURRENT_HOLDINGS_SCHEMA,
-            lambda rows: keep_first(rows, _HOLDING_KEY, precedence),
-        )
+        self._table = MergeTable(spark, path, _CURRENT_HOLDINGS_SCHEMA, rule)
 
     def load(self, raw_holdings: DataFrame) -> None:
-        """Store the full extract that deliveries build on."""
+        """Replace whatever is stored by the full extract that deliveries build on."""
         latest = latest_tidy_rows(
             raw_holdings, _HOLDING_KEY, "acquisition_time", BALANCES, self._settings
         )
@@ -60,7 +55,7 @@ class CurrentHoldings:
             "delivered_at": F.lit(None).cast("timestamp_ntz"),
             "update_id": F.lit(None).cast("bigint"),
         }
-        self._table.merge_resolved(latest.withColumns(undelivered))
+        self._table.replace(latest.withColumns(undelivered))
 
     def merge(self, raw_updates: DataFrame) -> None:
         """Insert new holdings, and update those for which the batch has a newer record."""
@@ -150,14 +145,17 @@ def contact_profile_as_of(
 
     Judging past contacts by today's profile would credit a campaign with cities its audience has
     only moved to since. Until a value is first delivered, that of the clean customers applies.
+    A contact without a valid customer id has a null profile.
     """
-    details = (*_DELIVERY, "campaign_id", "promotion_type", "click_status")
-    contacts = tidy(CONTACT_UPDATES.read(spark, data_dir), settings, ["customer_id"], details)
+    columns = ("customer_id", *_DELIVERY, "campaign_id", "promotion_type", "click_status")
+    contacts = tidy(CONTACT_UPDATES.read(spark, data_dir), settings, optional=columns).distinct()
     known = CleanTables(spark, data_dir, settings).customers
     delivered = _profile_records(HOLDING_UPDATES.read(spark, data_dir), settings).distinct()
     # The known profiles get a null delivery time, which sorts before all others.
     records = delivered.unionByName(known, allowMissingColumns=True)
-    rows = state_as_of(contacts.distinct(), records, "customer_id", *_DELIVERY, CHANGING_ATTRIBUTES)
+    identified = contacts.where(F.isnotnull("customer_id"))
+    profiled = state_as_of(identified, records, "customer_id", *_DELIVERY, CHANGING_ATTRIBUTES)
+    rows = profiled.unionByName(contacts.where(F.isnull("customer_id")), allowMissingColumns=True)
     return Layer(spark, settings.warehouse, "history").replace("contact_profiles", rows)
 
 

@@ -49,6 +49,9 @@ class Settings:
         junk: Lower-case texts that stand for a missing value.
         products: Product type and name by product code.
         campaign_patches: Manually corrected cells by campaign id.
+        state_partitions: Over how many partitions a stream spreads its state. Its checkpoint fixes
+            the number for good, so choose it for the size that the state will reach. By default
+            it is the session's shuffle partitions if they are set, else the number of cores.
     """
 
     today: date = date(2025, 2, 28)
@@ -60,6 +63,7 @@ class Settings:
     campaign_patches: Mapping[str, Mapping[str, object]] = field(
         default_factory=CAMPAIGN_PATCHES.copy
     )
+    state_partitions: int | None = None
 
 
 DEFAULTS = Settings()

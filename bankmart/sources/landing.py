@@ -6,7 +6,8 @@ starts with the header. Names that begin with ``.`` or ``_`` are ignored, so a s
 under such a name and rename the file once it is whole.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ LINES_PER_PIECE = 1_000_000
 
 # Where each name is in the path of a whole upload, counted from its end.
 _DEPTHS = {"feed": 2, "file_name": 1}
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -35,16 +37,30 @@ class LandingFolder:
 
     def list_files(self) -> DataFrame:
         """One row per upload, with its size and last change. No file is opened."""
-        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        path = F.col("_metadata.file_path")
         return (
-            files.select(_name(path, "feed"), _name(path, "file_name"), "*")
+            self._parts()
             .groupBy("feed", "file_name")
             .agg(
                 F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at")
             )
         )
 
+    def paths_of(self, uploads: DataFrame) -> dict[str, list[str]]:
+        """By feed, the paths of the given uploads, in the lists that Spark's readers take."""
+        parts = self._parts().join(uploads, ["feed", "file_name"], "left_semi")
+        return dict(parts.groupBy("feed").agg(F.collect_list("path")).collect())
+
+    def placed_lines(self, feed: Feed, paths: Sequence[str] | None = None) -> DataFrame:
+        """Each line of the feed's files, or of the given ones, and whether it ``is_header``.
+
+        A file is read in ascending ``split``s, within which ``serial`` rises by one per line.
+        """
+        lines = self._lines(feed) if paths is None else self._lines_at(paths)
+        piece = F.regexp_extract("_metadata.file_path", "/piece=([0-9]+)/", 1).try_cast("bigint")
+        split = F.struct(F.zeroifnull(piece).alias("piece"), "_metadata.file_block_start")
+        serial = F.monotonically_increasing_id()
+        return self._marked_lines(lines, split.alias("split"), serial.alias("serial"))
+
     def read(self, feed: Feed) -> DataFrame:
         """The rows of all the feed's files; none if nothing was uploaded."""
         return parse_lines(self._data_lines(self._lines(feed)), feed.schema, self.csv)
@@ -64,21 +80,31 @@ class LandingFolder:
     def _text_options(self) -> dict[str, object]:
         return {"lineSep": self.csv.line_end, "recursiveFileLookup": True}
 
+    def _parts(self) -> DataFrame:
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        path = F.col("_metadata.file_path")
+        return files.select(_name(path, "feed"), _name(path, "file_name"), "*")
+
     def _lines(self, feed: Feed) -> DataFrame:
         candidates = (f"{self.path}/{feed.name}", f"{self.path}/feed={feed.name}")
         folders = [folder for folder in candidates if exists(self.spark, folder)]
         return self.spark.read.text(folders, **self._text_options)
 
+    def _lines_at(self, paths: Sequence[str]) -> DataFrame:
+        literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+        return self.spark.read.text(literal, **self._text_options)
+
     def _data_lines(self, lines: DataFrame) -> DataFrame:
-        path = F.col("_metadata.file_path")
-        named = [_name(path, "file_name"), F.col("value").alias("line_text")]
-        if not self.csv.header:
-            return lines.select(*named)
-        is_first_piece = path.contains("/piece=0/") | ~path.contains("/piece=")
-        opens_file = is_first_piece & (F.col("_metadata.file_block_start") == 0)
-        return lines.select(
-            *named, (_starts_run(F.xxhash64(path, opens_file)) & opens_file).alias("is_header")
-        ).where(~F.col("is_header"))
+        return self._marked_lines(lines).where(~F.col("is_header"))
+
+    def _marked_lines(self, lines: DataFrame, *extra: Column) -> DataFrame:
+        path, is_header = F.col("_metadata.file_path"), F.lit(False)
+        if self.csv.header:
+            is_first_piece = path.contains("/piece=0/") | ~path.contains("/piece=")
+            opens_file = is_first_piece & (F.col("_metadata.file_block_start") == 0)
+            is_header = _starts_run(F.xxhash64(path, opens_file)) & opens_file
+        text = F.col("value").alias("line_text")
+        return lines.select(_name(path, "file_name"), text, is_header.alias("is_header"), *extra)
 
 
 def restore_uploads(
@@ -87,23 +113,30 @@ def restore_uploads(
     """Write uploads that were archived line by line back to CSV files, in a new landing folder.
 
     It is made in a scratch folder, or in ``parent`` unless an earlier run has completed it there.
-    Long files are cut into pieces, so that no task has to write a whole one.
     """
     spark = archive.sparkSession
     path = f"{parent or scratch_folder(spark)}/landing"
     landing = LandingFolder(spark, path, CsvFormat(line_end="\r\n"))
     if not is_complete(spark, path):
-        place = ["feed", "file_name", "piece"]
-        lines = (
-            archive.withColumn("piece", ((F.col("line_no") - 1) / lines_per_piece).cast("bigint"))
-            .repartition(*place)
-            .sortWithinPartitions(*place, "line_no")
-            .select(*place, "line_text")
-        )
-        replacing_writer(lines).partitionBy(*place).text(path, lineSep=landing.csv.line_end)
+        write_uploads(archive, landing, "overwrite", lines_per_piece)
     return landing
 
 
+def write_uploads(
+    archive: DataFrame, landing: LandingFolder, mode: str, lines_per_piece: int = LINES_PER_PIECE
+) -> None:
+    """Write archived uploads into a landing folder, long ones in pieces that each fit a task."""
+    place = ["feed", "file_name", "piece"]
+    lines = (
+        archive.withColumn("piece", ((F.col("line_no") - 1) / lines_per_piece).cast("bigint"))
+        .repartition(*place)
+        .sortWithinPartitions(*place, "line_no")
+        .select(*place, "line_text")
+    )
+    writer = replacing_writer(lines).mode(mode).partitionBy(*place)
+    writer.text(landing.path, lineSep=landing.csv.line_end)
+
+
 def _name(path: Column, part: str) -> Column:
     """The ``feed`` or ``file_name`` in the URL of an uploaded file."""
     depth = _DEPTHS[part]

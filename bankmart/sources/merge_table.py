@@ -1,12 +1,27 @@
 """A Parquet table that takes upserts batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bankmart.sources.storage import child_names, is_complete, write_table
+from bankmart.sources.storage import child_names, is_complete, read_text, write_table, write_text
+
+_RULE_FILE = "_RULE.sql"
+
+
+def first_per_key(keys: Sequence[str], order: Sequence[str]) -> str:
+    """The rule that each key keeps its row that comes first in the given SQL order."""
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    ranked = f"SELECT *, row_number() OVER ({window}) AS _rank FROM {{rows}}"
+    return f"SELECT * EXCEPT (_rank) FROM ({ranked}) WHERE _rank = 1"
+
+
+def aggregated_per_key(keys: Sequence[str], functions: Mapping[str, str]) -> str:
+    """The rule that each key gets an aggregate of each column, given as function by column."""
+    values = (f"{function}({name}) AS {name}" for name, function in functions.items())
+    return f"SELECT {', '.join([*keys, *values])} FROM {{rows}} GROUP BY {', '.join(keys)}"
 
 
 @dataclass(frozen=True)
@@ -17,8 +32,9 @@ class MergeTable:
     folder only counts once its write has finished, so a stop at any point loses nothing.
 
     Attributes:
-        resolve: Reduces rows to one per key. It must give the same whether it is applied to all
-            rows at once or to parts of them first.
+        rule: A query that reduces ``{rows}`` to one per key. It must give the same whether it is
+            applied to all rows at once or to parts of them first. It is stored with the table, so
+            that readers need to know nothing but the path.
         compact_every: After this many batches, they are folded into a new snapshot. Older folders
             are left for readers that still use them.
     """
@@ -26,33 +42,61 @@ class MergeTable:
     spark: SparkSession
     path: str
     schema: StructType | str
-    resolve: Callable[[DataFrame], DataFrame]
+    rule: str
     compact_every: int = 20
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "MergeTable | None":
+        """The table that is stored at ``path``; None if nothing was ever merged there."""
+        rule = read_text(spark, f"{path}/{_RULE_FILE}")
+        folders = cls(spark, path, "", rule).live_folders() if rule else []
+        return cls(spark, path, spark.read.parquet(folders[0]).schema, rule) if folders else None
+
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert and update rows. Repeating the latest ``batch_id`` replaces that batch."""
-        self.merge_resolved(self.resolve(rows), batch_id)
+        batch_id = self._next_number() if batch_id is None else batch_id
+        self._write(self._resolve(rows), f"batch-{batch_id}")
+        if (batch_id + 1) % self.compact_every == 0 and len(self.live_folders()) > 1:
+            self._write(self.read(), f"snapshot-{batch_id}")
 
-    def merge_resolved(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Like ``merge``, without the shuffle, for rows that are one per key already."""
-        if batch_id is None:
-            batch_id = max(self._numbers("batch"), default=-1) + 1
-        write_table(rows, f"{self.path}/batch-{batch_id}")
-        if (batch_id + 1) % self.compact_every == 0 and len(self._live_folders()) > 1:
-            write_table(self.read(), f"{self.path}/snapshot-{batch_id}")
+    def replace(self, rows: DataFrame) -> None:
+        """Start afresh from rows that are one per key. The old ones hold until it is done."""
+        self._write(rows, f"snapshot-{self._next_number()}")
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        folders = self._live_folders()
+        folders = self.live_folders()
         rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return self.resolve(rows) if len(folders) > 1 else rows
+        return self._resolve(rows) if len(folders) > 1 else rows
 
-    def _live_folders(self) -> list[str]:
-        newest_first = reversed(self._numbers("snapshot"))
-        base = next((n for n in newest_first if self._is_complete(f"snapshot-{n}")), -1)
+    def superseded_folders(self) -> list[str]:
+        """The folders that the newest snapshot covers. They can go once their readers are done."""
+        base = self._base()
+        names = [f"batch-{number}" for number in self._numbers("batch") if number <= base]
+        names += [f"snapshot-{number}" for number in self._numbers("snapshot") if number < base]
+        return [f"{self.path}/{name}" for name in names]
+
+    def live_folders(self) -> list[str]:
+        """The folders that hold the current rows."""
+        base = self._base()
         names = [f"snapshot-{base}", *(f"batch-{n}" for n in self._numbers("batch") if n > base)]
         return [f"{self.path}/{name}" for name in names if self._is_complete(name)]
 
+    def _base(self) -> int:
+        newest_first = reversed(self._numbers("snapshot"))
+        return next((n for n in newest_first if self._is_complete(f"snapshot-{n}")), -1)
+
+    def _next_number(self) -> int:
+        return max([*self._numbers("batch"), *self._numbers("snapshot")], default=-1) + 1
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return rows.sparkSession.sql(self.rule, rows=rows)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        if read_text(self.spark, f"{self.path}/{_RULE_FILE}") != self.rule:
+            write_text(self.spark, f"{self.path}/{_RULE_FILE}", self.rule)
+        write_table(rows, f"{self.path}/{name}")
+
     def _numbers(self, kind: str) -> list[int]:
         parts = (name.partition("-") for name in child_names(self.spark, self.path))
         return sorted(int(number) for prefix, _, number in parts if prefix == kind)

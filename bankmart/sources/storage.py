@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -113,7 +113,7 @@ def fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
     # Object stores keep no time for a folder, but they do for its mark of success.
     _, written = _resolve(spark, f"{path}/_SUCCESS" if is_complete(spark, path) else path)
     size = files.getContentSummary(table).getLength()
-    return path, size, files.getFileStatus(written).getModificationTime()
+    return qualified(spark, path), size, files.getFileStatus(written).getModificationTime()
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
@@ -124,6 +124,29 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(folder)]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    files, file = _resolve(spark, path)
+    with closing(files.create(file, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The contents of a small text file; None if it doesn't exist."""
+    files, file = _resolve(spark, path)
+    if not files.exists(file):
+        return None
+    with closing(files.open(file)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file another path on the same file system."""
+    files, file = _resolve(spark, path)
+    if not files.rename(file, _resolve(spark, target)[1]):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -1,5 +1,6 @@
 """The stored tables of the warehouse, one folder per layer."""
 
+import json
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,7 +8,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.sources.storage import child_names, is_complete, scratch_folder, write_table
+from bankmart.sources.storage import (
+    fingerprint,
+    is_complete,
+    read_text,
+    scratch_folder,
+    write_table,
+    write_text,
+)
+
+_MANIFEST = "_MANIFEST.json"
 
 
 class Layer:
@@ -15,6 +25,9 @@ class Layer:
 
     The folder appears with its first table. Without a warehouse, the layer starts empty and lives
     in a scratch folder.
+
+    A table may have a manifest, which is written after it and vanishes when it is replaced. That
+    holds the fingerprints of its ``inputs``, and whatever else its rows depend on.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str | None, name: str):
@@ -36,29 +49,40 @@ class Layer:
         """Whether the table is stored. One whose write was cut short doesn't count."""
         return bool(self._warehouse) and is_complete(self._spark, self.path(table))
 
-    def table_names(self) -> list[str]:
-        """The tables that are stored."""
-        names = (name.removesuffix(".parquet") for name in child_names(self._spark, self.folder))
-        return sorted(filter(self.has, names))
-
     def read(self, table: str) -> DataFrame:
         """A stored table."""
         return self._spark.read.parquet(self.path(table))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def manifest(self, table: str) -> dict | None:
+        """What a stored table was built from, if that was recorded."""
+        return json.loads(read_text(self._spark, f"{self.path(table)}/{_MANIFEST}") or "null")
+
+    def is_stale(self, table: str) -> bool:
+        """Whether an input that the table's manifest names has changed since."""
+        inputs = (self.manifest(table) or {}).get("inputs", [])
+        return any(fingerprint(self._spark, known[0]) != tuple(known) for known in inputs if known)
+
+    def replace(self, table: str, rows: DataFrame, manifest: dict | None = None) -> DataFrame:
         """Store the rows in place of any earlier contents, and return them as stored."""
-        return write_table(rows, self.path(table))
+        stored = write_table(rows, self.path(table))
+        if manifest:
+            write_text(self._spark, f"{self.path(table)}/{_MANIFEST}", json.dumps(manifest))
+        return stored
 
     def replace_all(
-        self, tables: Collection[str], derive: Callable[[str], DataFrame]
+        self,
+        tables: Collection[str],
+        derive: Callable[[str], DataFrame],
+        manifest_of: Callable[[str], dict | None] = lambda table: None,
     ) -> dict[str, DataFrame]:
         """Replace independent tables side by side, so that small ones don't idle the cluster."""
-        paths = {table: self.path(table) for table in tables}
+        self._warehouse = self._warehouse or scratch_folder(self._spark)
+        manifests = {table: manifest_of(table) for table in tables}
 
         def build(table: str) -> DataFrame:
-            return write_table(derive(table), paths[table])
+            return self.replace(table, derive(table), manifests[table])
 
-        with ThreadPoolExecutor(len(tables)) as pool:
+        with ThreadPoolExecutor(max(len(tables), 1)) as pool:
             builds = {
                 table: pool.submit(inheritable_thread_target(self._spark)(build), table)
                 for table in tables
@@ -85,20 +109,3 @@ class Layer:
             for field in schema
         )
         rows.toDF(*targets).select(*values).write.mode("append").parquet(self.path(table))
-
-
-def register_views(spark: SparkSession, warehouse: str) -> None:
-    """Make each stored table available to SQL as ``<layer>.<table>``, in the session's catalog.
-
-    The names are views on the tables' folders, so they stay current when a layer is rebuilt.
-    """
-    for name in child_names(spark, warehouse):
-        layer = Layer(spark, warehouse, name)
-        for table in layer.table_names():
-            view, files = f"{_quoted(name)}.{_quoted(table)}", _quoted(layer.path(table))
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(name)}")
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.numbers import percentage
 from bankmart.operators.metrics import count_hits
-from bankmart.operators.ranking import keep_first
 from bankmart.plans.clean import CleanTables
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.feeds import CONTACT_UPDATES, CONTACTS
 from bankmart.sources.landing import LandingFolder
-from bankmart.sources.storage import materialize
+from bankmart.sources.merge_table import aggregated_per_key, first_per_key
 from bankmart.sources.tidy import is_click, tidy
 from bankmart.streaming.backfill import Backfill, batch_size
 from bankmart.streaming.runtime import LiveTable, appended_to, merged_into, without_copies
@@ -32,8 +31,8 @@ def live_latest_contacts(
     precedence = ["sent_time", "delivered_at", "update_id"]
     details = ["promotion_type", "sent_date", "click_status", "click_date"]
     records = tidy(updates, settings, _CONTACT_KEY, [*details, *precedence])
-    newest_first = [F.desc_nulls_last(name) for name in precedence]
-    table = merged_into(records, folder, lambda rows: keep_first(rows, _CONTACT_KEY, newest_first))
+    newest = first_per_key(_CONTACT_KEY, [f"{name} DESC NULLS LAST" for name in precedence])
+    table = merged_into(records, folder, newest, settings)
     return replace(table, read=lambda: table.read().drop("sent_time", "delivered_at"))
 
 
@@ -43,30 +42,28 @@ def live_click_through(
     """Each campaign's exact numbers of customers reached and of customers who clicked.
 
     Being reached and having clicked are two milestones that each count once per customer and
-    campaign. A batch adds the milestones that no earlier batch had.
+    campaign. A batch adds the milestones that no earlier batch had. Names are joined on reading, so
+    a renamed campaign shows its new one.
     """
-    names = materialize(campaigns.select("campaign_id", "campaign_name"))
     passed = F.when(is_click(), F.lit(["contacted", "clicked"])).otherwise(F.lit(["contacted"]))
     milestones = tidy(contacts, settings, _CONTACT_KEY, ["click_status"]).select(
         *_CONTACT_KEY, F.explode(passed).alias("milestone")
     )
 
     def increments(batch: DataFrame) -> DataFrame:
-        counts = batch.groupBy("campaign_id").agg(
+        return batch.groupBy("campaign_id").agg(
             F.count_if(F.col("milestone") == "contacted").alias("contacted"),
             F.count_if(F.col("milestone") == "clicked").alias("clicked"),
         )
-        return counts.join(names, "campaign_id", "left")
-
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("campaign_id").agg(
-            F.max("campaign_name").alias("campaign_name"),
-            F.sum("contacted").alias("contacted"),
-            F.sum("clicked").alias("clicked"),
-            percentage(F.sum("clicked"), F.sum("contacted")).alias("click_through_ratio"),
-        )
 
-    return merged_into(without_copies(milestones), folder, totals, increments)
+    def read() -> DataFrame:
+        ratio = percentage(F.col("clicked"), F.col("contacted")).alias("click_through_ratio")
+        named = table.read().join(campaigns, "campaign_id", "left")
+        return named.select("campaign_id", "campaign_name", "contacted", "clicked", ratio)
+
+    totals = aggregated_per_key(["campaign_id"], {"contacted": "sum", "clicked": "sum"})
+    table = merged_into(without_copies(milestones), folder, totals, settings, increments)
+    return replace(table, read=read)
 
 
 def live_daily_contacts(
@@ -80,10 +77,8 @@ def live_daily_contacts(
     def increments(batch: DataFrame) -> DataFrame:
         return count_hits(batch, group, is_click(), *counts)
 
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in counts))
-
-    return merged_into(records, folder, totals, increments)
+    totals = aggregated_per_key(group, dict.fromkeys(counts, "sum"))
+    return merged_into(records, folder, totals, settings, increments)
 
 
 def stream_bronze_contacts(

@@ -7,6 +7,7 @@ from bankmart.functions.numbers import count_true
 from bankmart.plans.clean import holds
 from bankmart.settings import BASIC_SAVER, DEFAULTS, PREMIUM_SAVER, Settings
 from bankmart.sources.feeds import CONTACT_UPDATES, HOLDING_UPDATES, HOLDINGS
+from bankmart.sources.merge_table import aggregated_per_key
 from bankmart.sources.storage import materialize
 from bankmart.sources.tidy import tidy, tidy_clicks
 from bankmart.streaming.backfill import Backfill
@@ -49,12 +50,8 @@ def live_upgrades(
             .withColumns({"detected_at": F.greatest(*gained_at), "new_products": gained})
         )
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("customer_id").agg(
-            F.min("detected_at").alias("detected_at"), F.max("new_products").alias("new_products")
-        )
-
-    return merged_into(first_delivered, folder, earliest, detections)
+    earliest = aggregated_per_key(["customer_id"], {"detected_at": "min", "new_products": "max"})
+    return merged_into(first_delivered, folder, earliest, settings, detections)
 
 
 def live_click_conversions(
@@ -86,7 +83,7 @@ def live_click_conversions(
         .where(wait.between(0, settings.response_days))
         .select(*click, "product_id", "acquisition_date", wait.alias("days_to_acquire"))
     )
-    return appended_to(matches, folder)
+    return appended_to(matches, folder, settings)
 
 
 def _saver_rows(raw: DataFrame, settings: Settings, *columns: str) -> DataFrame:

@@ -5,15 +5,18 @@ off, and every one of them has to count. State therefore lives on disk, in Rocks
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.feeds import Feed
 from bankmart.sources.merge_table import MergeTable
+from bankmart.sources.storage import session_setting
 
 MAX_FILES_PER_BATCH = 1000
 
@@ -25,10 +28,11 @@ class LiveTable:
     spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    state_partitions: int | None
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start the stream, or resume it where it stopped, with the given trigger."""
-        with _state_defaults(self.spark):
+        with _state_settings(self.spark, self.state_partitions):
             return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -37,34 +41,36 @@ class LiveTable:
         return self.read()
 
 
-def appended_to(rows: DataFrame, folder: str) -> LiveTable:
+def appended_to(rows: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
     """Append a stream to a Parquet table. The file sink's log makes each batch count once."""
     spark, path = rows.sparkSession, f"{folder}/table"
     writer = rows.writeStream.format("parquet").options(
         path=path, checkpointLocation=f"{folder}/checkpoint"
     )
-    return LiveTable(spark, writer, lambda: spark.read.schema(rows.schema).parquet(path))
+    read = partial(spark.read.schema(rows.schema).parquet, path)
+    return LiveTable(spark, writer, read, settings.state_partitions)
 
 
 def merged_into(
     changes: DataFrame,
     folder: str,
-    resolve: Callable[[DataFrame], DataFrame],
+    rule: str,
+    settings: Settings = DEFAULTS,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> LiveTable:
-    """Merge each batch of a stream, after ``prepare``, into a table that ``resolve`` keeps keyed.
+    """Merge each batch of a stream, after ``prepare``, into a table that ``rule`` keeps keyed.
 
     A batch that is replayed after a failure replaces its first attempt.
     """
     spark = changes.sparkSession
-    schema = resolve(prepare(spark.createDataFrame([], changes.schema))).schema
-    table = MergeTable(spark, f"{folder}/table", schema, resolve)
+    schema = spark.sql(rule, rows=prepare(spark.createDataFrame([], changes.schema))).schema
+    table = MergeTable(spark, f"{folder}/table", schema, rule)
     writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(lambda batch, batch_id: table.merge(prepare(batch), batch_id))
     )
-    return LiveTable(spark, writer, table.read)
+    return LiveTable(spark, writer, table.read, settings.state_partitions)
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
@@ -89,7 +95,7 @@ def watch(spark: SparkSession, feed: Feed, folder: str, files_per_batch: int) ->
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies them as it starts."""
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": (
@@ -99,11 +105,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
+    chosen = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    if partitions:
+        chosen["spark.sql.shuffle.partitions"] = partitions
+    with ExitStack() as changes:
+        for name, value in chosen.items():
+            changes.enter_context(session_setting(spark, name, value))
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

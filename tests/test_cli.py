@@ -1,6 +1,7 @@
 """The command line, from CSV files to results. The customers are made up for the tests."""
 
 import json
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -35,7 +36,9 @@ def test_build_repairs_a_stopped_run_and_serves_later_jobs(spark, tmp_path, caps
     (stopped / "part-torn.parquet").write_bytes(b"PAR1")
     main(["build", f"--landing={tmp_path / 'in'}", *shared])
     assert capsys.readouterr().out == first_report
-    assert len(list(warehouse.glob("*/*.parquet/_SUCCESS"))) == 12
+    assert "skipped_lines" in first_report
+    layers = Counter(mark.parts[-3] for mark in warehouse.glob("*/*.parquet/_SUCCESS"))
+    assert layers == {"bronze": 3, "silver": 3, "gold": 6, "quarantine": 1, "reports": 1}
 
     main(["run", "clicker_profile", f"--output={tmp_path / 'out'}", *shared])
     result = spark.read.parquet(str(tmp_path / "out"))
@@ -58,6 +61,21 @@ def test_stream_brings_a_live_table_up_to_date(spark, tmp_path, capsys):
     write_file(tmp_path / "inbox" / CONTACT_UPDATES.name / "a.parquet", CONTACT_UPDATES, [record])
     main(["stream", "latest_contacts", f"--inbox={tmp_path / 'inbox'}", f"--warehouse={tmp_path}"])
     assert "C000000007|     SPRING" in capsys.readouterr().out
+    main(["sql", "SELECT campaign_id FROM live.latest_contacts", f"--warehouse={tmp_path}"])
+    assert "SPRING" in capsys.readouterr().out
+
+
+def test_a_stream_takes_its_state_partitions_and_shows_new_names(spark, tmp_path, capsys):
+    record = delivery(1, 0, contact(7, "A"))
+    write_file(tmp_path / "inbox" / CONTACT_UPDATES.name / "a.parquet", CONTACT_UPDATES, [record])
+    (tmp_path / "settings.json").write_text(json.dumps({"state_partitions": 3}))
+    options = [f"--inbox={tmp_path}/inbox", f"--settings={tmp_path}/settings.json"]
+    for name in ("Winter", "Autumn"):
+        campaigns = [{"campaign_id": "A", "campaign_name": name}]
+        data = write_feeds(tmp_path / "data", campaigns=campaigns)
+        main(["stream", "click_through", f"--warehouse={tmp_path}", f"--data={data}", *options])
+        assert name in capsys.readouterr().out
+    assert len(list(tmp_path.glob("live/click_through/checkpoint/state/0/[0-9]*"))) == 3
 
 
 def test_a_mistyped_landing_folder_leaves_the_warehouse_alone(spark, tmp_path):

@@ -11,7 +11,7 @@ from bankmart.plans.bronze import preview_rows
 from bankmart.sources.csv_lines import CsvFormat
 from bankmart.sources.feeds import CAMPAIGNS, CONTACTS, UPLOAD_ARCHIVE
 from bankmart.sources.landing import LandingFolder, restore_uploads
-from bankmart.sources.merge_table import MergeTable
+from bankmart.sources.merge_table import MergeTable, aggregated_per_key
 from bankmart.sources.storage import materialize, scratch_folder
 from bankmart.sources.warehouse import Layer
 from tests.builders import feed_frame, frame, upload
@@ -104,11 +104,8 @@ def test_appends_bind_by_position_and_convert(spark, tmp_path):
 
 def summed_table(spark, folder: Path, **options) -> MergeTable:
     """A table in which any lost or doubled batch shows."""
-
-    def resolve(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-    return MergeTable(spark, str(folder), "id int, n bigint", resolve, **options)
+    rule = aggregated_per_key(["id"], {"n": "sum"})
+    return MergeTable(spark, str(folder), "id int, n bigint", rule, **options)
 
 
 def test_merged_batches_count_once_across_replays_and_compaction(spark, tmp_path):
@@ -119,6 +116,8 @@ def test_merged_batches_count_once_across_replays_and_compaction(spark, tmp_path
     assert_same_rows(table.read(), [(1, 11111), *((n, 1) for n in range(2, 7))])
     folders = {Path(file).parent.name for file in table.read().inputFiles()}
     assert folders == {"snapshot-3", "batch-4"}
+    superseded = [Path(folder).name for folder in table.superseded_folders()]
+    assert superseded == ["batch-0", "batch-1", "batch-2", "batch-3", "snapshot-1"]
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):

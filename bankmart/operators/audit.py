@@ -62,6 +62,27 @@ def reconcile(
     )
 
 
+def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row that counts the rows of two versions of a table, and the whole rows gained and lost.
+
+    Nulls are equal, and each copy of a repeated row counts.
+    """
+    tagged = before.withColumn("_is_new", F.lit(False)).unionByName(
+        after.withColumn("_is_new", F.lit(True))
+    )
+    copies = tagged.groupBy(*before.columns).agg(
+        F.count_if(~F.col("_is_new")).alias("_old"), F.count_if("_is_new").alias("_new")
+    )
+    old, new = F.col("_old"), F.col("_new")
+    counts = {
+        "rows_before": old,
+        "rows_after": new,
+        "rows_added": new - F.least(old, new),
+        "rows_removed": old - F.least(old, new),
+    }
+    return copies.agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()))
+
+
 def audit_primary_key(table_name: str, table: DataFrame, key: str) -> DataFrame:
     """One row that counts the table's rows, its null keys and the surplus rows of repeated keys."""
     return _key_findings(table_name, key, table.groupBy(key).count(), F.col("count") - 1)

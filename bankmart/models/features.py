@@ -1,14 +1,12 @@
-"""What the models look at, and how any number of examples is reduced to a trainable few."""
+"""What the models look at, and how their inputs are scaled."""
 
+import warnings
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many examples, few are alike, and merging them would cost more than it saves.
-MAX_UNMERGED_EXAMPLES = 20_000_000
-
 
 @dataclass(frozen=True)
 class Features:
@@ -46,23 +44,10 @@ def measure_spreads(rows: DataFrame, values: Iterable[Column]) -> list[Spread]:
     return [Spread(*spread) for spread in measured.first()]
 
 
-def weighted_examples(
-    rows: DataFrame, count: int, numbers: Sequence[str], step: float, categories: Sequence[str] = ()
-) -> DataFrame:
-    """The ``count`` rows as a solver's input, each with a ``weight``.
-
-    Solvers cache their input and pass over it dozens of times. So if there are many rows, those
-    that agree to within ``step`` are replaced by their mean. The input then grows with the variety
-    of the rows and no longer with their number, and still every row counts.
-    """
-    if count <= MAX_UNMERGED_EXAMPLES:
-        return rows.select(*numbers, *categories, F.lit(1).alias("weight"))
-    cell = (F.floor(F.col(name) / step) for name in numbers)
-    return (
-        rows.groupBy(*cell, *categories)
-        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in numbers))
-        .select(*numbers, *categories, "weight")
-    )
+def warn_if_cut_short(fit: str, passes: int, max_passes: int) -> None:
+    """Say so if a solver used all its passes, since it may then not have converged."""
+    if passes >= max_passes:
+        warnings.warn(f"{fit} stopped at its limit of {max_passes} passes", RuntimeWarning, 2)
 
 
 def is_held_out() -> Column:

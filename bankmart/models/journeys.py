@@ -4,8 +4,6 @@ The method is that of Anderl et al., "Mapping the Customer Journey" (2016): a pr
 worth as much as the chance of a sale falls when journeys can no longer pass through it.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,11 +11,9 @@ from bankmart.operators.joins import lookup
 from bankmart.reports.upgrades import first_acquired
 from bankmart.settings import CREDIT_CARD, DEFAULTS, Settings
 from bankmart.sources.feeds import CONTACTS, HOLDINGS
-from bankmart.sources.storage import materialize
+from bankmart.sources.storage import Scratch, materialize
 from bankmart.sources.tidy import tidy
 
-# Up to this many promotion types, the chain is a matrix of a few megabytes and is solved directly.
-MAX_MATRIX_TYPES = 500
 # A chance this small, relative to that of winning, is rounding error.
 _NEGLIGIBLE = 1e-12
 
@@ -49,26 +45,31 @@ def count_steps(touches: DataFrame, wins: DataFrame) -> DataFrame:
     return ordered.select(F.inline(steps)).groupBy("state", "next_state").count()
 
 
-def removal_effects(steps: DataFrame, max_matrix_types: int = MAX_MATRIX_TYPES) -> DataFrame:
-    """Per promotion type, its touches and what becomes of the chance of winning without it."""
+def removal_effects(steps: DataFrame) -> DataFrame:
+    """Per promotion type, its touches and what becomes of the chance of winning without it.
+
+    Removing a state costs the chance of ever reaching it times the chance of winning from there.
+    """
     steps = materialize(steps)
-    journeys = F.sum(F.when(F.col("state") == START, F.col("count")))
-    wins = F.sum(F.when(F.col("next_state") == WON, F.col("count")))
-    # With nothing removed, the chain wins exactly as often as the journeys it was counted from.
-    type_count, overall = steps.agg(
-        F.count_distinct("state") - 1, F.zeroifnull(wins / journeys)
-    ).first()
     states = steps.groupBy("state").agg(F.sum("count").alias("touches"))
-    if type_count <= max_matrix_types:
-        chances = _solve_as_matrix(steps)
-    else:
-        chances = _solve_by_walking(steps, states, overall)
-    without = F.when(F.col("chance") > _NEGLIGIBLE * overall, F.col("chance")).otherwise(0.0)
+    moves = lookup(steps.where(F.col("next_state") != LOST), states, ["state"]).select(
+        "state", "next_state", (F.col("count") / F.col("touches")).alias("chance")
+    )
+    visits = expected_visits(moves, states.select("state"))
+    state, other = F.col("state"), F.col("next_state")
+    readings = {"from_start": state == START, "returns": state == other, "wins": other == WON}
+    per_type = visits.groupBy(F.when(state == START, other).otherwise(state).alias("state")).agg(
+        *(F.sum(F.when(where, F.col("visits"))).alias(name) for name, where in readings.items())
+    )
+    winning = visits.where((state == START) & (other == WON))
+    (overall,) = winning.agg(F.zeroifnull(F.sum("visits"))).first()
+    chance = overall - F.col("from_start") / F.col("returns") * F.zeroifnull("wins")
+    without = F.when(chance > _NEGLIGIBLE * overall, chance).otherwise(0.0)
     return (
-        states.where(F.col("state") != START)
-        .join(chances, F.col("state") == F.col("removed"), "left")
+        states.where(state != START)
+        .join(per_type, "state")
         .select(
-            F.col("state").alias("promotion_type"),
+            state.alias("promotion_type"),
             "touches",
             without.alias("win_chance_without"),
             (1 - F.try_divide(without, F.lit(overall))).alias("removal_effect"),
@@ -76,45 +77,30 @@ def removal_effects(steps: DataFrame, max_matrix_types: int = MAX_MATRIX_TYPES)
     )
 
 
-def _solve_as_matrix(steps: DataFrame) -> DataFrame:
-    """The ``chance`` of winning with each state ``removed``, from one matrix inversion.
+def expected_visits(moves: DataFrame, states: DataFrame) -> DataFrame:
+    """How many ``visits`` a journey from each ``state`` pays to each ``next_state`` it can reach.
 
-    Removing a state costs the chance of ever reaching it times the chance of winning from there.
+    For the matrix Q of the moves' chances this is I + Q + Q^2 + ... = (I + Q)(I + Q^2)(I + Q^4)...
+    Each pass is one join that doubles the length of the journeys accounted for, so the passes grow
+    with the logarithm of that length. They end when next to no journey is still under way.
     """
-    counts = steps.collect()
-    passing = [START, *sorted({step.state for step in counts} - {START})]
-    index = {state: position for position, state in enumerate([*passing, WON, LOST])}
-    moves = np.zeros((len(passing), len(index)))
-    for state, next_state, count in counts:
-        moves[index[state], index[next_state]] = count
-    moves /= np.maximum(moves.sum(axis=1, keepdims=True), 1)
-    visits = np.linalg.inv(np.eye(len(passing)) - moves[:, : len(passing)])
-    win = visits @ moves[:, index[WON]]
-    without = win[0] - visits[0] / visits.diagonal() * win
-    return steps.sparkSession.createDataFrame(pa.table({"removed": passing, "chance": without}))
-
-
-def _solve_by_walking(steps: DataFrame, states: DataFrame, overall: float) -> DataFrame:
-    """The same for a chain of any size: join by join, until next to no journey is under way."""
-    moves = materialize(
-        lookup(steps.where(F.col("next_state") != LOST), states, ["state"]).select(
-            "state", "next_state", (F.col("count") / F.col("touches")).alias("share")
-        )
-    )
-    positions = states.select(
-        F.col("state").alias("removed"), F.lit(START).alias("state"), F.lit(1.0).alias("chance")
-    )
-    has_won, chance = F.col("state") == WON, F.col("chance")
-    under_way = F.zeroifnull(F.sum(F.when(~has_won, chance)))
-    while overall and positions.agg(under_way).first()[0] > _NEGLIGIBLE * overall:
-        moved = (
-            lookup(positions, moves, ["state"], "inner")
-            .where(F.col("next_state") != F.col("removed"))
-            .select("removed", "next_state", chance * F.col("share"))
-        )
-        reached = positions.where(has_won).union(moved).groupBy("removed", "state")
-        positions = materialize(reached.agg(F.sum("chance").alias("chance")))
-    return positions.where(has_won).drop("state")
+    staying = states.select("state", "state", F.lit(0.0), F.lit(1.0))
+    with Scratch(moves.sparkSession) as scratch:
+        pairs = scratch.store(moves.withColumn("visits", F.lit(0.0)).union(staying))
+        while not pairs.where(F.col("chance") > _NEGLIGIBLE**2).isEmpty():
+            onward = pairs.where(F.col("chance") > 0).select("state", "next_state", "chance")
+            first_legs = pairs.withColumnRenamed("next_state", "via")
+            longer = lookup(first_legs, onward.toDF("via", "next_state", "then"), ["via"], "inner")
+            products = (F.col(name) * F.col("then") for name in ("chance", "visits"))
+            doubled = (
+                pairs.withColumn("chance", F.lit(0.0))
+                .union(longer.select("state", "next_state", *products))
+                .groupBy("state", "next_state")
+                .agg(F.sum("chance").alias("chance"), F.sum("visits").alias("visits"))
+            )
+            previous, pairs = pairs, scratch.store(doubled)
+            scratch.release(previous)
+        return scratch.keep(pairs).drop("chance")
 
 
 def channel_removal_effect(

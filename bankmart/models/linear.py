@@ -1,6 +1,6 @@
 """Regularised linear models on tables with nulls and open-ended categories.
 
-Training is distributed by Spark ML, and costs a bounded number of passes over the examples.
+Training is distributed by Spark ML, and costs a bounded number of passes over all examples.
 Categories are hashed into a fixed width, so no list of cities or campaigns is ever collected.
 """
 
@@ -11,14 +11,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.models.features import Features, clip, measure_spreads, weighted_examples
+from bankmart.models.features import Features, clip, measure_spreads, warn_if_cut_short
 
 _HASH_WIDTH = 2**12
-# Examples within this many standard deviations of each other may be learned from as one.
-_RESOLUTION = 1.0
 # How strongly coefficients are pulled to zero; it matters less the more examples there are.
 _PRIOR_STRENGTH = 10.0
-_MAX_PASSES = 30
+_MAX_PASSES = 100
 _TOLERANCE = 1e-3
 
 
@@ -36,6 +34,7 @@ def predict_chances(
         rates = [(count + 1) / (labels.count + classes) for count in counts]
         return rows.withColumn("chances", F.lit(rates))
     model = LogisticRegression(**examples.solver_options).fit(examples.encoded)
+    warn_if_cut_short("logistic regression", model.summary.totalIterations, _MAX_PASSES)
     scored = model.transform(examples.encode(rows))
     chances = (F.zeroifnull(F.get("_known", value)) for value in range(classes))
     return scored.withColumn("_known", vector_to_array(F.col("probability"))).select(
@@ -55,6 +54,7 @@ def predict_value(
     if not labels.varies:
         return rows.withColumn("estimate", F.lit(labels.mean).cast("double"))
     model = LinearRegression(solver="l-bfgs", **examples.solver_options).fit(examples.encoded)
+    warn_if_cut_short("ridge regression", model.summary.totalIterations, _MAX_PASSES)
     estimate = clip(F.col("prediction"), labels.low, labels.high)
     return model.transform(examples.encode(rows)).select(*rows.columns, estimate.alias("estimate"))
 
@@ -73,17 +73,13 @@ class _Examples:
 
     @property
     def encoded(self) -> DataFrame:
-        """The examples with their ``features``, ``label`` and ``weight``."""
-        rows = self._training.withColumns(self._numbers | self._texts)
-        numbers, texts = [*self._numbers, "label"], list(self._texts)
-        weighted = weighted_examples(rows, self.labels.count, numbers, _RESOLUTION, texts)
-        return self._assemble(weighted)
+        """The examples with their ``features`` and ``label``."""
+        return self.encode(self._training)
 
     @property
     def solver_options(self) -> dict[str, object]:
         """What both kinds of regression are told."""
         return {
-            "weightCol": "weight",
             "regParam": _PRIOR_STRENGTH / self.labels.count,
             "standardization": False,
             "maxIter": _MAX_PASSES,

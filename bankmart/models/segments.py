@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.functions.numbers import count_true
-from bankmart.models.features import measure_spreads, weighted_examples
+from bankmart.models.features import measure_spreads, warn_if_cut_short
 from bankmart.operators.metrics import means
+from bankmart.operators.skew import shuffle_partitions
 from bankmart.plans.clean import CleanTables
+from bankmart.plans.layers import LayerTables
 from bankmart.settings import DEFAULTS, Settings
+from bankmart.sources.feeds import HOLDINGS
 from bankmart.sources.storage import materialize
 
 SEGMENTS = 6
 MEASURES = ("age", "tenure", "income", "total_assets", "total_liabilities")
 
-# Customers within this many standard deviations of each other may pull on the centres as one.
-_RESOLUTION = 0.25
+_MAX_PASSES = 40
 
 
 def assign_segments(customers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -28,14 +30,16 @@ def assign_segments(customers: DataFrame, segments: int = SEGMENTS) -> DataFrame
     stored = materialize(customers.select("customer_id", *MEASURES, is_complete))
     complete = stored.where("is_complete")
     spreads = measure_spreads(complete, map(F.col, MEASURES))
-    count = spreads[0].count
-    if not count:
+    if not spreads[0].count:
         return stored.withColumn("segment", F.lit(None).cast("int"))
     scaled = {name: spread.standardize(F.col(name)) for name, spread in zip(MEASURES, spreads)}
-    examples = weighted_examples(complete.withColumns(scaled), count, MEASURES, _RESOLUTION)
+    # The first centres are drawn partition by partition, so a fixed layout makes the fit repeat.
+    laid_out = complete.repartition(shuffle_partitions(complete), "customer_id")
+    examples = laid_out.sortWithinPartitions("customer_id").withColumns(scaled)
     # Spark's block solver fails if all points are the same; the row solver finds one cluster.
-    k_means = KMeans(k=segments, weightCol="weight", maxIter=40, tol=0.02, seed=1, solver="row")
+    k_means = KMeans(k=segments, maxIter=_MAX_PASSES, tol=0.02, seed=1, solver="row")
     model = k_means.fit(examples.withColumn("features", array_to_vector(F.array(*MEASURES))))
+    warn_if_cut_short("k-means", model.summary.numIter, _MAX_PASSES)
     points = stored.withColumn("features", array_to_vector(F.array(*scaled.values())))
     assets = [centre[MEASURES.index("total_assets")] for centre in model.clusterCenters()]
     poorest_first = sorted(range(len(assets)), key=assets.__getitem__)
@@ -45,11 +49,30 @@ def assign_segments(customers: DataFrame, segments: int = SEGMENTS) -> DataFrame
     )
 
 
+class SegmentTables(LayerTables):
+    """The one stored assignment of customers to segments, which every segment report reads."""
+
+    layer_name = "models"
+    build_order = (["segments"],)
+    feeds_of = {"segments": [HOLDINGS]}
+    dated = {"segments"}
+
+    @property
+    def assignment(self) -> DataFrame:
+        """Each customer's measures and segment. It is fitted again only if its inputs change."""
+        self.ensure_stored()
+        return self["segments"]
+
+    def _derive(self, table: str) -> DataFrame:
+        clean = CleanTables(self._spark, self._data_dir, self.settings)
+        return assign_segments(clean.demographics())
+
+
 def customer_segments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Put each customer into one of six segments by age, tenure, income, assets and debts."""
-    segmented = assign_segments(CleanTables(spark, data_dir, settings).demographics())
+    segmented = SegmentTables(spark, data_dir, settings).assignment
     return segmented.select("customer_id", "is_complete", "segment")
 
 
@@ -57,5 +80,5 @@ def segment_profiles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Describe each segment by its size and its members' mean of every measure."""
-    segmented = assign_segments(CleanTables(spark, data_dir, settings).demographics())
+    segmented = SegmentTables(spark, data_dir, settings).assignment
     return segmented.groupBy("segment").agg(F.count("*").alias("customers"), *means(*MEASURES))

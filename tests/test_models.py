@@ -3,21 +3,23 @@
 import math
 import statistics
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
 
 from bankmart import Settings
 from bankmart.crosscheck import load_sql
-from bankmart.models.features import MAX_UNMERGED_EXAMPLES, weighted_examples
+from bankmart.models.forecast import acquisition_forecast, forecast_months
 from bankmart.models.income import income_imputation
 from bankmart.models.journeys import LOST, START, WON, channel_removal_effect, removal_effects
 from bankmart.models.propensity import click_propensity, upgrade_propensity
 from bankmart.models.recommendation import next_product
-from bankmart.models.segments import MEASURES, customer_segments
+from bankmart.models.segments import MEASURES, customer_segments, segment_profiles
 from bankmart.models.uplift import campaign_uplift
 from bankmart.plans.clean import CleanTables, clean_build
 from bankmart.settings import PRODUCTS
+from bankmart.sources.storage import Scratch
 from tests.builders import contact, customer, frame, holding, write_feeds
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
@@ -41,11 +43,6 @@ def owned(sample):
     return dict(products)
 
 
-@pytest.fixture(params=[MAX_UNMERGED_EXAMPLES, 0], ids=["few examples", "merged examples"])
-def either_size(request, monkeypatch):
-    monkeypatch.setattr("bankmart.models.features.MAX_UNMERGED_EXAMPLES", request.param)
-
-
 def held_out(who):
     return who[-1] in "05"
 
@@ -69,7 +66,6 @@ def test_click_scores_rank_and_are_calibrated(sample, owned):
     assert abs(np.mean([score - clicked for *_, clicked, score in scored])) <= 0.05
 
 
-@pytest.mark.usefixtures("either_size")
 def test_upgrade_scores_rank(sample, owned):
     savers = [who for who, own in owned.items() if "P002" in own and held_out(who)]
     expected = [(who, "P001" in owned[who]) for who in savers]
@@ -78,7 +74,6 @@ def test_upgrade_scores_rank(sample, owned):
     assert area_under_roc([row[1:] for row in scored]) >= 0.65
 
 
-@pytest.mark.usefixtures("either_size")
 def test_income_estimates_beat_the_median(sample):
     incomes = rows_of(CleanTables(*sample).customers, "customer_id", "income")
     learned = {who: income for who, income in incomes if income is not None and not held_out(who)}
@@ -110,7 +105,6 @@ def test_recommendations_beat_the_most_popular_product(sample, owned):
     assert np.mean(gains) >= 0.03
 
 
-@pytest.mark.usefixtures("either_size")
 def test_segments_are_compact(sample):
     customers = rows_of(CleanTables(*sample).customers, "customer_id", *MEASURES)
     measures = {row[0]: row[1:] for row in customers}
@@ -128,11 +122,53 @@ def test_segments_are_compact(sample):
     assert ((points - centres[own]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
-def test_similar_examples_merge_into_their_weighted_mean(spark):
-    rows = [*[(0.1, "a")] * 3, (0.9, "a"), (-0.1, "a"), (0.1, None), (0.2, None), (1e6, "a")]
-    table = frame(spark, "x double, kind string", rows)
-    merged = weighted_examples(table, MAX_UNMERGED_EXAMPLES + 1, ["x"], 1.0, ["kind"])
-    assert_same_rows(merged, [(0.3, "a", 4), (-0.1, "a", 1), (0.15, None, 2), (1e6, "a", 1)])
+def test_segment_profiles_describe_the_assigned_segments(sample):
+    segment_of = dict(rows_of(customer_segments(*sample), "customer_id", "segment"))
+    members = defaultdict(list)
+    for who, *measures in rows_of(CleanTables(*sample).customers, "customer_id", *MEASURES):
+        members[segment_of[who]].append(measures)
+    expected = [
+        (segment, len(own), *np.nanmean(np.array(own, float), axis=0).tolist())
+        for segment, own in members.items()
+    ]
+    assert_same_rows(segment_profiles(*sample), expected)
+    assert_same_rows(segment_profiles(*sample[:2]), expected)
+
+
+def test_a_fit_that_uses_all_its_passes_says_so(sample, monkeypatch):
+    monkeypatch.setattr("bankmart.models.linear._MAX_PASSES", 1)
+    with pytest.warns(RuntimeWarning, match="limit of 1 passes"):
+        upgrade_propensity(*sample)
+
+
+def test_forecasts_beat_repeating_the_month_before(sample):
+    clean = CleanTables(*sample)
+    city = dict(rows_of(clean.customers, "customer_id", "city"))
+    holdings = rows_of(clean.holdings, "customer_id", "product_id", "acquisition_date")
+    counts = Counter(
+        (product, city[who], 12 * day.year + day.month)
+        for who, product, day in holdings
+        if day and day <= date(2025, 2, 28)
+    )
+    coming = 12 * 2025 + 3
+    cells = {(*key[:2], n) for key in counts for n in range(coming - 12, coming + 1) if n > key[2]}
+    found = {
+        (product, place, 12 * month.year + month.month): figures
+        for product, place, month, *figures in rows_of(acquisition_forecast(*sample))
+    }
+    actuals = {cell: counts[cell] if cell[2] < coming else None for cell in cells}
+    assert {cell: actual for cell, (actual, _) in found.items()} == actuals
+    assert all(0 <= forecast < math.inf for _, forecast in found.values())
+    past = [cell for cell in cells if cell[2] < coming]
+    naive = sum((counts[cell] - counts[(*cell[:2], cell[2] - 1)]) ** 2 for cell in past)
+    assert sum((counts[cell] - found[cell][1]) ** 2 for cell in past) <= 0.9 * naive
+
+
+def test_a_forecast_does_not_see_its_own_month(spark):
+    rows = [("P001", None, date(2025, 1, 1), 10), ("P001", None, date(2025, 2, 1), 1000)]
+    monthly = frame(spark, "product_id string, city string, month date, count bigint", rows)
+    result = forecast_months(monthly, date(2025, 2, 28)).select("actual", "forecast")
+    assert_same_rows(result, [(1000, 6.0), (None, 602.4)])
 
 
 def test_held_out_customers_are_not_learned_from(spark, tmp_path):
@@ -191,13 +227,30 @@ def test_removal_effects_match_walking_the_chain(spark, hostile_dir):
     assert_same_rows(channel_removal_effect(spark, hostile_dir), expected)
 
 
-@pytest.mark.parametrize("ending", [WON, LOST])
-def test_a_chain_too_large_for_a_matrix_gives_the_same_effects(spark, ending):
-    many = 10**5
-    counts = [(START, "a", 3 * many), ("a", "a", 1), ("a", "b", 2 * many), ("a", ending, many)]
-    counts += [("b", "c", many), ("b", ending, many), ("c", LOST, many)]
+def test_hundreds_of_types_and_long_journeys_match_a_direct_solution(spark, monkeypatch):
+    # Forty loops of fifteen types, which journeys go round a hundred times on average.
+    counts = []
+    for loop in range(40):
+        kinds = [f"{loop}/{n}" for n in range(15)]
+        counts += [(START, kinds[0], loop + 1), (kinds[4], WON, 1), (kinds[9], LOST, 1 + loop % 3)]
+        counts += [(kind, other, 300) for kind, other in zip(kinds, [*kinds[1:], kinds[0]])]
+    states = [START, *sorted({state for state, _, _ in counts} - {START}), WON, LOST]
+    moves = np.zeros((len(states) - 2, len(states)))
+    for state, other, count in counts:
+        moves[states.index(state), states.index(other)] = count
+    moves /= moves.sum(axis=1, keepdims=True)
+
+    def win_chance(removed):
+        passing = np.where(np.arange(len(moves)) == states.index(removed), 0, moves[:, :-2])
+        return np.linalg.solve(np.eye(len(moves)) - passing, moves[:, -2])[0]
+
+    passes, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda *given: passes.append(1) or store(*given))
     steps = frame(spark, "state string, next_state string, count bigint", counts)
-    assert_same_rows(removal_effects(steps, max_matrix_types=2), rows_of(removal_effects(steps)))
+    found = dict(rows_of(removal_effects(steps), "promotion_type", "win_chance_without"))
+    assert len(found) == 600 and len(passes) < 20
+    for kind in states[1:-2:37]:
+        assert found[kind] == pytest.approx(win_chance(kind), rel=1e-9)
 
 
 @pytest.mark.parametrize(("acquired", "effect"), [("2/1/2025", 1.0), (None, None)])

@@ -5,6 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankmart.operators.joins import lookup
+
+# Amounts are binned on a logarithmic scale, on which a bin is then 0.1% wide.
+_BINS_PER_FACTOR_E = 1000
+
 
 def count_hits(
     rows: DataFrame, by: Sequence[str], hit: Column, total: str, hits: str
@@ -51,3 +56,40 @@ def discrete_quantiles(
         (F.sum(F.col("_rows") * F.col(value)) / F.sum("_rows")).alias("mean"),
         *quantiles,
     )
+
+
+def amount_quantiles(
+    rows: DataFrame, by: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """The same exact quantiles for non-null amounts, of which a group may have very many.
+
+    A histogram of some thousand bins shows in which bin a quantile lies, and only the values of
+    that bin are then put in order. ``rows`` is read twice.
+    """
+    amount, count = F.col(value), F.col("count")
+    scaled = F.signum(amount) * F.floor(F.log1p(F.abs(amount)) * _BINS_PER_FACTOR_E)
+    binned = rows.withColumn("_bin", scaled.cast("int"))
+    before = F.sum(count).over(Window.partitionBy(*by).orderBy("_bin")) - count
+    # In hundredths of a row, how many of the bin's rows it takes to reach the quantile.
+    needed = F.col("_total") * F.col("_percent") - 100 * F.col("_before")
+    bins = (
+        binned.groupBy(*by, "_bin")
+        .count()
+        .withColumns({"_before": before, "_total": group_total("count", by)})
+        .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
+        .where((needed > 0) & (needed <= 100 * count))
+        .select(*by, "_bin", "_percent", needed.alias("_needed"))
+    )
+    values = binned.groupBy(*by, "_bin", value).count()
+    reached = F.sum(count).over(Window.partitionBy(*by, "_percent").orderBy(value))
+    quantiles = (
+        F.min(F.when(F.col("_percent") == percent, amount)).alias(name)
+        for name, percent in percents.items()
+    )
+    return (
+        lookup(values, bins, [*by, "_bin"], "inner")
+        .withColumn("_is_reached", 100 * reached >= F.col("_needed"))
+        .where("_is_reached")
+        .groupBy(*by)
+        .agg(*quantiles)
+    )

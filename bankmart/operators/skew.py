@@ -62,17 +62,19 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) ->
     """Left-join ``rows`` to a table in which the ``hot`` keys repeat as well.
 
     Such a key's output dwarfs its input, so adaptive execution sees no reason to split it. Here its
-    rows are dealt out to many tasks, each of which gets a copy of its part of the table.
+    rows are dealt out to many tasks, each of which gets a copy of its part of the table. All other
+    keys take an ordinary lookup, in which adaptive execution can still split those that are large.
     """
     if not hot:
         return lookup(rows, table, [key])
-    salts = F.when(_is_one_of(key, hot), _SALTS).otherwise(1)
+    is_hot, every_salt = _is_one_of(key, hot), F.sequence(F.lit(0), F.lit(_SALTS - 1))
     sides = (
-        rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        rows.where(is_hot).withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS))),
+        table.where(is_hot).withColumn("_salt", F.explode(every_salt)),
     )
     dealt, copies = (side.repartition(shuffle_partitions(rows), key, "_salt") for side in sides)
-    return dealt.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+    crowded = dealt.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+    return lookup(rows.where(~is_hot), table.where(~is_hot), [key]).unionByName(crowded)
 
 
 def _is_one_of(key: str, values: Sequence) -> Column:

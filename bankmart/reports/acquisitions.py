@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankmart.operators.calendar import date_spine
+from bankmart.operators.joins import lookup
 from bankmart.operators.metrics import count_hits, discrete_quantiles, group_total
+from bankmart.operators.skew import shuffle_partitions
 from bankmart.plans.clean import CleanTables
 from bankmart.settings import CREDIT_CARD, DEFAULTS, Settings
 from bankmart.sources.feeds import HOLDINGS
@@ -15,6 +17,8 @@ from bankmart.sources.tidy import tidy
 
 TRAILING_DAYS = 28
 
+_PRODUCTS_PER_SALT = 16
+
 
 def daily_series(holdings: DataFrame, today: date) -> DataFrame:
     """Each product's acquisitions on every day of the last year, with trailing and running sums."""
@@ -46,28 +50,42 @@ def daily_series(holdings: DataFrame, today: date) -> DataFrame:
     ).where(F.col("full_date") >= first_day)
 
 
-def affinities(holdings: DataFrame) -> DataFrame:
-    """Confidence and lift for each ordered pair of products that someone holds together.
+def product_pairs(owned: DataFrame) -> DataFrame:
+    """Each ordered pair of products of each distinct basket, with that basket's ``customers``.
 
-    Customers with the same set of products are counted first, so combinations are formed once per
-    distinct set and not once per customer. The product range bounds the size of a set.
+    Baskets are told apart by a 128-bit sum of their products' hashes, so none is ever gathered.
+    One customer stands for each, and the pairs of a large basket are formed in many tasks.
     """
-    baskets = materialize(
-        holdings.groupBy("customer_id")
-        .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-        .groupBy("products")
-        .agg(F.count("*").alias("customers"))
+    checksums = (F.bit_xor(F.xxhash64(F.lit(seed), "product_id")) for seed in (1, 2))
+    baskets = (
+        owned.groupBy("customer_id")
+        .agg(F.struct(*checksums).alias("basket"), F.count("*").alias("products"))
+        .groupBy("basket", F.ceil(F.col("products") / _PRODUCTS_PER_SALT).alias("salts"))
+        .agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("customers"))
+    )
+    items = materialize(lookup(owned, baskets.drop("basket"), ["customer_id"], "inner"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    sides = (
+        items.withColumn("salt", F.pmod(F.xxhash64("product_id"), "salts")),
+        items.select("customer_id", F.col("product_id").alias("other_product_id"), every_salt),
     )
-    by_product = baskets.withColumn("product_id", F.explode("products"))
-    holders = by_product.groupBy("product_id").agg(F.sum("customers").alias("holders"))
+    keys = ["customer_id", "salt"]
+    dealt, copies = (side.repartition(shuffle_partitions(items), *keys) for side in sides)
+    pairs = dealt.join(copies.hint("merge"), keys)
+    return pairs.where(F.col("product_id") != F.col("other_product_id"))
+
+
+def affinities(holdings: DataFrame) -> DataFrame:
+    """Confidence and lift for each ordered pair of products that someone holds together."""
+    owned = materialize(holdings.select("customer_id", "product_id"))
+    holders = owned.groupBy("product_id").agg(F.count("*").alias("holders"))
     together = (
-        by_product.withColumn("other_product_id", F.explode("products"))
-        .where(F.col("product_id") != F.col("other_product_id"))
+        product_pairs(owned)
         .groupBy("product_id", "other_product_id")
         .agg(F.sum("customers").alias("both_holders"))
     )
     confidence = F.col("both_holders") / F.col("holders")
-    other_share = F.col("other_holders") / baskets.agg(F.sum("customers")).scalar()
+    other_share = F.col("other_holders") / owned.agg(F.count_distinct("customer_id")).scalar()
     return (
         together.join(holders, "product_id")
         .join(holders.toDF("other_product_id", "other_holders"), "other_product_id")

@@ -114,17 +114,28 @@ def reminder_response(
 ) -> DataFrame:
     """Show how often a campaign's first, second, ... message wins a customer's first click.
 
-    Messages sent after the customer had already clicked that campaign count as ``needless``.
+    A message is a customer's contacts of one campaign and day. The one with the earliest click
+    wins, and the earlier one on ties. Messages sent after that click are ``needless``. A click that
+    is undated, or dated before its message, counts as made on receipt.
     """
-    series = Window.partitionBy("customer_id", "campaign_id").orderBy("sent_date")
-    clicks_before = F.count_if("is_clicked").over(series) - F.col("is_clicked").cast("int")
-    numbered = distinct_messages(CONTACTS.read(spark, data_dir), settings).withColumns(
-        {"message_no": F.row_number().over(series), "is_needless": clicks_before > 0}
+    series, sent = Window.partitionBy("customer_id", "campaign_id"), F.col("sent_time")
+    keys, details = ["customer_id", "campaign_id", "sent_time"], ["click_status", "click_time"]
+    messages = (
+        tidy(CONTACTS.read(spark, data_dir), settings, keys, details)
+        .groupBy("customer_id", "campaign_id", sent.cast("date").alias("sent_date"))
+        .agg(
+            F.min(sent).alias("sent_time"),
+            F.min(F.when(is_click(), F.greatest(sent, "click_time"))).alias("click_time"),
+        )
+    )
+    click = F.when(F.isnotnull("click_time"), F.struct("click_time", "sent_time"))
+    numbered = messages.withColumns(
+        {"message_no": F.row_number().over(series.orderBy(sent)), "won": F.min(click).over(series)}
     )
     counts = numbered.groupBy("message_no").agg(
         F.count("*").alias("messages"),
-        F.count_if("is_needless").alias("needless"),
-        F.count_if(F.col("is_clicked") & ~F.col("is_needless")).alias("first_clicks"),
+        F.count_if(sent > F.col("won.click_time")).alias("needless"),
+        F.count_if(sent == F.col("won.sent_time")).alias("first_clicks"),
     )
     useful = F.col("messages") - F.col("needless")
     return counts.withColumn("first_click_rate", F.try_divide("first_clicks", useful))
@@ -135,10 +146,10 @@ def send_time_response(
 ) -> DataFrame:
     """Give the click rate by weekday (0 is Sunday) and hour of sending, to time future sends.
 
-    Contacts whose date carries no time of day have a null hour.
+    Contacts whose date carries no time of day have a null hour. Identical rows count once.
     """
     sent = select_once(
-        CONTACTS.read(spark, data_dir),
+        CONTACTS.read(spark, data_dir).distinct(),
         tidy_column("sent_time", settings),
         tidy_column("click_status", settings),
         F.col("sent_date").contains(":").alias("has_time"),

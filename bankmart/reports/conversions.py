@@ -1,8 +1,9 @@
 """From clicks to acquisitions: which campaigns sell, and at what cost."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bankmart.operators.joins import lookup
 from bankmart.operators.ranking import keep_first
 from bankmart.operators.timelines import as_of_join
 from bankmart.plans.clean import CleanTables
@@ -39,20 +40,36 @@ def attribute_to_last_click(
     )
 
 
+def clicks_before(holdings: DataFrame, clicks: DataFrame, within_days: int) -> DataFrame:
+    """Each holding with each click of its customer on the same day or in the days before.
+
+    Time is cut into periods as long as that window. A holding only meets the clicks of its own
+    period and the one before, so a busy customer is spread over many tasks.
+    """
+
+    def period(day: str) -> Column:
+        return F.floor(F.unix_date(day) / (within_days + 1))
+
+    own = period("acquisition_date")
+    candidates = holdings.withColumn("period", F.explode(F.array(own - 1, own)))
+    dated = clicks.withColumn("period", period("click_date"))
+    return lookup(candidates, dated, ["customer_id", "period"], "inner").where(
+        F.datediff("acquisition_date", "click_date").between(0, within_days)
+    )
+
+
 def share_credit(
     holdings: DataFrame, raw_contacts: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per campaign, the acquisitions it ``assisted``, and its share of them under four rules.
 
     Each rule hands out one credit per acquisition among the campaigns clicked shortly before it;
-    campaigns clicked on the same day tie. A click meets at most one holding per product.
+    campaigns clicked on the same day tie.
     """
     clicks = tidy_clicks(raw_contacts, settings, ["customer_id", "campaign_id", "click_date"])
     wait = F.datediff("acquisition_date", "click_date")
     touches = (
-        clicks.distinct()
-        .join(holdings, "customer_id")
-        .where(wait.between(0, settings.response_days))
+        clicks_before(holdings, clicks.distinct(), settings.response_days)
         .groupBy("customer_id", "product_id", "campaign_id")
         .agg(F.min(wait).alias("shortest"), F.max(wait).alias("longest"))
     )

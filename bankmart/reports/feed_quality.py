@@ -14,6 +14,7 @@ from bankmart.sources.feeds import (
     HOLDING_UPDATES,
     HOLDINGS,
     PROFILE_ATTRIBUTES,
+    Feed,
 )
 from bankmart.sources.storage import materialize
 from bankmart.sources.tidy import is_blank, is_click, tidy, tidy_value
@@ -84,9 +85,17 @@ def feed_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
     ``drift`` is the share of delivered rows that would need another value for the two mixes to be
     equal, from 0 to 1. Null counts as a value, so a column that turns to junk shows up as well.
+    A record that was delivered twice counts once.
     """
+
+    def records(feed: Feed, columns: list[str]) -> DataFrame:
+        raw = feed.read(spark, data_dir)
+        if "update_id" in feed.columns:
+            raw = raw.select("update_id", *columns).distinct()
+        return tidy(raw, settings, optional=columns)
+
     cells = stack(
-        tidy(feed.read(spark, data_dir), settings, optional=columns)
+        records(feed, columns)
         .unpivot([], columns, "column_name", "value")
         .withColumns({"table_name": F.lit(extract.name), "is_later": F.lit(feed is later)})
         for extract, later, columns in _WATCHED_FOR_DRIFT

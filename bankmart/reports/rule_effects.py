@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.functions.numbers import WIDE_MONEY, count_true
+from bankmart.functions.text import null_if_token
 from bankmart.operators.audit import stack
 from bankmart.operators.imputation import fill_with_mode, fill_within_group
 from bankmart.plans.clean import CleanTables
@@ -19,6 +20,7 @@ from bankmart.plans.silver import (
 )
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.feeds import CONTACTS, HOLDINGS, PROFILE_ATTRIBUTES
+from bankmart.sources.storage import materialize
 from bankmart.sources.tidy import tidy_amount, tidy_column, tidy_date
 
 
@@ -30,10 +32,6 @@ def _count_texts(cells: DataFrame) -> DataFrame:
     return cells.groupBy("raw_text").agg(F.count("*").alias("cell_count"))
 
 
-def _profile_gaps() -> Column:
-    return count_true(map(F.isnull, PROFILE_ATTRIBUTES))
-
-
 def parse_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how each date text is read in silver holdings, silver contacts and the clean layer."""
     in_holdings = _cells(HOLDINGS.read(spark, data_dir), ["acquisition_date", "dob", "join_date"])
@@ -71,10 +69,11 @@ def fill_missing_attributes(
 ) -> DataFrame:
     """Fill every raw holding's profile from the customer's other rows, then the usual channel."""
     columns = ["customer_id", "product_id", *PROFILE_ATTRIBUTES]
-    gaps = _profile_gaps()
+    gaps = count_true(map(F.isnull, PROFILE_ATTRIBUTES))
     return (
         HOLDINGS.read(spark, data_dir)
         .select(*(tidy_column(name, settings) for name in columns))
+        .transform(materialize)
         .withColumn("gaps_before", gaps)
         .transform(fill_within_group, "customer_id", PROFILE_ATTRIBUTES)
         .transform(fill_with_mode, "preferred_channel")
@@ -85,12 +84,13 @@ def fill_missing_attributes(
 def silver_step_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count the holdings, missing ids and profile gaps that remain after each silver step."""
+    """Count the holdings, missing ids and null or junk profile cells after each silver step."""
     rows, counts = HOLDINGS.read(spark, data_dir), []
+    cells = (null_if_token(F.trim(name), settings.junk) for name in PROFILE_ATTRIBUTES)
     remaining = (
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("customer_id")).alias("missing_ids"),
-        F.zeroifnull(F.sum(_profile_gaps())).alias("profile_gaps"),
+        F.zeroifnull(F.sum(count_true(map(F.isnull, cells)))).alias("profile_gaps"),
     )
     for number, (name, step) in enumerate(holding_steps(settings).items(), start=1):
         rows = step(rows)

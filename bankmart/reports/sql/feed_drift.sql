@@ -1,10 +1,10 @@
 WITH cells AS (
     SELECT 'customer_products' AS table_name, column_name, cell, update_id
-    FROM (FROM {{tidy_holdings}} UNION ALL BY NAME FROM {{tidy_holding_updates}})
+    FROM (FROM {{tidy_holdings}} UNION ALL BY NAME SELECT DISTINCT * FROM {{tidy_holding_updates}})
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (product_id, preferred_channel, city, marital_status))
     UNION ALL
     SELECT 'campaign_interactions', column_name, cell, update_id
-    FROM (FROM {{tidy_contacts}} UNION ALL BY NAME FROM {{tidy_contact_updates}})
+    FROM (FROM {{tidy_contacts}} UNION ALL BY NAME SELECT DISTINCT * FROM {{tidy_contact_updates}})
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (promotion_type, click_status))
 ), counts AS (
     SELECT

@@ -4,6 +4,6 @@ SELECT
     count(*) AS contacts,
     count(*) FILTER (click_status = 'yes') AS clicked,
     clicked / contacts AS click_rate
-FROM {{tidy_contacts}}
+FROM {{tidy_contact_rows(SELECT DISTINCT * FROM campaign_interactions)}}
 WHERE sent_time IS NOT NULL
 GROUP BY day_of_week, sent_hour

@@ -11,8 +11,12 @@ SELECT
     step,
     count(remaining.step_no) AS row_count,
     row_count - count(customer_id) AS missing_ids,
-    5 * row_count - count(customer_name) - count(preferred_channel) - count(city) - count(gender)
-        - count(marital_status) AS profile_gaps
+    5 * row_count
+        - count({{without_junk(trim(customer_name, ' '))}})
+        - count({{without_junk(trim(preferred_channel, ' '))}})
+        - count({{without_junk(trim(city, ' '))}})
+        - count({{without_junk(trim(gender, ' '))}})
+        - count({{without_junk(trim(marital_status, ' '))}}) AS profile_gaps
 FROM (VALUES
     (1, 'deduplicate'), (2, 'convert'), (3, 'check_products'), (4, 'identify_customers'),
     (5, 'fill_profiles'), (6, 'check_amounts'), (7, 'label_products')

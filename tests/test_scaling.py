@@ -17,6 +17,9 @@ from bankmart.operators.joins import lookup
 from bankmart.operators.ranking import keep_first
 from bankmart.operators.skew import hot_keys, salted_lookup
 from bankmart.plans.clean import CleanTables
+from bankmart.reports.acquisitions import product_pairs
+from bankmart.reports.conversions import clicks_before
+from bankmart.sources import storage
 from tests.compare import assert_same_rows, rows_of
 
 LAZY_JOBS = [
@@ -118,6 +121,43 @@ def test_a_key_that_repeats_on_both_sides_is_joined_in_many_tasks(spark):
     assert max(Counter(row[3] for row in placed).values()) < len(placed) / 4
 
 
+def test_salting_one_key_leaves_another_to_be_split(skewed, plan):
+    lowest = skewed.groupBy("key").agg(F.min("value").alias("lowest"))
+    result = salted_lookup(skewed, lowest, "key", [7])
+    assert len(result.collect()) == 60_000
+    assert "skew=true" in plan(result)
+
+
+def rows_per_task(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_the_pairs_of_a_huge_basket_are_formed_in_many_tasks(spark):
+    owned = spark.range(6000).selectExpr("if(id < 2000, 0, id) customer_id", "id product_id")
+    sizes = rows_per_task(product_pairs(owned))
+    assert sum(sizes) == 2000 * 1999 and max(sizes) < sum(sizes) / 4
+
+
+def test_a_busy_customers_clicks_meet_their_holdings_in_many_tasks(spark, skewed):
+    rows = spark.range(9000).selectExpr(
+        "if(id < 3000, 0, id) customer_id", "date_add('2023-01-01', int(id % 750)) day"
+    )
+    holdings, clicks = (rows.toDF("customer_id", day) for day in ("acquisition_date", "click_date"))
+    sizes = rows_per_task(clicks_before(holdings, clicks, 30))
+    assert sum(sizes) == 6000 + 4 * 4 * sum(750 - wait for wait in range(31))
+    assert max(sizes) < sum(sizes) / 3
+
+
+@pytest.mark.parametrize("name", ["silver_build", "fill_missing_attributes"])
+def test_each_raw_feed_is_parsed_once(spark, sample_dir, set_conf, plan, monkeypatch, name):
+    set_conf({"spark.sql.maxMetadataStringLength": 1000})
+    plans, writer = [], storage.replacing_writer
+    monkeypatch.setattr(storage, "replacing_writer", lambda new: plans.append(new) or writer(new))
+    plans.append(find_jobs()[name](spark, sample_dir))
+    scan_with_columns = rf"FileScan parquet \[\w.*{re.escape(sample_dir)}/(\w+)"
+    assert set(Counter(re.findall(scan_with_columns, "".join(map(plan, plans)))).values()) == {1}
+
+
 def test_recovery_splits_a_hot_match(skewed, plan):
     result = recover_key(skewed, "value", ["key"])
     assert len(result.collect()) == 60_000

@@ -292,18 +292,19 @@ def silver_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """Rebuild all of silver, and report each table's rows before, during and after cleaning."""
     silver = SilverTables(spark, data_dir, settings)
     stored = silver.rebuild_all()
-
-    def count(rows: DataFrame) -> Column:
-        return rows.agg(F.count("*")).scalar()
-
-    return stack(
-        stored[feed.name]
-        .agg(F.count("*").alias("silver_rows"))
-        .select(
-            F.lit(feed.name).alias("table_name"),
-            count(feed.read(spark, data_dir)).alias("bronze_rows"),
-            count(silver.deduplicated(feed.name)).alias("deduplicated_rows"),
-            "silver_rows",
-        )
-        for feed in BASE_FEEDS
+    stages = {
+        "bronze_rows": {feed.name: feed.read(spark, data_dir) for feed in BASE_FEEDS},
+        "deduplicated_rows": {table: silver.deduplicated(table) for table in stored},
+        "silver_rows": stored,
+    }
+    tagged = stack(
+        rows.select(F.lit(table).alias("table_name"), F.lit(stage).alias("stage"))
+        for stage, tables in stages.items()
+        for table, rows in tables.items()
+    )
+    every_table = spark.tvf.explode(F.lit(list(stored))).toDF("table_name")
+    return (
+        tagged.unionByName(every_table, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(*(F.count_if(F.col("stage") == stage).alias(stage) for stage in stages))
     )

@@ -16,8 +16,12 @@ _TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, the collector that favours throughput suits batch jobs. Clusters choose their own.
+_LOCAL_TUNING = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m"}
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out to use what ``spark-submit`` was given."""
-    builder = SparkSession.builder.appName("bankmart").config(map={**_TUNING, **(conf or {})})
+    tuning = _TUNING | (_LOCAL_TUNING if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("bankmart").config(map={**tuning, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()

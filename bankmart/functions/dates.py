@@ -79,3 +79,8 @@ def completed_years(since: Column, today: date) -> Column:
 def calendar_months_between(start: Column, end: Column) -> Column:
     """How many month boundaries lie between two days."""
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+
+
+def period_of(day: str, within_days: int) -> Column:
+    """The number of a day's period. Days at most ``within_days`` later are in it or in the next."""
+    return F.floor(F.unix_date(day) / (within_days + 1))

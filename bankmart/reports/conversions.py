@@ -1,8 +1,9 @@
 """From clicks to acquisitions: which campaigns sell, and at what cost."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bankmart.functions.dates import period_of
 from bankmart.operators.joins import lookup
 from bankmart.operators.ranking import keep_first
 from bankmart.operators.timelines import as_of_join
@@ -46,13 +47,9 @@ def clicks_before(holdings: DataFrame, clicks: DataFrame, within_days: int) -> D
     Time is cut into periods as long as that window. A holding only meets the clicks of its own
     period and the one before, so a busy customer is spread over many tasks.
     """
-
-    def period(day: str) -> Column:
-        return F.floor(F.unix_date(day) / (within_days + 1))
-
-    own = period("acquisition_date")
+    own = period_of("acquisition_date", within_days)
     candidates = holdings.withColumn("period", F.explode(F.array(own - 1, own)))
-    dated = clicks.withColumn("period", period("click_date"))
+    dated = clicks.withColumn("period", period_of("click_date", within_days))
     return lookup(candidates, dated, ["customer_id", "period"], "inner").where(
         F.datediff("acquisition_date", "click_date").between(0, within_days)
     )

@@ -67,6 +67,8 @@ CONTACTS = Feed(
 )
 BASE_FEEDS = (HOLDINGS, CAMPAIGNS, CONTACTS)
 
+HOLDOUTS = Feed("campaign_holdouts", _text("customer_id", "campaign_id", "planned_date"))
+
 HOLDING_UPDATES = Feed("holding_updates", _delivered(HOLDINGS))
 CONTACT_UPDATES = Feed("contact_updates", _delivered(CONTACTS))
 
@@ -79,7 +81,7 @@ UPLOAD_ARCHIVE = Feed(
     .add("uploaded_at", TimestampNTZType())
     .add("line_text", StringType()),
 )
-ALL_FEEDS = (*BASE_FEEDS, HOLDING_UPDATES, CONTACT_UPDATES, UPLOAD_ARCHIVE)
+ALL_FEEDS = (*BASE_FEEDS, HOLDOUTS, HOLDING_UPDATES, CONTACT_UPDATES, UPLOAD_ARCHIVE)
 
 # The text attributes that describe a customer and are repeated on each of their holdings.
 PROFILE_ATTRIBUTES = ("customer_name", "preferred_channel", "city", "gender", "marital_status")

@@ -117,7 +117,7 @@ _READERS = {
     **dict.fromkeys(["preferred_channel", "city", "marital_status"], _label),
     **dict.fromkeys(["promotion_type", "click_status"], _label),
     **dict.fromkeys(["acquisition_date", "dob", "join_date"], _day),
-    **dict.fromkeys(["launch_date", "sent_date", "click_date"], _day),
+    **dict.fromkeys(["launch_date", "sent_date", "click_date", "planned_date"], _day),
     **dict.fromkeys(["total_account_balance", "total_liabilities", "income", "budget"], _amount),
     **dict.fromkeys(["update_id", "delivered_at"], _typed),
 }

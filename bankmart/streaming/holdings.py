@@ -1,8 +1,11 @@
 """Live tables over the holdings feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.functions.dates import period_of
 from bankmart.functions.numbers import count_true
 from bankmart.plans.clean import holds
 from bankmart.settings import BASIC_SAVER, DEFAULTS, PREMIUM_SAVER, Settings
@@ -66,10 +69,7 @@ def live_click_conversions(
     customer and period. So a click only meets the acquisitions of its own period and the next,
     and a busy customer is spread over many tasks.
     """
-
-    def period(day: str) -> Column:
-        return F.floor(F.unix_date(day) / (settings.response_days + 1))
-
+    period = partial(period_of, within_days=settings.response_days)
     click = ["customer_id", "campaign_id", "click_date"]
     acquisition = ["customer_id", "product_id", "acquisition_date"]
     clicks = without_copies(tidy_clicks(contact_updates, settings, click))

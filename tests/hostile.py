@@ -60,6 +60,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             *upload("campaign_interactions", "header_only.csv", "a,b"),
             *upload("another feed", "ignored.csv", "a,b", '"cut off'),
         ],
+        "campaign_holdouts": draw.rows(draw.holdout, 300),
     }
 
 
@@ -106,6 +107,9 @@ class _Draw(random.Random):
             click_date=self.cell(_DATES),
         )
 
+    def holdout(self) -> dict:
+        return contact(self.cell(_CUSTOMERS), self.cell(_CAMPAIGNS), planned_date=self.cell(_DATES))
+
     def rows(self, make, count: int) -> list[dict]:
         return self._with_copies([make() for _ in range(count)])
 

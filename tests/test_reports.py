@@ -59,6 +59,11 @@ FEEDS = {
         message(9, "A", "App", "1/1/2025", "YES"),
         message(None, "A", "App", "1/1/2025", "NO"),
     ],
+    "campaign_holdouts": [
+        *[contact(3, "A", planned_date="15/11/2024")] * 2,
+        contact(3, "A", planned_date="14/11/2024"),
+        contact(3, "A", planned_date="1/3/2025"),
+    ],
     "contact_updates": [
         *[delivery(1, 0, message(1, "A", "App", "27/2/2025"))] * 2,
         delivery(2, 5, message(None, "A", "Push", "27/2/2025", "YES", "28/2/2025")),
@@ -99,6 +104,11 @@ WHOLE_RESULTS = {
         *[(None, "under 30", 1, 1, 0, 1.0), (None, "30 to 44", 2, 1, 0, 0.5)],
         (None, "unknown", 2, 0, 2, 0.0),
     ],
+    "holdout_lift": [
+        ("A", 3, 1, 2, 1, 1 / 3 - 1 / 2, (2 / 27 + 1 / 8) ** 0.5),
+        ("B", 1, 1, 0, 0, None, None),
+        ("CC2025", 1, 1, 0, 0, None, None),
+    ],
     "split_customers": [(C1, 2, Decimal("30.50"), 5, False)],
     "reuploaded_lines": [("campaigns", "a.csv", 3, 0), ("campaigns", "b.csv", 3, 1)],
     "acquisition_trend": [

@@ -1,8 +1,8 @@
 """Next month's acquisitions per product and city, forecast from the top down.
 
 A city's monthly count is mostly noise, while a product's total is not. So the total is forecast by
-exponential smoothing that follows the latest months, and is shared out among the cities by their
-much longer history.
+Brown's double exponential smoothing, which follows the level and trend of the latest months, and is
+shared out among the cities by their much longer history.
 """
 
 from datetime import date
@@ -29,9 +29,11 @@ def forecast_months(monthly: DataFrame, today: date) -> DataFrame:
     targets = F.array(*(F.add_months(next_month, -back) for back in range(BACKTEST_MONTHS + 1)))
     count, age = F.col("count"), F.months_between("month_start", "month")
 
-    def smoothed(memory: float) -> Column:
-        return F.sum(F.when(age > 0, count * (1 - memory) * F.pow(memory, age - 1)))
+    def smoothed(value: Column, memory: float) -> Column:
+        return F.sum(F.when(age > 0, value * (1 - memory) * F.pow(memory, age - 1)))
 
+    once = smoothed(count, _LEVEL_MEMORY)
+    twice = smoothed(count * age * (1 - _LEVEL_MEMORY), _LEVEL_MEMORY)
     product = ["product_id", "month_start"]
     share = F.try_divide("weight", group_total("weight", product))
     return (
@@ -39,14 +41,14 @@ def forecast_months(monthly: DataFrame, today: date) -> DataFrame:
         .groupBy("product_id", "city", "month_start")
         .agg(
             F.sum(F.when(age == 0, count).otherwise(0)).alias("actual"),
-            smoothed(_LEVEL_MEMORY).alias("level"),
-            smoothed(_SHARE_MEMORY).alias("weight"),
+            (once + (once - twice) / _LEVEL_MEMORY).alias("level"),
+            smoothed(count, _SHARE_MEMORY).alias("weight"),
         )
         .where(F.isnotnull("weight"))
         .withColumns(
             {
                 "actual": F.when(F.col("month_start") < next_month, F.col("actual")),
-                "forecast": F.zeroifnull(group_total("level", product) * share),
+                "forecast": F.greatest(group_total("level", product) * share, F.lit(0.0)),
             }
         )
         .drop("level", "weight")

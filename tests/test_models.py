@@ -168,7 +168,7 @@ def test_a_forecast_does_not_see_its_own_month(spark):
     rows = [("P001", None, date(2025, 1, 1), 10), ("P001", None, date(2025, 2, 1), 1000)]
     monthly = frame(spark, "product_id string, city string, month date, count bigint", rows)
     result = forecast_months(monthly, date(2025, 2, 28)).select("actual", "forecast")
-    assert_same_rows(result, [(1000, 6.0), (None, 602.4)])
+    assert_same_rows(result, [(1000, 12.0), (None, 1201.2)])
 
 
 def test_held_out_customers_are_not_learned_from(spark, tmp_path):

@@ -7,13 +7,18 @@
 3. A bucket's LCP array shows which windows an earlier document has. Their spans are joined back to
    the texts and cut out.
 
+The runs are a few times larger than the texts, and every level shuffles them again. So the sort
+goes over the texts in several passes, each for its share of the suffixes, and each frees its
+shuffle files before the next starts. The disk in use thus stays in proportion to the texts.
+
 See Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022), and Bingmann,
 Sanders and Schimek, "Communication-Efficient String Sorting" (2020).
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -62,6 +67,7 @@ def remove_repeated_passages(
     anchor_bytes: int = 16,
     bucket_suffixes: int = 1 << 18,
     max_fan_out: int = 512,
+    passes_per_level: int = 2,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -72,16 +78,17 @@ def remove_repeated_passages(
     cross documents, and don't count within one document.
 
     A null text is empty. Rows with the same id take nothing from each other, and a null id comes
-    after all others. No rows give no rows. The result does not depend on the three sizes below.
+    after all others. No rows give no rows. The result does not depend on the four numbers below.
 
     Args:
         anchor_bytes: How many leading bytes decide a suffix's bucket. More mean more suffixes, but
             fewer phrases that are frequent enough to need spreading.
         bucket_suffixes: About how many suffixes a task sorts or merges at a time.
         max_fan_out: Into how many runs they are dealt at most.
+        passes_per_level: Twice as many need half the disk, but read the texts twice as often.
     """
-    if bucket_suffixes < 1 or not 2 <= max_fan_out <= 1 << 16:
-        raise ValueError("bucket_suffixes must be positive, and max_fan_out from 2 to 65536")
+    if min(bucket_suffixes, passes_per_level) < 1 or not 2 <= max_fan_out <= 1 << 16:
+        raise ValueError("suffixes and passes must be positive, and max_fan_out from 2 to 65536")
     scheme = SuffixScheme(min_bytes, anchor_bytes)
     prefer_small_batches(docs.sparkSession)
     doc_id = F.coalesce(named(id_col).cast("long"), F.lit(_LAST_ID)).alias("doc_id")
@@ -94,10 +101,12 @@ def remove_repeated_passages(
 
     suffixes = total_bytes * 2 / (scheme.reach + 2)
     hot = docs.sparkSession.sparkContext.broadcast(hot_anchors(texts, scheme, bucket_suffixes))
-    network = MergeNetwork.of(math.ceil(suffixes / bucket_suffixes), max_fan_out)
-    sorter = _SuffixSort(scheme, network, bucket_suffixes, hot)
+    passes, network = plan_passes(suffixes / bucket_suffixes, max_fan_out, passes_per_level)
+    shares = (replace(scheme, shares=passes, share=share) for share in range(passes))
+    sorters = (_SuffixSort(share, network, bucket_suffixes, hot) for share in shares)
     with Scratch(docs.sparkSession) as scratch:
-        spans = scratch.keep(scratch.store(_repeated_spans(texts, sorter)))
+        per_pass = [scratch.store(_repeated_spans(texts, sorter)) for sorter in sorters]
+        spans = reduce(DataFrame.union, map(scratch.keep, per_pass))
 
     key, found = unused_name("text_key", docs), unused_name("found", docs)
     # A text's spans come from all buckets, so there is nothing to gather before the shuffle.
@@ -164,6 +173,12 @@ class MergeNetwork:
         return node + (digit - self.digit(node, level)) * self.fan_out**level
 
 
+def plan_passes(buckets: float, max_fan_out: int, per_level: int) -> tuple[int, MergeNetwork]:
+    """The number of passes that share these buckets, and the network of each pass."""
+    passes = per_level * MergeNetwork.of(math.ceil(buckets / per_level), max_fan_out).levels
+    return passes, MergeNetwork.of(math.ceil(buckets / passes), max_fan_out)
+
+
 @dataclass(frozen=True)
 class _SuffixSort:
     """The sort's tasks. Nodes send each other runs, and pass on the spans found so far."""

@@ -15,7 +15,7 @@ import numpy as np
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from bankmart.llm.arrays import Texts, offsets_of, owners, ranges, run_starts
+from bankmart.llm.arrays import Texts, offsets_of, owners, ranges, run_starts, scramble
 from bankmart.llm.string_merge import (
     as_keys,
     beyond_prefixes,
@@ -60,10 +60,15 @@ class SuffixScheme:
 
     A suffix's string is the bytes ahead of its anchor, then those behind it in reverse, each part
     padded to its greatest length, and then the three bytes that describe it.
+
+    Anchors are dealt into ``shares`` by their hash, and only those of one ``share`` give suffixes.
+    Equal windows have the same anchor, so each share can be sorted without the others.
     """
 
     window: int
     anchor: int
+    shares: int = 1
+    share: int = 0
 
     def __post_init__(self):
         if not 8 <= self.anchor < self.window <= 128:
@@ -214,7 +219,9 @@ class SuffixScheme:
         first = np.flatnonzero(is_first)
         text_end = texts.offsets[np.searchsorted(texts.offsets, first + low, side="right")] - low
         last = np.minimum(np.append(first[1:], len(anchor_of)) - 1, text_end - self.window)
-        first, last = first[first <= last], last[first <= last]
+        # The complement keeps an anchor's share independent of its bucket.
+        is_due = (first <= last) & (scramble(~hashes[anchor_of[first]]) % self.shares == self.share)
+        first, last = first[is_due], last[is_due]
         anchors = anchor_of[first].astype(np.int64)
         is_hot = hot.searchsorted(hashes[anchors], "right") > hot.searchsorted(hashes[anchors])
         singles = ranges(first[is_hot], (last - first + 1)[is_hot])

@@ -11,7 +11,12 @@ import pytest
 from bankmart.llm import string_merge
 from bankmart.llm.arrays import Texts, offsets_of
 from bankmart.llm.queries import substring_dedup
-from bankmart.llm.substring_dedup import MergeNetwork, hot_anchors, remove_repeated_passages
+from bankmart.llm.substring_dedup import (
+    MergeNetwork,
+    hot_anchors,
+    plan_passes,
+    remove_repeated_passages,
+)
 from bankmart.llm.suffix_runs import Suffixes, SuffixScheme
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, sample_documents, write_documents
 
@@ -116,5 +121,23 @@ def test_levels_grow_with_the_logarithm_of_the_buckets():
     assert [(one.fan_out, one.levels) for one in networks] == [(1, 1), (512, 1), (23, 2), (272, 3)]
 
 
+@pytest.mark.parametrize("buckets", [0, 1, 1024, 1025, 6400, 20_000_000])
+def test_a_pass_never_shuffles_more_than_half_the_runs(buckets):
+    passes, network = plan_passes(buckets, 512, 2)
+    assert passes * network.size >= buckets and network.levels / passes <= 0.5
+
+
+def test_the_shares_divide_the_suffixes_evenly():
+    texts, ids = Texts.of(pa.array([prose(n, 3000) for n in range(10)])), np.arange(10)
+
+    def places(*share):
+        parts = SuffixScheme(50, 16, *share).extract(texts, ids, ids, np.empty(0, np.uint64))
+        return Suffixes.concatenate(list(parts)).places.tolist()
+
+    whole, shares = places(), [places(4, share) for share in range(4)]
+    assert sorted(place for share in shares for place in share) == sorted(whole)
+    assert list(map(len, shares)) == pytest.approx([len(whole) / 4] * 4, rel=0.1)
+
+
 def test_no_rows(spark, tmp_path):
     assert substring_dedup(spark, write_documents(tmp_path, [])).collect() == []

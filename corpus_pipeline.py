@@ -15,13 +15,15 @@ from bankmart.llm.columns import named, word_count
 from bankmart.llm.exact_dedup import drop_exact_duplicates
 from bankmart.llm.language import identify_languages, train_language_model
 from bankmart.llm.mixing import cyclic_weights, mix_sources, repeat_copies
-from bankmart.llm.near_dedup import drop_near_duplicates
+from bankmart.llm.near_dedup import Similarity, drop_near_duplicates
 from bankmart.session import get_session
 from bankmart.sources.storage import Scratch
 
 # The posterior probability from which a document's language counts as identified.
 MIN_LANGUAGE_SCORE = 0.65
 
+NEAR_COPIES = Similarity(shingle_words=5, min_percent=80)
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is unclear, and those that are null or have no letter.
@@ -43,7 +45,7 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near duplicates, keep the smallest id. Texts without words all stay."""
-    return drop_near_duplicates(docs, queries.NEAR_DUPLICATES)
+    return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_TEXTS, prose, write_documents
+from tests.llm.corpora import ODD_TEXTS, documents, prose, write_documents
 
 CLEAN = [(n, prose(n, 100), "xx", ("a", "b", None)[n % 3]) for n in range(90)]
 KEPT = [
@@ -61,5 +61,17 @@ def test_the_mix_repeats_small_sources_and_all_of_it_is_encoded(outputs):
     assert all(row.n_tokens == len(row.ids) > 100 for row in encoded)
 
 
+def test_near_copies_are_judged_by_five_word_shingles(spark, tmp_path):
+    # One changed word leaves 40 of 50 shingles in common in 49 words, and 39 of 49 in 48 words.
+    texts = [
+        " ".join(f"{mark}{n}" if n != changed else "changed" for n in range(length))
+        for mark, length in (("a", 49), ("b", 48))
+        for changed in (None, 20)
+    ]
+    docs = documents(spark, tmp_path, enumerate(texts))
+    kept = corpus_pipeline.keep_one_near_copy(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
+
+
 def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []

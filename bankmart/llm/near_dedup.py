@@ -145,7 +145,7 @@ class _Linker:
         found = lookup(texts, wanted, ["row_key"], "inner").select("node", "text")
         texts = self._store(found.dropDuplicates(["node"]))
 
-        links = self._store(self._verify(_blocks_with_leader(members), texts))
+        links = self._store(self._verify(blocks_with_leader(members), texts))
         roots = connected_components(links, "one", "other")
         crowd = self._store(_unsettled(_label(members.where(F.col("blocks") > 1), roots)))
         if crowd.isEmpty():
@@ -239,12 +239,16 @@ def _table_keys(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _blocks_with_leader(members: DataFrame) -> DataFrame:
-    """Seat each member in one tile of its group, and the leader in all of them."""
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own = F.array(F.pmod(F.xxhash64("leader", "node"), "blocks"))
-    tiles = F.when(F.col("node") == F.col("leader"), everywhere).otherwise(own)
-    return members.withColumn("tile", F.explode(tiles))
+def blocks_with_leader(members: DataFrame) -> DataFrame:
+    """Seat each member in one tile of its group, and the leader in every tile that has a member.
+
+    The leader's seats come from the tiles and not from its own row. So in a huge group they start
+    out in many tasks, and the join that copies the leader's text to them can be split.
+    """
+    leader, tile = F.col("leader"), F.pmod(F.xxhash64("leader", "node"), "blocks").alias("tile")
+    seats = members.where(F.col("node") != leader).select(leader, tile, "node", "label")
+    tiles = seats.select("leader", "tile").distinct()
+    return seats.unionByName(tiles.withColumns({"node": leader, "label": leader}))
 
 
 def _unsettled(members: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from bankmart.llm.minhash import Banding, ShingleSets
-from bankmart.llm.near_dedup import Similarity, find_near_duplicates
+from bankmart.llm.near_dedup import Similarity, blocks_with_leader, find_near_duplicates
 from bankmart.llm.queries import near_duplicates
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, sample_documents, write_documents
 
@@ -64,6 +65,15 @@ def test_crowded_groups_lose_no_link(spark, tmp_path):
     assert bag(found.collect()) == brute_force(rows, 5)
 
 
+def test_a_huge_group_has_its_leader_seated_by_many_tasks(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    members = spark.range(20_000).selectExpr("0L leader", "id node", "id label", "400L blocks")
+    seats = blocks_with_leader(members).withColumn("task", F.spark_partition_id()).toPandas()
+    own, others = seats[seats.node == 0], seats[seats.node != 0]
+    assert sorted(others.node) == list(range(1, 20_000))
+    assert sorted(own.tile) == sorted(set(others.tile)) and own.task.value_counts().max() < 100
+
+
 def test_collections_agree_as_often_as_theory_says():
     words = [[f"w{pair}x{n}" for n in range(100)] for pair in range(1500)]
     texts = pa.array([" ".join(part) for own in words for part in (own[:90], own[10:])])

@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 
 _TUNING = {
     "spark.ui.enabled": "false",
-    # Raw text compresses well and is costly to parse, so even a small file is worth splitting.
+    # Raw text compresses well and is costly to parse, so even a small table is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The jobs share most of their generated code. These let them compile it only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -16,8 +17,13 @@ _TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, the collector that favours throughput suits batch jobs. Clusters choose their own.
-_LOCAL_TUNING = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m"}
+# Memory settings for a single machine. Clusters choose their own.
+_LOCAL_TUNING = {
+    # The collector that favours throughput suits batch jobs.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+    # Every sort and hash table of every task clears at least one page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+}
 
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

@@ -20,7 +20,9 @@ LINE_COUNTS = ("data_lines", "loaded_rows", "skipped_lines", "padded_lines", "cu
 
 _FEEDS = {feed.name: feed for feed in BASE_FEEDS}
 _FILE = ["feed", "file_name"]
-_HISTORY_SCHEMA = "feed string, file_name string, loaded_rows bigint"
+_FILE_SCHEMA = "feed string, file_name string"
+_HISTORY_SCHEMA = f"{_FILE_SCHEMA}, loaded_rows bigint"
+_FAULTS = "load_lines"
 
 
 class BronzeLoader:
@@ -43,7 +45,7 @@ class BronzeLoader:
         with Scratch(self._spark) as scratch:
             lines = scratch.store(self._judged_lines(dict.fromkeys(_FEEDS)))
             tables = self._bronze.replace_all(_FEEDS, lambda feed: self._rows(lines, feed))
-            faults = self._quarantine.replace("load_lines", _numbered_faults(lines))
+            faults = self._quarantine.replace(_FAULTS, _numbered_faults(lines))
             report = self._reports.replace("load", _report(lines, faults))
         reported = dict(report.groupBy("feed").sum("loaded_rows").collect())
         for feed, stored in row_counts(tables).collect():
@@ -67,19 +69,36 @@ class BronzeLoader:
         return listed.select(*_FILE, "size_bytes", state.alias("state"))
 
     def load_waiting(self) -> DataFrame:
-        """Append the waiting uploads to bronze. Returns the backlog as found, with ``new_rows``."""
+        """Append the waiting uploads to bronze, and their faulty lines to the quarantine.
+
+        Returns the backlog as found, with ``new_rows``.
+        """
         for feed in _FEEDS:
             self._prepare_for_appends(feed)
         backlog, is_waiting = materialize(self.backlog()), F.col("state") == "waiting"
         if paths := self._landing.paths_of(backlog.where(is_waiting)):
             with Scratch(self._spark) as scratch:
                 lines = scratch.store(self._judged_lines(paths))
+                self._quarantine_once(scratch.store(_numbered_faults(lines)))
                 for feed in paths:
                     entries = _history_entries(_count_lines(lines), feed)
                     self._history(feed).append(entries, self._rows(lines, feed))
         new_rows = F.when(is_waiting, F.zeroifnull("loaded_rows")).otherwise(0).alias("new_rows")
         return backlog.join(self._loaded_files(), _FILE, "left").select(*backlog.columns, new_rows)
 
+    def _quarantine_once(self, faults: DataFrame) -> None:
+        """Append faulty lines before their files count as loaded, so that a stop loses none.
+
+        The quarantine has its own log of files, so that the rerun doesn't add them again.
+        """
+        if not self._quarantine.has(_FAULTS):
+            self._quarantine.replace(_FAULTS, faults.limit(0))
+        log = AppendLog(self._spark, self._quarantine.path(_FAULTS), "uploads", _FILE_SCHEMA)
+        log.recover()
+        new = lookup(faults, log.entries(), _FILE, "left_anti")
+        if not new.isEmpty():
+            log.append(new.select(*_FILE).distinct(), new)
+
     def _prepare_for_appends(self, feed: str) -> None:
         history = self._history(feed)
         if not self._bronze.has(feed):

@@ -1,6 +1,7 @@
 """Changed inputs and stopped runs never leave stale, lost or doubled rows. All data is made up."""
 
 from datetime import date
+from fnmatch import fnmatch
 
 import pytest
 
@@ -29,6 +30,10 @@ def stop(*_):
     raise Stopped
 
 
+def stopping_at(target, step):
+    return lambda *arguments: stop() if fnmatch(arguments[-1], target) else step(*arguments)
+
+
 def land(folder, name, *lines, feed=CONTACTS.name):
     (folder / feed).mkdir(parents=True, exist_ok=True)
     (folder / feed / name).write_text("\n".join(["header", *lines]) + "\n")
@@ -95,15 +100,12 @@ def test_faults_keep_their_position_and_later_files_load_once(
 
     land(inbox, "b [1].csv", "new")
     land(inbox, "c.csv", "x", feed="other")
-    write = append_log.write_table
-    stops = {
-        "write_table": lambda rows, path: stop() if path.endswith("entries") else write(rows, path),
-        "move": stop,
-    }
-    for step, stopping in stops.items():
-        with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(append_log, step, stopping)
-            loader.load_waiting()
+    for layer in ("quarantine", "bronze"):
+        for step, target in {"write_table": "*/entries", "move": "*"}.items():
+            stopping = stopping_at(f"{warehouse}/{layer}/{target}", getattr(append_log, step))
+            with monkeypatch.context() as patch, pytest.raises(Stopped):
+                patch.setattr(append_log, step, stopping)
+                loader.load_waiting()
     land(inbox, "d.csv", "new")
     command = ["landing", f"--landing={inbox}", f"--warehouse={warehouse}"]
     main([*command, f"--output={tmp_path}/listed"])
@@ -111,6 +113,24 @@ def test_faults_keep_their_position_and_later_files_load_once(
     assert [states[name] for name in sorted(states)] == ["loaded", "loaded", "ignored", "waiting"]
     main([*command, "--load"])
     assert CONTACTS.read(spark, f"{warehouse}/bronze").count() == 1004
+    faults = Layer(spark, warehouse, "quarantine").read("load_lines").groupBy("file_name").count()
+    assert_same_rows(faults, [("a.csv", 3), ("b [1].csv", 1), ("d.csv", 1)])
+
+
+def test_a_stopped_first_load_quarantines_each_faulty_line_once(spark, tmp_path, monkeypatch):
+    # The lines are made up, and damaged on purpose.
+    land(tmp_path / "in", "a.csv", "1,2,3,4,5,6", '"open,2', "1,2")
+    loader = BronzeLoader(LandingFolder(spark, f"{tmp_path}/in"), f"{tmp_path}/warehouse")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(BronzeLoader, "_rows", stop)
+        loader.load_waiting()
+    land(tmp_path / "in", "b.csv", "1,2,3,4,5,6,7")
+    loader.load_waiting()
+
+    faults = spark.read.parquet(f"{tmp_path}/warehouse/quarantine/load_lines.parquet")
+    expected = [("a.csv", 3, "bad_quote"), ("a.csv", 4, "short"), ("b.csv", 2, "long")]
+    assert sorted(rows_of(faults, "file_name", "line_no", "problem")) == expected
+    assert CONTACTS.read(spark, f"{tmp_path}/warehouse/bronze").count() == 3
 
 
 def test_scratch_tables_go_unless_they_are_kept(spark):

@@ -52,7 +52,9 @@ def find_exact_duplicates(
     one row is kept, even if rows repeat: that with the ``"smallest"`` or ``"largest"`` id. A row
     with a null id is kept only if its group has no other. No rows give no rows.
     """
-    return _sort_and_compare(docs, keep, normalize, id_col, text_col, F.lit(True)).drop("cargo")
+    best_first = _best_first(keep)
+    ranged = _in_ranges(docs, named(id_col), normalize(text_of(text_col)), F.lit(True))
+    return _sort_and_compare(ranged, best_first).drop("cargo")
 
 
 def drop_exact_duplicates(
@@ -63,30 +65,32 @@ def drop_exact_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, unchanged. They travel with the sort."""
-    row = F.struct(*(named(name).alias(f"c{i}") for i, name in enumerate(docs.columns)))
-    verdicts = _sort_and_compare(docs, keep, normalize, id_col, text_col, row)
-    return verdicts.where("kept").select("cargo.*").toDF(*docs.columns)
+    best_first, row = _best_first(keep), F.struct(*map(named, docs.columns))
+    ranged = _in_ranges(docs, named(id_col), normalize(text_of(text_col)), row)
+    # Normalising again after the shuffle costs less than shipping every text in both forms.
+    text = F.coalesce(F.col("cargo")[text_col].cast("string"), F.lit(""))
+    shipped = ranged.drop("content").repartition("range")
+    arrived = shipped.withColumn("content", normalize(text).cast("binary"))
+    return _sort_and_compare(arrived, best_first).where("kept").select("cargo.*")
 
 
-def _sort_and_compare(
-    docs: DataFrame,
-    keep: str,
-    normalize: Callable[[Column], Column],
-    id_col: str,
-    text_col: str,
-    cargo: Column,
-) -> DataFrame:
+def _best_first(keep: str) -> Column:
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
-    best_first = F.asc_nulls_last("doc_id") if keep == "smallest" else F.desc_nulls_last("doc_id")
-    doc_id = named(id_col).alias("doc_id")
-    content = normalize(text_of(text_col)).cast("binary").alias("content")
+    return F.asc_nulls_last("doc_id") if keep == "smallest" else F.desc_nulls_last("doc_id")
+
+
+def _in_ranges(docs: DataFrame, doc_id: Column, text: Column, cargo: Column) -> DataFrame:
+    doc_id, content = doc_id.alias("doc_id"), text.cast("binary").alias("content")
     range_count = min(_RANGES_PER_PARTITION * shuffle_partitions(docs), _MAX_RANGES)
     share = min(1.0, _SAMPLES_PER_RANGE * range_count / max(docs.count(), 1))
     sample = docs.sample(fraction=share, seed=1).select(doc_id, content)
     contents = docs.select(doc_id, content, cargo.alias("cargo"))
-    ranged = assign_ranges(contents, choose_splitters(sample, range_count))
-    with Scratch(docs.sparkSession) as scratch:
+    return assign_ranges(contents, choose_splitters(sample, range_count))
+
+
+def _sort_and_compare(ranged: DataFrame, best_first: Column) -> DataFrame:
+    with Scratch(ranged.sparkSession) as scratch:
         runs = scratch.keep(scratch.store(_runs_of_equals(ranged, best_first)))
     return _join_cut_runs(runs, best_first)
 
@@ -145,6 +149,7 @@ def _runs_of_equals(ranged: DataFrame, best_first: Column) -> DataFrame:
             {
                 "text_sha256": F.sha2("content", 256),
                 "content": F.when(is_head & F.col("may_cut"), F.col("content")),
+                "cargo": F.when(is_head, F.col("cargo")),
             }
         )
         .withColumn("run", F.count_if(is_head).over(so_far))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from bankmart.llm import queries
+from bankmart.llm.exact_dedup import drop_exact_duplicates
 from bankmart.sources import storage
 from tests.llm.corpora import prose, write_documents
 
@@ -30,6 +31,12 @@ def test_no_python_and_no_cross_join(plans_of, name):
     assert not re.search("Python|Arrow|RDD|Cartesian|NestedLoop", plans_of(getattr(queries, name)))
 
 
+def test_dropping_exact_copies_shuffles_each_text_in_one_form(plans_of):
+    plan = plans_of(lambda *source: drop_exact_duplicates(queries.read_documents(*source)))
+    (shipped,) = re.findall(r"Exchange hashpartitioning\(range.*\n(.*)", plan)
+    assert "cargo" in shipped and "content" not in shipped
+
+
 @pytest.mark.parametrize(
     "name", ["language_id", "sentence_pieces", "license_scan", "quality_rules"]
 )

@@ -30,9 +30,14 @@ NEAR_DUPLICATES = Similarity(shingle_words=4, min_percent=80)
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def documents_path(data_dir: str) -> str:
+    """Where a data folder keeps its documents."""
+    return f"{data_dir}/documents.parquet"
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of ``doc_id``, ``text``, ``lang`` and ``source``."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    return spark.read.parquet(documents_path(data_dir))
 
 
 def is_held_out() -> Column:

@@ -2,10 +2,16 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data
 folder. Its result is stored as Parquet before the next stage reads it, so a lost executor costs a
-retry within one stage. Run it with ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
+retry within one stage. Run it with ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``,
+and add ``--work FOLDER`` to keep the stages' results, so that a stopped run can be continued.
+
+All stages but the last pass rows on unchanged, with any extra columns. No rows give no rows.
 """
 
 import argparse
+import hashlib
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +23,7 @@ from bankmart.llm.language import identify_languages, train_language_model
 from bankmart.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 from bankmart.llm.near_dedup import Similarity, drop_near_duplicates
 from bankmart.session import get_session
-from bankmart.sources.storage import Scratch
+from bankmart.sources.storage import Scratch, child_names, fingerprint, is_complete, write_table
 
 # The posterior probability from which a document's language counts as identified.
 MIN_LANGUAGE_SCORE = 0.65
@@ -29,7 +35,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the documents whose language is unclear, and those that are null or have no letter.
 
     The model learns from the documents' own labels. If none has one, there is nothing to judge by,
-    and all documents stay.
+    and all documents stay. Only its text decides about a row, so repeated rows fare alike.
     """
     model = train_language_model(docs)
     if not model.languages:
@@ -39,24 +45,38 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the rows whose texts differ at most in ASCII case, keep one with the largest id."""
+    """Of the rows whose texts differ at most in ASCII case, keep one with the largest id.
+
+    A null text equals an empty one, a null id ranks last, and of repeated rows one stays at most.
+    """
     return drop_exact_duplicates(docs, keep="largest")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the smallest id. Texts without words all stay."""
+    """Of each class of near duplicates, keep the smallest id.
+
+    Texts that are null or have no word all stay. Rows that repeat their class's smallest id stay
+    together, and rows with a null id stay only if their class has no id at all.
+    """
     return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source, null too, has its share of the words."""
+    """Leave out or repeat documents until each source, null too, has its share of the words.
+
+    A null text has no words, and a source without any is left out. Rows of a source that have the
+    same id, null included, each count and are taken equally often.
+    """
     sized = _wrap(docs, "doc_id", "source", word_count("text").alias("size"))
     weights = cyclic_weights(docs, queries.WEIGHT_CYCLE)
     return _unwrap(repeat_copies(mix_sources(sized, weights, max_epochs=queries.MAX_EPOCHS)))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids, with digests of them and of the text that they decode to."""
+    """Give every row its token ids, with digests of them and of the text that they decode to.
+
+    A null or empty text has no ids. Repeated rows are each encoded, and extra columns are left out.
+    """
     return queries.tokenize(docs).select(
         "doc_id", "lang", "source", "n_tokens", "ids_sha256", "decoded_sha256", "ids"
     )
@@ -82,13 +102,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return scratch.keep(docs)
 
 
-def main() -> None:
+def run_resumably(spark: SparkSession, data_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """Every stage's result by name, kept in ``work_dir``. Stages that are done are not run again.
+
+    A result belongs to one state of its stage's input, so changed documents are processed anew.
+    Changed settings or models are not noticed, and need another folder. Each attempt at a stage
+    writes a table of its own, and none is ever removed.
+    """
+    source, results = queries.documents_path(data_dir), {}
+    for name, stage in STAGES:
+        state = hashlib.sha256(repr(fingerprint(spark, source)).encode()).hexdigest()[:16]
+        folder = f"{work_dir}/{name}/{state}"
+        attempts = (f"{folder}/{attempt}" for attempt in sorted(child_names(spark, folder)))
+        table = next((attempt for attempt in attempts if is_complete(spark, attempt)), None)
+        if table is None:
+            table = f"{folder}/{uuid.uuid4().hex}"
+            write_table(stage(spark, spark.read.parquet(source), data_dir), table)
+        source, results[name] = table, spark.read.parquet(table)
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline on the folders that the command line names."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the tokenised mix")
-    options = parser.parse_args()
-    run(get_session(), options.data).write.parquet(options.output)
+    parser.add_argument("--work", help="folder that keeps each stage's result, to continue from")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or get_session()
+    if options.work:
+        results = run_resumably(spark, options.data, options.work)
+        for name, rows in results.items():
+            print(f"{name}: {rows.count()} rows")
+        *_, mix = results.values()
+    else:
+        mix = run(spark, options.data)
+    mix.write.parquet(options.output)
 
 
 def _wrap(docs: DataFrame, *inputs) -> DataFrame:

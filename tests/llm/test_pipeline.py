@@ -3,9 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_TEXTS, documents, prose, write_documents
+from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, write_documents
 
 CLEAN = [(n, prose(n, 100), "xx", ("a", "b", None)[n % 3]) for n in range(90)]
 KEPT = [
@@ -17,6 +18,8 @@ DROPPED = [
     (200, CLEAN[1][1] + " and more", "xx", "b"),
     *((300 + n, text, "xx", "a") for n, text in enumerate(ODD_TEXTS[:4] + ["12 34 !!"])),
 ]
+TEXT = prose(7, 100)
+ODD_ROWS = [*[(1, TEXT, "xx")] * 2, (2, TEXT), (None, TEXT), (3, None), (4, "", None, "a")]
 
 
 @pytest.fixture(scope="module")
@@ -73,5 +76,51 @@ def test_near_copies_are_judged_by_five_word_shingles(spark, tmp_path):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("language_id", [1, 1, 2, None]),
+        ("exact_dedup", [2, 4]),
+        ("near_dedup", [1, 1, 3, 4]),
+        ("source_mix", [1, 1, 2, None, 3]),
+        ("sentence_pieces", [1, 1, 2, None, 3, 4]),
+    ],
+)
+def test_each_stage_takes_nulls_and_repeats_on_its_own(spark, tmp_path, name, kept_ids):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    kept = stage(spark, documents(spark, tmp_path, ODD_ROWS), str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in kept) == Counter(kept_ids)
+
+
+def test_a_stopped_run_continues_and_changed_documents_start_over(
+    spark, tmp_path, monkeypatch, capsys
+):
+    calls = []
+
+    def dropping(doc_id):
+        def stage(session, docs, folder):
+            calls.append(doc_id)
+            stops = F.assert_true(F.lit(calls != [0, 1]) | F.isnull("doc_id"), "stopped")
+            return docs.where(stops.isNull() & (F.col("doc_id") != doc_id))
+
+        return f"without_{doc_id}", stage
+
+    def ids_after_run(output):
+        corpus_pipeline.main([data, str(tmp_path / output), "--work", str(tmp_path / "work")])
+        return bag(spark.read.parquet(str(tmp_path / output)).select("doc_id").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1)])
+    data = write_documents(tmp_path, [(0, "a"), (1, "b"), (2, "c")])
+    with pytest.raises(Exception, match="stopped"):
+        ids_after_run("stopped")
+    assert ids_after_run("continued") == ids_after_run("repeated") == [(2,)]
+    assert calls == [0, 1, 1]
+    assert "without_0: 2 rows\nwithout_1: 1 rows" in capsys.readouterr().out
+
+    later = documents(spark, tmp_path / "later", [(3, "d")])
+    later.write.mode("append").parquet(f"{data}/documents.parquet")
+    assert ids_after_run("changed") == [(2,), (3,)]
+
+
 def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []

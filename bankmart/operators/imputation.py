@@ -10,8 +10,10 @@ from bankmart.operators.joins import lookup
 from bankmart.operators.skew import with_group_aggregates
 from bankmart.sources.storage import materialize
 
-# Up to this many groups, each with one short value, make a broadcast of some tens of megabytes.
-MAX_BROADCAST_GROUPS = 250_000
+MAX_BROADCAST_BYTES = 32 << 20
+
+# What a row of two cells takes in a broadcast, apart from their contents.
+_ROW_OVERHEAD_BYTES = 96
 
 
 def recover_key(
@@ -50,14 +52,24 @@ def fill_with_mode(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.coalesce(column, mode.scalar()))
 
 
+def estimate_mode_bytes(rows: DataFrame, column: str, key: str) -> int:
+    """About the size of one value per key, if all keys and values were as long as the longest.
+
+    Only the two text columns are read, and nothing is sorted.
+    """
+    longest = (F.zeroifnull(F.max(F.octet_length(name))) for name in (key, column))
+    groups, *widths = rows.agg(F.approx_count_distinct(key), *longest).first()
+    return (groups + 1) * (sum(widths) + _ROW_OVERHEAD_BYTES)
+
+
 def fill_with_group_mode(
-    rows: DataFrame, column: str, key: str, groups: int | None = None
+    rows: DataFrame, column: str, key: str, mode_bytes: int | None = None
 ) -> DataFrame:
     """Fill nulls with the value that most rows of the same key have; the lowest on ties.
 
-    ``groups`` is roughly how many keys there are, if that is known. With few of them the modes are
-    broadcast, and the rows aren't shuffled at all. If it isn't known, the modes are stored, and
-    Spark decides by their size.
+    ``mode_bytes`` is what ``estimate_mode_bytes`` gives, if that is known. If it is small, the
+    modes are broadcast, and the rows aren't shuffled at all. If it isn't known, the modes are
+    stored, and Spark decides by their size.
     """
     modes = (
         rows.groupBy(key, column)
@@ -65,8 +77,8 @@ def fill_with_group_mode(
         .groupBy(key)
         .agg(F.min_by(column, F.struct(F.negative("_rows"), column)).alias("_mode"))
     )
-    if groups is not None and groups <= MAX_BROADCAST_GROUPS:
+    if mode_bytes is not None and mode_bytes <= MAX_BROADCAST_BYTES:
         with_modes = rows.join(F.broadcast(modes), key, "left")
     else:
-        with_modes = lookup(rows, materialize(modes) if groups is None else modes, [key])
+        with_modes = lookup(rows, materialize(modes) if mode_bytes is None else modes, [key])
     return with_modes.withColumn(column, F.coalesce(column, "_mode")).select(rows.columns)

@@ -18,11 +18,6 @@ def count_hits(
     return rows.groupBy(*by).agg(F.count("*").alias(total), F.count_if(hit).alias(hits))
 
 
-def estimate_distinct(rows: DataFrame, column: str) -> int:
-    """About how many distinct values a column has. Only that column is read; nothing is sorted."""
-    return rows.agg(F.approx_count_distinct(column)).first()[0]
-
-
 def means(*columns: str) -> list[Column]:
     """Aggregates for the unrounded mean of each column, named ``mean_<column>``."""
     return [F.avg(F.col(name).cast("double")).alias(f"mean_{name}") for name in columns]

@@ -14,8 +14,12 @@ from bankmart.functions.numbers import MONEY, WIDE_MONEY, is_number, parse_amoun
 from bankmart.operators.audit import row_counts
 from bankmart.operators.calendar import date_bounds, day_calendar
 from bankmart.operators.cleaning import delete_where, drop_missing, patch_rows, select_once
-from bankmart.operators.imputation import fill_with_group_mode, fill_with_mode, recover_key
-from bankmart.operators.metrics import estimate_distinct
+from bankmart.operators.imputation import (
+    estimate_mode_bytes,
+    fill_with_group_mode,
+    fill_with_mode,
+    recover_key,
+)
 from bankmart.operators.ranking import keep_first, lowest_row
 from bankmart.plans.layers import LayerTables
 from bankmart.plans.silver import label_products
@@ -91,8 +95,9 @@ def rejected_holdings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def curate_contacts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The latest tidy contact of each customer and campaign, with promotion types filled."""
-    latest, campaigns = _latest_contacts(raw, settings), estimate_distinct(raw, "campaign_id")
-    return fill_with_group_mode(latest, "promotion_type", "campaign_id", campaigns)
+    latest = _latest_contacts(raw, settings)
+    mode_bytes = estimate_mode_bytes(raw, "promotion_type", "campaign_id")
+    return fill_with_group_mode(latest, "promotion_type", "campaign_id", mode_bytes)
 
 
 def curate_campaigns(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -68,8 +68,8 @@ def test_modes_ignore_nulls_and_take_the_lowest_of_a_tie(spark):
     given = [(1, "b"), (1, "a"), (2, "b")]
     rows = frame(spark, "id int, value string", [*given, *[(1, None)] * 3, (3, None)])
     assert_same_rows(fill_with_mode(rows, "value"), [*given, *[(1, "b")] * 3, (3, "b")])
-    for groups in (None, 3):
-        filled = fill_with_group_mode(rows, "value", "id", groups)
+    for mode_bytes in (None, 300):
+        filled = fill_with_group_mode(rows, "value", "id", mode_bytes)
         assert_same_rows(filled, [*given, *[(1, "a")] * 3, (3, None)])
 
 

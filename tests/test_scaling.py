@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from bankmart.jobs import find_jobs
 from bankmart.operators.imputation import (
-    MAX_BROADCAST_GROUPS,
+    MAX_BROADCAST_BYTES,
+    estimate_mode_bytes,
     fill_with_group_mode,
     fill_within_group,
     recover_key,
@@ -100,14 +101,24 @@ def test_filling_spreads_a_hot_key_over_the_tasks(skewed, hot):
 
 
 @pytest.mark.parametrize(
-    ("groups", "join"), [(10, "BroadcastHashJoin"), (MAX_BROADCAST_GROUPS + 1, "skew=true")]
+    ("mode_bytes", "join"), [(10, "BroadcastHashJoin"), (MAX_BROADCAST_BYTES + 1, "skew=true")]
 )
-def test_modes_are_broadcast_only_for_few_groups(skewed, plan, groups, join):
-    filled = fill_with_group_mode(skewed, "value", "key", groups)
+def test_modes_are_broadcast_only_if_they_are_small(skewed, plan, mode_bytes, join):
+    filled = fill_with_group_mode(skewed, "value", "key", mode_bytes)
     assert sum(row.value is not None for row in filled.collect()) == 40_000
     assert join in plan(filled)
 
 
+@pytest.mark.parametrize(
+    ("groups", "longest", "fits"),
+    [(0, 5, True), (200, 5_000, True), (200, 500_000, False), (500_000, 5, False)],
+)
+def test_many_groups_or_one_long_value_rule_out_a_broadcast(spark, groups, longest, fits):
+    value = F.repeat(F.lit("x"), F.when(F.col("id") == 0, longest)).alias("value")
+    rows = spark.range(groups).select(F.col("id").cast("string").alias("key"), value)
+    assert (estimate_mode_bytes(rows, "value", "key") <= MAX_BROADCAST_BYTES) == fits
+
+
 def test_a_key_that_repeats_on_both_sides_is_joined_in_many_tasks(spark):
     n = F.col("id")
     key = F.when(n > 0, F.greatest(n, F.lit(900)))

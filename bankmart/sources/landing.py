@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from bankmart.sources.csv_lines import CsvFormat, parse_lines
 from bankmart.sources.feeds import Feed
-from bankmart.sources.storage import exists, is_complete, replacing_writer, scratch_folder
+from bankmart.sources.storage import (
+    exists,
+    input_file_count,
+    is_complete,
+    replacing_writer,
+    scratch_folder,
+)
 
 LINES_PER_PIECE = 1_000_000
 
@@ -67,7 +73,7 @@ class LandingFolder:
 
     def file_count(self, feed: Feed) -> int:
         """How many files and pieces the feed has."""
-        return len(self._lines(feed).inputFiles())
+        return input_file_count(self._lines(feed))
 
     def stream(self, feed: Feed, files_per_batch: int) -> DataFrame:
         """The feed's rows as a stream that picks up each new file once, with its ``file_name``."""

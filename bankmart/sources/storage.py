@@ -124,6 +124,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(folder)]
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """How many files a table is read from. Their names stay in Spark's own index."""
+    return len(rows._jdf.inputFiles())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     files, file = _resolve(spark, path)

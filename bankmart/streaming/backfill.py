@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bankmart.settings import Settings
 from bankmart.sources.feeds import ALL_FEEDS, UPLOAD_ARCHIVE, Feed
 from bankmart.sources.landing import LandingFolder, restore_uploads
-from bankmart.sources.storage import fingerprint, is_complete, replacing_writer
+from bankmart.sources.storage import fingerprint, input_file_count, is_complete, replacing_writer
 from bankmart.sources.warehouse import Layer
 from bankmart.streaming.runtime import MAX_FILES_PER_BATCH, watch
 
@@ -49,7 +49,7 @@ class Backfill:
         return restore_uploads(archive.where(F.col("feed") == feed.name), self.folder)
 
     def _count_files(self, feed: Feed, data_dir: str) -> int:
-        return len(feed.read(self._spark, data_dir).inputFiles())
+        return input_file_count(feed.read(self._spark, data_dir))
 
     def _split(self, feed: Feed) -> str:
         """A data folder in which the feed has a file per core and batch."""

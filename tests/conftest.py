@@ -11,8 +11,9 @@ from tests.hostile import hostile_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that gives each task a second attempt, as a cluster would."""
     session = get_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

@@ -10,6 +10,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankmart.operators.skew import hot_keys, is_one_of
+from bankmart.sources.buckets import bucket_count, in_buckets
+
 _ascending = cache(F.asc_nulls_last)
 
 
@@ -33,6 +36,29 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def keep_first_of_table(
+    table: DataFrame, keys: Sequence[str], order: Sequence[Column]
+) -> DataFrame:
+    """``keep_first`` for a table that is cheap to read again, with less disk if it is large.
+
+    A large table is stored in buckets of its first key instead of being shuffled, and comes back
+    with the rows of that key side by side, which compresses well in later steps. Values that would
+    overfill a bucket are still cut down in the map tasks and shuffled.
+    """
+    buckets, lead = bucket_count(table), keys[0]
+    if not buckets:
+        return keep_first(table, keys, order)
+
+    def by_bucket(rows: DataFrame) -> DataFrame:
+        return keep_first(in_buckets(rows, [lead], buckets), keys, order).sortWithinPartitions(lead)
+
+    hot = hot_keys(table, lead, partitions=buckets)
+    if not hot:
+        return by_bucket(table)
+    is_hot = is_one_of(lead, hot)
+    return by_bucket(table.where(~is_hot)).unionByName(keep_first(table.where(is_hot), keys, order))
+
+
 def most_frequent(
     rows: DataFrame, value: str, k: int, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:

@@ -15,14 +15,17 @@ _LEAST_HOT_ROWS = 10_000
 _SALTS = 128
 
 
-def hot_keys(rows: DataFrame, key: str, multiplied: bool = False) -> list:
+def hot_keys(
+    rows: DataFrame, key: str, multiplied: bool = False, partitions: int | None = None
+) -> list:
     """The values of ``key``, null included, that each have more rows than an average partition.
 
     With ``multiplied``, a key counts with the square of its rows, as in a join in which it repeats
-    on both sides. At most one key per shuffle partition is returned. They are estimated from a
-    sample, so they should only decide how a result is computed, never what it is.
+    on both sides. At most one key is returned for each of the ``partitions``, by default those of
+    a shuffle. They are estimated from a sample, so they should only decide how a result is
+    computed, never what it is.
     """
-    partitions = shuffle_partitions(rows)
+    partitions = partitions or shuffle_partitions(rows)
     largest = (
         rows.select(key)
         .sample(fraction=_SAMPLED_SHARE, seed=1)
@@ -51,7 +54,7 @@ def with_group_aggregates(rows: DataFrame, key: str, aggregates: Mapping[str, Co
     hot = hot_keys(rows, key)
     if not hot:
         return rows.withColumns(windowed)
-    is_hot = _is_one_of(key, hot)
+    is_hot = is_one_of(key, hot)
     crowded = rows.where(is_hot)
     per_key = crowded.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
     ordinary = rows.where(~is_hot).withColumns(windowed)
@@ -67,7 +70,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) ->
     """
     if not hot:
         return lookup(rows, table, [key])
-    is_hot, every_salt = _is_one_of(key, hot), F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    is_hot, every_salt = is_one_of(key, hot), F.sequence(F.lit(0), F.lit(_SALTS - 1))
     sides = (
         rows.where(is_hot).withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS))),
         table.where(is_hot).withColumn("_salt", F.explode(every_salt)),
@@ -77,7 +80,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) ->
     return lookup(rows.where(~is_hot), table.where(~is_hot), [key]).unionByName(crowded)
 
 
-def _is_one_of(key: str, values: Sequence) -> Column:
+def is_one_of(key: str, values: Sequence) -> Column:
     """Like ``isin``, but never null, and null is a value like any other."""
     return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(values).eqNullSafe(True))
 

@@ -9,6 +9,7 @@ from bankmart.operators.audit import count_changes, stack
 from bankmart.plans.gold import StarSchema
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.append_log import AppendLog
+from bankmart.sources.buckets import bucket_count, in_buckets
 from bankmart.sources.feeds import (
     BASE_FEEDS,
     CONTACT_UPDATES,
@@ -17,7 +18,7 @@ from bankmart.sources.feeds import (
     HOLDINGS,
     Feed,
 )
-from bankmart.sources.storage import Scratch, materialize, qualified, scratch_folder
+from bankmart.sources.storage import Scratch, materialize, qualified, scratch_folder, small_splits
 from bankmart.sources.views import register_views
 from bankmart.sources.warehouse import Layer
 
@@ -32,24 +33,46 @@ def append_deliveries(bronze: Layer, feed: Feed, records: DataFrame) -> None:
             log.append(new.select("update_id"), new.select(feed.columns))
 
 
+class TableCopy:
+    """A stored table as it is now, kept to be compared with the table that replaces it.
+
+    The two versions of a large table are put into the same buckets. Equal rows then meet in one
+    task, and whole rows are compared without being shuffled.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._columns, self._buckets = table.columns, bucket_count(table)
+        self._rows = self._bucketed(table) if self._buckets else materialize(table)
+
+    def changes_to(self, table: DataFrame) -> DataFrame:
+        """``count_changes`` from the copy to a later version."""
+        return count_changes(self._rows, self._bucketed(table) if self._buckets else table)
+
+    def _bucketed(self, table: DataFrame) -> DataFrame:
+        with small_splits(table.sparkSession):
+            return in_buckets(table, self._columns, self._buckets)
+
+
 def refresh_layers(spark: SparkSession, bronze: Layer, settings: Settings) -> DataFrame:
     """Rebuild the silver and gold tables whose inputs changed, and count the changes to each."""
     star = StarSchema(spark, bronze.folder, settings)
     before = {}
     for layer in (star.silver, star):
         stored = Layer(spark, settings.warehouse, layer.layer_name)
-        outdated = [name for name in layer.feeds_of if not layer.is_current(name)]
-        copies = Layer(spark, None, layer.layer_name)
-        kept = copies.replace_all(list(filter(stored.has, outdated)), stored.read)
-        before |= {(layer, name): kept.get(name) for name in outdated}
+        for name in layer.feeds_of:
+            if not layer.is_current(name):
+                before[layer, name] = TableCopy(stored.read(name)) if stored.has(name) else None
     star.ensure_stored()
     register_views(spark, settings.warehouse)
 
     changes = []
     for layer in (star.silver, star):
         for name in layer.feeds_of:
-            old = before.get((layer, name), layer[name])
-            counts = count_changes(layer[name].limit(0) if old is None else old, layer[name])
+            new = layer[name]
+            if copy := before.get((layer, name)):
+                counts = copy.changes_to(new)
+            else:
+                counts = count_changes(new.limit(0) if (layer, name) in before else new, new)
             label = F.lit(layer.layer_name).alias("layer"), F.lit(name).alias("table_name")
             changes.append(counts.select(*label, "*"))
     return materialize(stack(changes))

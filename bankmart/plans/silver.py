@@ -30,7 +30,7 @@ from bankmart.operators.imputation import (
     fill_within_group,
     recover_key,
 )
-from bankmart.operators.ranking import keep_first, lowest_row
+from bankmart.operators.ranking import keep_first_of_table, lowest_row
 from bankmart.plans.layers import LayerTables
 from bankmart.settings import DEFAULTS, HIGH_PLACEHOLDER, LOW_PLACEHOLDER, Settings
 from bankmart.sources.feeds import (
@@ -193,7 +193,7 @@ def _typed_contacts(raw: DataFrame, settings: Settings) -> DataFrame:
 def _greatest_text_per_key(raw: DataFrame, feed: Feed, column: str) -> DataFrame:
     keys = RAW_KEYS[feed.name]
     others = [name for name in feed.columns if name not in (*keys, column)]
-    return keep_first(raw, keys, [F.desc_nulls_first(column), *lowest_row(others)])
+    return keep_first_of_table(raw, keys, [F.desc_nulls_first(column), *lowest_row(others)])
 
 
 class SilverTables(LayerTables):

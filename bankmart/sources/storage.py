@@ -3,13 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:
@@ -18,9 +19,14 @@ def replacing_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**options)
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """How tables are compressed: with Zstandard, unless the session names a codec."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Create or replace the table at ``path`` and return it as stored."""
-    replacing_writer(rows).parquet(path)
+    replacing_writer(rows).parquet(path, compression=parquet_codec(rows.sparkSession))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -80,6 +86,15 @@ def session_setting(spark: SparkSession, name: str, value: str | int | bool) ->
             spark.conf.set(name, before)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager:
+    """Read files in pieces of 32 MB within a ``with`` block, unless the session names a size.
+
+    Rows take over ten times their stored size in memory, so sorting a larger piece would spill.
+    """
+    is_named = spark.conf.get(_SPLIT_SIZE, None) is not None
+    return nullcontext() if is_named else session_setting(spark, _SPLIT_SIZE, "32m")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that all executors can reach. It is removed when the application ends."""
     files, folder = _resolve(spark, f"{_checkpoint_root(spark)}/bankmart-{uuid.uuid4().hex}")

@@ -13,6 +13,7 @@ from bankmart.sources.storage import (
     is_complete,
     read_text,
     scratch_folder,
+    small_splits,
     write_table,
     write_text,
 )
@@ -82,7 +83,7 @@ class Layer:
         def build(table: str) -> DataFrame:
             return self.replace(table, derive(table), manifests[table])
 
-        with ThreadPoolExecutor(max(len(tables), 1)) as pool:
+        with small_splits(self._spark), ThreadPoolExecutor(max(len(tables), 1)) as pool:
             builds = {
                 table: pool.submit(inheritable_thread_target(self._spark)(build), table)
                 for table in tables

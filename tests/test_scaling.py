@@ -15,13 +15,16 @@ from bankmart.operators.imputation import (
     recover_key,
 )
 from bankmart.operators.joins import lookup
-from bankmart.operators.ranking import keep_first
+from bankmart.operators.ranking import keep_first, keep_first_of_table
 from bankmart.operators.skew import hot_keys, salted_lookup
 from bankmart.plans.clean import CleanTables
+from bankmart.plans.refresh import TableCopy, warehouse_refresh
+from bankmart.plans.silver import SilverTables
 from bankmart.reports.acquisitions import product_pairs
 from bankmart.reports.conversions import clicks_before
-from bankmart.sources import storage
-from tests.compare import assert_same_rows, rows_of
+from bankmart.sources import buckets, storage
+from tests.builders import frame
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 LAZY_JOBS = [
     "clicker_profile",
@@ -187,6 +190,50 @@ def test_deduplication_starts_before_the_shuffle(skewed, plan):
     assert re.search("Exchange .*\n.*WindowGroupLimit .*Partial", steps)
 
 
+@pytest.fixture
+def all_tables_are_large(monkeypatch):
+    """Have tables of any size stored in buckets."""
+    monkeypatch.setattr(buckets, "_LEAST_ROWS", 0)
+
+
+def test_buckets_grow_in_number_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "_ROWS_PER_BUCKET", 2_000)
+    sizes = [0, 1_000, 600_000, 1_000_000, 2_000_000]
+    assert [buckets.bucket_count(spark.range(n)) for n in sizes] == [None, None, 300, 500, None]
+
+
+def test_a_large_feed_is_deduplicated_without_a_shuffle(
+    spark, hostile_dir, plan, all_tables_are_large
+):
+    steps = plan(SilverTables(spark, hostile_dir).responses)
+    assert "Window" in steps and "Exchange" not in steps
+    assert not spark.catalog.listTables(pattern="bankmart_*")
+
+
+@pytest.mark.parametrize("hot", [-1, None])
+def test_a_hot_key_is_kept_out_of_the_buckets(spark, skewed, all_tables_are_large, hot):
+    rows = skewed.withColumn("key", F.when(F.col("key") > 0, F.col("key") % 1000).otherwise(hot))
+    keys, order = ["key", "value"], [F.desc("payload")]
+    kept = keep_first_of_table(rows, keys, order)
+    assert_same_rows(kept, rows_of(keep_first(rows, keys, order)))
+    assert spark.read.parquet(*kept.inputFiles()).count() == 30_000
+
+
+def test_large_versions_are_compared_without_shuffling_rows(spark, plan, all_tables_are_large):
+    shared = [(str(n), n) for n in range(100)]
+    old = [*shared, ("a", 1), ("a", 1), ("a", 1), (None, None), ("", 2), ("b", None)]
+    new = [("a", 1), (None, None), (None, None), (None, 2), ("B", None), *shared]
+    before, after = (frame(spark, "text string, n int", rows) for rows in (old, new))
+    changes = TableCopy(before).changes_to(after)
+    assert changes.collect() == [(106, 105, 3, 4)]
+    assert "Exchange hashpartitioning" not in plan(changes)
+
+
+def test_a_refresh_through_buckets_is_exact(spark, hostile_dir, all_tables_are_large):
+    assert_matches_sql(warehouse_refresh(spark, hostile_dir), hostile_dir, "warehouse_refresh")
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 def test_cleaning_contacts_scans_them_once(spark, sample_dir, plan):
     contacts = CleanTables(spark, sample_dir).contacts
     contacts.collect()

@@ -1,5 +1,6 @@
 """Finding the keys that are too frequent for one task, and working around them."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,8 @@ _LEAST_SIGHTINGS = 4
 # Fewer rows than this never burden a task, however small the table is.
 _LEAST_HOT_ROWS = 10_000
 _SALTS = 128
+# One task can hold several hash tables over this many narrow rows.
+_ROWS_PER_TASK = 400_000
 
 
 def hot_keys(
@@ -85,6 +88,12 @@ def is_one_of(key: str, values: Sequence) -> Column:
     return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(values).eqNullSafe(True))
 
 
+def partitions_for(table: DataFrame) -> int:
+    """How many partitions keep all cores busy and each task's share of a stored table small."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(table.count() / _ROWS_PER_TASK), cores)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the rows' session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

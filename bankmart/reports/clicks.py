@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.numbers import percentage
 from bankmart.operators.cleaning import select_once
 from bankmart.operators.metrics import count_hits, discrete_quantiles, group_total, means
+from bankmart.operators.skew import partitions_for, shuffle_partitions
 from bankmart.plans.clean import CleanTables
 from bankmart.reports.customers import COHORT_MEASURES
 from bankmart.settings import DEFAULTS, Settings
@@ -14,24 +15,34 @@ from bankmart.sources.storage import materialize
 from bankmart.sources.tidy import is_click, tidy, tidy_clicks, tidy_column
 
 
-def distinct_messages(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per customer, campaign and day of sending; ``is_clicked`` if any of its rows is."""
+def distinct_messages(
+    raw: DataFrame, settings: Settings = DEFAULTS, partitions: int | None = None
+) -> DataFrame:
+    """One row per customer, campaign and day of sending; ``is_clicked`` if any of its rows is.
+
+    Few rows repeat, so grouping them where they are read would hold each file split in memory for
+    no gain. They are first dealt to ``partitions`` tasks, by day too, to spread a busy customer.
+    """
     message = ["customer_id", "campaign_id", "sent_date"]
     return (
         tidy(raw, settings, message, ["click_status"])
+        .repartition(partitions or shuffle_partitions(raw), "customer_id", "sent_date")
         .groupBy(*message)
         .agg(F.bool_or(is_click()).alias("is_clicked"))
     )
 
 
-def fatigue_curve(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def fatigue_curve(
+    messages: DataFrame, settings: Settings = DEFAULTS, partitions: int | None = None
+) -> DataFrame:
     """The click rate by how many distinct messages the customer got in the days before.
 
     Messages are counted per customer and day first, so the calendar bounds each customer's window.
+    The windows run in ``partitions`` tasks, which Spark won't merge into larger ones.
     """
     days = count_hits(
         messages, ["customer_id", "sent_date"], F.col("is_clicked"), "contacts", "clicked"
-    )
+    ).repartition(partitions or shuffle_partitions(messages), "customer_id")
     days_before = (
         Window.partitionBy("customer_id")
         .orderBy(F.unix_date("sent_date"))
@@ -106,7 +117,9 @@ def click_delay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def contact_fatigue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how the click rate changes with the number of messages a customer recently got."""
-    return fatigue_curve(distinct_messages(CONTACTS.read(spark, data_dir), settings), settings)
+    raw = CONTACTS.read(spark, data_dir)
+    partitions = partitions_for(raw)
+    return fatigue_curve(distinct_messages(raw, settings, partitions), settings, partitions)
 
 
 def reminder_response(

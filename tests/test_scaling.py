@@ -21,9 +21,10 @@ from bankmart.plans.clean import CleanTables
 from bankmart.plans.refresh import TableCopy, warehouse_refresh
 from bankmart.plans.silver import SilverTables
 from bankmart.reports.acquisitions import product_pairs
+from bankmart.reports.clicks import contact_fatigue
 from bankmart.reports.conversions import clicks_before
 from bankmart.sources import buckets, storage
-from tests.builders import frame
+from tests.builders import contact, frame, write_feeds
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 LAZY_JOBS = [
@@ -234,6 +235,25 @@ def test_a_refresh_through_buckets_is_exact(spark, hostile_dir, all_tables_are_l
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 5])
+def test_more_contacts_make_more_fatigue_tasks_not_larger_ones(
+    spark, tmp_path, plan, monkeypatch, tasks_per_core
+):
+    monkeypatch.setattr("bankmart.operators.skew._ROWS_PER_TASK", 10)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    rows = [
+        contact(n % 3, "A", sent_date=f"{n % 28 + 1}/{n % 2 + 1}/2024", click_status=status)
+        for n, status in enumerate(["yes", "no", "no", None, "no"] * 2 * tasks)
+    ]
+    data_dir = write_feeds(tmp_path, campaign_interactions=rows)
+    curve = contact_fatigue(spark, data_dir)
+    curve.collect()
+    steps = plan(curve)
+    assert re.findall(r"hashpartitioning\(customer_id.*, (\d+)\)", steps) == [str(tasks)] * 2
+    assert "Aggregate" not in steps.rpartition("Exchange")[2]
+    assert_matches_sql(curve, data_dir, "contact_fatigue")
+
+
 def test_cleaning_contacts_scans_them_once(spark, sample_dir, plan):
     contacts = CleanTables(spark, sample_dir).contacts
     contacts.collect()

@@ -5,7 +5,8 @@ tasks. A key therefore sends only ``k`` rows per task through the shuffle, howev
 """
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,27 +37,66 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+class BucketLayout:
+    """A table's rows in buckets of one key, kept for as long as the table only gains files.
+
+    The buckets are planned once, when they are first needed, for the rows that the table is
+    ``expected`` to reach. Those decide how the work is divided, never what its result is.
+    """
+
+    def __init__(self, expected: DataFrame, key: str):
+        self._expected, self._key = expected, key
+        self._files: set[str] = set()
+        self._rows: DataFrame | None = None
+
+    @cached_property
+    def buckets(self) -> int | None:
+        """How many buckets there are; None if a shuffle serves the table better."""
+        return bucket_count(self._expected)
+
+    @cached_property
+    def hot(self) -> list:
+        """The values of the key that would overfill a bucket."""
+        return hot_keys(self._expected, self._key, partitions=self.buckets)
+
+    def bucketed(self, table: DataFrame) -> DataFrame:
+        """The table without its hot rows. Files that an earlier call stored aren't read again."""
+        files = set(map(unquote, table.inputFiles()))
+        if self._files and self._files < files:
+            reader = table.sparkSession.read.schema(table.schema)
+            rows = self._rows.unionByName(self._store(reader.parquet(*(files - self._files))))
+        else:
+            rows = self._store(table)
+        self._files, self._rows = files, rows
+        return rows
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        ordinary = rows.where(~is_one_of(self._key, self.hot)) if self.hot else rows
+        return in_buckets(ordinary, [self._key], self.buckets)
+
+
 def keep_first_of_table(
-    table: DataFrame, keys: Sequence[str], order: Sequence[Column]
+    table: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    layout: BucketLayout | None = None,
 ) -> DataFrame:
     """``keep_first`` for a table that is cheap to read again, with less disk if it is large.
 
     A large table is stored in buckets of its first key instead of being shuffled, and comes back
     with the rows of that key side by side, which compresses well in later steps. Values that would
     overfill a bucket are still cut down in the map tasks and shuffled.
+
+    Calls on successive states of one whole Parquet table may share a ``layout`` of that key.
     """
-    buckets, lead = bucket_count(table), keys[0]
-    if not buckets:
+    lead = keys[0]
+    layout = layout or BucketLayout(table, lead)
+    if not layout.buckets:
         return keep_first(table, keys, order)
-
-    def by_bucket(rows: DataFrame) -> DataFrame:
-        return keep_first(in_buckets(rows, [lead], buckets), keys, order).sortWithinPartitions(lead)
-
-    hot = hot_keys(table, lead, partitions=buckets)
-    if not hot:
-        return by_bucket(table)
-    is_hot = is_one_of(lead, hot)
-    return by_bucket(table.where(~is_hot)).unionByName(keep_first(table.where(is_hot), keys, order))
+    ordinary = keep_first(layout.bucketed(table), keys, order).sortWithinPartitions(lead)
+    if not layout.hot:
+        return ordinary
+    return ordinary.unionByName(keep_first(table.where(is_one_of(lead, layout.hot)), keys, order))
 
 
 def most_frequent(

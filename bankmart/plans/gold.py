@@ -15,7 +15,7 @@ from bankmart.operators.audit import audit_link, audit_primary_key, reconcile, r
 from bankmart.operators.calendar import attach_date_keys, date_bounds, day_calendar
 from bankmart.operators.skew import with_group_aggregates
 from bankmart.plans.layers import LayerTables
-from bankmart.plans.silver import SilverTables
+from bankmart.plans.silver import Layouts, SilverTables
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.feeds import CAMPAIGNS, CONTACTS, HOLDINGS, PROFILE_ATTRIBUTES
 
@@ -125,9 +125,15 @@ class StarSchema(LayerTables):
     }
     dated = {"dim_calendar", *FACT_LINKS}
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        settings: Settings = DEFAULTS,
+        layouts: Layouts | None = None,
+    ):
         super().__init__(spark, data_dir, settings)
-        self.silver = SilverTables(spark, data_dir, settings)
+        self.silver = SilverTables(spark, data_dir, settings, layouts)
 
     @property
     def responses(self) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.operators.audit import count_changes, stack
-from bankmart.plans.gold import StarSchema
+from bankmart.operators.ranking import BucketLayout
+from bankmart.plans.gold import FACT_LINKS, StarSchema
+from bankmart.plans.silver import RAW_KEYS, Layouts
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.append_log import AppendLog
 from bankmart.sources.buckets import bucket_count, in_buckets
@@ -22,6 +24,8 @@ from bankmart.sources.storage import Scratch, materialize, qualified, scratch_fo
 from bankmart.sources.views import register_views
 from bankmart.sources.warehouse import Layer
 
+_DELIVERIES = ((HOLDINGS, HOLDING_UPDATES), (CONTACTS, CONTACT_UPDATES))
+
 
 def append_deliveries(bronze: Layer, feed: Feed, records: DataFrame) -> None:
     """Add delivered records to a bronze table, each ``update_id`` once however often it comes."""
@@ -37,11 +41,12 @@ class TableCopy:
     """A stored table as it is now, kept to be compared with the table that replaces it.
 
     The two versions of a large table are put into the same buckets. Equal rows then meet in one
-    task, and whole rows are compared without being shuffled.
+    task, and whole rows are compared without being shuffled. The table is counted first, unless a
+    number of ``buckets`` is known to be enough for it.
     """
 
-    def __init__(self, table: DataFrame):
-        self._columns, self._buckets = table.columns, bucket_count(table)
+    def __init__(self, table: DataFrame, buckets: int | None = None):
+        self._columns, self._buckets = table.columns, buckets or bucket_count(table)
         self._rows = self._bucketed(table) if self._buckets else materialize(table)
 
     def changes_to(self, table: DataFrame) -> DataFrame:
@@ -53,15 +58,19 @@ class TableCopy:
             return in_buckets(table, self._columns, self._buckets)
 
 
-def refresh_layers(spark: SparkSession, bronze: Layer, settings: Settings) -> DataFrame:
+def refresh_layers(
+    spark: SparkSession, bronze: Layer, settings: Settings, layouts: Layouts | None = None
+) -> DataFrame:
     """Rebuild the silver and gold tables whose inputs changed, and count the changes to each."""
-    star = StarSchema(spark, bronze.folder, settings)
+    star = StarSchema(spark, bronze.folder, settings, layouts)
     before = {}
     for layer in (star.silver, star):
         stored = Layer(spark, settings.warehouse, layer.layer_name)
         for name in layer.feeds_of:
             if not layer.is_current(name):
-                before[layer, name] = TableCopy(stored.read(name)) if stored.has(name) else None
+                buckets = _feed_buckets(star, name)
+                copy = TableCopy(stored.read(name), buckets) if stored.has(name) else None
+                before[layer, name] = copy
     star.ensure_stored()
     register_views(spark, settings.warehouse)
 
@@ -71,13 +80,35 @@ def refresh_layers(spark: SparkSession, bronze: Layer, settings: Settings) -> Da
             new = layer[name]
             if copy := before.get((layer, name)):
                 counts = copy.changes_to(new)
+            elif (layer, name) in before:
+                counts = count_changes(new.limit(0), new)
             else:
-                counts = count_changes(new.limit(0) if (layer, name) in before else new, new)
+                counts = _no_changes(new)
             label = F.lit(layer.layer_name).alias("layer"), F.lit(name).alias("table_name")
             changes.append(counts.select(*label, "*"))
     return materialize(stack(changes))
 
 
+def _feed_buckets(star: StarSchema, table: str) -> int | None:
+    """The buckets planned for the feed of a silver table or fact, which has no more rows."""
+    layout = star.silver.layouts.get(star.feeds_of[table][0].name if table in FACT_LINKS else table)
+    return layout.buckets if layout else None
+
+
+def _no_changes(table: DataFrame) -> DataFrame:
+    """The figures of ``count_changes`` for a table that was left as it is."""
+    return table.select(
+        *(F.count("*").alias(name) for name in ("rows_before", "rows_after")),
+        *(F.lit(0).cast("bigint").alias(name) for name in ("rows_added", "rows_removed")),
+    )
+
+
+def _layout_with_room(bronze: Layer, feed: Feed, records: DataFrame) -> BucketLayout:
+    """A layout for a bronze table that still suits it once the records are appended."""
+    key, table = RAW_KEYS[feed.name][0], feed.read(records.sparkSession, bronze.folder)
+    return BucketLayout(stack(rows.select(key) for rows in (table, records)), key)
+
+
 def warehouse_refresh(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -87,7 +118,11 @@ def warehouse_refresh(
     if qualified(spark, data_dir) != qualified(spark, bronze.folder):
         extract = {feed.name: feed.read(spark, data_dir) for feed in BASE_FEEDS}
         bronze.replace_all(extract, extract.get)
-    StarSchema(spark, bronze.folder, settings).ensure_stored()
-    for feed, updates in ((HOLDINGS, HOLDING_UPDATES), (CONTACTS, CONTACT_UPDATES)):
+    layouts = {
+        feed.name: _layout_with_room(bronze, feed, updates.read(spark, data_dir))
+        for feed, updates in _DELIVERIES
+    }
+    StarSchema(spark, bronze.folder, settings, layouts).ensure_stored()
+    for feed, updates in _DELIVERIES:
         append_deliveries(bronze, feed, updates.read(spark, data_dir))
-    return refresh_layers(spark, bronze, settings)
+    return refresh_layers(spark, bronze, settings, layouts)

@@ -30,7 +30,7 @@ from bankmart.operators.imputation import (
     fill_within_group,
     recover_key,
 )
-from bankmart.operators.ranking import keep_first_of_table, lowest_row
+from bankmart.operators.ranking import BucketLayout, keep_first_of_table, lowest_row
 from bankmart.plans.layers import LayerTables
 from bankmart.settings import DEFAULTS, HIGH_PLACEHOLDER, LOW_PLACEHOLDER, Settings
 from bankmart.sources.feeds import (
@@ -45,6 +45,7 @@ from bankmart.sources.feeds import (
 from bankmart.sources.storage import materialize
 
 Step = Callable[[DataFrame], DataFrame]
+Layouts = Mapping[str, BucketLayout]
 
 # The date formats accepted in holdings, and the two accepted in campaigns and contacts.
 LISTED_DATES = ("y-m-d", "y/m/d", "d/m/y", "d-m-y", "m/d/y h:mm")
@@ -94,7 +95,7 @@ def holding_steps(settings: Settings = DEFAULTS) -> dict[str, Step]:
     return _typing_steps(settings) | _identifying_steps() | _completing_steps(settings)
 
 
-def _typing_steps(settings: Settings) -> dict[str, Step]:
+def _typing_steps(settings: Settings, layout: BucketLayout | None = None) -> dict[str, Step]:
     rules = {
         "customer_id": partial(null_unless_matches, pattern=settings.customer_id_pattern),
         **dict.fromkeys(["product_id", "customer_name"], F.trim),
@@ -103,14 +104,14 @@ def _typing_steps(settings: Settings) -> dict[str, Step]:
         **dict.fromkeys(["total_account_balance", "total_liabilities", "income"], whole_amount),
     }
 
+    def deduplicate(rows: DataFrame) -> DataFrame:
+        return _greatest_text_per_key(rows, HOLDINGS, "acquisition_date", layout)
+
     def convert(rows: DataFrame) -> DataFrame:
         unlabelled = rows.drop("product_type", "product_name")
         return materialize(standardize(unlabelled.withColumnRenamed("dob", "date_of_birth"), rules))
 
-    return {
-        "deduplicate": lambda rows: _greatest_text_per_key(rows, HOLDINGS, "acquisition_date"),
-        "convert": convert,
-    }
+    return {"deduplicate": deduplicate, "convert": convert}
 
 
 def _identifying_steps() -> dict[str, Step]:
@@ -176,7 +177,9 @@ def _completed_contacts(typed: DataFrame) -> DataFrame:
     return fill_with_group_mode(keyed, "promotion_type", "campaign_id")
 
 
-def _typed_contacts(raw: DataFrame, settings: Settings) -> DataFrame:
+def _typed_contacts(
+    raw: DataFrame, settings: Settings, layout: BucketLayout | None = None
+) -> DataFrame:
     text_rules = {
         "customer_id": F.trim,
         "campaign_id": trim_upper,
@@ -184,25 +187,40 @@ def _typed_contacts(raw: DataFrame, settings: Settings) -> DataFrame:
         "click_status": trim_lower,
     }
     return (
-        _greatest_text_per_key(raw, CONTACTS, "sent_date")
+        _greatest_text_per_key(raw, CONTACTS, "sent_date", layout)
         .transform(standardize, {**text_rules, "sent_date": auto_date, "click_date": auto_date})
         .transform(null_sentinels, text_rules.keys(), settings.junk)
     )
 
 
-def _greatest_text_per_key(raw: DataFrame, feed: Feed, column: str) -> DataFrame:
+def _greatest_text_per_key(
+    raw: DataFrame, feed: Feed, column: str, layout: BucketLayout | None = None
+) -> DataFrame:
     keys = RAW_KEYS[feed.name]
     others = [name for name in feed.columns if name not in (*keys, column)]
-    return keep_first_of_table(raw, keys, [F.desc_nulls_first(column), *lowest_row(others)])
+    return keep_first_of_table(raw, keys, [F.desc_nulls_first(column), *lowest_row(others)], layout)
 
 
 class SilverTables(LayerTables):
-    """The three feeds under the established rules, each under its feed's name."""
+    """The three feeds under the established rules, each under its feed's name.
+
+    Builds that are given the same ``layouts``, by feed name, put each raw file into buckets once.
+    """
 
     layer_name = "silver"
     build_order = ([feed.name for feed in BASE_FEEDS],)
     feeds_of = {feed.name: [feed] for feed in BASE_FEEDS}
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        settings: Settings = DEFAULTS,
+        layouts: Layouts | None = None,
+    ):
+        super().__init__(spark, data_dir, settings)
+        self.layouts = layouts or {}
+
     @property
     def holdings(self) -> DataFrame:
         """One row per raw spelling of a customer and product."""
@@ -246,11 +264,13 @@ class SilverTables(LayerTables):
 
     @cached_property
     def _typed_holdings(self) -> DataFrame:
-        return _apply(_typing_steps(self.settings), self._raw(HOLDINGS))
+        layout = self.layouts.get(HOLDINGS.name)
+        return _apply(_typing_steps(self.settings, layout), self._raw(HOLDINGS))
 
     @cached_property
     def _typed_contacts(self) -> DataFrame:
-        return materialize(_typed_contacts(self._raw(CONTACTS), self.settings))
+        layout = self.layouts.get(CONTACTS.name)
+        return materialize(_typed_contacts(self._raw(CONTACTS), self.settings, layout))
 
     @cached_property
     def _identified_holdings(self) -> DataFrame:

@@ -1,12 +1,15 @@
 """The plans have the shapes that large and skewed data needs."""
 
 import re
+import shutil
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from bankmart import Settings
 from bankmart.jobs import find_jobs
+from bankmart.operators import ranking
 from bankmart.operators.imputation import (
     MAX_BROADCAST_BYTES,
     estimate_mode_bytes,
@@ -15,8 +18,9 @@ from bankmart.operators.imputation import (
     recover_key,
 )
 from bankmart.operators.joins import lookup
-from bankmart.operators.ranking import keep_first, keep_first_of_table
+from bankmart.operators.ranking import BucketLayout, keep_first, keep_first_of_table
 from bankmart.operators.skew import hot_keys, salted_lookup
+from bankmart.plans import refresh
 from bankmart.plans.clean import CleanTables
 from bankmart.plans.refresh import TableCopy, warehouse_refresh
 from bankmart.plans.silver import SilverTables
@@ -24,6 +28,7 @@ from bankmart.reports.acquisitions import product_pairs
 from bankmart.reports.clicks import contact_fatigue
 from bankmart.reports.conversions import clicks_before
 from bankmart.sources import buckets, storage
+from bankmart.sources.feeds import BASE_FEEDS, CONTACT_UPDATES, HOLDING_UPDATES
 from tests.builders import contact, frame, write_feeds
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
@@ -235,6 +240,66 @@ def test_a_refresh_through_buckets_is_exact(spark, hostile_dir, all_tables_are_l
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
 
 
+@pytest.fixture
+def tables_given_to(monkeypatch):
+    """Record the first argument of each call that a module makes to a function."""
+
+    def record(module, name):
+        tables, function = [], getattr(module, name)
+
+        def recording(table, *arguments, **options):
+            tables.append(table)
+            return function(table, *arguments, **options)
+
+        monkeypatch.setattr(module, name, recording)
+        return tables
+
+    return record
+
+
+def test_a_refresh_sizes_and_buckets_each_raw_row_once(
+    spark, hostile_dir, tmp_path, all_tables_are_large, tables_given_to
+):
+    counted, sampled, bucketed = (
+        tables_given_to(ranking, name) for name in ("bucket_count", "hot_keys", "in_buckets")
+    )
+    settings = Settings(warehouse=str(tmp_path))
+    changes = warehouse_refresh(spark, hostile_dir, settings)
+    assert_matches_sql(changes, hostile_dir, "warehouse_refresh")
+
+    compared = tables_given_to(refresh, "count_changes")
+    again = warehouse_refresh(spark, write_deliveries(hostile_dir, tmp_path / "bronze"), settings)
+    assert_same_rows(again, [(*row[:2], row[3], row[3], 0, 0) for row in rows_of(changes)])
+    assert not compared
+
+    bronze = [feed.read(spark, f"{tmp_path}/bronze") for feed in BASE_FEEDS]
+    assert len(counted) == len(sampled) == len(bronze)
+    assert sum(rows.count() for rows in bucketed) == sum(rows.count() for rows in bronze)
+
+
+def write_deliveries(data_dir, folder):
+    for feed in (HOLDING_UPDATES, CONTACT_UPDATES):
+        shutil.copy(feed.path(data_dir), folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize("hot", [[], [-1], [None]])
+def test_shared_buckets_follow_a_table_that_grows_or_is_replaced(
+    spark, skewed, tmp_path, plan, all_tables_are_large, hot
+):
+    key = F.when(F.col("key") > 0, F.col("key") % 1000)
+    rows = skewed.withColumn("key", key.otherwise(hot[0] if hot else F.hash("payload") % 1000))
+    keys, order, path = ["key", "value"], [F.desc("payload")], f"{tmp_path}/50%25 a+b"
+    layout, is_early = BucketLayout(rows, "key"), F.col("payload") < "c"
+    assert layout.hot == hot
+    for mode, part in (("append", is_early), ("append", F.lit(True)), ("overwrite", is_early)):
+        rows.where(part).write.mode(mode).parquet(path)
+        table = spark.read.parquet(path)
+        kept = keep_first_of_table(table, keys, order, layout)
+        assert_same_rows(kept, rows_of(keep_first(table, keys, order)))
+        assert plan(kept).count("Exchange") == len(hot)
+
+
 @pytest.mark.parametrize("tasks_per_core", [2, 5])
 def test_more_contacts_make_more_fatigue_tasks_not_larger_ones(
     spark, tmp_path, plan, monkeypatch, tasks_per_core

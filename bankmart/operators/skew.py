Keep the tasks of customer_month_snapshot small

Symptom: customer_month_snapshot held more in each task as the feeds grew, until it spilled to disk.
Evidence: Its last stage expanded every customer to 27 months and then sorted them, 241 MB in one task at ten times sf0.1. Spark merged tasks by their compressed size, and copies were dropped in hash tables over whole file splits.
Fix: Take running totals over the active months only and fill in the quiet ones afterwards, as rows stream out. Rows are grouped in a number of tasks that grows with the input's size, and holdings are read in small splits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1034 -> 765 s, shuffle 3.25 -> 2.73 GB, spill 0.88 -> 0.00 GB, read 1.31 -> 1.30 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 898 -> 185 MB; at 6 GB of input CPU 4119 -> 3538 s, shuffle 19.24 -> 16.94 GB, spill 4.33 -> 0.00 GB, read 7.71 -> 7.66 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 1460 -> 470 MB; with hot keys, at 1 GB of input CPU 942 -> 870 s, shuffle 3.08 -> 2.61 GB, spill 0.86 -> 0.00 GB, read 1.28 -> 1.27 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 898 -> 185 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.operators.joins import lookup
+from bankmart.sources.storage import stored_bytes
 
 _SAMPLED_SHARE = 0.01
 # Fewer sightings than this in the sample may be chance.
@@ -16,6 +17,8 @@ _LEAST_HOT_ROWS = 10_000
 _SALTS = 128
 # One task can hold several hash tables over this many narrow rows.
 _ROWS_PER_TASK = 400_000
+# The same for stored bytes: a narrow row takes only a few in a compressed file.
+_STORED_BYTES_PER_TASK = 2 << 20
 
 
 def hot_keys(
@@ -94,6 +97,12 @@ def partitions_for(table: DataFrame) -> int:
     return max(math.ceil(table.count() / _ROWS_PER_TASK), cores)
 
 
+def partitions_by_size(*tables: DataFrame) -> int:
+    """Like ``partitions_for``, but by the size of the tables' files, which takes no pass."""
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(sum(map(stored_bytes, tables)) / _STORED_BYTES_PER_TASK), cores)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the rows' session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,57 +5,71 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bankmart.functions.dates import calendar_months_between
 from bankmart.operators.audit import stack
+from bankmart.operators.cleaning import drop_missing
+from bankmart.operators.skew import partitions_by_size, shuffle_partitions
 from bankmart.plans.clean import CleanTables
 from bankmart.settings import DEFAULTS, Settings
 from bankmart.sources.feeds import CONTACTS
-from bankmart.sources.storage import materialize
+from bankmart.sources.storage import materialize, small_splits
 from bankmart.sources.tidy import tidy, tidy_clicks
 from bankmart.sources.warehouse import Layer
 
 FIRST_MONTH = date(2023, 1, 1)
 
+# The column that counts each kind of event.
+_COUNTS = {"acquisition": "products_acquired", "contact": "contacts", "click": "clicks"}
 
-def month_ends(customers: DataFrame, events: DataFrame, first: date, last: date) -> DataFrame:
+
+def month_ends(
+    customers: DataFrame, events: DataFrame, first: date, last: date, partitions: int | None = None
+) -> DataFrame:
     """One row per customer and month from ``first`` to ``last``, once they have joined.
 
-    ``events`` has a ``day`` and a ``kind``. They are counted per month before they meet their
-    customer, and all earlier ones go into one opening month, so the months bound a customer's rows.
+    A customer's earliest ``join_date`` counts. ``events`` has a ``day`` and a ``kind``. They are
+    counted per month, and all earlier ones go into an opening month 0, so the months bound a
+    customer's window. Quiet months are filled in last, so that no task holds or sorts them. The
+    work runs in ``partitions`` tasks, which Spark won't merge into larger ones.
     """
     opening = F.add_months(F.trunc(F.lit(first), "month"), -1)
-    kind, day, month_end = F.col("kind"), F.col("day"), F.col("month_end")
-    figures = F.struct(
-        *(F.count_if(kind == name).alias(name) for name in ("acquisition", "contact", "click")),
-        F.max(F.when(kind == "click", day)).alias("last_click"),
-    )
-    activity = (
-        events.where(day <= F.last_day(F.lit(last)))
-        .groupBy("customer_id", F.last_day(F.greatest(day, opening)).alias("month_end"))
-        .agg(figures.alias("month"))
-        .groupBy("customer_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month_end", "month"))).alias("months"))
-    )
     count = 12 * (last.year - first.year) + last.month - first.month + 1
-    ends = F.transform(
-        F.sequence(F.lit(0), F.lit(count)), lambda n: F.last_day(F.add_months(opening, n))
-    )
-    so_far = Window.partitionBy("customer_id").orderBy(month_end)
-    return (
-        customers.join(activity, "customer_id", "left")
-        .withColumn("month_end", F.explode(ends))
-        .withColumn("month", F.try_element_at("months", month_end))
-        .select(
-            "customer_id",
-            month_end,
-            F.zeroifnull(F.sum("month.acquisition").over(so_far)).alias("products_held"),
-            F.zeroifnull("month.acquisition").alias("products_acquired"),
-            F.zeroifnull("month.contact").alias("contacts"),
-            F.zeroifnull("month.click").alias("clicks"),
-            F.datediff(month_end, F.max("month.last_click").over(so_far)).alias("days_since_click"),
-            "join_date",
+    kind, day, month = F.col("kind"), F.col("day"), F.col("month")
+    happened = drop_missing(events, ["customer_id"]).where(day <= F.last_day(F.lit(last)))
+    # Having no day, these rows give each customer an opening month.
+    members = customers.select("customer_id", "join_date", F.lit(True).alias("is_customer"))
+    joined = F.greatest(calendar_months_between(opening, F.min("join_date")), F.lit(1))
+    active = (
+        happened.unionByName(members, allowMissingColumns=True)
+        .repartition(partitions or shuffle_partitions(events), "customer_id")
+        .withColumn("month", F.greatest(calendar_months_between(opening, day), F.lit(0)))
+        .groupBy("customer_id", month)
+        .agg(
+            *(F.count_if(kind == name).alias(counted) for name, counted in _COUNTS.items()),
+            F.max(F.when(kind == "click", day)).alias("last_click"),
+            F.when(F.bool_or("is_customer"), joined).alias("first_month"),
         )
-        .where(month_end >= F.greatest("join_date", F.lit(first)))
-        .drop("join_date")
+    )
+    so_far = Window.partitionBy("customer_id").orderBy(month)
+    # Totals stand until the next active month. Unknown customers have no first month, and drop out.
+    spans = active.withColumns(
+        {
+            "products_held": F.sum("products_acquired").over(so_far),
+            "last_click": F.max("last_click").over(so_far),
+            "first_month": F.max("first_month").over(so_far),
+            "until": F.lead(month, 1, count + 1).over(so_far) - 1,
+        }
+    ).where(F.col("first_month") <= F.col("until"))
+    filled = spans.withColumn(
+        "shown", F.explode(F.sequence(F.greatest(month, "first_month"), "until"))
+    )
+    month_end, is_active = F.last_day(F.add_months(opening, "shown")), F.col("shown") == month
+    return filled.select(
+        "customer_id",
+        month_end.alias("month_end"),
+        "products_held",
+        *(F.when(is_active, F.col(name)).otherwise(0).alias(name) for name in _COUNTS.values()),
+        F.datediff(month_end, "last_click").alias("days_since_click"),
     )
 
 
@@ -64,17 +78,24 @@ def customer_month_snapshot(
 ) -> DataFrame:
     """Store each customer's products and campaign response at every month's end."""
     portfolios = CleanTables(spark, data_dir, settings).portfolios
-    holdings = materialize(portfolios.select("customer_id", "acquisition_date", "join_date"))
+    with small_splits(spark):
+        holdings = materialize(portfolios.select("customer_id", "acquisition_date", "join_date"))
     raw, pair = CONTACTS.read(spark, data_dir), ["customer_id", "campaign_id"]
+    partitions = partitions_by_size(raw, holdings)
+
+    def once(rows: DataFrame) -> DataFrame:
+        # Few rows repeat, so dropping copies where they are read would hold whole splits in memory.
+        return rows.repartition(partitions, *rows.columns).distinct()
+
     sources = (
         ("acquisition", holdings, "acquisition_date"),
-        ("contact", tidy(raw, settings, [*pair, "sent_date"]).distinct(), "sent_date"),
-        ("click", tidy_clicks(raw, settings, [*pair, "click_date"]).distinct(), "click_date"),
+        ("contact", once(tidy(raw, settings, [*pair, "sent_date"])), "sent_date"),
+        ("click", once(tidy_clicks(raw, settings, [*pair, "click_date"])), "click_date"),
     )
     events = stack(
         rows.select("customer_id", F.lit(kind).alias("kind"), F.col(day).alias("day"))
         for kind, rows, day in sources
     )
-    customers = holdings.groupBy("customer_id").agg(F.min("join_date").alias("join_date"))
-    snapshot = month_ends(customers, events, FIRST_MONTH, settings.today)
+    customers = holdings.select("customer_id", "join_date")
+    snapshot = month_ends(customers, events, FIRST_MONTH, settings.today, partitions)
     return Layer(spark, settings.warehouse, "history").replace("customer_months", snapshot)

@@ -144,6 +144,11 @@ def input_file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files of a table that is read as it is stored, from Spark's own index."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     files, file = _resolve(spark, path)

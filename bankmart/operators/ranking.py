@@ -23,18 +23,29 @@ def lowest_row(columns: Sequence[str]) -> list[Column]:
 
 
 def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    k: int,
+    rank: str,
+    in_key_order: bool = False,
 ) -> DataFrame:
-    """The first ``k`` rows per key, numbered from 1 in column ``rank``. Null keys form a group."""
+    """The first ``k`` rows per key, numbered from 1 in column ``rank``. Null keys form a group.
+
+    With ``in_key_order``, rows are shuffled in the order of their keys. That compresses better if
+    those that share the first key are alike in other columns too.
+    """
     # Sorting by a hash first spares the comparison of ids that share a long prefix.
-    group = [F.hash(*keys), *keys] if keys else []
+    group = [F.hash(*keys), *keys] if keys and not in_key_order else keys
     number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, number).where(F.col(rank) <= k)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], in_key_order: bool = False
+) -> DataFrame:
     """Deduplicate: keep the one row per key that comes first in ``order``."""
-    return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
+    return top_rows(rows, keys, order, 1, "_rank", in_key_order).drop("_rank")
 
 
 class BucketLayout:

@@ -212,7 +212,10 @@ def _latest_rows(
 ) -> DataFrame:
     """Per non-null key, the row with the latest ``time``, which is added as a column."""
     timed = drop_missing(rows, keys).withColumn(time, tidy_value(time, settings))
-    return keep_first(timed, keys, [F.desc_nulls_last(time), *lowest_row(raw_columns)])
+    order = [F.desc_nulls_last(time), *lowest_row(raw_columns)]
+    # Ties need whole raw rows in the shuffle. Those of one campaign or product compress best side
+    # by side, so the customer is the last key to sort by.
+    return keep_first(timed, keys[::-1], order, in_key_order=True)
 
 
 class CleanTables(LayerTables):

@@ -85,15 +85,17 @@ def clicker_gender_distribution(
 def clicker_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each campaign's click-through percentage and its clickers' mean age, tenure, income."""
     clean = CleanTables(spark, data_dir, settings)
-    clicked = is_click()
+    # Only clickers need a profile. Each keeps their row; a campaign's other contacts become one.
+    clicker = F.when(is_click(), F.col("customer_id")).alias("customer_id")
+    counted = clean.responses.groupBy("campaign_id", clicker).count()
+    contacts, clickers = F.sum("count"), F.count("customer_id")
     per_campaign = (
-        clean.responses.join(clean.demographics(), "customer_id", "left")
-        .withColumns({name: F.when(clicked, F.col(name)) for name in COHORT_MEASURES})
+        counted.join(clean.demographics(), "customer_id", "left")
         .groupBy("campaign_id")
         .agg(
-            F.count("*").alias("contacts"),
-            F.count_if(clicked).alias("clickers"),
-            percentage(F.count_if(clicked), F.count("*")).alias("click_through_ratio"),
+            contacts.alias("contacts"),
+            clickers.alias("clickers"),
+            percentage(clickers, contacts).alias("click_through_ratio"),
             *means(*COHORT_MEASURES),
         )
     )

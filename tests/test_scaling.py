@@ -25,11 +25,11 @@ from bankmart.plans.clean import CleanTables
 from bankmart.plans.refresh import TableCopy, warehouse_refresh
 from bankmart.plans.silver import SilverTables
 from bankmart.reports.acquisitions import product_pairs
-from bankmart.reports.clicks import contact_fatigue
+from bankmart.reports.clicks import clicker_summary, contact_fatigue
 from bankmart.reports.conversions import clicks_before
 from bankmart.sources import buckets, storage
 from bankmart.sources.feeds import BASE_FEEDS, CONTACT_UPDATES, HOLDING_UPDATES
-from tests.builders import contact, frame, write_feeds
+from tests.builders import contact, frame, holding, write_feeds
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 LAZY_JOBS = [
@@ -319,6 +319,32 @@ def test_more_contacts_make_more_fatigue_tasks_not_larger_ones(
     assert_matches_sql(curve, data_dir, "contact_fatigue")
 
 
+def test_contacts_without_a_click_are_counted_before_the_join(spark, hostile_dir, set_conf, plan):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    summary = clicker_summary(spark, hostile_dir)
+    counted = r"hashpartitioning\(customer_id#\d+, \d+\).*\n.*Aggregate\(keys=\[campaign_id"
+    assert re.search(counted, plan(summary))
+    assert_matches_sql(summary, hostile_dir, "clicker_summary")
+
+
+def test_raw_rows_are_shuffled_by_campaign_or_product_first(spark, hostile_dir, plan):
+    steps = plan(clicker_summary(spark, hostile_dir))
+    leading = re.findall(r"Exchange .*\n.*WindowGroupLimit \[(\w+).*Partial", steps)
+    assert sorted(leading) == ["_campaign_id", "_campaign_id", "product_key"]
+
+
+def test_counting_early_keeps_odd_contacts(spark, tmp_path, empty_dir):
+    contacts = [
+        *(contact(who, "A", click_status="yes") for who in (1, 1, 9, None)),
+        *(contact(who, campaign) for who in (2, 3) for campaign in ("A", "B", None)),
+    ]
+    holdings = [holding(1, "P001", income="10"), holding(2, "P001", income="99")] * 2
+    folder = write_feeds(tmp_path, campaign_interactions=contacts, customer_products=holdings)
+    expected = [("A", None, 4, 2, 50, None, None, 10.0), ("B", None, 2, 0, 0, None, None, None)]
+    assert_same_rows(clicker_summary(spark, folder), expected)
+    assert clicker_summary(spark, empty_dir).isEmpty()
+
+
 def test_cleaning_contacts_scans_them_once(spark, sample_dir, plan):
     contacts = CleanTables(spark, sample_dir).contacts
     contacts.collect()
